@@ -66,15 +66,17 @@ class _RobustScale:
         return np.nan_to_num(np.clip(self.scores(readings), -SCORE_LIMIT, SCORE_LIMIT) - means)
 
 
-def estimate_gaps(sensors: DataFrame, max_missing_ratio: float = MAX_MISSING_RATIO) -> DataFrame:
+def estimate_gaps(
+    sensors: DataFrame, hide: bool = False, max_missing_ratio: float = MAX_MISSING_RATIO
+) -> DataFrame:
     """``row_id, sensor_idx, actual, estimate, median`` for each missing or hidden cell.
 
-    Only the sensors that cleaning keeps take part. ``actual`` is the hidden value, and null for a
-    cell that was missing to begin with.
+    Only the sensors that cleaning keeps take part. With ``hide``, some present cells are kept from
+    the model to test it on; ``actual`` is their value, and null for a cell that was missing.
     """
     dense = missing_by_sensor(sensors).where(F.col("null_ratio") < max_missing_ratio)
     kept = np.sort(to_vector(dense.toArrow(), "sensor_idx"))
-    units = checkpoint(_hide_cells(spread(sensors), kept))
+    units = checkpoint(_hide_cells(spread(sensors.select("row_id", "readings")), kept, hide))
     scale = _RobustScale.fit(units, len(kept))
     means, slopes = _train(units.select("part", "readings"), scale)
 
@@ -108,7 +110,7 @@ def error_report(estimates: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def _hide_cells(sensors: DataFrame, kept: np.ndarray) -> DataFrame:
+def _hide_cells(sensors: DataFrame, kept: np.ndarray, hide: bool) -> DataFrame:
     """The kept ``readings`` with the hidden ones blanked, and the ``actuals`` of all the blanks."""
     sensor_idxs = array_literal(kept, "int")
     phase = F.pmod("row_id", F.lit(HIDE_EVERY))
@@ -117,7 +119,8 @@ def _hide_cells(sensors: DataFrame, kept: np.ndarray) -> DataFrame:
         return reading_at(F.col("readings"), sensor_idx)
 
     def visible(sensor_idx: Column) -> Column:
-        return F.when((phase + sensor_idx) % HIDE_EVERY != 0, actual(sensor_idx))
+        hidden = F.lit(hide) & ((phase + sensor_idx) % HIDE_EVERY == 0)
+        return F.when(~hidden, actual(sensor_idx))
 
     blanks = F.filter(sensor_idxs, lambda idx: visible(idx).isNull())
     return sensors.select(

@@ -41,7 +41,7 @@ class _Clustering:
 
 def regime_clusters(units: DataFrame, count: int = N_REGIMES) -> DataFrame:
     """``unit_id, regime, distance, label``. Regimes are numbered by their lowest unit id."""
-    packed = SensorMatrix.of(units).pinned("unit_id", "label").frame
+    packed = checkpoint(SensorMatrix.of(units).spread("unit_id", "label").frame)
     components = Components.fit(packed, count - 1)
     scaling = components.scaling
     mixes = np.random.default_rng(0).normal(size=(N_STARTS, count, len(components.eigenvalues)))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.monitoring import limits, shifts, yields
-from sensorlake.sources.tables import read_table
+from sensorlake.monitoring import limits, shifts, tools, yields
+from sensorlake.sources.tables import TableFolder, read_table
 
 
 def yield_rollup_tool_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,24 @@ def unit_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def fail_rate_by_sensor_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fail rate across each sensor's range, where both ends may be bad."""
     return limits.fail_rate_by_decile(read_table(spark, data_dir, "tested_units"))
+
+
+def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each month's yield at the first test with its yield after retests."""
+    tables = TableFolder(spark, data_dir)
+    return yields.first_pass_yield(tables.read("raw_labels"), tables.read("label_feed"))
+
+
+def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the day on which each sensor's level stepped most clearly."""
+    return shifts.change_points(read_table(spark, data_dir, "tested_units"))
+
+
+def tool_fail_commonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tools that fail more units than the rest of the line did on the same days."""
+    return tools.fail_commonality(read_table(spark, data_dir, "tested_units"))
+
+
+def tool_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the sensors in which each tool is worst matched to the other tools."""
+    return tools.sensor_offsets(read_table(spark, data_dir, "tested_units"))

@@ -19,7 +19,7 @@ LIMIT_SIGMAS = 3.0
 
 def limit_violations(units: DataFrame, sigmas: float = LIMIT_SIGMAS) -> DataFrame:
     """For each unit, the sensors that lie more than ``sigmas`` deviations from their mean."""
-    matrix = SensorMatrix.of(units)
+    matrix = SensorMatrix.of(units).spread("unit_id")
     scaling = Scaling.fit(matrix.frame)
     names = array_literal(matrix.names_at(scaling.sensor_idxs), "string")
 
@@ -44,7 +44,7 @@ def fail_rate_by_decile(units: DataFrame) -> DataFrame:
     A value has at least d tenths of the values strictly below it exactly when it exceeds the last
     value of those d tenths. So nine cut points per sensor stand in for ranking every reading.
     """
-    matrix = SensorMatrix.of(units).where(has_result()).pinned("label")
+    matrix = SensorMatrix.of(units).where(has_result()).spread("label")
     ranks = {f"cut_{tenth}": F.ceil(F.col("n") * tenth / 10) - 1 for tenth in range(1, 10)}
     one_row_per_sensor = F.broadcast(values_at_ranks(matrix.cells(), ["sensor_idx"], ranks))
     cuts_passed = ((F.col("value") > F.col(cut)).cast("int") for cut in ranks)

@@ -1,4 +1,4 @@
-"""Which sensors move: from month to month, on bad days, and between passes and fails."""
+"""Which sensors move: over time, on bad days, and between passes and fails."""
 
 from __future__ import annotations
 
@@ -21,6 +21,9 @@ from sensorlake.operators.moments import (
 from sensorlake.plans.gold import TOP_SENSORS
 from sensorlake.scratch import checkpoint
 
+# Steps whose shares agree to this many decimals tie, and the earlier one wins.
+_SHARE_DECIMALS = 12
+
 
 def monthly_top_shift(units: DataFrame, count: int = TOP_SENSORS) -> DataFrame:
     """Each month's largest pass/fail mean differences, and how often each sensor is listed."""
@@ -66,13 +69,8 @@ def excursion_key_sensors(units: DataFrame, count: int = TOP_SENSORS) -> DataFra
         .select(F.col("test_day").alias("day"), "test_day")
     )
     # Normal days find no partner, and so form the one group whose test_day is null.
-    by_day = join_lookup(
-        matrix.frame.withColumn("day", F.to_date("tested_at")),
-        excursions,
-        ["day"],
-        salt_by="readings",
-        how="left",
-    )
+    dated = matrix.frame.select(F.to_date("tested_at").alias("day"), "readings")
+    by_day = join_lookup(dated, excursions, ["day"], "left")
     moments = sensor_moments(present_cells(by_day, "test_day"), "test_day")
     normal, same_sensor = F.col("test_day").isNull() & varies(), Window.partitionBy("sensor_idx")
     normal_mean = F.max(F.when(normal, F.col("mean"))).over(same_sensor)
@@ -84,5 +82,49 @@ def excursion_key_sensors(units: DataFrame, count: int = TOP_SENSORS) -> DataFra
     return top.select("test_day", matrix.name(), "shift")
 
 
+def change_points(units: DataFrame) -> DataFrame:
+    """For each varying sensor, the day from which its level differs most clearly from before.
+
+    ``explained`` is the share of the sensor's variance that this one step accounts for. A
+    recalibration or a replaced part stands out with a large share.
+    """
+    matrix = _dated(units)
+    n, mean = F.col("n"), F.col("mean")
+    # The windows see one row per day of the sensor.
+    all_days = Window.partitionBy("sensor_idx")
+    days_before = all_days.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offset = mean - F.col("level")
+    n_before, n_after = F.col("n_before"), F.col("n_all") - F.col("n_before")
+    surplus = F.col("surplus_before")
+    splits = (
+        sensor_moments(matrix.cells(F.to_date("tested_at").alias("day")), "day")
+        .withColumn("level", F.sum(n * mean).over(all_days) / F.sum(n).over(all_days))
+        .withColumns(
+            {
+                "n_all": F.sum(n).over(all_days),
+                "n_before": F.sum(n).over(days_before),
+                "surplus_before": F.sum(n * offset).over(days_before),
+                "scatter": F.sum(F.col("scatter") + n * offset**2).over(all_days),
+                "low": F.min("low").over(all_days),
+                "high": F.max("high").over(all_days),
+            }
+        )
+        .where(varies() & n_before.isNotNull())
+        .withColumn("explained", F.try_divide(surplus**2 * (1 / n_before + 1 / n_after), "scatter"))
+    )
+    clearest_first = all_days.orderBy(F.round("explained", _SHARE_DECIMALS).desc(), "day")
+    return (
+        splits.withColumn("place", F.row_number().over(clearest_first))
+        .where(F.col("place") == 1)
+        .select(
+            matrix.name(),
+            F.col("day").alias("change_day"),
+            (F.col("level") + surplus / n_before).alias("mean_before"),
+            (F.col("level") - surplus / n_after).alias("mean_after"),
+            "explained",
+        )
+    )
+
+
 def _dated(units: DataFrame) -> SensorMatrix:
     return SensorMatrix.of(units).where(F.col("tested_at").isNotNull())

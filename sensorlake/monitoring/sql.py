@@ -1,6 +1,6 @@
 """What the monitoring jobs return, as DuckDB SQL."""
 
-from sensorlake.sql_fragments import RESULT_COUNTS, UNIT_CELLS, query
+from sensorlake.sql_fragments import ALL_RESULTS, RESULT_COUNTS, UNIT_CELLS, query
 
 YIELD_ROLLUP = f"""
 SELECT ['tool_month', 'tool', 'month', 'total'][grouping(tool_id, month) + 1] AS grain,
@@ -119,3 +119,76 @@ SELECT sensor, (1 + 10 * smaller // n)::INT AS decile, min(value) AS low_value,
        100.0 * n_fail / n_units AS fail_pct
 FROM placed GROUP BY sensor, decile""",
 )
+
+FIRST_PASS_YIELD = query(
+    ALL_RESULTS,
+    """
+histories AS (
+    SELECT min(tested_at) AS first_at, max(tested_at) AS last_at,
+           list(label ORDER BY tested_at, message_id NULLS FIRST) AS labels
+    FROM results WHERE tested_at IS NOT NULL GROUP BY row_id
+)""",
+    """
+SELECT strftime(first_at, '%Y-%m') AS month, count(*) AS n_units,
+       count(*) FILTER (last_at > first_at) AS n_retested,
+       count(*) FILTER (labels[1] = 1 AND labels[-1] = -1) AS n_recovered,
+       100.0 * count(*) FILTER (labels[1] = -1) / n_units AS first_pass_pct,
+       100.0 * count(*) FILTER (labels[-1] = -1) / n_units AS final_pass_pct
+FROM histories GROUP BY month""",
+)
+
+CHANGE_POINTS = query(
+    UNIT_CELLS,
+    """
+splits AS (
+    SELECT sensor, tested_at::DATE AS change_day,
+           avg(value) OVER earlier AS mean_before, avg(value) OVER later AS mean_after,
+           (mean_after - mean_before) ^ 2 * count(*) OVER earlier * count(*) OVER later
+           / (count(*) OVER whole) ^ 2 / var_pop(value) OVER whole AS explained
+    FROM unit_cells WHERE tested_at IS NOT NULL AND value IS NOT NULL
+    WINDOW whole AS (PARTITION BY sensor),
+           earlier AS (whole ORDER BY tested_at::DATE RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+           later AS (whole ORDER BY tested_at::DATE DESC)
+    QUALIFY min(value) OVER whole < max(value) OVER whole AND mean_before IS NOT NULL
+)""",
+    """
+FROM splits QUALIFY
+row_number() OVER (PARTITION BY sensor ORDER BY round(explained, 12) DESC, change_day) = 1""",
+)
+
+FAIL_COMMONALITY = query(
+    """
+daily AS (
+    SELECT tool_id, count(*) AS n, count(*) FILTER (label = 1) AS fails,
+           sum(n) OVER day AS day_n, sum(fails) OVER day AS day_fails
+    FROM (SELECT tool_id, label, tested_at::DATE AS test_day FROM tested_units)
+    WHERE tool_id IS NOT NULL AND test_day IS NOT NULL AND label IN (-1, 1)
+    GROUP BY tool_id, test_day WINDOW day AS (PARTITION BY test_day)
+)""",
+    """
+SELECT tool_id, sum(n)::BIGINT AS n_units, sum(fails)::BIGINT AS n_fail,
+       sum(n * day_fails / day_n) AS expected_fail,
+       (n_fail - expected_fail) / nullif(sqrt(sum(
+           n * (day_n - n) * day_fails * (day_n - day_fails) / (day_n ^ 2 * nullif(day_n - 1, 0))
+       )), 0) AS z_score,
+       coalesce(z_score > 3, false) AS is_suspect
+FROM daily GROUP BY tool_id""",
+)
+
+SENSOR_OFFSETS = query(
+    UNIT_CELLS,
+    """
+compared AS (
+    SELECT tool_id, sensor, number, count(*) OVER own AS n_present, avg(value) OVER own AS mean,
+           avg(value) OVER others AS others_mean,
+           (mean - others_mean) / stddev_samp(value) OVER fleet AS shift
+    FROM unit_cells WHERE tool_id IS NOT NULL AND value IS NOT NULL
+    WINDOW fleet AS (PARTITION BY sensor), own AS (PARTITION BY sensor, tool_id),
+           others AS (fleet ORDER BY tool_id
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP)
+    QUALIFY min(value) OVER fleet < max(value) OVER fleet AND row_number() OVER own = 1
+)""",
+    """
+SELECT * EXCLUDE (number) FROM compared WHERE shift IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tool_id ORDER BY abs(shift) DESC, number) <= 10""",
+)

@@ -1,13 +1,14 @@
-"""Yield by tool and by day, and runs of failures. None of this reads a sensor column."""
+"""Yield by tool, by day and before retests, and runs of failures. None of this reads a sensor column."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.labels import has_result, is_fail, percentage, result_counts
+from sensorlake.functions.labels import FAIL, PASS, has_result, is_fail, percentage, result_counts
 from sensorlake.functions.times import month_of
 from sensorlake.operators.numbering import number_rows
+from sensorlake.plans.label_merge import loaded_results, sent_results
 from sensorlake.scratch import checkpoint
 
 CONTROL_SIGMAS = 3.0
@@ -76,6 +77,31 @@ def daily_control_chart(
     )
 
 
+def first_pass_yield(raw_labels: DataFrame, label_feed: DataFrame) -> DataFrame:
+    """Yield by each unit's first result and by its last, per month of the first test.
+
+    Retests lift the final yield without the process being any better, so the two belong side by
+    side. A unit is ``recovered`` if it failed first and passed last.
+    """
+    result = F.struct("tested_at", "message_id", "label")
+    first, last = F.col("first.label"), F.col("last.label")
+    return (
+        loaded_results(raw_labels)
+        .dropna(subset="tested_at")
+        .union(sent_results(label_feed))
+        .groupBy("row_id")
+        .agg(F.min(result).alias("first"), F.max(result).alias("last"))
+        .groupBy(month_of("first.tested_at").alias("month"))
+        .agg(
+            F.count("*").alias("n_units"),
+            F.count_if(F.col("last.tested_at") > F.col("first.tested_at")).alias("n_retested"),
+            F.count_if((first == FAIL) & (last == PASS)).alias("n_recovered"),
+            percentage(F.count_if(first == PASS), F.count("*")).alias("first_pass_pct"),
+            percentage(F.count_if(last == PASS), F.count("*")).alias("final_pass_pct"),
+        )
+    )
+
+
 def fail_streaks(units: DataFrame, shortest: int = SHORTEST_STREAK) -> DataFrame:
     """Runs of consecutive failing units on one tool.
 

@@ -19,6 +19,7 @@ from sensorlake.sources.tables import local_table
 MAX_MISSING_RATIO = 0.2
 
 _MAP_SCHEMA = "sensor string, sensor_idx int, null_ratio double, median double"
+_BYTES_PER_MAP = 64
 _BYTES_PER_KEPT_SENSOR = 12
 
 
@@ -85,9 +86,9 @@ def clean_per_group(
 
     A null in the ``group`` column is a group like any other.
     """
+    sensors = spread(sensors)
     sizes = sensors.groupBy(group).agg(F.count("*").alias("n_units"))
-    medians = _medians(spread(sensors), [group], rules)
-    kept = _dense_enough(join_lookup(medians, sizes, [group], salt_by="sensor_idx"), rules)
+    kept = _dense_enough(join_lookup(_medians(sensors, [group], rules), sizes, [group]), rules)
     in_order = F.sort_array(F.collect_list(F.struct("sensor_idx", "median")))
     maps = checkpoint(
         kept.groupBy(group).agg(
@@ -95,15 +96,8 @@ def clean_per_group(
         )
     )
     n_maps, longest = maps.agg(F.count("*"), F.max(F.size("kept_idx"))).first()
-    mapped = join_lookup(
-        sensors,
-        maps,
-        [group],
-        salt_by="row_id",
-        how="left",
-        row_bytes=_BYTES_PER_KEPT_SENSOR * (longest or 0),
-        n_rows=n_maps,
-    )
+    map_bytes = _BYTES_PER_MAP + _BYTES_PER_KEPT_SENSOR * (longest or 0)
+    mapped = join_lookup(sensors, maps, [group], "left", row_bytes=map_bytes, n_rows=n_maps)
     return mapped.withColumns(
         {
             "kept_idx": F.coalesce("kept_idx", F.array()),

@@ -10,34 +10,39 @@ from pyspark.sql import functions as F
 from sensorlake.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 << 20
-SALTS = 256
+BUSY_KEYS = 20_000
 
 
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    *,
-    salt_by: str,
     how: str = "inner",
+    *,
     row_bytes: int = 64,
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Add the columns of ``lookup`` to ``facts``. Null keys match each other.
+    """Add the columns of ``lookup``, which has a few rows per key at most, to ``facts``.
 
     The lookup is counted, unless the caller knows ``n_rows``, and is broadcast only if that many
-    rows of ``row_bytes`` stay within the limit. A larger one is joined by shuffle, with each key's
-    facts split by a hash of the column ``salt_by``. Only the salts that occur get a copy of their
-    lookup row, so the many rare keys don't pay for the few hot ones.
+    rows of ``row_bytes`` stay within the limit. Of a larger one, only the rows of the k busiest
+    keys are broadcast. Every other key holds at most 1/k of the facts, so those shuffle evenly.
+
+    ``how`` is ``inner`` or ``left``. Null keys match each other.
     """
     if n_rows is None:
         lookup = checkpoint(lookup)
         n_rows = lookup.count()
     if n_rows * row_bytes <= BROADCAST_LIMIT_BYTES:
         return _join(facts, F.broadcast(lookup), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
-    copies = _join(salted.select(*keys, "_salt").distinct(), lookup, keys, "inner")
-    return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+    by_size = facts.groupBy(*keys).count().orderBy(F.desc("count"))
+    n_busy = min(BUSY_KEYS, BROADCAST_LIMIT_BYTES // row_bytes)
+    busy = F.broadcast(checkpoint(by_size.limit(n_busy).select(*keys)))
+    busy_lookup = F.broadcast(_join(lookup, busy, keys, "left_semi"))
+    in_place = _join(_join(facts, busy, keys, "left_semi"), busy_lookup, keys, how)
+    shuffled = _join(_join(facts, busy, keys, "left_anti"), lookup.hint("merge"), keys, how)
+    return in_place.union(shuffled)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -20,6 +20,8 @@ from sensorlake.scratch import checkpoint
 
 SENSOR_PREFIX = "sensor_"
 
+_DOUBLES = "cast(array({}) as array<double>)"
+
 
 def sensor_columns(wide: DataFrame) -> list[str]:
     """The sensor columns by ascending sensor number; those without a number come last."""
@@ -34,7 +36,7 @@ def sensor_columns(wide: DataFrame) -> list[str]:
 def pack(columns: Sequence[str]) -> Column:
     """The given columns as one array of doubles."""
     quoted = ", ".join("`" + name.replace("`", "``") + "`" for name in columns)
-    return F.expr(f"cast(array({quoted}) as array<double>)")
+    return F.expr(_DOUBLES.format(quoted))
 
 
 def widen(packed: DataFrame, array: str, n_sensors: int) -> DataFrame:
@@ -55,9 +57,12 @@ def present_cells(packed: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out an input that has fewer splits than there are cores. Others are not shuffled."""
+    """Deal out a small input, with fewer splits than there are cores, so that all of them work.
+
+    Any other input comes back as it is: reading it twice costs less than a copy would.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return checkpoint(scan.repartition(cores)) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @dataclass(frozen=True)
@@ -81,9 +86,15 @@ class SensorMatrix:
     def where(self, condition: Column) -> SensorMatrix:
         return replace(self, frame=self.frame.where(condition))
 
-    def pinned(self, *keep: Column | str) -> SensorMatrix:
-        """The readings and the ``keep`` columns, checkpointed for work that takes many passes."""
-        return replace(self, frame=checkpoint(spread(self.frame.select(*keep, "readings"))))
+    def only(self, sensor_idxs: Sequence[int]) -> SensorMatrix:
+        """The matrix of just these sensors. Spark then reads no other sensor's column."""
+        elements = ", ".join(f"readings[{idx}]" for idx in sensor_idxs)
+        narrow = self.frame.withColumn("readings", F.expr(_DOUBLES.format(elements)))
+        return SensorMatrix(narrow, self.names_at(sensor_idxs))
+
+    def spread(self, *keep: Column | str) -> SensorMatrix:
+        """The readings and the ``keep`` columns, ready for work that takes several passes."""
+        return replace(self, frame=spread(self.frame.select(*keep, "readings")))
 
     def cells(self, *keep: Column | str) -> DataFrame:
         """The present readings, one per row."""
@@ -99,7 +110,7 @@ class SensorMatrix:
 
 def unpivot(wide: DataFrame) -> DataFrame:
     """One row per unit and sensor, missing readings included as null."""
-    matrix = SensorMatrix.of(wide)
-    return all_cells(spread(matrix.frame), "unit_id", "label", "tested_at").select(
+    matrix = SensorMatrix.of(wide).spread("unit_id", "label", "tested_at")
+    return all_cells(matrix.frame, "unit_id", "label", "tested_at").select(
         "unit_id", matrix.name(), nan_to_null(F.col("value")).alias("reading"), "label", "tested_at"
     )

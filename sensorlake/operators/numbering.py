@@ -60,7 +60,7 @@ def number_blocks(
         *(F.first(new).over(so_far).alias(new) for new in first_values),
     )
     return (
-        join_lookup(stored, offsets, [*group, *block], salt_by="_serial", row_bytes=_BLOCK_ROW_BYTES)
+        join_lookup(stored, offsets, [*group, *block], row_bytes=_BLOCK_ROW_BYTES)
         .withColumn(name, F.col("_serial") + F.col("_offset"))
         .drop("_serial", "_offset")
     )

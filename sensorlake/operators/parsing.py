@@ -19,6 +19,12 @@ def non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(tokens.has_tokens(F.col("line_text")))
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The lines of ``read_delivery_files`` as ``delivery_id, line_no, line_text``, from line 1."""
+    numbered = number_blocks(lines, ["delivery_id"], _FILE_SPLIT, "line_no")
+    return numbered.select("delivery_id", (F.col("line_no") + 1).alias("line_no"), "line_text")
+
+
 def check_sensor_files(lines: DataFrame) -> DataFrame:
     """Number and check the lines that ``read_delivery_files`` found in sensor files.
 
@@ -35,7 +41,7 @@ def check_sensor_lines(lines: DataFrame) -> DataFrame:
     """Check sensor lines that are held in a table, in which ``line_no`` gives their order."""
     scanned = _scan_tokens(lines)
     widths = scanned.groupBy("delivery_id").agg(F.min_by("n_tokens", "line_no").alias("width"))
-    return _judge_sensor_lines(join_lookup(scanned, widths, ["delivery_id"], salt_by="line_no"))
+    return _judge_sensor_lines(join_lookup(scanned, widths, ["delivery_id"]))
 
 
 def check_label_files(lines: DataFrame) -> DataFrame:

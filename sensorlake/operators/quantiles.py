@@ -3,7 +3,8 @@
 Spark's ``median`` and ``percentile`` gather all distinct values of a group in one task. Here the
 value at a rank is cornered instead. Each scan counts values into ordered buckets, and the bucket
 that holds the rank becomes the *bracket* which the next scan splits. Tasks exchange nothing but
-bucket counts, and two or three scans settle billions of values per group.
+bucket counts. A bracket of equal values is settled, so two scans are enough for readings of up to
+four significant digits; billions of different values per group take three or four.
 """
 
 from __future__ import annotations
@@ -120,7 +121,7 @@ def _split(cells: DataFrame, keys: Sequence[str], brackets: DataFrame, n_rows: i
     )
     bracket = Window.partitionBy(*keys, "below").orderBy("low")
     return (
-        join_lookup(cells, brackets, keys, salt_by="value", n_rows=n_rows)
+        join_lookup(cells, brackets, keys, n_rows=n_rows)
         .where(value.between(low, high))
         .groupBy(*keys, "n", "below", bucket.alias("bucket"))
         .agg(*_bucket_extent())

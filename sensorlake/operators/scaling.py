@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,8 @@ class Scaling:
     def to_frame(self, matrix: SensorMatrix) -> DataFrame:
         """``sensor, mean, std``, with the names that the sensors have in ``matrix``."""
         rows = zip(matrix.names_at(self.sensor_idxs), self.means, self.stds)
-        return local_table(matrix.frame.sparkSession, rows, "sensor string, mean double, std double")
+        schema = "sensor string, mean double, std double"
+        return local_table(matrix.frame.sparkSession, rows, schema)
 
     def __len__(self) -> int:
         return len(self.sensor_idxs)
@@ -49,6 +50,10 @@ class Scaling:
         wanted = np.isin(self.sensor_idxs, sensor_idxs)
         return Scaling(*(array[wanted] for array in astuple(self)))
 
+    def within(self, sensor_idxs: np.ndarray) -> Scaling:
+        """The same scaling for a matrix that holds only the ascending ``sensor_idxs``."""
+        return replace(self, sensor_idxs=np.searchsorted(sensor_idxs, self.sensor_idxs))
+
     def scores(self, missing: float | None = None) -> Column:
         """The row's ``readings`` in standard deviations from their means."""
         means, stds = array_literal(self.means, "double"), array_literal(self.stds, "double")
@@ -65,11 +70,14 @@ class Scaling:
 
     def standardize(self, readings: np.ndarray) -> np.ndarray:
         """``scores`` for a block of units inside a task. Missing readings become 0."""
-        return self.centre(readings) / self.stds
+        scores = self.centre(readings)
+        scores /= self.stds
+        return scores
 
     def centre(self, readings: np.ndarray) -> np.ndarray:
         """A block of units less the means. Missing readings become 0."""
-        centred = np.take(readings, self.sensor_idxs, axis=1) - self.means
+        centred = np.take(readings, self.sensor_idxs, axis=1)
+        centred -= self.means
         centred[np.isnan(centred)] = 0.0
         return centred
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.concurrency import side_by_side
 from sensorlake.functions.times import is_invalid_time
 from sensorlake.functions.tokens import parse_time_text
 from sensorlake.operators import parsing
 from sensorlake.operators.joins import join_lookup
-from sensorlake.reports import report
-from sensorlake.sources.text_files import read_delivery_files
-from sensorlake.sources.zones import Zone
+from sensorlake.reports import log_report
+from sensorlake.sources.text_files import list_deliveries, read_delivery_files
+from sensorlake.sources.zones import Release, Zone
 
 RAW_SENSORS = "raw_sensors"
 RAW_LABELS = "raw_labels"
@@ -27,20 +30,9 @@ def run_bronze(
     bronze: Zone, sensor_path: str | None = None, label_path: str | None = None, **notes: str | int
 ) -> None:
     """Replace the bronze table and the quarantine table of each kind of file that is given."""
-    spark = bronze.spark
+    kinds = ((_load_sensors, sensor_path), (_load_labels, label_path))
     with bronze.release(**notes) as release:
-        if sensor_path:
-            checked = parsing.check_sensor_files(read_delivery_files(spark, sensor_path))
-            release.replace(RAW_SENSORS, parsing.accepted_sensor_rows(checked))
-            release.replace(
-                REJECTED_SENSOR_LINES, parsing.rejected_sensor_lines(checked, *LINE_PLACE)
-            )
-        if label_path:
-            checked = parsing.check_label_files(read_delivery_files(spark, label_path))
-            release.replace(RAW_LABELS, parsing.accepted_label_rows(checked))
-            release.replace(
-                REJECTED_LABEL_LINES, parsing.rejected_label_lines(checked, *LINE_PLACE)
-            )
+        side_by_side(bronze.spark, *(partial(load, release, path) for load, path in kinds if path))
 
 
 def run_strict_bronze(bronze: Zone, sensor_path: str, label_path: str, **notes: str | int) -> None:
@@ -50,31 +42,40 @@ def run_strict_bronze(bronze: Zone, sensor_path: str, label_path: str, **notes:
     ``delivery_verdicts`` says which deliveries were loaded.
     """
     spark = bronze.spark
-    sensors = parsing.check_sensor_files(read_delivery_files(spark, sensor_path))
-    labels = parsing.check_label_files(read_delivery_files(spark, label_path))
+    sensors, labels = check_files(spark, sensor_path, label_path)
     invalid_time = F.when(is_invalid_time(parse_time_text(F.col("line_text"))), "invalid_time")
     labels = labels.withColumn("reason", F.coalesce("reason", invalid_time))
+    delivered = list_deliveries(spark, sensor_path).union(list_deliveries(spark, label_path))
     verdicts = (
         sensors.select("delivery_id", "reason")
         .union(labels.select("delivery_id", "reason"))
+        .unionByName(delivered, allowMissingColumns=True)
         .groupBy("delivery_id")
         .agg((F.count("reason") == 0).alias("loaded"), F.count("reason").alias("n_faults"))
     )
 
     with bronze.release(**notes) as release:
-        report(release, DELIVERY_VERDICTS, verdicts)
-        verdicts = release.read(DELIVERY_VERDICTS)
-        n_deliveries = verdicts.count()
+        release.replace(DELIVERY_VERDICTS, verdicts)
+        loaded = release.read(DELIVERY_VERDICTS).where("loaded").select("delivery_id")
+        faultless = partial(join_lookup, lookup=loaded, keys=["delivery_id"], n_rows=loaded.count())
+        release.replace_all(
+            {
+                RAW_SENSORS: parsing.accepted_sensor_rows(faultless(sensors)),
+                RAW_LABELS: parsing.accepted_label_rows(faultless(labels)),
+                REJECTED_SENSOR_LINES: parsing.rejected_sensor_lines(sensors, *LINE_PLACE),
+                REJECTED_LABEL_LINES: parsing.rejected_label_lines(labels, *LINE_PLACE),
+            }
+        )
+    log_report("refused deliveries", release.read(DELIVERY_VERDICTS).where(~F.col("loaded")))
 
-        def faultless(lines: DataFrame) -> DataFrame:
-            return join_lookup(
-                lines, verdicts, ["delivery_id"], salt_by="row_no", n_rows=n_deliveries
-            ).where("loaded")
 
-        release.replace(RAW_SENSORS, parsing.accepted_sensor_rows(faultless(sensors)))
-        release.replace(RAW_LABELS, parsing.accepted_label_rows(faultless(labels)))
-        release.replace(REJECTED_SENSOR_LINES, parsing.rejected_sensor_lines(sensors, *LINE_PLACE))
-        release.replace(REJECTED_LABEL_LINES, parsing.rejected_label_lines(labels, *LINE_PLACE))
+def check_files(spark: SparkSession, sensor_path: str, label_path: str) -> list[DataFrame]:
+    """The numbered and checked lines of the sensor files, and those of the label files."""
+    return side_by_side(
+        spark,
+        lambda: parsing.check_sensor_files(read_delivery_files(spark, sensor_path)),
+        lambda: parsing.check_label_files(read_delivery_files(spark, label_path)),
+    )
 
 
 def strict_load_outcome(bronze: Zone) -> DataFrame:
@@ -107,3 +108,23 @@ def rejected_lines(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFrame
     return sensors.select(F.lit("sensors").alias("file_kind"), "*").unionByName(
         labels.select(F.lit("labels").alias("file_kind"), "*"), allowMissingColumns=True
     )
+
+
+def _load_sensors(release: Release, path: str) -> None:
+    checked = parsing.check_sensor_files(read_delivery_files(release.zone.spark, path))
+    release.replace_all(
+        {
+            RAW_SENSORS: parsing.accepted_sensor_rows(checked),
+            REJECTED_SENSOR_LINES: parsing.rejected_sensor_lines(checked, *LINE_PLACE),
+        }
+    )
+
+
+def _load_labels(release: Release, path: str) -> None:
+    checked = parsing.check_label_files(read_delivery_files(release.zone.spark, path))
+    release.replace_all(
+        {
+            RAW_LABELS: parsing.accepted_label_rows(checked),
+            REJECTED_LABEL_LINES: parsing.rejected_label_lines(checked, *LINE_PLACE),
+        }
+    )

@@ -6,9 +6,12 @@ need a table to which new units are only added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.functions.times import time_literal
 from sensorlake.operators.cleaning import CleaningRules, SensorMap
 from sensorlake.operators.layout import widen
 from sensorlake.sources.zones import Zone
@@ -16,6 +19,13 @@ from sensorlake.sources.zones import Zone
 FROZEN_DATA = "frozen_data"
 FROZEN_SENSOR_MAP = "frozen_sensor_map"
 
+# Unless a job is told otherwise, the baseline is the units that were loaded before this moment.
+BASELINE_END = datetime(2024, 2, 1)
+
+
+def loaded_before(moment: datetime) -> Column:
+    return F.col("loaded_at") < time_literal(moment)
+
 
 def freeze_baseline(
     silver: Zone, baseline: DataFrame, rules: CleaningRules = CleaningRules()

@@ -9,6 +9,7 @@ from sensorlake.functions.labels import has_result, is_fail, is_pass, yield_rate
 from sensorlake.functions.times import month_of
 from sensorlake.operators.layout import SensorMatrix, sensor_columns
 from sensorlake.operators.moments import class_means, for_every_sensor, top_sensors
+from sensorlake.reports import log_report
 from sensorlake.sources.zones import Zone
 
 YIELD_BY_MONTH = "gold_yield_by_month"
@@ -22,10 +23,15 @@ def run_gold(
     silver_data: DataFrame, gold: Zone, count: int = TOP_SENSORS, **notes: str | int
 ) -> None:
     """Replace all three gold tables in one release."""
+    tables = {
+        YIELD_BY_MONTH: yield_by_month(silver_data),
+        SENSOR_CORRELATION: top_mean_differences(silver_data, count),
+        SUMMARY: summary(silver_data),
+    }
     with gold.release(**notes) as release:
-        release.replace(YIELD_BY_MONTH, yield_by_month(silver_data))
-        release.replace(SENSOR_CORRELATION, top_mean_differences(silver_data, count))
-        release.replace(SUMMARY, summary(silver_data))
+        release.replace_all(tables)
+    for table in tables:
+        log_report(table, release.read(table))
 
 
 def yield_by_month(units: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import month_of, time_literal
+from sensorlake.functions.times import month_of
 from sensorlake.operators import layout
 from sensorlake.operators.cleaning import CleaningRules, SensorMap, clean_per_group, imputed_cells
 from sensorlake.plans import (
@@ -24,11 +24,10 @@ from sensorlake.plans import (
     reading_merge,
     silver,
 )
+from sensorlake.plans.frozen_silver import BASELINE_END, loaded_before
 from sensorlake.sources.tables import TableFolder, TableSource, read_table
 from sensorlake.sources.zones import Lake
 
-# Units loaded before this moment are the baseline that later loads are held against.
-BASELINE_END = datetime(2024, 2, 1)
 # An approximate median is off by at most this share of the sensor's values.
 MEDIAN_TOLERANCE = 0.001
 
@@ -41,7 +40,7 @@ class LoadedBefore:
     moment: datetime
 
     def read(self, table: str) -> DataFrame:
-        return self.source.read(table).where(F.col("loaded_at") < time_literal(self.moment))
+        return self.source.read(table).where(loaded_before(self.moment))
 
 
 def bronze_rejected_lines(
@@ -112,7 +111,7 @@ def silver_append_frozen(
 ) -> DataFrame:
     """Add newly loaded units to a silver table whose sensors and medians are the baseline's."""
     sensors = read_table(spark, data_dir, "raw_sensors")
-    in_baseline = F.col("loaded_at") < time_literal(baseline_end)
+    in_baseline = loaded_before(baseline_end)
     zone = Lake.at(spark, lake_dir).silver
     if not zone.has(frozen_silver.FROZEN_DATA):
         frozen_silver.freeze_baseline(zone, sensors.where(in_baseline))

@@ -45,6 +45,11 @@ def loaded_results(raw_labels: DataFrame) -> DataFrame:
     return _as_results(raw_labels.withColumn("message_id", F.lit(None).cast("bigint")))
 
 
+def sent_results(messages: DataFrame) -> DataFrame:
+    """The messages of the label feed that name a unit and a valid time, as results."""
+    return _as_results(messages).dropna(subset=["row_id", "tested_at"])
+
+
 def result_changes(results: DataFrame, messages: DataFrame) -> DataFrame:
     """The results in ``messages`` that win, each with the ``old_label`` and ``old_month`` it ends.
 
@@ -52,8 +57,7 @@ def result_changes(results: DataFrame, messages: DataFrame) -> DataFrame:
     id a lower one. A message never beats itself, so a repeated batch yields no changes.
     """
     newest = (
-        _as_results(messages)
-        .dropna(subset=["row_id", "tested_at"])
+        sent_results(messages)
         .groupBy("row_id")
         .agg(F.max(F.struct("tested_at", "message_id", "label", "month")).alias("new"))
     )
@@ -68,7 +72,9 @@ def result_changes(results: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(release: Release, table: str, changes: DataFrame, months: Collection[str]) -> None:
+def apply_changes(
+    release: Release, table: str, changes: DataFrame, months: Collection[str]
+) -> None:
     """Rewrite the ``months`` of a results table that ``changes`` move units from or to."""
     if months:
         unchanged = release.read(table, months).join(changes, "row_id", "left_anti")

@@ -54,14 +54,9 @@ def merge_readings(bronze: Zone, messages: DataFrame) -> None:
             .join(messages.select("row_id").distinct(), "row_id")
         )
         units_by_month = dict(addressed.groupBy("load_month").count().collect())
-        judged = join_lookup(
-            messages,
-            addressed,
-            ["row_id"],
-            salt_by="message_id",
-            how="left",
-            n_rows=sum(units_by_month.values()),
-        ).withColumn("reason", _why_unusable(release.notes[_WIDTH_NOTE]))
+        n_addressed = sum(units_by_month.values())
+        placed = join_lookup(messages, addressed, ["row_id"], "left", n_rows=n_addressed)
+        judged = placed.withColumn("reason", _why_unusable(release.notes[_WIDTH_NOTE]))
         if units_by_month:
             units = release.read(MERGED_SENSORS, units_by_month)
             merged = _merge(units, judged.where(F.col("reason").isNull()))

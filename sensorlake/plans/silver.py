@@ -6,23 +6,26 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorlake.functions.readings import is_missing
-from sensorlake.functions.times import parse_test_time
+from sensorlake.functions.times import is_invalid_time, parse_test_time
 from sensorlake.operators.cleaning import CleaningRules, SensorMap
 from sensorlake.operators.layout import pack, sensor_columns, widen
 from sensorlake.plans.bronze import RAW_LABELS, RAW_SENSORS
-from sensorlake.reports import report
-from sensorlake.sources.tables import TableSource
+from sensorlake.reports import log_report
+from sensorlake.sources.tables import TableSource, local_table
 from sensorlake.sources.zones import Zone
 
 SILVER_DATA = "silver_data"
 SENSOR_MAP = "sensor_map"
 QUALITY_REPORT = "quality_report"
+INVALID_TIMES = "invalid_times"
+
+PLACE_IN_DELIVERY = ["delivery_id", "row_no"]
 
 
 def run_silver(
     bronze: TableSource, silver: Zone, rules: CleaningRules = CleaningRules(), **notes: str | int
 ) -> None:
-    """Replace the silver table, its sensor map and its quality report.
+    """Replace the silver table, its sensor map, its quality report and its list of invalid times.
 
     The sensors are chosen afresh, so the table's columns can differ from those of the last run.
     """
@@ -36,16 +39,23 @@ def run_silver(
         .observe(quality, *quality_measures(sensor_map))
         .select(*key, "has_readings", "sensors", "label", "tested_at")
     )
+    invalid_times = labels.where(is_invalid_time(F.col("ts_text"))).select(*key, "ts_text")
     with silver.release(**notes) as release:
-        release.replace(SENSOR_MAP, sensor_map.to_frame(silver.spark))
-        release.replace(SILVER_DATA, widen(units, "sensors", len(sensor_map)))
-        counts = [F.lit(count).cast("bigint").alias(name) for name, count in quality.get.items()]
-        report(release, QUALITY_REPORT, silver.spark.range(1, numPartitions=1).select(counts))
+        release.replace_all(
+            {
+                SILVER_DATA: widen(units, "sensors", len(sensor_map)),
+                SENSOR_MAP: sensor_map.to_frame(silver.spark),
+                INVALID_TIMES: invalid_times,
+            }
+        )
+        schema = ", ".join(f"{name} bigint" for name in quality.get)
+        release.replace(QUALITY_REPORT, local_table(silver.spark, [quality.get.values()], schema))
+    log_report(QUALITY_REPORT, release.read(QUALITY_REPORT))
 
 
 def unit_key(bronze_table: DataFrame) -> list[str]:
     """The columns that give a unit's position: its row id, or its place in a delivery."""
-    return ["row_id"] if "row_id" in bronze_table.columns else ["delivery_id", "row_no"]
+    return ["row_id"] if "row_id" in bronze_table.columns else PLACE_IN_DELIVERY
 
 
 def clean_and_pair(sensors: DataFrame, labels: DataFrame, sensor_map: SensorMap) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the stage and merge jobs return, as DuckDB SQL."""
 
 from sensorlake.sql_fragments import (
+    ALL_RESULTS,
     BRONZE_CELLS,
     CHECKED_LABEL_LINES,
     CHECKED_SENSOR_LINES,
@@ -129,14 +130,9 @@ SUMMARIES_OF_BOTH_RUNS = " UNION ALL ".join(
     f"({_summary_of_run(*run)})" for run in ((1, "loaded_at < '2024-02-01'"), (2, "true"))
 )
 
-_LATEST_RESULTS = f"""
+_LATEST_RESULTS = f"""{ALL_RESULTS},
 latest AS (
-    FROM (
-        SELECT row_id, label, {TEST_TIME} AS tested_at, NULL::BIGINT AS message_id FROM raw_labels
-        UNION ALL
-        SELECT row_id, label, {TEST_TIME} AS tested_at, message_id FROM label_feed
-        WHERE row_id IS NOT NULL AND tested_at IS NOT NULL
-    )
+    FROM results
     QUALIFY row_number() OVER (
         PARTITION BY row_id ORDER BY tested_at DESC NULLS LAST, message_id DESC NULLS LAST
     ) = 1

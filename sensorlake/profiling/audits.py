@@ -1,15 +1,17 @@
-"""Checks on what was delivered: do the files line up, and can their times be trusted?"""
+"""Checks on what was delivered: do the files line up, are the times sound, did units come twice?"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.readings import nan_to_null
+from sensorlake.functions.readings import is_missing, nan_to_null
 from sensorlake.functions.times import month_of, parse_test_time
-from sensorlake.functions.tokens import tokens
+from sensorlake.functions.tokens import has_tokens, tokens
+from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.numbering import number_rows
 from sensorlake.operators.parsing import non_blank
+from sensorlake.scratch import checkpoint
 
 PREVIEW_ROWS = 5
 
@@ -49,10 +51,13 @@ def time_audit(labels: DataFrame) -> DataFrame:
 def alignment_audit(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     """For each delivery: are both files equally long, and all sensor lines equally wide?"""
     is_sensor, n_tokens = F.col("is_sensor"), F.col("n_tokens")
-    # A delivery shrinks to one row per line width before a window sees it.
+    line = F.col("line_text")
+    # Blank lines belong to neither file. A delivery shrinks to one row per line width before a
+    # window sees it.
     by_width = (
         _both_files(sensor_lines, label_lines)
-        .withColumn("n_tokens", F.when(is_sensor, F.size(tokens(F.col("line_text")))))
+        .withColumn("is_sensor", F.when(has_tokens(line), is_sensor))
+        .withColumn("n_tokens", F.when(is_sensor, F.size(tokens(line))))
         .groupBy("delivery_id", "is_sensor", "n_tokens")
         .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
     )
@@ -87,7 +92,8 @@ def pair_by_position(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFra
     deliveries without gaps. Where one file is shorter, its line number is null.
     """
     is_sensor, line_no = F.col("is_sensor"), F.col("line_no")
-    lines = _both_files(sensor_lines, label_lines).drop("line_text")
+    # Sorting reads its input twice, so the text is left behind first.
+    lines = checkpoint(non_blank(_both_files(sensor_lines, label_lines)).drop("line_text"))
     pairs = (
         number_rows(lines, ["delivery_id", "is_sensor"], ["line_no"], "row_no")
         .groupBy("delivery_id", "row_no")
@@ -96,9 +102,39 @@ def pair_by_position(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFra
             F.max(F.when(~is_sensor, line_no)).alias("label_line_no"),
         )
     )
-    return number_rows(pairs, [], ["delivery_id", "row_no"], "row_id").select("row_id", *pairs.columns)
+    numbered = number_rows(pairs, [], ["delivery_id", "row_no"], "row_id")
+    return numbered.select("row_id", *pairs.columns)
+
+
+def repeated_units(sensors: DataFrame) -> DataFrame:
+    """The units whose readings equal those of a unit with a lower ``row_id``.
+
+    Hundreds of sensors don't agree by chance, so these were most likely delivered twice. Units are
+    compared by a 128-bit fingerprint, so no readings are shuffled. Those without any don't count.
+    """
+
+    def cell(value: Column, sensor_idx: Column) -> Column:
+        # Adding zero turns -0.0 into 0.0.
+        return F.when(~is_missing(value), F.struct(sensor_idx, value + 0.0))
+
+    halves = ("left", "right")
+    fingerprints = checkpoint(
+        sensors.select("row_id", F.array_compact(F.transform("readings", cell)).alias("cells"))
+        .withColumns({half: F.xxhash64(F.lit(half), "cells") for half in halves})
+        .select("row_id", *halves, F.size("cells").alias("n_present"))
+    ).where(F.col("n_present") > 0)
+    copies = (
+        fingerprints.groupBy(*halves)
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_alike"))
+        .where(F.col("n_alike") > 1)
+    )
+    return (
+        join_lookup(fingerprints, copies, halves)
+        .where(F.col("row_id") > F.col("first_row_id"))
+        .select("row_id", "first_row_id", "n_alike")
+    )
 
 
 def _both_files(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     sensors = sensor_lines.withColumn("is_sensor", F.lit(True))
-    return non_blank(sensors.unionByName(label_lines.withColumn("is_sensor", F.lit(False))))
+    return sensors.unionByName(label_lines.withColumn("is_sensor", F.lit(False)))

@@ -62,7 +62,7 @@ def distinct_readings(sensors: DataFrame) -> DataFrame:
 def monthly_quantiles(units: DataFrame, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Each sensor's 1st, 50th and 99th percentile per test month, and for period ``all``."""
     dated = SensorMatrix.of(units).where(F.col("tested_at").isNotNull())
-    matrix = dated.pinned(month_start("tested_at").alias("month"))
+    matrix = dated.spread(month_start("tested_at").alias("month"))
     in_both_periods = matrix.frame.withColumn("month", F.explode(F.array("month", F.lit(None))))
     ranks = {name: F.ceil(F.col("n") * pct / 100) - 1 for name, pct in TAILS_PCT.items()}
     cells = present_cells(in_both_periods, "month")

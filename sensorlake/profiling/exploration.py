@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators import parsing
+from sensorlake.plans.bronze import check_files
 from sensorlake.profiling.audits import PREVIEW_ROWS
 from sensorlake.profiling.missing import THRESHOLDS_PCT, missing_by_sensor
-from sensorlake.reports import report
-from sensorlake.sources.text_files import read_delivery_files
+from sensorlake.reports import log_report
 from sensorlake.sources.zones import Zone
 
 FILE_PROFILE = "file_profile"
@@ -23,18 +23,23 @@ SENSORS_ABOVE_THRESHOLD = "sensors_above_threshold"
 
 def explore_files(reports: Zone, sensor_path: str, label_path: str) -> DataFrame:
     """Publish previews and missing-value reports of the files, and return their one-row profile."""
-    spark = reports.spark
-    sensor_lines = parsing.check_sensor_files(read_delivery_files(spark, sensor_path))
-    label_lines = parsing.check_label_files(read_delivery_files(spark, label_path))
-    sensors = parsing.accepted_sensor_rows(sensor_lines)
-    labels = parsing.accepted_label_rows(label_lines)
+    checked = check_files(reports.spark, sensor_path, label_path)
+    sensor_lines, label_lines = (lines.where(F.col("reason").isNull()) for lines in checked)
     with reports.release() as release:
-        report(release, FIRST_SENSOR_ROWS, parsing.accepted_sensor_rows(_first(sensor_lines)))
-        report(release, FIRST_LABEL_ROWS, parsing.accepted_label_rows(_first(label_lines)))
-        report(release, MISSING_BY_SENSOR, missing_by_sensor(sensors))
+        details = {
+            FIRST_SENSOR_ROWS: parsing.accepted_sensor_rows(_first(sensor_lines)),
+            FIRST_LABEL_ROWS: parsing.accepted_label_rows(_first(label_lines)),
+            MISSING_BY_SENSOR: missing_by_sensor(parsing.accepted_sensor_rows(sensor_lines)),
+        }
+        release.replace_all(details)
         missing = release.read(MISSING_BY_SENSOR)
-        report(release, SENSORS_ABOVE_THRESHOLD, sensors_above_threshold(missing))
-        report(release, FILE_PROFILE, profile(missing, sensors.count(), labels.count()))
+        summaries = {
+            SENSORS_ABOVE_THRESHOLD: sensors_above_threshold(missing),
+            FILE_PROFILE: profile(missing, sensor_lines.count(), label_lines.count()),
+        }
+        release.replace_all(summaries)
+    for table in details | summaries:
+        log_report(table, release.read(table))
     return release.read(FILE_PROFILE)
 
 
@@ -70,6 +75,5 @@ def profile(missing: DataFrame, n_sensor_rows: int, n_label_rows: int) -> DataFr
     )
 
 
-def _first(checked: DataFrame) -> DataFrame:
-    accepted = checked.where(F.col("reason").isNull())
-    return accepted.orderBy("delivery_id", "row_no").limit(PREVIEW_ROWS)
+def _first(lines: DataFrame) -> DataFrame:
+    return lines.orderBy("delivery_id", "row_no").limit(PREVIEW_ROWS)

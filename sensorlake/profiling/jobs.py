@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.profiling import audits, distributions, missing
+from sensorlake.concurrency import side_by_side
+from sensorlake.operators.cleaning import SensorMap
+from sensorlake.plans.frozen_silver import BASELINE_END, loaded_before
+from sensorlake.profiling import audits, cleaning_effects, distributions, feeds, missing
 from sensorlake.sources.tables import TableFolder, read_table
 
 
@@ -79,5 +85,38 @@ def positional_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.pair_by_position(tables.read("sensor_lines"), tables.read("label_lines"))
 
 
+def repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the units whose readings were already loaded under another id."""
+    return audits.repeated_units(read_table(spark, data_dir, "raw_sensors"))
+
+
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long labels and readings take to arrive."""
+    tables = TableFolder(spark, data_dir)
+    return feeds.delay_profile(tables.read("label_feed"), tables.read("reading_feed"))
+
+
+def sensor_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each sensor's precision by the units that were measured more than once."""
+    return feeds.repeatability(read_table(spark, data_dir, "reading_feed"))
+
+
+def silver_column_changes(
+    spark: SparkSession, data_dir: str, baseline_end: datetime = BASELINE_END
+) -> DataFrame:
+    """Show which silver columns of the baseline a rebuild on all units would rename or drop."""
+    sensors = read_table(spark, data_dir, "raw_sensors")
+    periods = (sensors.where(loaded_before(baseline_end)), sensors)
+    before, after = side_by_side(spark, *(partial(SensorMap.fit, units) for units in periods))
+    return cleaning_effects.column_changes(before.to_frame(spark), after.to_frame(spark))
+
+
+def gold_fill_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each of the largest pass/fail differences rests on filled values."""
+    tables = TableFolder(spark, data_dir)
+    sensors, labels = tables.read("raw_sensors"), tables.read("raw_labels")
+    return cleaning_effects.fill_sensitivity(sensors, labels, SensorMap.fit(sensors))
+
+
 def _gaps(spark: SparkSession, data_dir: str) -> missing.Gaps:
     return missing.Gaps.of(read_table(spark, data_dir, "raw_sensors"))

@@ -4,8 +4,10 @@ from sensorlake.sql_fragments import (
     BRONZE_CELLS,
     CHECKED_LABEL_LINES,
     CHECKED_SENSOR_LINES,
+    DELIVERIES,
     RESULT_COUNTS,
     TEST_TIME,
+    bronze_cells,
     present,
     query,
 )
@@ -96,6 +98,7 @@ SELECT row_id, {TEST_TIME} AS tested_at, strftime(tested_at, '%Y-%m') AS month,
 FROM raw_labels"""
 
 ALIGNMENT_AUDIT = query(
+    DELIVERIES,
     CHECKED_SENSOR_LINES,
     CHECKED_LABEL_LINES,
     """
@@ -105,7 +108,8 @@ SELECT delivery_id, count(s.line_no) AS n_sensor_rows, count(l.line_no) AS n_lab
        count(*) FILTER (len(tokens) > s.width) AS n_wide,
        CASE sign(n_sensor_rows - n_label_rows)
             WHEN 0 THEN 'aligned' WHEN 1 THEN 'labels_short' ELSE 'sensors_short' END AS status
-FROM checked_sensors s FULL JOIN checked_labels l USING (delivery_id, row_no) GROUP BY delivery_id""",
+FROM checked_sensors s FULL JOIN checked_labels l USING (delivery_id, row_no)
+RIGHT JOIN deliveries USING (delivery_id) GROUP BY delivery_id""",
 )
 
 LINE_PAIRS = query(
@@ -116,3 +120,67 @@ SELECT row_number() OVER (ORDER BY delivery_id, row_no) - 1 AS row_id, delivery_
        s.line_no AS sensor_line_no, l.line_no AS label_line_no
 FROM checked_sensors s FULL JOIN checked_labels l USING (delivery_id, row_no)""",
 )
+
+REPEATED_UNITS = query(
+    BRONZE_CELLS,
+    """
+contents AS (
+    SELECT row_id, list(value + 0.0 ORDER BY sensor_idx) AS content
+    FROM cells GROUP BY row_id HAVING count(value) > 0
+)""",
+    """
+SELECT row_id, min(row_id) OVER alike AS first_row_id, count(*) OVER alike AS n_alike
+FROM contents WINDOW alike AS (PARTITION BY content) QUALIFY row_id > first_row_id""",
+)
+
+FEED_DELAYS = query(
+    f"""
+messages AS (
+    SELECT 'labels' AS feed, message_id, received_at, {TEST_TIME} AS moment FROM label_feed
+    UNION
+    SELECT 'readings', message_id, received_at, measured_at FROM reading_feed
+)""",
+    """
+SELECT feed, count(*) AS n_messages, median(delay) AS p50_hours,
+       quantile_cont(delay, 0.9) AS p90_hours, quantile_cont(delay, 0.99) AS p99_hours,
+       max(delay) AS max_hours
+FROM (SELECT feed, epoch(received_at - moment) / 3600 AS delay FROM messages)
+WHERE delay IS NOT NULL GROUP BY feed""",
+)
+
+REPEATABILITY = query(
+    """
+readings AS (
+    SELECT *, reading - avg(reading) OVER unit AS error, count(*) OVER unit AS n_of_unit
+    FROM (SELECT DISTINCT * FROM reading_feed)
+    WHERE row_id IS NOT NULL AND sensor_idx IS NOT NULL AND NOT isnan(reading)
+    WINDOW unit AS (PARTITION BY sensor_idx, row_id)
+)""",
+    """
+SELECT sensor_idx, count(DISTINCT row_id) FILTER (n_of_unit > 1) AS n_repeated_units,
+       sqrt(sum(error ^ 2) / nullif(count(*) - count(DISTINCT row_id), 0)) AS repeat_std,
+       stddev_samp(reading) AS overall_std, 100 * repeat_std / nullif(overall_std, 0) AS noise_pct
+FROM readings GROUP BY sensor_idx""",
+)
+
+_BASELINE_MAP = query(
+    bronze_cells("(FROM raw_sensors WHERE loaded_at < '2024-02-01')"), "FROM kept"
+)
+
+COLUMN_CHANGES = f"""
+SELECT sensor_idx, b.sensor AS sensor_before, b.median AS median_before,
+       a.sensor AS sensor_after, a.median AS median_after,
+       CASE WHEN b.sensor IS NULL THEN 'added' WHEN a.sensor IS NULL THEN 'dropped'
+            WHEN a.sensor != b.sensor THEN 'renamed' ELSE 'same' END AS change
+FROM ({_BASELINE_MAP}) b FULL JOIN ({query(BRONZE_CELLS, "FROM kept")}) a USING (sensor_idx)"""
+
+FILL_SENSITIVITY = query(
+    BRONZE_CELLS,
+    """
+SELECT sensor, sensor_idx, null_ratio,
+       abs(avg(coalesce(value, median) - median) FILTER (label = -1)
+           - avg(coalesce(value, median) - median) FILTER (label = 1)) AS filled_difference,
+       abs(avg(value) FILTER (label = -1) - avg(value) FILTER (label = 1)) AS measured_difference
+FROM cells JOIN kept USING (sensor_idx) LEFT JOIN raw_labels USING (row_id)
+GROUP BY ALL ORDER BY filled_difference DESC NULLS LAST, sensor_idx LIMIT 20""",
+)

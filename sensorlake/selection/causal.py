@@ -2,8 +2,9 @@
 
 Spark sums the cross products of all sensors and the label once; every test is then a partial
 correlation read from that matrix. The search follows Margaritis and Thrun's grow-shrink method:
-find each node's Markov blanket, link the nodes that no part of a blanket separates, and direct the
-links that meet in a common effect. The test comes after all readings, so it is never a cause.
+tasks find each node's Markov blanket, then link the nodes that no part of a blanket separates.
+Links that meet in a common effect are directed. The result comes after all readings, so it is
+never a cause.
 
 The tests assume roughly linear relations and no unmeasured common causes. Treat a link as a lead
 for an engineer to follow, not as proof.
@@ -16,10 +17,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensorlake.operators.blocks import map_batches
 from sensorlake.operators.covariance import to_correlation
 from sensorlake.selection.gram_schmidt import centred_products
 from sensorlake.selection.training_sets import NO_FOLD, TrainingSets
@@ -35,6 +40,16 @@ _SCHEMA = (
 )
 # A trace of independent noise keeps exact copies of a sensor from making the tests singular.
 _NOISE = 1e-6
+_NODE_LIST = pa.list_(pa.int64())
+
+_Pair = tuple[int, int]
+
+
+class _Trial(NamedTuple):
+    """The partial correlation of two nodes, and the nodes that it accounts for."""
+
+    partial: float
+    given: list[int]
 
 
 @dataclass(frozen=True)
@@ -92,21 +107,21 @@ def causal_graph(units: DataFrame, false_link_rate: float = FALSE_LINK_RATE) ->
         false_link_rate / max(n_nodes, 1),
     )
 
-    links, separators = _skeleton(tests)
-    arrows = _arrows(list(links), separators, result)
+    links, separated = _skeleton(units.sparkSession, tests)
+    arrows = _arrows(list(links), separated, result)
     steps = _steps_to(result, list(links), arrows)
     rows = []
-    for (a, b), (partial, n_given) in links.items():
+    for (a, b), (partial, given) in links.items():
         # An undirected link is listed in the direction that leads towards the test result.
         ways = [way for way in ((a, b), (b, a)) if way[::-1] not in arrows]
         source, target = min(ways, key=lambda way: steps.get(way[1], math.inf))
-        p_value = math.erfc(tests.z(partial, n_given) / math.sqrt(2))
+        p_value = math.erfc(tests.z(partial, len(given)) / math.sqrt(2))
         n_steps = steps[target] + 1 if target in steps else None
         rows.append((names[source], names[target], len(ways) == 1, partial, p_value, n_steps))
     return local_table(units.sparkSession, rows, _SCHEMA)
 
 
-def _markov_blanket(tests: _Tests, node: int) -> set[int]:
+def _markov_blanket(tests: _Tests, node: int) -> list[int]:
     """The nodes that, once known, leave all others with nothing to say about ``node``."""
     blanket: list[int] = []
     outside = [other for other in range(len(tests.correlations)) if other != node]
@@ -119,27 +134,52 @@ def _markov_blanket(tests: _Tests, node: int) -> set[int]:
         rest = [other for other in blanket if other != member]
         if not tests.dependent(tests.partial(node, [member], rest)[0], len(rest)):
             blanket = rest
-    return set(blanket)
-
-
-def _skeleton(tests: _Tests) -> tuple[dict, dict]:
-    """The linked pairs with their weakest test, and what separates the other pairs of a blanket."""
-    blankets = [_markov_blanket(tests, node) for node in range(len(tests.correlations))]
-    links, separators = {}, {}
-    for a, blanket in enumerate(blankets):
-        for b in sorted(other for other in blanket if other > a and a in blankets[other]):
-            trials = (_weakest_test(tests, a, b, blankets[end] - {a, b}) for end in (a, b))
-            partial, given = min(trials, key=lambda trial: abs(trial[0]))
-            if tests.dependent(partial, len(given)):
-                links[a, b] = partial, len(given)
-            else:
-                separators[a, b] = given
-    return links, separators
-
-
-def _weakest_test(tests: _Tests, a: int, b: int, blanket: set[int]) -> tuple[float, list[int]]:
-    """Drop nodes from a blanket while that weakens a dependence, as dropping common effects does."""
-    given = sorted(blanket)
+    return sorted(blanket)
+
+
+def _skeleton(
+    spark: SparkSession, tests: _Tests
+) -> tuple[dict[_Pair, _Trial], dict[_Pair, _Trial]]:
+    """The weakest test of all nodes in each other's blanket: the linked, and the separated."""
+
+    def blankets_of(nodes: pa.RecordBatch) -> dict:
+        blankets = [_markov_blanket(tests, node) for node in nodes["id"].to_pylist()]
+        return {"node": nodes["id"], "blanket": pa.array(blankets, _NODE_LIST)}
+
+    def trials_of(pairs: pa.RecordBatch) -> dict:
+        trials = [_weakest_test(tests, **pair) for pair in pairs.to_pylist()]
+        return {
+            "a": pairs["a"],
+            "b": pairs["b"],
+            "partial": [trial.partial for trial in trials],
+            "given": pa.array([trial.given for trial in trials], _NODE_LIST),
+        }
+
+    nodes = spark.range(len(tests.correlations))
+    mutual = (
+        map_batches(nodes, blankets_of, "node bigint, blanket array<bigint>")
+        .withColumn("other", F.explode("blanket"))
+        .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+        .agg(F.sort_array(F.collect_list("blanket")).alias("blankets"))
+        .where(F.size("blankets") == 2)
+    )
+    schema = "a bigint, b bigint, partial double, given array<bigint>"
+    links, separated = {}, {}
+    for a, b, partial, given in sorted(map_batches(mutual, trials_of, schema).collect()):
+        outcome = links if tests.dependent(partial, len(given)) else separated
+        outcome[a, b] = _Trial(partial, given)
+    return links, separated
+
+
+def _weakest_test(tests: _Tests, a: int, b: int, blankets: list[list[int]]) -> _Trial:
+    """Of the tests within either node's blanket, the one that comes closest to separating them."""
+    trials = (_shrink(tests, a, b, blanket) for blanket in blankets)
+    return min(trials, key=lambda trial: abs(trial.partial))
+
+
+def _shrink(tests: _Tests, a: int, b: int, blanket: list[int]) -> _Trial:
+    """Drop nodes from a blanket while that weakens the dependence; common effects go that way."""
+    given = [node for node in blanket if node not in (a, b)]
     partial = tests.partial(a, [b], given)[0]
     while given and tests.dependent(partial, len(given)):
         trials = tests.without_each(a, b, given)
@@ -148,24 +188,24 @@ def _weakest_test(tests: _Tests, a: int, b: int, blanket: set[int]) -> tuple[flo
             break
         partial = trials[weakest]
         del given[weakest]
-    return partial, given
+    return _Trial(partial, given)
 
 
-def _arrows(links: list[tuple[int, int]], separators: dict, result: int | None) -> set:
-    """The links whose direction is known, as ``(cause, effect)``. Conflicting evidence gives none."""
+def _arrows(links: list[_Pair], separated: dict[_Pair, _Trial], result: int | None) -> set[_Pair]:
+    """The links whose direction the evidence agrees on, as ``(cause, effect)``."""
     neighbours = _neighbours(links)
     arrows = {
         (cause, effect)
         for effect, around in neighbours.items()
         for pair in combinations(sorted(around - {result}), 2)
-        if pair in separators and effect not in separators[pair]
+        if pair in separated and effect not in separated[pair].given
         for cause in pair
     }
     agreed = {arrow for arrow in arrows if arrow[::-1] not in arrows}
     return agreed | {(sensor, result) for sensor in neighbours.get(result, ())}
 
 
-def _steps_to(result: int | None, links: list[tuple[int, int]], arrows: set) -> dict[int, int]:
+def _steps_to(result: int | None, links: list[_Pair], arrows: set[_Pair]) -> dict[int, int]:
     """Each node's distance from the test result, never going against an arrow."""
     neighbours = _neighbours(links)
     steps, queue = {result: 0}, [result]
@@ -177,7 +217,7 @@ def _steps_to(result: int | None, links: list[tuple[int, int]], arrows: set) ->
     return steps
 
 
-def _neighbours(links: list[tuple[int, int]]) -> dict[int, set[int]]:
+def _neighbours(links: list[_Pair]) -> dict[int, set[int]]:
     neighbours: dict[int, set[int]] = {}
     for a, b in links:
         neighbours.setdefault(a, set()).add(b)

@@ -15,7 +15,7 @@ STRONG_CORRELATION = 0.9
 
 def sensor_correlations(units: DataFrame) -> tuple[list[str], np.ndarray]:
     """The varying sensors and their correlation matrix, missing readings taken as the mean."""
-    matrix = SensorMatrix.of(units)
+    matrix = SensorMatrix.of(units).spread()
     scaling = Scaling.fit(matrix.frame)
     return matrix.names_at(scaling.sensor_idxs), to_correlation(covariance(matrix.frame, scaling))
 

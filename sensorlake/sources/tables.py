@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(table)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
     """A small result, such as one row per sensor, as a frame that needs no Python task to read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]

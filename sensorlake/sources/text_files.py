@@ -37,7 +37,13 @@ def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     Files whose path names no delivery form delivery 0, so a single plain file can be loaded too.
     """
     text = spark.read.schema(_TEXT_SCHEMA).text(path, lineSep="\n", recursiveFileLookup=True)
-    return _placed_lines(text, F.coalesce(_id_in_path("delivery_id"), F.lit(0)))
+    return _placed_lines(text, F.zeroifnull(_id_in_path("delivery_id")))
+
+
+def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The ``delivery_id`` of each file under ``path``, however little it holds. None is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.select(F.zeroifnull(_id_in_path("delivery_id")).alias("delivery_id"))
 
 
 def stream_delivery_files(spark: SparkSession, path: str) -> DataFrame:

@@ -13,14 +13,16 @@ One job at a time may write to a zone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorlake.concurrency import side_by_side
 from sensorlake.scratch import scratch_folder
 from sensorlake.sources import filesystem
 
@@ -52,6 +54,10 @@ class Release:
         """Replace a table, schema included. ``partition_by`` names a column of short texts."""
         self._record(table, frame, self._write(table, frame, partition_by))
 
+    def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
+        """Replace several tables that don't depend on each other, all at the same time."""
+        side_by_side(self.zone.spark, *(partial(self.replace, *item) for item in frames.items()))
+
     def append(self, table: str, frame: DataFrame) -> None:
         """Add rows to a table, which is created if need be."""
         kept = self._folders_to_extend(table, frame)
@@ -80,7 +86,7 @@ class Release:
         if partition_by is None:
             frame.write.parquet(path)
             return {write_id: folder}
-        frame.withColumn(_PARTITION, F.col(partition_by)).write.parquet(path, partitionBy=_PARTITION)
+        frame.withColumn(_PARTITION, F.col(partition_by)).write.partitionBy(_PARTITION).parquet(path)
         names = filesystem.list_names(self.zone.spark, path)
         return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
 
@@ -97,10 +103,11 @@ class Zone:
 
     def latest(self) -> Release:
         """What is published now. A zone that was never written to has no tables and no notes."""
-        names = filesystem.list_names(self.spark, f"{self.path}/_releases")
+        folder = f"{self.path}/_releases"
+        names = filesystem.list_names(self.spark, folder)
         if not names:
             return Release(self, 0, {}, {})
-        return Release(self, **filesystem.read_json(self.spark, f"{self.path}/_releases/{names[-1]}"))
+        return Release(self, **filesystem.read_json(self.spark, f"{folder}/{names[-1]}"))
 
     def has(self, table: str) -> bool:
         return table in self.latest().tables
@@ -126,6 +133,24 @@ class Zone:
             release.replace(table, frame)
         return release.read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed writes, for whoever reclaims storage.
+
+        Folders of a job that may still be running, and so isn't published yet, are not listed.
+        """
+        latest = self.latest()
+        in_use = {
+            tuple(folder.split("/")[:2])
+            for entry in latest.tables.values()
+            for folder in entry["folders"].values()
+        }
+        return [
+            f"{self.path}/{table}/{write_id}"
+            for table in latest.tables
+            for write_id in filesystem.list_names(self.spark, f"{self.path}/{table}")
+            if (table, write_id) not in in_use and int(write_id.split("-")[0]) <= latest.number
+        ]
+
 
 @dataclass(frozen=True)
 class Lake:

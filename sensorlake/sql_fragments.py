@@ -31,6 +31,14 @@ RESULT_COUNTS = """
 count(*) FILTER (label = -1) AS n_pass, count(*) FILTER (label = 1) AS n_fail,
 100.0 * count(*) FILTER (label = -1) / count(*) AS yield_rate_pct"""
 
+ALL_RESULTS = f"""
+results AS (
+    SELECT row_id, label, {TEST_TIME} AS tested_at, NULL::BIGINT AS message_id FROM raw_labels
+    UNION ALL
+    SELECT row_id, label, {TEST_TIME} AS tested_at, message_id FROM label_feed
+    WHERE row_id IS NOT NULL AND tested_at IS NOT NULL
+)"""
+
 
 def bronze_cells(sensors: str = "raw_sensors") -> str:
     """``cells`` of the full matrix, statistics ``per_sensor``, and the ``kept`` sensors."""
@@ -77,6 +85,9 @@ sensors AS (
     FROM (DESCRIBE tested_units) WHERE starts_with(column_name, 'sensor_')
 )"""
 
+DELIVERIES = """
+deliveries AS (SELECT delivery_id FROM sensor_lines UNION SELECT delivery_id FROM label_lines)"""
+
 CHECKED_SENSOR_LINES = rf"""
 sensor_tokens AS (
     SELECT delivery_id, line_no, regexp_extract_all(line_text, '[^ \t\r]+') AS tokens

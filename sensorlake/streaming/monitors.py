@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +15,7 @@ from sensorlake.functions.labels import has_result, result_counts, yield_rate
 from sensorlake.functions.readings import is_missing, nan_to_null
 from sensorlake.functions.times import as_event_time, month_of, parse_test_time
 from sensorlake.monitoring.limits import LIMIT_SIGMAS
+from sensorlake.operators.blocks import to_vector
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
 from sensorlake.operators.layout import SensorMatrix, all_cells
 from sensorlake.operators.moments import class_means, for_every_sensor
@@ -39,17 +43,21 @@ def once_per_message(feed: DataFrame, disorder: str | None = None) -> DataFrame:
     follows ``received_at`` to within ``disorder``, older ids are forgotten: a copy bears the time
     of its first arrival, so the watermark stops it.
     """
+    # A stream shuffles every copy to its id's task, so a flood of one message is thinned first.
+    thinned = feed.mapInArrow(_first_copies, feed.schema)
     if disorder is None:
-        return feed.dropDuplicates(["message_id"])
+        return thinned.dropDuplicates(["message_id"])
     return (
-        feed.withColumn("arrival", as_event_time(F.col("received_at")))
+        thinned.withColumn("arrival", as_event_time(F.col("received_at")))
         .withWatermark("arrival", disorder)
         .dropDuplicates(["message_id", "arrival"])
         .drop("arrival")
     )
 
 
-def track_monthly_yield(feed: DataFrame, zone: Zone, disorder: str | None = None) -> DataStreamWriter:
+def track_monthly_yield(
+    feed: DataFrame, zone: Zone, disorder: str | None = None
+) -> DataStreamWriter:
     """Keep each month's number of tests and yield. Retests count as tests of their own."""
     month = month_of(parse_test_time("ts_text")).alias("month")
     dated = feed.select("message_id", "received_at", "label", month).dropna(subset="month")
@@ -161,6 +169,12 @@ def raise_limit_alerts(
     return into_zone(alerts, zone, append)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(to_vector(batch, "message_id"), return_index=True)
+        yield batch.take(firsts)
+
+
 def _as_summaries(messages: DataFrame) -> DataFrame:
     """Each message as the summary of a day on which it was the only one."""
     reading = nan_to_null(F.col("reading"))

@@ -166,6 +166,10 @@ def _bronze(rng: random.Random, row_ids: list[int]) -> dict[str, list[tuple]]:
         label = rng.choice([-1, -1, -1, 1, 1, None, 0])
         label_id = row_id + 1 if place % 17 == 16 else row_id
         labels.append((label_id, label, text, loaded_at + delays[place % 5]))
+    # Two units repeat another one's readings, with the other kind of missing value.
+    for place in (12, 22):
+        copied = [NAN if value is None else value for value in sensors[2][2]]
+        sensors[place] = (*sensors[place][:2], copied, sensors[place][3])
     return {"raw_sensors": sensors, "raw_labels": labels}
 
 
