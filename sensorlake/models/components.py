@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators.blocks import map_batches, to_matrix
-from sensorlake.operators.covariance import covariance
+from sensorlake.operators.blocks import map_blocks, to_matrix
+from sensorlake.operators.covariance import Covariation
 from sensorlake.operators.scaling import Scaling
 from sensorlake.sources.tables import local_table
 
@@ -28,17 +28,16 @@ class Components:
     total_variance: float
 
     @classmethod
-    def fit(cls, packed: DataFrame, count: int = N_COMPONENTS) -> Components:
-        """Two passes over the units: one for the scaling and one for the covariance matrix."""
-        scaling = Scaling.fit(packed)
-        matrix = covariance(packed, scaling)
+    def fit(cls, packed: DataFrame, width: int, count: int = N_COMPONENTS) -> Components:
+        covariation = Covariation.measure(packed, width)
+        matrix = covariation.standardized()
         eigenvalues, vectors = np.linalg.eigh(matrix)
         largest = np.flatnonzero(eigenvalues > LEAST_EIGENVALUE)[::-1][:count]
         loadings = vectors.T[largest]
         # An eigenvector's sign is arbitrary. Fixing it keeps runs comparable.
         for loading in loadings:
             loading *= np.sign(loading[np.abs(loading).argmax()])
-        return cls(scaling, eigenvalues[largest], loadings, float(np.trace(matrix)))
+        return cls(covariation.scaling, eigenvalues[largest], loadings, float(np.trace(matrix)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
@@ -57,14 +56,14 @@ def anomaly_scores(packed: DataFrame, components: Components) -> DataFrame:
     """
     scaling, loadings, eigenvalues = components.scaling, components.loadings, components.eigenvalues
 
-    def scores_of(batch: pa.RecordBatch) -> dict:
-        units = scaling.standardize(to_matrix(batch))
+    def scores_of(block: pa.RecordBatch) -> dict:
+        units = scaling.standardize(to_matrix(block))
         projections = units @ loadings.T
         return {
-            "unit_id": batch["unit_id"],
+            "unit_id": block["unit_id"],
             "t_squared": (projections**2 / eigenvalues).sum(axis=1),
             "residual": ((units - projections @ loadings) ** 2).sum(axis=1),
         }
 
     schema = "unit_id bigint, t_squared double, residual double"
-    return map_batches(packed.select("unit_id", "readings"), scores_of, schema)
+    return map_blocks(packed, scores_of, schema)

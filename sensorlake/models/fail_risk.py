@@ -71,8 +71,8 @@ def _choose_terms(labelled: DataFrame, n_units: int) -> list[Row]:
     """``sensor, mean, std, limit`` of the significant sensors, or else of the strongest one."""
     ranked = filters.rank_sensors(labelled, filters.correlation).collect()
     significant = [row for row in ranked if abs(row.score) * math.sqrt(n_units) >= SIGNIFICANCE]
-    matrix = SensorMatrix.of(labelled, [row.sensor for row in significant or ranked[:1]])
-    scaling = Scaling.fit(matrix.frame).to_frame(matrix)
+    matrix = SensorMatrix(labelled, [row.sensor for row in significant or ranked[:1]])
+    scaling = Scaling.fit(matrix).to_frame(matrix)
     return scaling.withColumn("limit", F.lit(SCORE_LIMIT)).collect()
 
 

@@ -15,21 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.literals import array_literal
-from sensorlake.functions.readings import reading_at
 from sensorlake.operators.blocks import (
     cross_products,
-    map_batches,
-    sum_batches,
+    map_blocks,
+    reduce_blocks,
+    to_bytes,
+    to_lists,
     to_matrix,
     to_vector,
 )
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
-from sensorlake.operators.covariance import mean_and_covariance
 from sensorlake.operators.layout import present_cells, spread
 from sensorlake.operators.moments import sensor_moments
 from sensorlake.operators.quantiles import quantiles
 from sensorlake.operators.scaling import scales
+from sensorlake.operators.tallies import tally_values, weighted_cells
 from sensorlake.profiling.distributions import QUARTILES
 from sensorlake.profiling.missing import missing_by_sensor
 from sensorlake.scratch import checkpoint
@@ -51,7 +51,7 @@ class _RobustScale:
 
     @classmethod
     def fit(cls, units: DataFrame, width: int) -> _RobustScale:
-        table = quantiles(present_cells(units), ["sensor_idx"], QUARTILES).toArrow()
+        table = quantiles(weighted_cells(tally_values(units)), ["sensor_idx"], QUARTILES).toArrow()
         medians, ranges = np.zeros(width), np.zeros(width)
         medians[to_vector(table, "sensor_idx")] = to_vector(table, "median")
         ranges[to_vector(table, "sensor_idx")] = to_vector(table, "p75") - to_vector(table, "p25")
@@ -63,7 +63,8 @@ class _RobustScale:
 
     def inputs(self, readings: np.ndarray, means: np.ndarray | float = 0.0) -> np.ndarray:
         """Scores as a regression sees them: cut off, less ``means``, and 0 where missing."""
-        return np.nan_to_num(np.clip(self.scores(readings), -SCORE_LIMIT, SCORE_LIMIT) - means)
+        limited = np.clip(self.scores(readings), -SCORE_LIMIT, SCORE_LIMIT)
+        return np.where(np.isnan(readings), 0.0, limited - means)
 
 
 def estimate_gaps(
@@ -80,20 +81,20 @@ def estimate_gaps(
     scale = _RobustScale.fit(units, len(kept))
     means, slopes = _train(units.select("part", "readings"), scale)
 
-    def estimates_of(batch: pa.RecordBatch) -> dict:
-        readings = to_matrix(batch)
+    def estimates_of(block: pa.RecordBatch) -> dict:
+        readings = to_matrix(block)
         rows, columns = np.nonzero(np.isnan(readings))
         estimates = scale.medians + scale.ranges * (scale.inputs(readings, means) @ slopes)
         return {
-            "row_id": to_vector(batch, "row_id")[rows],
+            "row_id": to_vector(block, "row_id")[rows],
             "sensor_idx": kept[columns],
-            "actual": batch["actuals"].flatten(),
+            "actual": pa.array(block["actuals"].flatten().to_numpy(), from_pandas=True),
             "estimate": estimates[rows, columns],
             "median": scale.medians[columns],
         }
 
     schema = "row_id bigint, sensor_idx int, actual double, estimate double, median double"
-    return map_batches(units, estimates_of, schema)
+    return map_blocks(units, estimates_of, schema)
 
 
 def error_report(estimates: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -112,55 +113,56 @@ def error_report(estimates: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def _hide_cells(sensors: DataFrame, kept: np.ndarray, hide: bool) -> DataFrame:
     """The kept ``readings`` with the hidden ones blanked, and the ``actuals`` of all the blanks."""
-    sensor_idxs = array_literal(kept, "int")
-    phase = F.pmod("row_id", F.lit(HIDE_EVERY))
-
-    def actual(sensor_idx: Column) -> Column:
-        return reading_at(F.col("readings"), sensor_idx)
-
-    def visible(sensor_idx: Column) -> Column:
-        hidden = F.lit(hide) & ((phase + sensor_idx) % HIDE_EVERY == 0)
-        return F.when(~hidden, actual(sensor_idx))
-
-    blanks = F.filter(sensor_idxs, lambda idx: visible(idx).isNull())
-    return sensors.select(
-        "row_id",
-        F.pmod(F.xxhash64("row_id"), F.lit(TUNING_PARTS)).alias("part"),
-        F.transform(blanks, actual).alias("actuals"),
-        F.transform(sensor_idxs, visible).alias("readings"),
-    )
+
+    def blank_out(block: pa.RecordBatch) -> dict:
+        actuals = to_matrix(block, least_width=kept.max(initial=0) + 1)[:, kept]
+        hidden = hide & (to_vector(block, "row_id")[:, None] % HIDE_EVERY == -kept % HIDE_EVERY)
+        blanks = hidden | np.isnan(actuals)
+        return {
+            "row_id": block["row_id"],
+            "actuals": to_lists(actuals[blanks], blanks.sum(axis=1)),
+            "readings": to_bytes(np.where(blanks, np.nan, actuals)),
+        }
+
+    units = map_blocks(sensors, blank_out, "row_id bigint, actuals array<double>, readings binary")
+    return units.withColumn("part", F.pmod(F.xxhash64("row_id"), F.lit(TUNING_PARTS)))
 
 
 def _train(units: DataFrame, scale: _RobustScale) -> tuple[np.ndarray, np.ndarray]:
     """The input means, and a matrix whose column j holds the slopes that predict sensor j."""
     width = len(scale.medians)
 
-    def parts_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        design = np.column_stack([np.ones(batch.num_rows), scale.inputs(to_matrix(batch))])
-        return (design[to_vector(batch, "part") == part] for part in range(TUNING_PARTS))
+    def parts_of(block: pa.RecordBatch) -> Iterator[np.ndarray]:
+        design = np.column_stack([np.ones(len(block)), scale.inputs(to_matrix(block))])
+        return (design[to_vector(block, "part") == part] for part in range(TUNING_PARTS))
 
     products = cross_products(units, parts_of, [width + 1] * TUNING_PARTS)
     total = np.sum(products, axis=0)
     trials = units.sparkSession.sparkContext.broadcast([_fits(total - own) for own in products])
 
-    def held_out_errors(batch: pa.RecordBatch) -> np.ndarray:
-        readings, parts = to_matrix(batch), to_vector(batch, "part")
+    def held_out_errors(block: pa.RecordBatch) -> np.ndarray:
+        readings, parts = to_matrix(block), to_vector(block, "part")
         errors = np.zeros((len(PENALTIES) + 1, width))
         for part, (means, candidates) in enumerate(trials.value):
             own = readings[parts == part]
             misses = scale.scores(own) - scale.inputs(own, means) @ candidates
-            errors += np.nansum(np.abs(misses), axis=1)
+            errors += np.abs(misses).sum(axis=1, where=~np.isnan(own))
         return errors
 
-    best = sum_batches(units, held_out_errors, [len(PENALTIES) + 1, width]).argmin(axis=0)
-    trials.unpersist()
+    best = reduce_blocks(units, held_out_errors, [len(PENALTIES) + 1, width]).argmin(axis=0)
+    trials.destroy()
     means, candidates = _fits(total)
     return means, np.choose(best, candidates)
 
 
 def _fits(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The input means, and the candidate slopes: first none at all, then one set per penalty."""
-    means, covariances = mean_and_covariance(products)
+    """The input means, and the candidate slopes: first none at all, then one set per penalty.
+
+    ``products`` are the cross products of a column of ones and the inputs.
+    """
+    n_units = products[0, 0]
+    means = products[0, 1:] / max(n_units, 1)
+    covariances = (products[1:, 1:] - n_units * np.outer(means, means)) / max(n_units - 1, 1)
     identity = np.eye(len(means))
     precisions = (np.linalg.inv(covariances + penalty * identity) for penalty in PENALTIES)
     slopes = (identity - precision / np.diag(precision) for precision in precisions)

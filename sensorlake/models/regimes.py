@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.labels import result_counts, yield_rate
 from sensorlake.functions.literals import array_literal
 from sensorlake.models.components import Components
-from sensorlake.operators.blocks import map_batches, sum_batches, to_matrix
+from sensorlake.operators.blocks import map_blocks, reduce_blocks, to_matrix, working_copy
 from sensorlake.operators.layout import SensorMatrix
 from sensorlake.operators.scaling import Scaling
 from sensorlake.scratch import checkpoint
@@ -41,8 +41,9 @@ class _Clustering:
 
 def regime_clusters(units: DataFrame, count: int = N_REGIMES) -> DataFrame:
     """``unit_id, regime, distance, label``. Regimes are numbered by their lowest unit id."""
-    packed = checkpoint(SensorMatrix.of(units).spread("unit_id", "label").frame)
-    components = Components.fit(packed, count - 1)
+    matrix = SensorMatrix.of(units)
+    packed = working_copy(matrix.packed("unit_id", "label"))
+    components = Components.fit(packed, matrix.width, count - 1)
     scaling = components.scaling
     mixes = np.random.default_rng(0).normal(size=(N_STARTS, count, len(components.eigenvalues)))
     mixes -= mixes.mean(axis=1, keepdims=True)
@@ -51,15 +52,20 @@ def regime_clusters(units: DataFrame, count: int = N_REGIMES) -> DataFrame:
     while True:
         clustering = _settle(packed, scaling, starts)
         members = checkpoint(_assign(packed, scaling, clustering))
-        empty = np.flatnonzero(np.isnan(clustering.means).any(axis=1))
-        founder = _furthest_unit(packed, scaling, members) if len(empty) else None
-        if founder is None:
-            break
+        clusters = (
+            members.groupBy("cluster")
+            .agg(F.min("unit_id"), F.count("*"), F.count_if("misplaced"))
+            .toDF("cluster", "first_unit_id", "n_units", "n_misplaced")
+            .toPandas()
+        )
         starts = clustering.means[None].copy()
-        starts[0, empty[0]] = founder
+        founder = _furthest_unit(packed, scaling, members) if len(clusters) < count else None
+        if founder is not None:
+            starts[0, np.isnan(clustering.means).any(axis=1).argmax()] = founder
+        elif clusters.n_misplaced.sum() <= MISPLACED_SHARE * clusters.n_units.sum():
+            break
 
-    firsts = members.groupBy("cluster").agg(F.min("unit_id").alias("first")).collect()
-    in_order = [row.cluster for row in sorted(firsts, key=lambda row: row.first)]
+    in_order = clusters.sort_values("first_unit_id").cluster
     regime = F.array_position(array_literal(in_order, "bigint"), F.col("cluster")) - 1
     return members.select("unit_id", regime.cast("int").alias("regime"), "distance", "label")
 
@@ -70,7 +76,7 @@ def regime_yields(members: DataFrame) -> DataFrame:
 
 
 def _settle(packed: DataFrame, scaling: Scaling, centres: np.ndarray) -> _Clustering:
-    """Lloyd's iteration for all starts at once, until the best of them stands still.
+    """Lloyd's iteration for all starts at once, until the best of them nearly stands still.
 
     ``centres`` is indexed by start, cluster and sensor.
     """
@@ -80,7 +86,7 @@ def _settle(packed: DataFrame, scaling: Scaling, centres: np.ndarray) -> _Cluste
         # The scatter within clusters is least where the scatter between them is largest.
         best = np.nansum(sizes[..., None] * means**2, axis=(1, 2)).argmax()
         if n_moved[best] <= MISPLACED_SHARE * sizes[best].sum():
-            return _Clustering(centres[best], means[best])
+            return _Clustering(means[best], next_means[best])
         centres, sizes, means = means, next_sizes, next_means
 
 
@@ -90,15 +96,15 @@ def _lloyd_pass(
     """Per start: the clusters' sizes and means, and how many units moved since ``earlier``."""
     n_starts, count, width = centres.shape
 
-    def tally(batch: pa.RecordBatch) -> np.ndarray:
-        points = scaling.standardize(to_matrix(batch))
+    def tally(block: pa.RecordBatch) -> np.ndarray:
+        points = scaling.standardize(to_matrix(block))
         now, before = _nearest(points, centres), _nearest(points, earlier)
         members = now[:, None, :] == np.arange(count)[:, None]
         sums = members.reshape(n_starts * count, -1).astype(float) @ points
         arrivals = (members & (now != before)[:, None, :]).sum(axis=2)
         return np.dstack([members.sum(axis=2), arrivals, sums.reshape(centres.shape)])
 
-    total = sum_batches(packed, tally, [n_starts, count, width + 2])
+    total = reduce_blocks(packed, tally, [n_starts, count, width + 2])
     sizes = total[..., 0]
     means = total[..., 2:] / np.where(sizes > 0, sizes, np.nan)[..., None]
     return sizes, means, total[..., 1].sum(axis=1)
@@ -113,18 +119,19 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _assign(packed: DataFrame, scaling: Scaling, clustering: _Clustering) -> DataFrame:
-    def memberships(batch: pa.RecordBatch) -> dict:
-        points = scaling.standardize(to_matrix(batch))
-        (clusters,) = _nearest(points, clustering.centres[None])
+    def memberships(block: pa.RecordBatch) -> dict:
+        points = scaling.standardize(to_matrix(block))
+        clusters, nearest_means = _nearest(points, np.stack([clustering.centres, clustering.means]))
         return {
-            "unit_id": batch["unit_id"],
-            "label": batch["label"],
+            "unit_id": block["unit_id"],
+            "label": block["label"],
             "cluster": clusters,
             "distance": np.linalg.norm(points - clustering.means[clusters], axis=1),
+            "misplaced": clusters != nearest_means,
         }
 
-    schema = "unit_id bigint, label bigint, cluster bigint, distance double"
-    return map_batches(packed, memberships, schema)
+    schema = "unit_id bigint, label bigint, cluster bigint, distance double, misplaced boolean"
+    return map_blocks(packed, memberships, schema)
 
 
 def _furthest_unit(packed: DataFrame, scaling: Scaling, members: DataFrame) -> np.ndarray | None:

@@ -5,37 +5,42 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.labels import has_result, is_fail, percentage
-from sensorlake.functions.literals import array_literal
+from sensorlake.operators.blocks import map_blocks, to_lists, to_matrix
 from sensorlake.operators.layout import SensorMatrix
 from sensorlake.operators.quantiles import values_at_ranks
 from sensorlake.operators.scaling import Scaling
+from sensorlake.operators.tallies import tally_values, weighted_cells
+from sensorlake.scratch import checkpoint
 
 LIMIT_SIGMAS = 3.0
 
 
 def limit_violations(units: DataFrame, sigmas: float = LIMIT_SIGMAS) -> DataFrame:
     """For each unit, the sensors that lie more than ``sigmas`` deviations from their mean."""
-    matrix = SensorMatrix.of(units).spread("unit_id")
-    scaling = Scaling.fit(matrix.frame)
-    names = array_literal(matrix.names_at(scaling.sensor_idxs), "string")
+    matrix = SensorMatrix.of(units)
+    scaling = Scaling.fit(matrix)
+    varying = matrix.only(scaling.sensor_idxs)
+    names = pa.array(varying.sensors, pa.string())
 
-    def name_if_beyond(score: Column, name: Column) -> Column:
-        return F.when(F.abs(score) > sigmas, name)
+    def violations_in(block: pa.RecordBatch) -> dict:
+        scores = np.abs(to_matrix(block) - scaling.means) / scaling.spreads
+        beyond = scores > sigmas
+        n_beyond = beyond.sum(axis=1, dtype=np.int32)
+        return {
+            "unit_id": block["unit_id"],
+            "sensors_beyond": to_lists(names.take(beyond.nonzero()[1]), n_beyond),
+            "n_beyond": n_beyond,
+            "max_score": pa.array(np.fmax.reduce(scores, axis=1, initial=np.nan), from_pandas=True),
+        }
 
-    return (
-        matrix.frame.select("unit_id", scaling.scores().alias("scores"))
-        .withColumn("sensors_beyond", F.array_compact(F.zip_with("scores", names, name_if_beyond)))
-        .select(
-            "unit_id",
-            "sensors_beyond",
-            F.size("sensors_beyond").alias("n_beyond"),
-            F.greatest(F.array_max("scores"), -F.array_min("scores")).alias("max_score"),
-        )
-    )
+    schema = "unit_id bigint, sensors_beyond array<string>, n_beyond int, max_score double"
+    return map_blocks(varying.packed("unit_id"), violations_in, schema)
 
 
 def fail_rate_by_decile(units: DataFrame) -> DataFrame:
@@ -44,19 +49,19 @@ def fail_rate_by_decile(units: DataFrame) -> DataFrame:
     A value has at least d tenths of the values strictly below it exactly when it exceeds the last
     value of those d tenths. So nine cut points per sensor stand in for ranking every reading.
     """
-    matrix = SensorMatrix.of(units).where(has_result()).spread("label")
+    matrix = SensorMatrix.of(units).where(has_result())
+    cells = weighted_cells(checkpoint(tally_values(matrix.bands("label"), "label")), "label")
     ranks = {f"cut_{tenth}": F.ceil(F.col("n") * tenth / 10) - 1 for tenth in range(1, 10)}
-    one_row_per_sensor = F.broadcast(values_at_ranks(matrix.cells(), ["sensor_idx"], ranks))
+    one_row_per_sensor = F.broadcast(values_at_ranks(cells, ["sensor_idx"], ranks))
     cuts_passed = ((F.col("value") > F.col(cut)).cast("int") for cut in ranks)
     return (
-        matrix.cells("label")
-        .join(one_row_per_sensor, "sensor_idx")
+        cells.join(one_row_per_sensor, "sensor_idx")
         .groupBy("sensor_idx", reduce(operator.add, cuts_passed, 1).alias("decile"))
         .agg(
             F.min("value").alias("low_value"),
             F.max("value").alias("high_value"),
-            F.count("*").alias("n_units"),
-            F.count_if(is_fail()).alias("n_fail"),
+            F.sum("weight").alias("n_units"),
+            F.sum(F.when(is_fail(), F.col("weight")).otherwise(0)).alias("n_fail"),
         )
         .select(matrix.name(), "*", percentage("n_fail", "n_units").alias("fail_pct"))
         .drop("sensor_idx")

@@ -69,7 +69,7 @@ def excursion_key_sensors(units: DataFrame, count: int = TOP_SENSORS) -> DataFra
         .select(F.col("test_day").alias("day"), "test_day")
     )
     # Normal days find no partner, and so form the one group whose test_day is null.
-    dated = matrix.frame.select(F.to_date("tested_at").alias("day"), "readings")
+    dated = matrix.bands(F.to_date("tested_at").alias("day"))
     by_day = join_lookup(dated, excursions, ["day"], "left")
     moments = sensor_moments(present_cells(by_day, "test_day"), "test_day")
     normal, same_sensor = F.col("test_day").isNull() & varies(), Window.partitionBy("sensor_idx")

@@ -1,82 +1,123 @@
-"""Dense algebra over units: tasks work on Arrow batches, and Spark adds up what they find.
+"""Dense algebra over units: tasks work on *blocks* of rows, and Spark merges what they find.
 
-Products of all sensors with each other are the one kind of work that column expressions can't do
-at a sensible cost. Their size depends on the number of sensors, never on the number of units.
+Products of all sensors with each other are the kind of work that column expressions can't do at a
+sensible cost. Their size depends on the number of sensors, never on the number of units.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import sensorlake
+from sensorlake.operators.layout import spread
+from sensorlake.scratch import checkpoint
 
 # Task code travels with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sensorlake)
 
-# Sums travel in rows of this many numbers, which spreads a large array over all reducers.
-_LANES = 32
+BLOCK_ROWS = 2048
+# Summaries are merged in a tree, in which no step takes in more than two of them or this much.
+MERGE_BYTES = 48 << 20
 
 
-def to_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The equally long ``readings`` of a batch as units by sensors, with NaN where missing."""
-    values = pc.list_flatten(batch.column("readings")).to_numpy(zero_copy_only=False)
-    return values.reshape(batch.num_rows, len(values) // max(batch.num_rows, 1))
+def to_matrix(block: pa.RecordBatch | pa.Table, least_width: int = 0) -> np.ndarray:
+    """The ``readings`` of a block as units by sensors, with NaN where missing."""
+    readings = block["readings"]
+    if pa.types.is_list(readings.type):
+        values = pc.list_flatten(readings).to_numpy(zero_copy_only=False)
+        lengths = pc.list_value_length(readings).to_numpy()
+    else:
+        values = np.frombuffer(b"".join(readings.to_numpy(zero_copy_only=False)))
+        lengths = pc.binary_length(readings).to_numpy() // values.itemsize
+    shape = (len(lengths), int(lengths.max(initial=least_width)))
+    if len(values) == math.prod(shape):
+        return values.reshape(shape)
+    padded = np.full(shape, np.nan)
+    padded[np.arange(shape[1]) < lengths[:, None]] = values
+    return padded
 
 
-def to_vector(batch: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
-    return batch.column(column).to_numpy(zero_copy_only=False)
+def to_vector(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
+    return block[column].to_numpy(zero_copy_only=False)
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """Each row of a matrix as one array value."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """``values`` cut into one array of each length."""
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), values)
 
 
-def map_batches(
-    frame: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str
+def to_bytes(readings: np.ndarray) -> pa.BinaryArray:
+    """Each unit's readings as one value, which ``to_matrix`` can read as it does arrays.
+
+    Spark hands bytes to a task in one piece, but an array one element at a time.
+    """
+    return pa.array([unit.tobytes() for unit in np.ascontiguousarray(readings)], pa.binary())
+
+
+def map_blocks(
+    frame: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str | StructType
 ) -> DataFrame:
-    """Turn each batch of ``frame`` into the columns that ``columns_of`` computes from it."""
+    """Turn each block of ``frame`` into the columns that ``columns_of`` computes from it."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(columns_of(batch))
+        return (pa.record_batch(columns_of(block)) for block in _blocks(batches))
 
     return frame.mapInArrow(convert, schema)
 
 
-def sum_batches(
-    frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: Sequence[int]
+def working_copy(packed: DataFrame) -> DataFrame:
+    """A checkpoint for work that takes many passes, with each unit's ``readings`` as raw bytes.
+
+    Expressions can't look into the bytes, so ``n_present`` counts the unit's readings for them.
+    """
+    others = packed.drop("readings").schema
+
+    def as_bytes(block: pa.RecordBatch) -> dict:
+        readings = to_matrix(block)
+        return {name: block[name] for name in others.names} | {
+            "n_present": (~np.isnan(readings)).sum(axis=1),
+            "readings": to_bytes(readings),
+        }
+
+    schema = StructType([*others, *StructType.fromDDL("n_present bigint, readings binary")])
+    return checkpoint(map_blocks(spread(packed), as_bytes, schema))
+
+
+def reduce_blocks(
+    frame: DataFrame,
+    summarize: Callable[[pa.RecordBatch], np.ndarray],
+    shape: Sequence[int],
+    merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
-    """The sum of ``measure`` over all batches of ``frame``; each gives an array of ``shape``."""
-    size = math.prod(shape)
-    n_slices = math.ceil(size / _LANES)
+    """Merge the summaries of all blocks, each an array of ``shape``. Without rows it is all zero."""
 
-    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = np.zeros((n_slices, _LANES))
+    def merged(summaries: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        first = next(summaries, None)
+        if first is not None:
+            total = reduce(merge, summaries, first).astype(float)
+            yield pa.record_batch({"summary": [total.tobytes()]})
+
+    def received(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            slices.reshape(-1)[:size] += measure(batch).reshape(size)
-        used = np.flatnonzero(slices.any(axis=1))
-        yield pa.record_batch({"slice": used, "lanes": to_lists(slices[used])})
-
-    lane_sums = ", ".join(f"sum(lanes[{lane}])" for lane in range(_LANES))
-    sums = (
-        frame.mapInArrow(sum_in_task, "slice bigint, lanes array<double>")
-        .groupBy("slice")
-        .agg(F.expr(f"array({lane_sums})").alias("lanes"))
-        .toArrow()
-    )
-    total = np.zeros((n_slices, _LANES))
-    total[to_vector(sums, "slice")] = pc.list_flatten(sums["lanes"]).to_numpy().reshape(-1, _LANES)
-    return total.reshape(-1)[:size].reshape(shape)
+            yield from (np.frombuffer(sent.as_py()).reshape(shape) for sent in batch["summary"])
+
+    schema, fan_in = "summary binary", max(MERGE_BYTES // (8 * math.prod(shape) + 1), 2)
+    partials = frame.mapInArrow(lambda batches: merged(map(summarize, _blocks(batches))), schema)
+    n_partials = partials.rdd.getNumPartitions()
+    while n_partials > fan_in:
+        n_partials = math.ceil(n_partials / fan_in)
+        gathered = partials.repartition(n_partials)
+        partials = gathered.mapInArrow(lambda batches: merged(received(batches)), schema)
+    return reduce(merge, received(partials.toArrow().to_batches()), np.zeros(shape))
 
 
 def cross_products(
@@ -86,21 +127,26 @@ def cross_products(
 ) -> list[np.ndarray]:
     """``X.T @ X`` over all rows, for several matrices X in one pass.
 
-    ``designs_of`` yields a batch's rows of each X, and ``widths`` says how many columns each has.
-    Only the upper triangles are shuffled.
+    ``designs_of`` yields a block's rows of each X, and ``widths`` says how many columns each has.
+    Only the upper triangles leave the tasks.
     """
 
     def upper(width: int) -> np.ndarray:
-        return np.tri(width, dtype=bool).T
+        return ~np.tri(width, k=-1, dtype=bool)
 
-    def triangles(batch: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([(x.T @ x)[upper(x.shape[1])] for x in designs_of(batch)])
+    def triangles(block: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([(x.T @ x)[upper(x.shape[1])] for x in designs_of(block)])
 
     ends = np.cumsum([width * (width + 1) // 2 for width in widths])
-    total = sum_batches(frame, triangles, [ends[-1]])
+    total = reduce_blocks(frame, triangles, [ends[-1]])
     products = []
     for width, triangle in zip(widths, np.split(total, ends[:-1])):
         product = np.zeros((width, width))
         product[upper(width)] = triangle
         products.append(product + np.triu(product, 1).T)
     return products
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, BLOCK_ROWS) for start in range(0, len(batch), BLOCK_ROWS))

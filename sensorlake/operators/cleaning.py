@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.literals import array_literal
 from sensorlake.functions.readings import computed_once, missing_among, reading_at
 from sensorlake.operators.joins import join_lookup
-from sensorlake.operators.layout import SENSOR_PREFIX, present_cells, spread
+from sensorlake.operators.layout import SENSOR_PREFIX, present_cells
 from sensorlake.operators.quantiles import quantiles
 from sensorlake.scratch import checkpoint
 from sensorlake.sources.tables import local_table
@@ -86,7 +86,6 @@ def clean_per_group(
 
     A null in the ``group`` column is a group like any other.
     """
-    sensors = spread(sensors)
     sizes = sensors.groupBy(group).agg(F.count("*").alias("n_units"))
     kept = _dense_enough(join_lookup(_medians(sensors, [group], rules), sizes, [group]), rules)
     in_order = F.sort_array(F.collect_list(F.struct("sensor_idx", "median")))

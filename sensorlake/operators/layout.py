@@ -1,7 +1,8 @@
-"""The three layouts of the sensor matrix, and the moves between them.
+"""The layouts of the sensor matrix, and the moves between them.
 
 * *wide*: one column per sensor. This is what silver stores and what people query.
-* *packed*: one array per unit. Plans stay small however many sensors there are.
+* *packed*: one array ``readings`` per unit. Plans stay small however many sensors there are.
+* *bands*: like packed, but a unit has one row for each ``band`` of neighbouring sensors.
 * *cells*: one row per reading. Per-sensor statistics become one ordinary grouping, which each
   task reduces to a row per sensor before anything is shuffled.
 """
@@ -10,17 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.literals import array_literal
 from sensorlake.functions.readings import is_missing, nan_to_null
-from sensorlake.scratch import checkpoint
 
 SENSOR_PREFIX = "sensor_"
-
-_DOUBLES = "cast(array({}) as array<double>)"
+BAND_WIDTH = 112
 
 
 def sensor_columns(wide: DataFrame) -> list[str]:
@@ -36,69 +36,82 @@ def sensor_columns(wide: DataFrame) -> list[str]:
 def pack(columns: Sequence[str]) -> Column:
     """The given columns as one array of doubles."""
     quoted = ", ".join("`" + name.replace("`", "``") + "`" for name in columns)
-    return F.expr(_DOUBLES.format(quoted))
+    return F.expr(f"cast(array({quoted}) as array<double>)")
 
 
 def widen(packed: DataFrame, array: str, n_sensors: int) -> DataFrame:
     """Put columns ``sensor_0, sensor_1, ...`` in the place of an array column."""
-    sensors = [f"{array}[{number}] as {SENSOR_PREFIX}{number}" for number in range(n_sensors)]
+    sensors = [f"get({array}, {number}) as {SENSOR_PREFIX}{number}" for number in range(n_sensors)]
     place = packed.columns.index(array)
     return packed.selectExpr(*packed.columns[:place], *sensors, *packed.columns[place + 1 :])
 
 
-def all_cells(packed: DataFrame, *keep: Column | str) -> DataFrame:
+def first_sensor_idx(packed: DataFrame) -> Column:
+    """The sensor that a row's ``readings`` start with."""
+    return F.col("band")[0] if "band" in packed.columns else F.lit(0)
+
+
+def all_cells(packed: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, ``sensor_idx`` and ``value`` for each element of ``readings``."""
-    units = packed.select(*keep, "readings")
-    return units.select(*units.columns[:-1], F.posexplode("readings").alias("sensor_idx", "value"))
+    first = first_sensor_idx(packed).alias("first")
+    return packed.select(*keep, first, F.posexplode("readings").alias("place", "value")).select(
+        *keep, (F.zeroifnull("first") + F.col("place")).alias("sensor_idx"), "value"
+    )
 
 
-def present_cells(packed: DataFrame, *keep: Column | str) -> DataFrame:
+def present_cells(packed: DataFrame, *keep: str) -> DataFrame:
     return all_cells(packed, *keep).where(~is_missing(F.col("value")))
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a small input, with fewer splits than there are cores, so that all of them work.
-
-    Any other input comes back as it is: reading it twice costs less than a copy would.
-    """
+    """Deal out a small input, with fewer splits than there are cores, so that all of them work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(scan.repartition(cores)) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @dataclass(frozen=True)
 class SensorMatrix:
-    """A wide table in packed form: ``readings[i]`` is the value of the column ``sensors[i]``."""
+    """The sensors of a wide table. In the other layouts, column ``sensors[i]`` is sensor i."""
 
-    frame: DataFrame
+    wide: DataFrame
     sensors: Sequence[str]
 
     @classmethod
-    def of(cls, wide: DataFrame, sensors: Sequence[str] | None = None) -> SensorMatrix:
-        """Pack the named sensors, or all of them. Columns that are no sensors stay."""
-        sensors = sensor_columns(wide) if sensors is None else sensors
-        others = [name for name in wide.columns if not name.startswith(SENSOR_PREFIX)]
-        return cls(wide.select(*others, pack(sensors).alias("readings")), sensors)
+    def of(cls, wide: DataFrame) -> SensorMatrix:
+        return cls(wide, sensor_columns(wide))
 
     @property
     def width(self) -> int:
         return len(self.sensors)
 
     def where(self, condition: Column) -> SensorMatrix:
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, wide=self.wide.where(condition))
 
-    def only(self, sensor_idxs: Sequence[int]) -> SensorMatrix:
+    def only(self, sensor_idxs: Iterable[int]) -> SensorMatrix:
         """The matrix of just these sensors. Spark then reads no other sensor's column."""
-        elements = ", ".join(f"readings[{idx}]" for idx in sensor_idxs)
-        narrow = self.frame.withColumn("readings", F.expr(_DOUBLES.format(elements)))
-        return SensorMatrix(narrow, self.names_at(sensor_idxs))
+        return replace(self, sensors=self.names_at(sensor_idxs))
+
+    def packed(self, *keep: Column | str) -> DataFrame:
+        """The ``keep`` columns and all ``readings``, for work that needs each unit whole."""
+        return self.wide.select(*keep, pack(self.sensors).alias("readings"))
+
+    def bands(self, *keep: Column | str) -> DataFrame:
+        """The ``keep`` columns, ``band`` and its ``readings``, for work on one sensor at a time.
+
+        Each band scans only its own columns, so the table is still read once. Narrow scans fit the
+        processor's cache, which makes them about twice as fast per reading as one wide scan.
+        """
+
+        def band(start: int) -> DataFrame:
+            stop = min(start + BAND_WIDTH, self.width)
+            return self.only(range(start, stop)).packed(*keep, F.lit([start, stop]).alias("band"))
 
-    def spread(self, *keep: Column | str) -> SensorMatrix:
-        """The readings and the ``keep`` columns, ready for work that takes several passes."""
-        return replace(self, frame=spread(self.frame.select(*keep, "readings")))
+        return reduce(DataFrame.union, map(band, range(0, max(self.width, 1), BAND_WIDTH)))
 
     def cells(self, *keep: Column | str) -> DataFrame:
         """The present readings, one per row."""
-        return present_cells(self.frame, *keep)
+        bands = self.bands(*keep)
+        return present_cells(bands, *bands.columns[: len(keep)])
 
     def names_at(self, sensor_idxs: Iterable[int]) -> list[str]:
         return [self.sensors[idx] for idx in sensor_idxs]
@@ -110,7 +123,7 @@ class SensorMatrix:
 
 def unpivot(wide: DataFrame) -> DataFrame:
     """One row per unit and sensor, missing readings included as null."""
-    matrix = SensorMatrix.of(wide).spread("unit_id", "label", "tested_at")
-    return all_cells(matrix.frame, "unit_id", "label", "tested_at").select(
+    matrix, of_unit = SensorMatrix.of(wide), ("unit_id", "label", "tested_at")
+    return all_cells(matrix.bands(*of_unit), *of_unit).select(
         "unit_id", matrix.name(), nan_to_null(F.col("value")).alias("reading"), "label", "tested_at"
     )

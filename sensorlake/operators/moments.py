@@ -29,17 +29,18 @@ def sensor_moments(cells: DataFrame, *keys: str) -> DataFrame:
 
 def pool(moments: DataFrame, *keys: str) -> DataFrame:
     """Combine the moments of all rows that agree in sensor and ``keys``."""
-    n, mean, low, high = F.col("n"), F.col("mean"), F.min("low"), F.max("high")
+    n, mean = F.col("n"), F.col("mean")
     parts = Window.partitionBy(*keys, "sensor_idx")
+    centre = F.sum(n * mean).over(parts) / F.sum(n).over(parts)
     return (
-        moments.withColumn("centre", F.sum(n * mean).over(parts) / F.sum(n).over(parts))
+        moments.withColumn("centre", _within(centre, F.min(mean).over(parts), F.max(mean).over(parts)))
         .groupBy(*keys, "sensor_idx")
         .agg(
             F.sum(n).alias("n"),
-            _within(F.max("centre"), low, high).alias("mean"),
+            F.max("centre").alias("mean"),
             F.sum(F.col("scatter") + n * (mean - F.col("centre")) ** 2).alias("scatter"),
-            low.alias("low"),
-            high.alias("high"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
         )
     )
 

@@ -51,9 +51,9 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per group: its number of values ``n``, and the value at each of the named ranks.
 
-    ``cells`` has the ``keys`` and a finite ``value``. A rank counts from 0 and is an expression in
-    ``n``. With a ``tolerance`` the search stops sooner, at a value of the group whose rank is at
-    most ``tolerance * n`` too low.
+    ``cells`` has the ``keys``, a finite ``value`` and, if it stands for several, their number as
+    ``weight``. A rank counts from 0 and is an expression in ``n``. With a ``tolerance`` the search
+    stops sooner, at a value of the group whose rank is at most ``tolerance * n`` too low.
     """
     low, size = F.col("low"), F.col("size")
     settled = (low == F.col("high")) | (size <= F.col("n") * tolerance)
@@ -82,8 +82,9 @@ def _holds(rank: Column) -> Column:
     return (F.col("below") <= rank) & (rank < F.col("below") + F.col("size"))
 
 
-def _bucket_extent() -> list[Column]:
-    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+def _bucket_extent(cells: DataFrame) -> list[Column]:
+    size = F.sum("weight") if "weight" in cells.columns else F.count("*")
+    return [size.alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
 def _leading_bits(value: Column) -> Column:
@@ -102,7 +103,7 @@ def _first_buckets(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         cells.groupBy(*keys, _leading_bits(F.col("value")).alias("bucket"))
-        .agg(*_bucket_extent())
+        .agg(*_bucket_extent(cells))
         .withColumns(
             {
                 "n": F.sum("size").over(whole_group),
@@ -124,7 +125,7 @@ def _split(cells: DataFrame, keys: Sequence[str], brackets: DataFrame, n_rows: i
         join_lookup(cells, brackets, keys, n_rows=n_rows)
         .where(value.between(low, high))
         .groupBy(*keys, "n", "below", bucket.alias("bucket"))
-        .agg(*_bucket_extent())
+        .agg(*_bucket_extent(cells))
         .withColumn("below", F.col("below") + F.sum("size").over(bracket) - F.col("size"))
         .drop("bucket")
     )

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.literals import array_literal
-from sensorlake.functions.readings import computed_once, reading_at
-from sensorlake.operators.layout import SensorMatrix, present_cells
+from sensorlake.functions.readings import nan_to_null
+from sensorlake.operators.layout import SensorMatrix
 from sensorlake.operators.moments import sample_std, sensor_moments, varies
 from sensorlake.sources.tables import local_table
 
@@ -22,26 +22,23 @@ class Scaling:
 
     sensor_idxs: np.ndarray
     means: np.ndarray
-    stds: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
+    spreads: np.ndarray
 
     @classmethod
-    def fit(cls, packed: DataFrame) -> Scaling:
-        """Measure the present values of the ``readings`` column."""
-        return cls.from_table(scales(sensor_moments(present_cells(packed))).toArrow())
+    def fit(cls, matrix: SensorMatrix) -> Scaling:
+        """The mean and standard deviation of the present readings."""
+        return cls.from_table(scales(sensor_moments(matrix.cells())).toArrow())
 
     @classmethod
-    def from_table(cls, table: pa.Table) -> Scaling:
-        """Build it from the rows of ``scales`` for one group."""
-        table = table.sort_by("sensor_idx").select(["sensor_idx", "mean", "std", "low", "high"])
+    def from_table(cls, table: pa.Table, spread: str = "std") -> Scaling:
+        """Build it from the rows of ``scales`` for one group. ``spread`` is std or range."""
+        table = table.sort_by("sensor_idx").select(["sensor_idx", "mean", spread])
         return cls(*(column.to_numpy() for column in table.columns))
 
     def to_frame(self, matrix: SensorMatrix) -> DataFrame:
         """``sensor, mean, std``, with the names that the sensors have in ``matrix``."""
-        rows = zip(matrix.names_at(self.sensor_idxs), self.means, self.stds)
-        schema = "sensor string, mean double, std double"
-        return local_table(matrix.frame.sparkSession, rows, schema)
+        rows = zip(matrix.names_at(self.sensor_idxs), self.means, self.spreads)
+        return local_table(matrix.wide.sparkSession, rows, "sensor string, mean double, std double")
 
     def __len__(self) -> int:
         return len(self.sensor_idxs)
@@ -54,36 +51,27 @@ class Scaling:
         """The same scaling for a matrix that holds only the ascending ``sensor_idxs``."""
         return replace(self, sensor_idxs=np.searchsorted(sensor_idxs, self.sensor_idxs))
 
-    def scores(self, missing: float | None = None) -> Column:
-        """The row's ``readings`` in standard deviations from their means."""
-        means, stds = array_literal(self.means, "double"), array_literal(self.stds, "double")
+    def scores(self, own_readings: Column) -> Column:
+        """An array of just these sensors, in spreads from their means. Missing ones become 0."""
+        means, spreads = array_literal(self.means, "double"), array_literal(self.spreads, "double")
 
-        def scores_of(unit: Column) -> Column:
-            return F.transform(
-                array_literal(self.sensor_idxs, "int"),
-                lambda idx, place: F.coalesce(
-                    (reading_at(unit, idx) - means[place]) / stds[place], F.lit(missing)
-                ),
-            )
+        def score(value: Column, place: Column) -> Column:
+            return F.coalesce((nan_to_null(value) - means[place]) / spreads[place], F.lit(0.0))
 
-        return computed_once(F.col("readings"), scores_of)
+        return F.transform(own_readings, score)
 
     def standardize(self, readings: np.ndarray) -> np.ndarray:
-        """``scores`` for a block of units inside a task. Missing readings become 0."""
-        scores = self.centre(readings)
-        scores /= self.stds
+        """The scores of these sensors, for a block of whole units inside a task."""
+        scores = np.take(readings, self.sensor_idxs, axis=1)
+        scores -= self.means
+        scores /= self.spreads
+        scores[np.isnan(scores)] = 0.0
         return scores
 
-    def centre(self, readings: np.ndarray) -> np.ndarray:
-        """A block of units less the means. Missing readings become 0."""
-        centred = np.take(readings, self.sensor_idxs, axis=1)
-        centred -= self.means
-        centred[np.isnan(centred)] = 0.0
-        return centred
-
 
 def scales(moments: DataFrame, *keys: str) -> DataFrame:
-    """What a ``Scaling`` needs from the moments of each varying sensor."""
+    """The ``mean``, ``std`` and ``range`` of each varying sensor, from its moments."""
+    extent = (F.col("high") - F.col("low")).alias("range")
     return moments.where(varies() & (F.col("scatter") > 0)).select(
-        *keys, "sensor_idx", "mean", sample_std().alias("std"), "low", "high"
+        *keys, "sensor_idx", "mean", sample_std().alias("std"), extent
     )

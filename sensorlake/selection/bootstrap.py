@@ -36,7 +36,7 @@ def mean_shift_intervals(
     """
     spark = units.sparkSession
     top = _largest_differences(units, count)
-    matrix = SensorMatrix.of(units, [row.sensor for row in top]).where(has_result())
+    matrix = SensorMatrix(units, [row.sensor for row in top]).where(has_result())
     listed = F.broadcast(
         local_table(
             spark,

@@ -3,8 +3,8 @@
 Spark sums the cross products of all sensors and the label once; every test is then a partial
 correlation read from that matrix. The search follows Margaritis and Thrun's grow-shrink method:
 tasks find each node's Markov blanket, then link the nodes that no part of a blanket separates.
-Links that meet in a common effect are directed. The result comes after all readings, so it is
-never a cause.
+Links that meet in a common effect are directed, and so are the chains that lead on from there. The
+result comes after all readings, so it is never a cause.
 
 The tests assume roughly linear relations and no unmeasured common causes. Treat a link as a lead
 for an engineer to follow, not as proof.
@@ -24,10 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.operators.blocks import map_batches
-from sensorlake.operators.covariance import to_correlation
-from sensorlake.selection.gram_schmidt import centred_products
-from sensorlake.selection.training_sets import NO_FOLD, TrainingSets
+from sensorlake.operators.blocks import map_blocks
+from sensorlake.selection.gram_schmidt import covariation_with_label
 from sensorlake.sources.tables import local_table
 
 RESULT_NODE = "label"
@@ -94,18 +92,10 @@ def causal_graph(units: DataFrame, false_link_rate: float = FALSE_LINK_RATE) ->
     ``steps_to_label`` is the length of the shortest chain to the test result that starts with this
     link: 1 for the key factors, null if the link doesn't lead there.
     """
-    sets = TrainingSets.whole(units)
-    products = centred_products(sets)[NO_FOLD]
-    names = sets.units.names_at(sets.scalings[NO_FOLD].sensor_idxs)
-    result = len(names) if products[-1, -1] > 0 else None
-    if result is not None:
-        names.append(RESULT_NODE)
-    n_nodes = len(names)
-    tests = _Tests(
-        to_correlation(products[:n_nodes, :n_nodes]) + _NOISE * np.eye(n_nodes),
-        sum(sets.class_sizes[NO_FOLD].values()),
-        false_link_rate / max(n_nodes, 1),
-    )
+    names, covariation = covariation_with_label(units)
+    result = names.index(RESULT_NODE) if RESULT_NODE in names else None
+    correlations = covariation.correlations() + _NOISE * np.eye(len(names))
+    tests = _Tests(correlations, covariation.n_units, false_link_rate / max(len(names), 1))
 
     links, separated = _skeleton(units.sparkSession, tests)
     arrows = _arrows(list(links), separated, result)
@@ -157,7 +147,7 @@ def _skeleton(
 
     nodes = spark.range(len(tests.correlations))
     mutual = (
-        map_batches(nodes, blankets_of, "node bigint, blanket array<bigint>")
+        map_blocks(nodes, blankets_of, "node bigint, blanket array<bigint>")
         .withColumn("other", F.explode("blanket"))
         .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         .agg(F.sort_array(F.collect_list("blanket")).alias("blankets"))
@@ -165,7 +155,7 @@ def _skeleton(
     )
     schema = "a bigint, b bigint, partial double, given array<bigint>"
     links, separated = {}, {}
-    for a, b, partial, given in sorted(map_batches(mutual, trials_of, schema).collect()):
+    for a, b, partial, given in sorted(map_blocks(mutual, trials_of, schema).collect()):
         outcome = links if tests.dependent(partial, len(given)) else separated
         outcome[a, b] = _Trial(partial, given)
     return links, separated
@@ -194,15 +184,27 @@ def _shrink(tests: _Tests, a: int, b: int, blanket: list[int]) -> _Trial:
 def _arrows(links: list[_Pair], separated: dict[_Pair, _Trial], result: int | None) -> set[_Pair]:
     """The links whose direction the evidence agrees on, as ``(cause, effect)``."""
     neighbours = _neighbours(links)
-    arrows = {
-        (cause, effect)
-        for effect, around in neighbours.items()
-        for pair in combinations(sorted(around - {result}), 2)
-        if pair in separated and effect not in separated[pair].given
-        for cause in pair
-    }
-    agreed = {arrow for arrow in arrows if arrow[::-1] not in arrows}
-    return agreed | {(sensor, result) for sensor in neighbours.get(result, ())}
+    # The neighbour of two unlinked nodes is their common effect if they are separated without it.
+    suggested, chains = set(), []
+    for middle, around in neighbours.items():
+        for a, b in combinations(sorted(around - {result}), 2):
+            if (a, b) in separated and middle not in separated[a, b].given:
+                suggested |= {(a, middle), (b, middle)}
+            elif b not in neighbours[a] and middle != result:
+                chains += [(a, middle, b), (b, middle, a)]
+
+    arrows = _uncontested(suggested)
+    while True:
+        onward = {(middle, effect) for cause, middle, effect in chains if (cause, middle) in arrows}
+        if onward <= suggested:
+            break
+        suggested |= onward
+        arrows |= _uncontested(suggested)
+    return arrows | {(sensor, result) for sensor in neighbours.get(result, ())}
+
+
+def _uncontested(arrows: set[_Pair]) -> set[_Pair]:
+    return {arrow for arrow in arrows if arrow[::-1] not in arrows}
 
 
 def _steps_to(result: int | None, links: list[_Pair], arrows: set[_Pair]) -> dict[int, int]:

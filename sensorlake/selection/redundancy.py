@@ -5,9 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sensorlake.operators.covariance import covariance, to_correlation
+from sensorlake.operators.covariance import Covariation
 from sensorlake.operators.layout import SensorMatrix
-from sensorlake.operators.scaling import Scaling
 from sensorlake.sources.tables import local_table
 
 STRONG_CORRELATION = 0.9
@@ -15,9 +14,9 @@ STRONG_CORRELATION = 0.9
 
 def sensor_correlations(units: DataFrame) -> tuple[list[str], np.ndarray]:
     """The varying sensors and their correlation matrix, missing readings taken as the mean."""
-    matrix = SensorMatrix.of(units).spread()
-    scaling = Scaling.fit(matrix.frame)
-    return matrix.names_at(scaling.sensor_idxs), to_correlation(covariance(matrix.frame, scaling))
+    matrix = SensorMatrix.of(units)
+    covariation = Covariation.measure(matrix.packed(), matrix.width)
+    return matrix.names_at(covariation.scaling.sensor_idxs), covariation.correlations()
 
 
 def correlated_pairs(units: DataFrame, threshold: float = STRONG_CORRELATION) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -93,11 +95,33 @@ def table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    folder.mkdir(exist_ok=True)
     for name, rows in tables.items():
         pq.write_table(table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_bronze(folder: Path, readings: np.ndarray) -> str:
+    """A matrix as ``raw_sensors``, with row ids from 0 and no labels."""
+    rows = [(row_id, None, row, datetime(2024, 1, 1)) for row_id, row in enumerate(readings)]
+    return write(folder, {"raw_sensors": rows, "raw_labels": []})
+
+
+def write_units(
+    folder: Path, readings: np.ndarray, labels: Sequence[int], months: Sequence[int] | int = 1
+) -> str:
+    """A matrix as ``tested_units``, with unit ids from 0."""
+    columns = {
+        "unit_id": np.arange(len(readings)),
+        **{f"sensor_{number}": values for number, values in enumerate(readings.T)},
+        "label": labels,
+        "tested_at": [datetime(2024, month, 1) for month in np.broadcast_to(months, len(labels))],
+    }
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.table(columns), folder / "tested_units.parquet")
+    return str(folder)
+
+
 def empty() -> dict[str, list[tuple]]:
     return {name: [] for name in COLUMNS}
 
