@@ -18,7 +18,7 @@ from sensorlake.plans import jobs as plan_jobs
 from sensorlake.plans.bronze import rejected_lines, run_bronze, run_strict_bronze
 from sensorlake.plans.export import export_tables
 from sensorlake.plans.gold import TOP_SENSORS, run_gold
-from sensorlake.plans.medallion import run_medallion
+from sensorlake.plans.medallion import rebuild_from_bronze, run_medallion
 from sensorlake.plans.silver import SILVER_DATA, run_silver
 from sensorlake.profiling import jobs as profiling_jobs
 from sensorlake.profiling.audits import alignment_audit
@@ -56,6 +56,7 @@ _OPTIONS = {
     "baseline_end": ("--baseline-end", datetime.fromisoformat, "when the baseline's loads end"),
     "zone": ("--zone", str, "bronze, silver, gold, analysis or streams/<name>"),
     "table": ("--table", str, "name of a table in the zone"),
+    "query": ("--query", str, "Spark SQL, in which each stored table goes by its name"),
 }
 
 
@@ -99,6 +100,16 @@ def gold(spark: SparkSession, lake_dir: str, top: int = TOP_SENSORS) -> None:
     run_gold(lake.silver.read(SILVER_DATA), lake.gold, top)
 
 
+def rebuild(
+    spark: SparkSession,
+    lake_dir: str,
+    max_missing: float = MAX_MISSING_RATIO,
+    tolerance: float = 0.0,
+) -> None:
+    """Rebuild the silver and gold zones from bronze."""
+    rebuild_from_bronze(Lake.at(spark, lake_dir), rules=CleaningRules(max_missing, tolerance))
+
+
 def explore(
     spark: SparkSession, lake_dir: str, sensors: str, labels: str, descriptions: str | None = None
 ) -> None:
@@ -138,6 +149,17 @@ def show(spark: SparkSession, lake_dir: str, zone: str, table: str | None = None
         print(*sorted(release.tables), sep="\n")
 
 
+def sql(spark: SparkSession, lake_dir: str, query: str) -> DataFrame:
+    """Query the stored tables."""
+    Lake.at(spark, lake_dir).create_views()
+    return spark.sql(query)
+
+
+def compact(spark: SparkSession, lake_dir: str, zone: str, table: str) -> None:
+    """Merge the many small files of a table that is appended to."""
+    Zone(spark, f"{lake_dir}/{zone}").compact(table)
+
+
 def unused(spark: SparkSession, lake_dir: str, zone: str) -> None:
     """Print the folders that a zone's tables no longer use."""
     for folder in Zone(spark, f"{lake_dir}/{zone}").unused_folders():
@@ -172,15 +194,14 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     parser.add_argument("--quiet", action="store_true", help="don't log the reports")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (run, bronze, silver, gold, explore, audit, ingest, export, show, unused):
+    stages = (run, bronze, silver, gold, rebuild, ingest)
+    for command in (*stages, explore, audit, show, sql, export, compact, unused):
         _add_options(commands.add_parser(command.__name__, help=_summary(command)), command)
 
     job_parser = commands.add_parser("job", help="Run one job on a folder of tables.")
     names = job_parser.add_subparsers(required=True, metavar="JOB")
     for job in jobs():
-        one_job = names.add_parser(job.__name__, help=_summary(job))
-        _add_options(one_job, job)
-        one_job.add_argument("--output", help="new Parquet folder for the result; else it is shown")
+        _add_options(names.add_parser(job.__name__, help=_summary(job)), job)
     return parser
 
 
@@ -188,7 +209,10 @@ def _add_options(parser: ArgumentParser, function: Callable) -> None:
     """Give ``parser`` one option for each parameter of ``function`` that ``_OPTIONS`` lists."""
     parser.description = function.__doc__
     parser.set_defaults(function=function)
-    for name, parameter in inspect.signature(function).parameters.items():
+    signature = inspect.signature(function, eval_str=True)
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--output", help="new Parquet folder for the result; else it is shown")
+    for name, parameter in signature.parameters.items():
         if name in _OPTIONS:
             flag, kind, meaning = _OPTIONS[name]
             form = {"action": "store_true"} if kind is bool else {"type": kind}

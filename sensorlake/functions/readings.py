@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -16,6 +17,13 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def n_missing(readings: Column) -> Column:
+    """How many elements are missing. Quick for an array in which none is."""
+    # Looking for NaN gives false only if there is no null either.
+    complete = ~F.array_contains(readings, math.nan)
+    return F.when(complete, 0).otherwise(F.array_size(F.filter(readings, is_missing)))
+
+
 def reading_at(readings: Column, sensor_idx: Column) -> Column:
     """The reading of one sensor, or null if it is missing."""
     return nan_to_null(F.get(readings, sensor_idx))

@@ -17,6 +17,8 @@ _INK = r"[^ \t\r]"
 _MISSING = "|".join(re.escape(token) for token in MISSING_TOKENS)
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _BAD_TOKEN = rf"(?<!{_INK})(?!(?:{_NUMBER}|{_MISSING})(?!{_INK})){_INK}++"
+# The first choice only speeds up the usual token; the other two accept it as well.
+_SENSOR_LINE = rf"\A(?:-?+[0-9]++\.?+[0-9]*+ |{_BLANK}++|(?:{_NUMBER}|{_MISSING})(?!{_INK}))*+\z"
 _LABEL_LINE = rf'\A{_BLANK}*+(?:([+-]?\d{{1,18}})|{_MISSING})(?:{_BLANK}++"([^"]*+)")?{_BLANK}*+\z'
 
 
@@ -26,8 +28,19 @@ def has_tokens(line: Column) -> Column:
 
 def tokens(line: Column) -> Column:
     """The pieces of a line between runs of spaces, tabs and carriage returns."""
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+    trimmed = F.btrim(line, F.lit(" \t\r"))
+    # Spark splits at a single character without a regular expression, at a third of the cost.
+    uneven = trimmed.contains("  ") | trimmed.contains("\t") | trimmed.contains("\r")
+    return (
+        F.when(trimmed == "", F.array())
+        .when(uneven, F.split(trimmed, f"{_BLANK}+"))
+        .otherwise(F.split(trimmed, " "))
+    )
+
+
+def is_sensor_line(line: Column) -> Column:
+    """True if every token is a decimal number or a missing token."""
+    return line.rlike(_SENSOR_LINE)
 
 
 def bad_token_offset(line: Column) -> Column:

@@ -29,7 +29,7 @@ SCORE_LIMIT = 5.0
 # The weight of the penalty against the summed loss; it matters less the more units there are.
 PENALTY = 10.0
 
-_MODEL_SCHEMA = "sensor string, mean double, std double, limit double, coefficient double"
+MODEL_SCHEMA = "sensor string, mean double, std double, limit double, coefficient double"
 
 
 def train(units: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def train(units: DataFrame) -> DataFrame:
     labelled = units.where(has_result())
     n_units, n_fail = labelled.agg(F.count("*"), F.count_if(is_fail())).first()
     if n_fail in (0, n_units):
-        return local_table(units.sparkSession, [], _MODEL_SCHEMA)
+        return local_table(units.sparkSession, [], MODEL_SCHEMA)
 
     terms = _choose_terms(labelled, n_units)
     intercept, coefficients = math.log(n_fail / (n_units - n_fail)), []
@@ -53,7 +53,7 @@ def train(units: DataFrame) -> DataFrame:
         fitted = regression.fit(examples)
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray()
     rows = [(*term, coefficient) for term, coefficient in zip(terms, coefficients)]
-    return local_table(units.sparkSession, [*rows, (None,) * 4 + (intercept,)], _MODEL_SCHEMA)
+    return local_table(units.sparkSession, [*rows, (None,) * 4 + (intercept,)], MODEL_SCHEMA)
 
 
 def score(units: DataFrame, model: DataFrame) -> DataFrame:

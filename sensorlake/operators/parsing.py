@@ -75,7 +75,8 @@ def accepted_label_rows(checked: DataFrame) -> DataFrame:
 
 def rejected_sensor_lines(checked: DataFrame, *place: str) -> DataFrame:
     """The ``place`` columns, reason, first bad token and text of each rejected sensor line."""
-    line, offset = F.col("line_text"), F.col("bad_offset")
+    line = F.col("line_text")
+    offset = tokens.bad_token_offset(line)
     position = F.when(offset > 0, F.size(tokens.tokens(F.left(line, offset - 1))))
     return checked.where(F.col("reason").isNotNull()).select(
         "delivery_id",
@@ -97,10 +98,10 @@ def rejected_label_lines(checked: DataFrame, *place: str) -> DataFrame:
 def _scan_tokens(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     return non_blank(lines).withColumns(
-        {"n_tokens": F.size(tokens.tokens(line)), "bad_offset": tokens.bad_token_offset(line)}
+        {"n_tokens": F.size(tokens.tokens(line)), "readable": tokens.is_sensor_line(line)}
     )
 
 
 def _judge_sensor_lines(scanned: DataFrame) -> DataFrame:
-    too_wide, bad_token = F.col("n_tokens") > F.col("width"), F.col("bad_offset") > 0
+    too_wide, bad_token = F.col("n_tokens") > F.col("width"), ~F.col("readable")
     return scanned.withColumn("reason", F.when(too_wide, "too_wide").when(bad_token, "bad_token"))

@@ -13,6 +13,7 @@ from sensorlake.functions.tokens import parse_time_text
 from sensorlake.operators import parsing
 from sensorlake.operators.joins import join_lookup
 from sensorlake.reports import log_report
+from sensorlake.scratch import temporary_spills
 from sensorlake.sources.text_files import list_deliveries, read_delivery_files
 from sensorlake.sources.zones import Release, Zone
 
@@ -31,7 +32,7 @@ def run_bronze(
 ) -> None:
     """Replace the bronze table and the quarantine table of each kind of file that is given."""
     kinds = ((_load_sensors, sensor_path), (_load_labels, label_path))
-    with bronze.release(**notes) as release:
+    with temporary_spills(bronze.spark), bronze.release(**notes) as release:
         side_by_side(bronze.spark, *(partial(load, release, path) for load, path in kinds if path))
 
 
@@ -42,20 +43,12 @@ def run_strict_bronze(bronze: Zone, sensor_path: str, label_path: str, **notes:
     ``delivery_verdicts`` says which deliveries were loaded.
     """
     spark = bronze.spark
-    sensors, labels = check_files(spark, sensor_path, label_path)
-    invalid_time = F.when(is_invalid_time(parse_time_text(F.col("line_text"))), "invalid_time")
-    labels = labels.withColumn("reason", F.coalesce("reason", invalid_time))
     delivered = list_deliveries(spark, sensor_path).union(list_deliveries(spark, label_path))
-    verdicts = (
-        sensors.select("delivery_id", "reason")
-        .union(labels.select("delivery_id", "reason"))
-        .unionByName(delivered, allowMissingColumns=True)
-        .groupBy("delivery_id")
-        .agg((F.count("reason") == 0).alias("loaded"), F.count("reason").alias("n_faults"))
-    )
-
-    with bronze.release(**notes) as release:
-        release.replace(DELIVERY_VERDICTS, verdicts)
+    invalid_time = F.when(is_invalid_time(parse_time_text(F.col("line_text"))), "invalid_time")
+    with temporary_spills(spark), bronze.release(**notes) as release:
+        sensors, labels = check_files(spark, sensor_path, label_path)
+        labels = labels.withColumn("reason", F.coalesce("reason", invalid_time))
+        release.replace(DELIVERY_VERDICTS, _verdicts(delivered, sensors, labels))
         loaded = release.read(DELIVERY_VERDICTS).where("loaded").select("delivery_id")
         faultless = partial(join_lookup, lookup=loaded, keys=["delivery_id"], n_rows=loaded.count())
         release.replace_all(
@@ -110,6 +103,16 @@ def rejected_lines(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFrame
     )
 
 
+def _verdicts(delivered: DataFrame, sensors: DataFrame, labels: DataFrame) -> DataFrame:
+    return (
+        sensors.select("delivery_id", "reason")
+        .union(labels.select("delivery_id", "reason"))
+        .unionByName(delivered, allowMissingColumns=True)
+        .groupBy("delivery_id")
+        .agg((F.count("reason") == 0).alias("loaded"), F.count("reason").alias("n_faults"))
+    )
+
+
 def _load_sensors(release: Release, path: str) -> None:
     checked = parsing.check_sensor_files(read_delivery_files(release.zone.spark, path))
     release.replace_all(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.concurrency import side_by_side
 from sensorlake.functions.labels import PASS, percentage
 from sensorlake.plans.label_merge import apply_changes, loaded_results, result_changes
 from sensorlake.scratch import checkpoint
@@ -38,8 +39,11 @@ def update_current_yield(gold: Zone, messages: DataFrame) -> None:
         if months:
             stored = release.read(CURRENT_YIELD, months).select(corrections.columns)
             updated = _add_up(stored.union(corrections))
-            release.replace_partitions(CURRENT_YIELD, updated, "month", months)
-            apply_changes(release, COUNTED_RESULTS, changes, months)
+            side_by_side(
+                gold.spark,
+                lambda: release.replace_partitions(CURRENT_YIELD, updated, "month", months),
+                lambda: apply_changes(release, COUNTED_RESULTS, changes, months),
+            )
 
 
 def _count(prefix: str, sign: int) -> Column:

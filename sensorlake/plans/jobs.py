@@ -6,7 +6,6 @@ the lake at ``lake_dir``, or in a new one under ``spark.checkpoint.dir`` if none
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,31 +24,19 @@ from sensorlake.plans import (
     silver,
 )
 from sensorlake.plans.frozen_silver import BASELINE_END, loaded_before
-from sensorlake.sources.tables import TableFolder, TableSource, read_table
+from sensorlake.sources.tables import TableFolder, read_table
 from sensorlake.sources.zones import Lake
 
 # An approximate median is off by at most this share of the sensor's values.
 MEDIAN_TOLERANCE = 0.001
 
 
-@dataclass(frozen=True)
-class LoadedBefore:
-    """Bronze tables as they stood at an earlier moment."""
-
-    source: TableSource
-    moment: datetime
-
-    def read(self, table: str) -> DataFrame:
-        return self.source.read(table).where(loaded_before(self.moment))
-
-
 def bronze_rejected_lines(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every delivered line that can't be loaded, and list its place and reason."""
     tables = TableFolder(spark, data_dir)
-    sensor_lines = layout.spread(tables.read("sensor_lines"))
-    rejected = bronze.rejected_lines(sensor_lines, tables.read("label_lines"))
+    rejected = bronze.rejected_lines(tables.read("sensor_lines"), tables.read("label_lines"))
     return Lake.at(spark, lake_dir).bronze.publish("rejected_lines", rejected).drop("line_text")
 
 
@@ -157,23 +144,6 @@ def gold_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return Lake.at(spark, lake_dir).gold.publish(gold.SUMMARY, totals)
 
 
-def medallion_rerun(
-    spark: SparkSession,
-    data_dir: str,
-    lake_dir: str | None = None,
-    baseline_end: datetime = BASELINE_END,
-) -> DataFrame:
-    """Build silver and gold on the baseline, then again on all of bronze; return both summaries."""
-    lake, tables = Lake.at(spark, lake_dir), TableFolder(spark, data_dir)
-
-    def rebuild(run_no: int, source: TableSource) -> DataFrame:
-        silver.run_silver(source, lake.silver)
-        gold.run_gold(lake.silver.read(silver.SILVER_DATA), lake.gold)
-        return lake.gold.read(gold.SUMMARY).select(F.lit(run_no).alias("run_no"), "*")
-
-    return rebuild(1, LoadedBefore(tables, baseline_end)).union(rebuild(2, tables))
-
-
 def label_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge the label feed into the bronze labels, keeping each unit's latest result."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).bronze

@@ -10,6 +10,7 @@ from sensorlake.plans.bronze import run_bronze, run_strict_bronze
 from sensorlake.plans.gold import run_gold
 from sensorlake.plans.silver import SILVER_DATA, run_silver
 from sensorlake.sources import filesystem
+from sensorlake.sources.tables import TableSource
 from sensorlake.sources.zones import Lake, Zone
 
 log = logging.getLogger(__name__)
@@ -49,6 +50,14 @@ def run_medallion(
         run_gold(lake.silver.read(SILVER_DATA), lake.gold, **notes)
 
 
+def rebuild_from_bronze(
+    lake: Lake, bronze: TableSource | None = None, rules: CleaningRules = CleaningRules()
+) -> None:
+    """Replace silver and gold after bronze has changed. ``bronze`` stands in for the lake's own."""
+    run_silver(bronze or lake.bronze.latest(), lake.silver, rules)
+    run_gold(lake.silver.read(SILVER_DATA), lake.gold)
+
+
 def _begin_attempt(lake: Lake, run_id: str) -> int:
     spark, folder = lake.bronze.spark, f"{lake.path}/_runs/{run_id}"
     attempt = len(filesystem.list_names(spark, folder)) + 1

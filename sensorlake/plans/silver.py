@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sensorlake.functions.readings import is_missing
+from sensorlake.functions.readings import n_missing
 from sensorlake.functions.times import is_invalid_time, parse_test_time
 from sensorlake.operators.cleaning import CleaningRules, SensorMap
 from sensorlake.operators.layout import pack, sensor_columns, widen
@@ -66,11 +68,8 @@ def clean_and_pair(sensors: DataFrame, labels: DataFrame, sensor_map: SensorMap)
     """
     key = unit_key(sensors)
     cleaned = sensors.select(
-        *key,
-        sensor_map.filled().alias("sensors"),
-        F.size("readings").alias("n_readings"),
-        sensor_map.n_gaps().alias("n_gaps_before"),
-    ).withColumn("n_gaps_after", F.size(F.filter("sensors", is_missing)))
+        *key, sensor_map.filled().alias("sensors"), F.size("readings").alias("n_readings")
+    )
     timed = labels.select(
         *key,
         "label",
@@ -79,17 +78,22 @@ def clean_and_pair(sensors: DataFrame, labels: DataFrame, sensor_map: SensorMap)
     )
     # Positions are unique, so the shuffle is even. Hashing the labels spares sorting the matrix.
     paired = cleaned.join(timed.hint("shuffle_hash"), key, "full")
-    return paired.withColumn("has_readings", F.col("n_readings").isNotNull())
+    return paired.withColumns(
+        {"has_readings": F.col("n_readings").isNotNull(), "n_gaps": n_missing(F.col("sensors"))}
+    )
 
 
 def quality_measures(sensor_map: SensorMap) -> list[Column]:
-    """Aggregates over the result of ``clean_and_pair`` that say what cleaning did."""
+    """Aggregates over the result of ``clean_and_pair`` that say what cleaning did.
+
+    The map must have been fitted to the same units.
+    """
     has_time_text = F.col("has_time_text")
     measures = {
         "n_sensors_before": F.max("n_readings"),
         "n_sensors_after": F.lit(len(sensor_map)),
-        "n_null_before": F.sum("n_gaps_before"),
-        "n_null_after": F.sum("n_gaps_after"),
+        "n_null_before": F.round(F.count_if("has_readings") * math.fsum(sensor_map.null_ratios)),
+        "n_null_after": F.sum("n_gaps"),
         "n_unmatched_rows": F.count_if(~F.col("has_readings") | has_time_text.isNull()),
         "n_invalid_times": F.count_if(has_time_text & F.col("tested_at").isNull()),
     }

@@ -97,7 +97,7 @@ LONG_READINGS = query(
     UNIT_CELLS, "SELECT unit_id, sensor, value AS reading, label, tested_at FROM unit_cells"
 )
 
-_SUMMARY_COLUMNS = """
+SUMMARY_COLUMNS = """
 count(*) AS total_units, count(*) FILTER (label = -1) AS total_pass,
 count(*) FILTER (label = 1) AS total_fail,
 100.0 * total_pass / nullif(total_units, 0) AS yield_rate_pct,
@@ -113,22 +113,7 @@ FROM tested_units WHERE tested_at IS NOT NULL GROUP BY month ORDER BY month"""
 
 TOP_MEAN_DIFFERENCES = query(UNIT_CELLS, SENSOR_COLUMNS, LARGEST_DIFFERENCES)
 
-SUMMARY = query(SENSOR_COLUMNS, f"SELECT {_SUMMARY_COLUMNS} FROM tested_units")
-
-
-def _summary_of_run(run_no: int, loaded: str) -> str:
-    return query(
-        f"matrix AS (FROM raw_sensors WHERE {loaded})",
-        f"labels AS (SELECT *, {TEST_TIME} AS tested_at FROM raw_labels WHERE {loaded})",
-        bronze_cells("matrix"),
-        "sensors AS (FROM kept)",
-        f"SELECT {run_no} AS run_no, {_SUMMARY_COLUMNS} FROM matrix FULL JOIN labels USING (row_id)",
-    )
-
-
-SUMMARIES_OF_BOTH_RUNS = " UNION ALL ".join(
-    f"({_summary_of_run(*run)})" for run in ((1, "loaded_at < '2024-02-01'"), (2, "true"))
-)
+SUMMARY = query(SENSOR_COLUMNS, f"SELECT {SUMMARY_COLUMNS} FROM tested_units")
 
 _LATEST_RESULTS = f"""{ALL_RESULTS},
 latest AS (

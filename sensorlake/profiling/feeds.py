@@ -45,9 +45,7 @@ def repeatability(reading_feed: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    one_row_per_sensor = F.broadcast(
-        readings.groupBy("sensor_idx").agg(F.stddev_samp("reading").alias("overall_std"))
-    )
+    overall = readings.groupBy("sensor_idx").agg(F.stddev_samp("reading").alias("overall_std"))
     return (
         readings.groupBy("sensor_idx", "row_id")
         .agg(F.count("*").alias("n"), F.var_pop("reading").alias("variance"))
@@ -58,6 +56,6 @@ def repeatability(reading_feed: DataFrame) -> DataFrame:
                 "repeat_std"
             ),
         )
-        .join(one_row_per_sensor, "sensor_idx")
+        .join(overall, "sensor_idx")
         .withColumn("noise_pct", percentage("repeat_std", "overall_std"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.labels import has_result, is_fail, percentage, result_counts, yield_rate
 from sensorlake.functions.literals import array_literal, positions
-from sensorlake.functions.readings import is_missing
+from sensorlake.functions.readings import is_missing, missing_among
 from sensorlake.functions.times import month_of, parse_test_time
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
 from sensorlake.operators.layout import all_cells
@@ -46,14 +46,14 @@ class Gaps:
 
     @classmethod
     def of(cls, sensors: DataFrame) -> Gaps:
-        marks = F.transform("readings", lambda value, idx: F.when(is_missing(value), idx))
+        readings, length = F.col("readings"), F.col("length")
+        own_positions = F.slice(F.sequence(F.lit(0), length), 1, length)
         ragged = checkpoint(
-            sensors.select(
-                "row_id", F.size("readings").alias("length"), F.array_compact(marks).alias("gaps")
+            sensors.withColumn("length", F.size(readings)).select(
+                "row_id", "length", missing_among(readings, own_positions).alias("gaps")
             )
         )
         n_units, width = ragged.agg(F.count("*"), F.zeroifnull(F.max("length"))).first()
-        length = F.col("length")
         beyond_the_end = F.slice(positions(width), length + 1, width - length)
         units = ragged.select("row_id", F.concat("gaps", beyond_the_end).alias("gaps"))
 

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let later passes split a spill evenly, however uneven its writers were.
+_ROW_GROUP_BYTES = 4 << 20
+
+_own_spills: ContextVar[list[str]] = ContextVar("own_spills")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -41,5 +51,20 @@ def spill(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they need."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "spill")
-    frame.write.parquet(folder)
+    _own_spills.get([]).append(folder)
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_spills(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``spill`` made inside it, and nothing else."""
+    made: list[str] = []
+    outer = _own_spills.set(made)
+    try:
+        yield
+    finally:
+        _own_spills.reset(outer)
+        for folder in made:
+            system, path = filesystem.resolve(spark, folder)
+            system.delete(path, True)

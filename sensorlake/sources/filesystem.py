@@ -9,15 +9,20 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path in Hadoop's form."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, file: str) -> bool:
+    system, path = resolve(spark, file)
+    return system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones left out; none if the folder doesn't exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
@@ -25,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_json(spark: SparkSession, file: str) -> dict:
-    system, path = _resolve(spark, file)
+    system, path = resolve(spark, file)
     stream = system.open(path)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -35,8 +40,8 @@ def read_json(spark: SparkSession, file: str) -> dict:
 
 def create_json(spark: SparkSession, file: str, content: dict) -> None:
     """Make a new file that appears whole or not at all. An existing one is never replaced."""
-    system, path = _resolve(spark, file)
-    _, draft = _resolve(spark, f"{file.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    system, path = resolve(spark, file)
+    _, draft = resolve(spark, f"{file.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content).encode())

@@ -48,11 +48,16 @@ class TableFolder:
             reader = reader.schema(SCHEMAS[table])
         return reader.parquet(f"{self.path}/{table}.parquet")
 
-    def stream(self, table: str) -> DataFrame:
-        """The table's files as a stream: those that are there, then each one that is added."""
-        schema: str | StructType = SCHEMAS.get(table) or self.read(table).schema
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table's files as a stream: those that are there, then each one that is added.
+
+        Unless ``files_per_batch`` is given, all files that are waiting form one batch.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS.get(table) or self.read(table).schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern. The braces make a pattern, which fits a file too.
-        return self.spark.readStream.schema(schema).parquet(f"{self.path}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.path}/{{{table}.parquet}}")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -63,4 +68,5 @@ def local_table(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> D
     """A small result, such as one row per sensor, as a frame that needs no Python task to read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)

@@ -13,6 +13,7 @@ One job at a time may write to a zone.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -52,7 +53,7 @@ class Release:
 
     def replace(self, table: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table, schema included. ``partition_by`` names a column of short texts."""
-        self._record(table, frame, self._write(table, frame, partition_by))
+        self._write(table, frame, partition_by, kept={})
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> None:
         """Replace several tables that don't depend on each other, all at the same time."""
@@ -60,8 +61,7 @@ class Release:
 
     def append(self, table: str, frame: DataFrame) -> None:
         """Add rows to a table, which is created if need be."""
-        kept = self._folders_to_extend(table, frame)
-        self._record(table, frame, kept | self._write(table, frame))
+        self._write(table, frame, None, kept=self._folders_to_extend(table, frame))
 
     def replace_partitions(
         self, table: str, frame: DataFrame, partition_by: str, partitions: Collection[str]
@@ -69,7 +69,7 @@ class Release:
         """Put ``frame`` in place of the named partitions. The others are not rewritten."""
         folders = self._folders_to_extend(table, frame)
         kept = {name: folder for name, folder in folders.items() if name not in partitions}
-        self._record(table, frame, kept | self._write(table, frame, partition_by))
+        self._write(table, frame, partition_by, kept)
 
     def _folders_to_extend(self, table: str, frame: DataFrame) -> dict[str, str]:
         if table not in self.tables:
@@ -79,19 +79,23 @@ class Release:
             raise ValueError(f"The new rows don't have the columns of table {table}.")
         return self.tables[table]["folders"]
 
-    def _write(self, table: str, frame: DataFrame, partition_by: str | None = None) -> dict:
+    def _write(
+        self, table: str, frame: DataFrame, partition_by: str | None, kept: dict[str, str]
+    ) -> None:
+        """Make the table consist of the ``kept`` folders and of new ones that hold ``frame``."""
         write_id = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
         folder = f"{table}/{write_id}"
         path = f"{self.zone.path}/{folder}"
         if partition_by is None:
             frame.write.parquet(path)
-            return {write_id: folder}
-        frame.withColumn(_PARTITION, F.col(partition_by)).write.partitionBy(_PARTITION).parquet(path)
-        names = filesystem.list_names(self.zone.spark, path)
-        return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
-
-    def _record(self, table: str, frame: DataFrame, folders: dict[str, str]) -> None:
-        self.tables[table] = {"schema": frame.schema.jsonValue(), "folders": folders}
+            new = {write_id: folder}
+        else:
+            marked = frame.withColumn(_PARTITION, F.col(partition_by))
+            marked.write.partitionBy(_PARTITION).parquet(path)
+            names = filesystem.list_names(self.zone.spark, path)
+            new = {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
+        schema = frame.schema.jsonValue()
+        self.tables[table] = {"schema": schema, "partition_by": partition_by, "folders": kept | new}
 
 
 @dataclass(frozen=True)
@@ -103,11 +107,10 @@ class Zone:
 
     def latest(self) -> Release:
         """What is published now. A zone that was never written to has no tables and no notes."""
-        folder = f"{self.path}/_releases"
-        names = filesystem.list_names(self.spark, folder)
-        if not names:
+        number = self._n_releases()
+        if number == 0:
             return Release(self, 0, {}, {})
-        return Release(self, **filesystem.read_json(self.spark, f"{folder}/{names[-1]}"))
+        return Release(self, **filesystem.read_json(self.spark, self._release_file(number)))
 
     def has(self, table: str) -> bool:
         return table in self.latest().tables
@@ -121,11 +124,8 @@ class Zone:
         latest = self.latest()
         draft = Release(self, latest.number + 1, latest.tables, latest.notes | notes)
         yield draft
-        filesystem.create_json(
-            self.spark,
-            f"{self.path}/_releases/{draft.number:010d}.json",
-            {"number": draft.number, "tables": draft.tables, "notes": draft.notes},
-        )
+        content = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
+        filesystem.create_json(self.spark, self._release_file(draft.number), content)
 
     def publish(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace a single table and return it as stored."""
@@ -133,6 +133,11 @@ class Zone:
             release.replace(table, frame)
         return release.read(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have left in as many folders."""
+        with self.release() as release:
+            release.replace(table, release.read(table), release.tables[table]["partition_by"])
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced tables and failed writes, for whoever reclaims storage.
 
@@ -151,6 +156,20 @@ class Zone:
             if (table, write_id) not in in_use and int(write_id.split("-")[0]) <= latest.number
         ]
 
+    def _release_file(self, number: int) -> str:
+        return f"{self.path}/_releases/{number:010d}.json"
+
+    def _n_releases(self) -> int:
+        """Found by bisection, since a stream makes too many releases to list them every time."""
+
+        def is_unused(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._release_file(number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect_left(range(1, unused), True, lo=unused // 2, key=is_unused)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -172,3 +191,10 @@ class Lake:
     def stream(self, name: str) -> Zone:
         """The zone that the named stream has to itself."""
         return Zone(self.bronze.spark, f"{self.path}/streams/{name}")
+
+    def create_views(self) -> None:
+        """Let the session's SQL name each table of the four zones, as it is published now."""
+        for zone in (self.analysis, self.bronze, self.silver, self.gold):
+            release = zone.latest()
+            for table in release.tables:
+                release.read(table).createOrReplaceTempView(table)

@@ -20,6 +20,9 @@ from sensorlake.streaming import ingest, monitors
 from sensorlake.streaming.sinks import catch_up
 
 SENSOR_LIMITS = "sensor_limits"
+# A backlog is committed in steps of this size. The two jobs that rely on the order of arrival take
+# theirs in one step instead, since files that are already there may be in any order.
+FILES_PER_BATCH = 1000
 
 
 def stream_silver_join(
@@ -40,7 +43,7 @@ def stream_yield_by_month(
 ) -> DataFrame:
     """Keep monthly test counts and yield current from the label feed."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("monthly_yield")
-    catch_up(monitors.track_monthly_yield(tables.stream("label_feed"), zone))
+    catch_up(monitors.track_monthly_yield(tables.stream("label_feed", FILES_PER_BATCH), zone))
     return zone.read(monitors.TESTS_BY_MONTH)
 
 
@@ -49,14 +52,14 @@ def stream_missing_ratio(
 ) -> DataFrame:
     """Watch each sensor's missing ratio as units are loaded."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("missing_ratios")
-    catch_up(monitors.track_missing_ratios(tables.stream("raw_sensors"), zone))
+    catch_up(monitors.track_missing_ratios(tables.stream("raw_sensors", FILES_PER_BATCH), zone))
     return zone.read(monitors.MISSING_RATIOS)
 
 
 def stream_mean_shift(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep each sensor's pass mean, fail mean and their difference current."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("class_means")
-    catch_up(monitors.track_class_means(tables.stream("tested_units"), zone))
+    catch_up(monitors.track_class_means(tables.stream("tested_units", FILES_PER_BATCH), zone))
     return zone.read(monitors.CLASS_MEANS)
 
 
@@ -77,6 +80,6 @@ def stream_limit_alerts(
     if not zone.has(SENSOR_LIMITS):
         history = present_cells(tables.read("raw_sensors"))
         zone.publish(SENSOR_LIMITS, scales(sensor_moments(history)))
-    limits = zone.read(SENSOR_LIMITS)
-    catch_up(monitors.raise_limit_alerts(tables.stream("reading_feed"), limits, zone))
+    feed = tables.stream("reading_feed", FILES_PER_BATCH)
+    catch_up(monitors.raise_limit_alerts(feed, zone.read(SENSOR_LIMITS), zone))
     return zone.read(monitors.LIMIT_ALERTS)

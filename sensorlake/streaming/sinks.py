@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sensorlake.scratch import temporary_spills
+from sensorlake.session import unless_set
 from sensorlake.sources.zones import Release, Zone
 
 
@@ -31,7 +33,7 @@ def into_zone(
             # The rows must still be computed, or the stream's state would miss the batch.
             batch.write.format("noop").mode("append").save()
             return
-        with zone.release(batch_id=batch_id) as release:
+        with temporary_spills(zone.spark), zone.release(batch_id=batch_id) as release:
             apply_batch(batch, release)
 
     return (
@@ -43,4 +45,8 @@ def into_zone(
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # A batch without input would only drop expired state, which the next run does anyway.
+    no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with unless_set(SparkSession.active(), no_empty_batches):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()

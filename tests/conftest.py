@@ -7,6 +7,7 @@ import os
 import pytest
 
 from sensorlake.session import build_session
+from sensorlake.sources.zones import Lake
 from tests import small_tables
 
 
@@ -21,7 +22,13 @@ def spark(tmp_path_factory):
         # A zone with clock changes, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a task that fails is run again.
+    return build_session("local[*,2]", settings)
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake.at(spark, str(tmp_path / "lake"))
 
 
 @pytest.fixture(scope="session")
