@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,6 @@ from sensorlake.scratch import checkpoint
 
 DELAY_SHARES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99, "max_hours": 1.0}
 
-_MICROSECONDS_PER_HOUR = 3.6e9
-
 
 def delay_profile(label_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:
     """Exact quantiles of the hours from test or measurement to arrival, for each feed.
@@ -23,7 +23,7 @@ def delay_profile(label_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:
     """
 
     def delays(name: str, feed: DataFrame, moment: Column) -> DataFrame:
-        delay = F.timestamp_diff("MICROSECOND", moment, "received_at") / _MICROSECONDS_PER_HOUR
+        delay = (F.col("received_at") - moment) / F.lit(timedelta(hours=1))
         return feed.select(F.lit(name).alias("feed"), "message_id", delay.alias("value"))
 
     labels = delays("labels", label_feed, parse_test_time("ts_text"))
