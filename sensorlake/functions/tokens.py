@@ -28,14 +28,8 @@ def has_tokens(line: Column) -> Column:
 
 def tokens(line: Column) -> Column:
     """The pieces of a line between runs of spaces, tabs and carriage returns."""
-    trimmed = F.btrim(line, F.lit(" \t\r"))
-    # Spark splits at a single character without a regular expression, at a third of the cost.
-    uneven = trimmed.contains("  ") | trimmed.contains("\t") | trimmed.contains("\r")
-    return (
-        F.when(trimmed == "", F.array())
-        .when(uneven, F.split(trimmed, f"{_BLANK}+"))
-        .otherwise(F.split(trimmed, " "))
-    )
+    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def is_sensor_line(line: Column) -> Column:
@@ -53,8 +47,8 @@ def parse_readings(line: Column, width: Column) -> Column:
     return F.zip_with(
         tokens(line),
         F.array_repeat(F.lit(None), width),
-        lambda token, _: F.when(~token.isin(MISSING_TOKENS), token.try_cast("double")),
-    )
+        lambda token, _: F.when(~token.isin(MISSING_TOKENS), token),
+    ).try_cast("array<double>")
 
 
 def is_label_line(line: Column) -> Column:

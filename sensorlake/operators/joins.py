@@ -13,6 +13,11 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 BUSY_KEYS = 20_000
 
 
+def broadcast_if_small(frame: DataFrame, most_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if it is known to stay within the limit."""
+    return F.broadcast(frame) if most_bytes <= BROADCAST_LIMIT_BYTES else frame
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

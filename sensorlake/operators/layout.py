@@ -53,9 +53,12 @@ def first_sensor_idx(packed: DataFrame) -> Column:
 
 def all_cells(packed: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns, ``sensor_idx`` and ``value`` for each element of ``readings``."""
-    first = first_sensor_idx(packed).alias("first")
-    return packed.select(*keep, first, F.posexplode("readings").alias("place", "value")).select(
-        *keep, (F.zeroifnull("first") + F.col("place")).alias("sensor_idx"), "value"
+    first, place = first_sensor_idx(packed).alias("first"), F.col("place")
+    # For an inner explode, Spark would compute the array twice more, to filter out the empty ones.
+    return (
+        packed.select(*keep, first, F.posexplode_outer("readings").alias("place", "value"))
+        .where(place.isNotNull())
+        .select(*keep, F.zeroifnull(F.col("first") + place).alias("sensor_idx"), "value")
     )
 
 

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from sensorlake.operators.joins import join_lookup
 from sensorlake.scratch import spill
 
-# Room for a file path, which is the longest kind of block key.
-_BLOCK_ROW_BYTES = 256
-
 
 def number_rows(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str
@@ -53,14 +50,16 @@ def number_blocks(
         *(F.min_by(source, "_serial").alias(new) for new, source in first_values.items()),
     )
     so_far = Window.partitionBy(*group).orderBy(*block)
+    # A hash in place of a file path lets the offsets of a million blocks fit one broadcast.
+    block_id = F.xxhash64(*block).alias("_block_id")
     offsets = blocks.select(
         *group,
-        *block,
+        block_id,
         (F.sum("_size").over(so_far) - F.col("_size") - F.col("_first_serial")).alias("_offset"),
         *(F.first(new).over(so_far).alias(new) for new in first_values),
     )
     return (
-        join_lookup(stored, offsets, [*group, *block], row_bytes=_BLOCK_ROW_BYTES)
+        join_lookup(stored.select("*", block_id), offsets, [*group, "_block_id"])
         .withColumn(name, F.col("_serial") + F.col("_offset"))
-        .drop("_serial", "_offset")
+        .drop("_serial", "_block_id", "_offset")
     )

@@ -13,8 +13,7 @@ from sensorlake.functions.tokens import parse_time_text
 from sensorlake.operators import parsing
 from sensorlake.operators.joins import join_lookup
 from sensorlake.reports import log_report
-from sensorlake.scratch import temporary_spills
-from sensorlake.sources.text_files import list_deliveries, read_delivery_files
+from sensorlake.sources.text_files import list_deliveries, loading_files, read_delivery_files
 from sensorlake.sources.zones import Release, Zone
 
 RAW_SENSORS = "raw_sensors"
@@ -32,7 +31,7 @@ def run_bronze(
 ) -> None:
     """Replace the bronze table and the quarantine table of each kind of file that is given."""
     kinds = ((_load_sensors, sensor_path), (_load_labels, label_path))
-    with temporary_spills(bronze.spark), bronze.release(**notes) as release:
+    with loading_files(bronze.spark), bronze.release(**notes) as release:
         side_by_side(bronze.spark, *(partial(load, release, path) for load, path in kinds if path))
 
 
@@ -43,9 +42,9 @@ def run_strict_bronze(bronze: Zone, sensor_path: str, label_path: str, **notes:
     ``delivery_verdicts`` says which deliveries were loaded.
     """
     spark = bronze.spark
-    delivered = list_deliveries(spark, sensor_path).union(list_deliveries(spark, label_path))
     invalid_time = F.when(is_invalid_time(parse_time_text(F.col("line_text"))), "invalid_time")
-    with temporary_spills(spark), bronze.release(**notes) as release:
+    with loading_files(spark), bronze.release(**notes) as release:
+        delivered = list_deliveries(spark, sensor_path).union(list_deliveries(spark, label_path))
         sensors, labels = check_files(spark, sensor_path, label_path)
         labels = labels.withColumn("reason", F.coalesce("reason", invalid_time))
         release.replace(DELIVERY_VERDICTS, _verdicts(delivered, sensors, labels))

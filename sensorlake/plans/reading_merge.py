@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.literals import positions
 from sensorlake.functions.readings import is_missing, reading_at
 from sensorlake.functions.times import month_of
-from sensorlake.operators.joins import join_lookup
+from sensorlake.operators.joins import broadcast_if_small, join_lookup
 from sensorlake.operators.layout import spread
 from sensorlake.plans.quarantine import quarantine_messages
 from sensorlake.scratch import checkpoint
@@ -23,6 +23,7 @@ from sensorlake.sources.zones import Zone
 MERGED_SENSORS = "merged_sensors"
 REJECTED_READING_MESSAGES = "rejected_reading_messages"
 
+_BYTES_PER_OFFER = 128
 _WIDTH_NOTE = "merged_sensors_width"
 _MESSAGE = "struct<measured_at: timestamp_ntz, message_id: bigint, reading: double>"
 _MERGED_CELLS = f"map<int, struct<message: {_MESSAGE}, was_missing: boolean>>"
@@ -51,16 +52,17 @@ def merge_readings(bronze: Zone, messages: DataFrame) -> None:
         addressed = checkpoint(
             release.read(MERGED_SENSORS)
             .select("row_id", "load_month")
-            .join(messages.select("row_id").distinct(), "row_id")
+            .join(messages.groupBy("row_id").count(), "row_id")
         )
-        units_by_month = dict(addressed.groupBy("load_month").count().collect())
-        n_addressed = sum(units_by_month.values())
-        placed = join_lookup(messages, addressed, ["row_id"], "left", n_rows=n_addressed)
+        messages_by_month = dict(addressed.groupBy("load_month").sum("count").collect())
+        months, n_messages = list(messages_by_month), sum(messages_by_month.values())
+        placed = join_lookup(messages, addressed.drop("count"), ["row_id"], "left", n_rows=n_messages)
         judged = placed.withColumn("reason", _why_unusable(release.notes[_WIDTH_NOTE]))
-        if units_by_month:
-            units = release.read(MERGED_SENSORS, units_by_month)
-            merged = _merge(units, judged.where(F.col("reason").isNull()))
-            release.replace_partitions(MERGED_SENSORS, merged, "load_month", units_by_month)
+        if months:
+            offers = _offers(judged.where(F.col("reason").isNull()))
+            units = release.read(MERGED_SENSORS, months)
+            merged = _merge(units, broadcast_if_small(offers, n_messages * _BYTES_PER_OFFER))
+            release.replace_partitions(MERGED_SENSORS, merged, "load_month", months)
         quarantine_messages(release, REJECTED_READING_MESSAGES, judged.drop("load_month"))
 
 
@@ -85,15 +87,17 @@ def _why_unusable(width: int) -> Column:
     )
 
 
-def _merge(units: DataFrame, usable: DataFrame) -> DataFrame:
-    # One message per cell is picked first, so a unit's map is never wider than the matrix.
-    offers = (
+def _offers(usable: DataFrame) -> DataFrame:
+    """Per unit, a map of each cell's latest message, which is never wider than the matrix."""
+    return (
         usable.groupBy("row_id", "sensor_idx")
         .agg(F.max(F.struct("measured_at", "message_id", "reading")).alias("message"))
         .groupBy("row_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("sensor_idx", "message"))).alias("offers"))
     )
 
+
+def _merge(units: DataFrame, offers: DataFrame) -> DataFrame:
     def later_of(sensor_idx: Column, cell: Column, offer: Column) -> Column:
         was_missing = F.coalesce(cell["was_missing"], F.get("readings", sensor_idx).isNull())
         return F.struct(

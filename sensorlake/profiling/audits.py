@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.readings import is_missing, nan_to_null
+from sensorlake.functions.readings import nan_to_null
 from sensorlake.functions.times import month_of, parse_test_time
 from sensorlake.functions.tokens import has_tokens, tokens
 from sensorlake.operators.joins import join_lookup
+from sensorlake.operators.layout import present_cells
 from sensorlake.operators.numbering import number_rows
 from sensorlake.operators.parsing import non_blank
 from sensorlake.scratch import checkpoint
@@ -112,17 +113,14 @@ def repeated_units(sensors: DataFrame) -> DataFrame:
     Hundreds of sensors don't agree by chance, so these were most likely delivered twice. Units are
     compared by a 128-bit fingerprint, so no readings are shuffled. Those without any don't count.
     """
-
-    def cell(value: Column, sensor_idx: Column) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        return F.when(~is_missing(value), F.struct(sensor_idx, value + 0.0))
-
     halves = ("left", "right")
+    # Adding zero turns -0.0 into 0.0.
+    hashes = {half: F.xxhash64(F.lit(half), "sensor_idx", F.col("value") + 0.0) for half in halves}
     fingerprints = checkpoint(
-        sensors.select("row_id", F.array_compact(F.transform("readings", cell)).alias("cells"))
-        .withColumns({half: F.xxhash64(F.lit(half), "cells") for half in halves})
-        .select("row_id", *halves, F.size("cells").alias("n_present"))
-    ).where(F.col("n_present") > 0)
+        present_cells(sensors, "row_id")
+        .groupBy("row_id")
+        .agg(*(F.bit_xor(cell_hash).alias(half) for half, cell_hash in hashes.items()))
+    )
     copies = (
         fingerprints.groupBy(*halves)
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_alike"))

@@ -12,7 +12,7 @@ from sensorlake.plans.bronze import check_files
 from sensorlake.profiling.audits import PREVIEW_ROWS
 from sensorlake.profiling.missing import THRESHOLDS_PCT, missing_by_sensor
 from sensorlake.reports import log_report
-from sensorlake.scratch import temporary_spills
+from sensorlake.sources.text_files import loading_files
 from sensorlake.sources.zones import Zone
 
 FILE_PROFILE = "file_profile"
@@ -24,7 +24,7 @@ SENSORS_ABOVE_THRESHOLD = "sensors_above_threshold"
 
 def explore_files(reports: Zone, sensor_path: str, label_path: str) -> DataFrame:
     """Publish previews and missing-value reports of the files, and return their one-row profile."""
-    with temporary_spills(reports.spark), reports.release() as release:
+    with loading_files(reports.spark), reports.release() as release:
         checked = check_files(reports.spark, sensor_path, label_path)
         sensor_lines, label_lines = (lines.where(F.col("reason").isNull()) for lines in checked)
         details = {

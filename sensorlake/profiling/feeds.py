@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.labels import percentage
 from sensorlake.functions.readings import is_missing
-from sensorlake.functions.times import parse_test_time
+from sensorlake.functions.times import as_event_time, parse_test_time
 from sensorlake.operators.quantiles import quantiles
 from sensorlake.scratch import checkpoint
 
 DELAY_SHARES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99, "max_hours": 1.0}
 
+_MICROSECONDS_PER_HOUR = 3.6e9
+
 
 def delay_profile(label_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:
     """Exact quantiles of the hours from test or measurement to arrival, for each feed.
@@ -23,7 +23,8 @@ def delay_profile(label_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:
     """
 
     def delays(name: str, feed: DataFrame, moment: Column) -> DataFrame:
-        delay = (F.col("received_at") - moment) / F.lit(timedelta(hours=1))
+        start, end = (F.unix_micros(as_event_time(time)) for time in (moment, F.col("received_at")))
+        delay = (end - start) / _MICROSECONDS_PER_HOUR
         return feed.select(F.lit(name).alias("feed"), "message_id", delay.alias("value"))
 
     labels = delays("labels", label_feed, parse_test_time("ts_text"))

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.labels import has_result, is_fail
-from sensorlake.operators.blocks import to_vector
+from sensorlake.functions.labels import FAIL, PASS, has_result, is_fail
+from sensorlake.functions.literals import array_literal
+from sensorlake.functions.readings import is_missing
+from sensorlake.operators.blocks import to_lists, to_matrix, to_vector
 from sensorlake.operators.layout import SensorMatrix
 from sensorlake.operators.moments import class_means, top_sensors
 from sensorlake.plans.gold import TOP_SENSORS
-from sensorlake.sources.tables import local_table
 
 REPLICATES = 2000
 CONFIDENCE = 0.95
-# The expected number of values that one task redraws at a time.
+# The expected number of units that one task redraws at a time.
 STRATUM_SIZE = 2048
 
 _REPLICATES_PER_DRAW = 50
@@ -34,63 +35,57 @@ def mean_shift_intervals(
     narrows the interval by about 0.02%, and a class that fits one stratum not at all. Strata and
     seeds follow from the unit ids, so the same units give the same bounds however they are stored.
     """
-    spark = units.sparkSession
-    top = _largest_differences(units, count)
-    matrix = SensorMatrix(units, [row.sensor for row in top]).where(has_result())
-    listed = F.broadcast(
-        local_table(
-            spark,
-            [(place, *row) for place, row in enumerate(top)],
-            "sensor_idx int, sensor string, difference double, n_pass bigint, n_fail bigint",
-        )
-    )
+    labelled = SensorMatrix.of(units).where(has_result())
+    means = class_means(labelled.cells("label")).dropna()
+    top = top_sensors(means, F.col("mean_difference"), count).toArrow().sort_by("sensor_idx")
+    matrix = labelled.only(to_vector(top, "sensor_idx"))
+    sizes = {PASS: to_vector(top, "n_pass"), FAIL: to_vector(top, "n_fail")}
+    differences = array_literal(to_vector(top, "mean_fail") - to_vector(top, "mean_pass"), "double")
 
     def redraw(stratum: pa.Table) -> pa.Table:
-        sums = _redrawn_sums(np.sort(to_vector(stratum, "share")), stratum["seed"][0], replicates)
-        sensor_idx = pa.repeat(stratum["sensor_idx"][0], replicates)
-        return pa.table({"sensor_idx": sensor_idx, "replicate": np.arange(replicates), "sum": sums})
+        label, seed = stratum["label"][0].as_py(), abs(stratum["seed"][0].as_py())
+        sums = _redrawn_sums(to_matrix(stratum), seed, replicates)
+        # Fails are labelled 1 and passes -1, so a sensor's shares add up to its difference.
+        shares = label * sums / sizes[label][:, None]
+        by_sensor = to_lists(shares.ravel(), np.full(*shares.shape))
+        return pa.table({"sensor_idx": np.arange(len(sums), dtype=np.int32), "shares": by_sensor})
 
-    class_size = F.when(is_fail(), F.col("n_fail")).otherwise(F.col("n_pass"))
-    stratum = F.pmod(F.xxhash64("unit_id"), F.ceil(class_size / STRATUM_SIZE))
+    n_strata = {label: int(n.max(initial=0)) // STRATUM_SIZE + 1 for label, n in sizes.items()}
+    own_strata = F.when(is_fail(), n_strata[FAIL]).otherwise(n_strata[PASS])
+    seed = F.xxhash64("label", F.pmod(F.xxhash64("unit_id"), own_strata)).alias("seed")
     tail = (1 - confidence) / 2
     return (
-        matrix.cells("unit_id", "label")
-        .join(listed, "sensor_idx")
-        .select(
-            "sensor_idx",
-            F.xxhash64("sensor", "label", stratum).alias("seed"),
-            # Fails are labelled 1 and passes -1, so a sensor's shares add up to its difference.
-            (F.col("label") * F.col("value") / class_size).alias("share"),
-        )
+        matrix.packed("label", seed)
+        .where(F.exists("readings", lambda value: ~is_missing(value)))
         # Redrawing is dear for its size, so the strata are not left to be merged into few tasks.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "seed")
-        .groupBy("sensor_idx", "seed")
-        .applyInArrow(redraw, "sensor_idx int, replicate bigint, sum double")
+        .repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seed")
+        .groupBy("label", "seed")
+        .applyInArrow(redraw, "sensor_idx int, shares array<double>")
+        .select("sensor_idx", F.posexplode("shares").alias("replicate", "share"))
         .groupBy("sensor_idx", "replicate")
-        .agg(F.sum("sum").alias("redrawn"))
+        .agg(F.sum("share").alias("redrawn"))
         .groupBy("sensor_idx")
-        .agg(
-            F.percentile("redrawn", tail).alias("low_bound"),
-            F.percentile("redrawn", 1 - tail).alias("high_bound"),
+        .agg(F.percentile("redrawn", [tail, 1 - tail]).alias("bounds"))
+        .select(
+            matrix.name(),
+            differences[F.col("sensor_idx")].alias("difference"),
+            F.col("bounds")[0].alias("low_bound"),
+            F.col("bounds")[1].alias("high_bound"),
         )
-        .join(listed, "sensor_idx")
-        .select("sensor", "difference", "low_bound", "high_bound")
     )
 
 
-def _largest_differences(units: DataFrame, count: int) -> list[Row]:
-    matrix = SensorMatrix.of(units).where(has_result())
-    means = class_means(matrix.cells("label")).dropna()
-    difference = (F.col("mean_fail") - F.col("mean_pass")).alias("difference")
-    top = top_sensors(means, F.col("mean_difference"), count)
-    return top.select(matrix.name(), difference, "n_pass", "n_fail").collect()
-
+def _redrawn_sums(readings: np.ndarray, seed: int, replicates: int) -> np.ndarray:
+    """Per sensor, the sums of draws with replacement, each of as many values as the sensor has.
 
-def _redrawn_sums(values: np.ndarray, seed: pa.Scalar, replicates: int) -> np.ndarray:
-    """The sums of ``replicates`` draws with replacement, each of as many values as there are."""
-    generator = np.random.default_rng(abs(seed.as_py()))
-    sums = np.empty(replicates)
-    for start in range(0, replicates, _REPLICATES_PER_DRAW):
-        part = sums[start : start + _REPLICATES_PER_DRAW]
-        part[:] = generator.choice(values, (len(part), len(values))).sum(axis=1)
+    Sensors with equally many values share their draws, which no single interval is affected by.
+    """
+    ordered, sizes = np.sort(readings, axis=0), (~np.isnan(readings)).sum(axis=0)
+    sums = np.zeros((len(sizes), replicates))
+    for size in np.unique(sizes[sizes > 0]):
+        generator, values = np.random.default_rng([seed, size]), ordered[:size, sizes == size]
+        for part in np.array_split(range(replicates), replicates // _REPLICATES_PER_DRAW + 1):
+            draws = generator.integers(size, size=(len(part), size))
+            times_drawn = np.array([np.bincount(draw, minlength=size) for draw in draws], float)
+            sums[np.ix_(sizes == size, part)] = (times_drawn @ values).T
     return sums

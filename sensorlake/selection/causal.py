@@ -13,7 +13,6 @@ for an engineer to follow, not as proof.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from statistics import NormalDist
@@ -31,6 +30,8 @@ from sensorlake.sources.tables import local_table
 RESULT_NODE = "label"
 # The chance that a node gets a link by luck.
 FALSE_LINK_RATE = 0.01
+# Among millions of units everything is significant, so a link must also be at least this strong.
+LEAST_CORRELATION = 0.02
 
 _SCHEMA = (
     "source string, target string, directed boolean, partial_correlation double, p_value double,"
@@ -38,7 +39,6 @@ _SCHEMA = (
 )
 # A trace of independent noise keeps exact copies of a sensor from making the tests singular.
 _NOISE = 1e-6
-_NODE_LIST = pa.list_(pa.int64())
 
 _Pair = tuple[int, int]
 
@@ -56,32 +56,36 @@ class _Tests:
 
     correlations: np.ndarray
     n_units: int
-    level: float
-
-    def partial(self, node: int, others: Sequence[int], given: Sequence[int]) -> np.ndarray:
-        """The correlation of ``node`` with each of ``others`` once ``given`` is accounted for."""
-        nodes = [node, *others]
-        shared = self.correlations[np.ix_(given, nodes)]
-        slopes = np.linalg.solve(self.correlations[np.ix_(given, given)], shared)
-        variances = self.correlations[nodes, nodes] - (shared * slopes).sum(axis=0)
-        covariances = self.correlations[node, nodes] - shared[:, 0] @ slopes
-        return (covariances / np.sqrt(variances[0] * variances))[1:]
+    critical_z: float
 
     def z(self, partial: float, n_given: int) -> float:
         return math.atanh(abs(partial)) * math.sqrt(max(self.n_units - n_given - 3, 0))
 
     def dependent(self, partial: float, n_given: int) -> bool:
-        return self.z(partial, n_given) > NormalDist().inv_cdf(1 - self.level / 2)
+        return abs(partial) >= LEAST_CORRELATION and self.z(partial, n_given) > self.critical_z
+
+    def precision(self, nodes: list[int]) -> np.ndarray:
+        return np.linalg.inv(self.correlations[np.ix_(nodes, nodes)])
 
-    def without_each(self, a: int, b: int, given: Sequence[int]) -> np.ndarray:
-        """The partial correlation of two nodes with each of ``given`` left out in turn."""
-        nodes = [a, b, *given]
-        precision = np.linalg.inv(self.correlations[np.ix_(nodes, nodes)])
 
-        def entry(i: int, j: int) -> np.ndarray:
-            return precision[i, j] - precision[i, 2:] * precision[j, 2:] / np.diag(precision)[2:]
+class _Elimination:
+    """A symmetric matrix from which one node after another is eliminated.
+
+    In a correlation matrix that accounts for the node; in its inverse it stops accounting for it.
+    """
 
-        return -entry(0, 1) / np.sqrt(entry(0, 0) * entry(1, 1))
+    def __init__(self, matrix: np.ndarray) -> None:
+        self.matrix = matrix
+        self.diagonal = np.diag(matrix)
+        self.pivots = np.empty((0, len(matrix)))
+
+    def row(self, node: int) -> np.ndarray:
+        return self.matrix[node] - self.pivots[:, node] @ self.pivots
+
+    def eliminate(self, node: int) -> None:
+        pivot = self.row(node) / math.sqrt(self.diagonal[node])
+        self.diagonal = self.diagonal - pivot**2
+        self.pivots = np.vstack([self.pivots, pivot])
 
 
 def causal_graph(units: DataFrame, false_link_rate: float = FALSE_LINK_RATE) -> DataFrame:
@@ -95,7 +99,8 @@ def causal_graph(units: DataFrame, false_link_rate: float = FALSE_LINK_RATE) ->
     names, covariation = covariation_with_label(units)
     result = names.index(RESULT_NODE) if RESULT_NODE in names else None
     correlations = covariation.correlations() + _NOISE * np.eye(len(names))
-    tests = _Tests(correlations, covariation.n_units, false_link_rate / max(len(names), 1))
+    critical_z = NormalDist().inv_cdf(1 - false_link_rate / max(len(names), 1) / 2)
+    tests = _Tests(correlations, covariation.n_units, critical_z)
 
     links, separated = _skeleton(units.sparkSession, tests)
     arrows = _arrows(list(links), separated, result)
@@ -111,74 +116,81 @@ def causal_graph(units: DataFrame, false_link_rate: float = FALSE_LINK_RATE) ->
     return local_table(units.sparkSession, rows, _SCHEMA)
 
 
-def _markov_blanket(tests: _Tests, node: int) -> list[int]:
-    """The nodes that, once known, leave all others with nothing to say about ``node``."""
-    blanket: list[int] = []
-    outside = [other for other in range(len(tests.correlations)) if other != node]
-    while outside:
-        strengths = np.abs(tests.partial(node, outside, blanket))
-        if not tests.dependent(strengths.max(), len(blanket)):
-            break
-        blanket.append(outside.pop(strengths.argmax()))
-    for member in list(blanket):
-        rest = [other for other in blanket if other != member]
-        if not tests.dependent(tests.partial(node, [member], rest)[0], len(rest)):
-            blanket = rest
-    return sorted(blanket)
-
-
 def _skeleton(
     spark: SparkSession, tests: _Tests
 ) -> tuple[dict[_Pair, _Trial], dict[_Pair, _Trial]]:
     """The weakest test of all nodes in each other's blanket: the linked, and the separated."""
 
-    def blankets_of(nodes: pa.RecordBatch) -> dict:
-        blankets = [_markov_blanket(tests, node) for node in nodes["id"].to_pylist()]
-        return {"node": nodes["id"], "blanket": pa.array(blankets, _NODE_LIST)}
-
-    def trials_of(pairs: pa.RecordBatch) -> dict:
-        trials = [_weakest_test(tests, **pair) for pair in pairs.to_pylist()]
+    def trials_of(nodes: pa.RecordBatch) -> dict:
+        trials = [
+            (*sorted((node, other)), *trial)
+            for node in nodes["id"].to_pylist()
+            for other, trial in _weakest_tests(tests, node).items()
+        ]
+        columns = {"a": "int64", "b": "int64", "partial": "double", "given": pa.list_(pa.int64())}
         return {
-            "a": pairs["a"],
-            "b": pairs["b"],
-            "partial": [trial.partial for trial in trials],
-            "given": pa.array([trial.given for trial in trials], _NODE_LIST),
+            name: pa.array([trial[place] for trial in trials], kind)
+            for place, (name, kind) in enumerate(columns.items())
         }
 
     nodes = spark.range(len(tests.correlations))
     mutual = (
-        map_blocks(nodes, blankets_of, "node bigint, blanket array<bigint>")
-        .withColumn("other", F.explode("blanket"))
-        .groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        .agg(F.sort_array(F.collect_list("blanket")).alias("blankets"))
-        .where(F.size("blankets") == 2)
+        map_blocks(nodes, trials_of, "a bigint, b bigint, partial double, given array<bigint>")
+        .groupBy("a", "b")
+        .agg(F.min(F.struct(F.abs("partial"), "partial", "given")), F.count("*"))
+        .toDF("a", "b", "weakest", "n_blankets")
+        .where(F.col("n_blankets") == 2)
+        .select("a", "b", "weakest.partial", "weakest.given")
     )
-    schema = "a bigint, b bigint, partial double, given array<bigint>"
     links, separated = {}, {}
-    for a, b, partial, given in sorted(map_blocks(mutual, trials_of, schema).collect()):
+    for a, b, partial, given in sorted(mutual.collect()):
         outcome = links if tests.dependent(partial, len(given)) else separated
         outcome[a, b] = _Trial(partial, given)
     return links, separated
 
 
-def _weakest_test(tests: _Tests, a: int, b: int, blankets: list[list[int]]) -> _Trial:
-    """Of the tests within either node's blanket, the one that comes closest to separating them."""
-    trials = (_shrink(tests, a, b, blanket) for blanket in blankets)
-    return min(trials, key=lambda trial: abs(trial.partial))
+def _markov_blanket(tests: _Tests, node: int) -> list[int]:
+    """The nodes that, once known, leave all others with nothing to say about ``node``."""
+    left, blanket = _Elimination(tests.correlations), []
+    outside = [other for other in range(len(tests.correlations)) if other != node]
+    while outside:
+        partials = left.row(node)[outside] / np.sqrt(left.diagonal[node] * left.diagonal[outside])
+        strongest = np.abs(partials).argmax()
+        if not tests.dependent(partials[strongest], len(blanket)):
+            break
+        blanket.append(outside.pop(strongest))
+        left.eliminate(blanket[-1])
+    while blanket:
+        precision = tests.precision([node, *blanket])
+        strengths = np.abs(precision[0, 1:]) / np.sqrt(precision[0, 0] * np.diag(precision)[1:])
+        if tests.dependent(strengths.min(), len(blanket) - 1):
+            break
+        del blanket[strengths.argmin()]
+    return sorted(blanket)
+
 
+def _weakest_tests(tests: _Tests, node: int) -> dict[int, _Trial]:
+    """For each member of the node's blanket, the test that comes closest to separating the two.
 
-def _shrink(tests: _Tests, a: int, b: int, blanket: list[int]) -> _Trial:
-    """Drop nodes from a blanket while that weakens the dependence; common effects go that way."""
-    given = [node for node in blanket if node not in (a, b)]
-    partial = tests.partial(a, [b], given)[0]
-    while given and tests.dependent(partial, len(given)):
-        trials = tests.without_each(a, b, given)
-        weakest = np.abs(trials).argmin()
-        if abs(trials[weakest]) >= abs(partial):
-            break
-        partial = trials[weakest]
-        del given[weakest]
-    return _Trial(partial, given)
+    Other members are dropped while that weakens the dependence; common effects go that way.
+    """
+    nodes = [node, *_markov_blanket(tests, node)]
+    precision, trials = tests.precision(nodes), {}
+    for member in range(1, len(nodes)):
+        left = _Elimination(precision)
+        given = [other for other in range(1, len(nodes)) if other != member]
+        partial = -precision[0, member] / math.sqrt(precision[0, 0] * precision[member, member])
+        while given and tests.dependent(partial, len(given)):
+            a, b = (left.row(end)[given] / np.sqrt(left.diagonal[given]) for end in (0, member))
+            lengths = np.sqrt((left.diagonal[0] - a**2) * (left.diagonal[member] - b**2))
+            without_each = (a * b - left.row(0)[member]) / lengths
+            weakest = np.abs(without_each).argmin()
+            if abs(without_each[weakest]) >= abs(partial):
+                break
+            partial = without_each[weakest]
+            left.eliminate(given.pop(weakest))
+        trials[nodes[member]] = _Trial(partial, [nodes[other] for other in given])
+    return trials
 
 
 def _arrows(links: list[_Pair], separated: dict[_Pair, _Trial], result: int | None) -> set[_Pair]:

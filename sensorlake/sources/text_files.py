@@ -7,9 +7,15 @@ large file may come in parts, which are read in the order of their names.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.scratch import temporary_spills
+from sensorlake.session import unless_set
+
 _TEXT_SCHEMA = "value string"
 
 
@@ -31,6 +37,21 @@ def _placed_lines(text: DataFrame, delivery_id: Column) -> DataFrame:
     )
 
 
+@contextmanager
+def loading_files(spark: SparkSession) -> Iterator[None]:
+    """Settings for work on many text files. The numbered copy of their lines ends with the block."""
+    settings = {
+        # Parsing a file costs far more than opening it, so tasks are balanced by size.
+        "spark.sql.files.openCostInBytes": "512k",
+        # The default is a task for each folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    with unless_set(spark, settings), temporary_spills(spark):
+        yield
+
+
 def read_delivery_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line under ``path``: ``delivery_id, file_path, split_start, line_text``.
 
