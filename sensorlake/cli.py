@@ -53,6 +53,9 @@ _OPTIONS = {
     "max_missing": ("--max-missing", float, "keep the sensors whose missing ratio is below this"),
     "tolerance": ("--median-tolerance", float, "share of values by which a median may be off"),
     "top": ("--top", int, "number of sensors to list"),
+    "sigmas": ("--sigmas", float, "limit, in standard deviations"),
+    "threshold": ("--min-correlation", float, "least absolute correlation that links two sensors"),
+    "batch_files": ("--batch-files", int, "most files that a stream takes in at a time"),
     "baseline_end": ("--baseline-end", datetime.fromisoformat, "when the baseline's loads end"),
     "zone": ("--zone", str, "bronze, silver, gold, analysis or streams/<name>"),
     "table": ("--table", str, "name of a table in the zone"),

@@ -46,9 +46,8 @@ def train(units: DataFrame) -> DataFrame:
     terms = _choose_terms(labelled, n_units)
     intercept, coefficients = math.log(n_fail / (n_units - n_fail)), []
     if terms:
-        examples = labelled.select(
-            array_to_vector(_scores(terms)).alias("features"), is_fail().cast("double").alias("label")
-        )
+        features = array_to_vector(_scores(terms)).alias("features")
+        examples = labelled.select(features, is_fail().cast("double").alias("label"))
         regression = LogisticRegression(regParam=PENALTY / n_units, standardization=False, tol=1e-4)
         fitted = regression.fit(examples)
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray()

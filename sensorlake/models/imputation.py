@@ -15,24 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.concurrency import side_by_side
 from sensorlake.operators.blocks import (
     cross_products,
     map_blocks,
     reduce_blocks,
-    to_bytes,
-    to_lists,
     to_matrix,
     to_vector,
 )
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
-from sensorlake.operators.layout import present_cells, spread
+from sensorlake.operators.layout import present_cells
 from sensorlake.operators.moments import sensor_moments
 from sensorlake.operators.quantiles import quantiles
 from sensorlake.operators.scaling import scales
-from sensorlake.operators.tallies import tally_values, weighted_cells
 from sensorlake.profiling.distributions import QUARTILES
 from sensorlake.profiling.missing import missing_by_sensor
-from sensorlake.scratch import checkpoint
 
 # One cell in this many is hidden from the model, to test it on.
 HIDE_EVERY = 20
@@ -43,29 +40,37 @@ SCORE_LIMIT = 2.25
 
 
 @dataclass(frozen=True)
-class _RobustScale:
-    """Each sensor's median and interquartile range."""
+class _View:
+    """What the model sees: the kept sensors, and the median and interquartile range of each."""
 
+    hide: bool
+    sensor_idxs: np.ndarray
     medians: np.ndarray
     ranges: np.ndarray
 
     @classmethod
-    def fit(cls, units: DataFrame, width: int) -> _RobustScale:
-        table = quantiles(weighted_cells(tally_values(units)), ["sensor_idx"], QUARTILES).toArrow()
-        medians, ranges = np.zeros(width), np.zeros(width)
-        medians[to_vector(table, "sensor_idx")] = to_vector(table, "median")
-        ranges[to_vector(table, "sensor_idx")] = to_vector(table, "p75") - to_vector(table, "p25")
-        return cls(medians, ranges)
-
-    def scores(self, readings: np.ndarray) -> np.ndarray:
-        """Distances from the median in ranges: NaN where missing, 0 for a sensor with no range."""
+    def fit(cls, sensors: DataFrame, hide: bool, max_missing_ratio: float) -> _View:
+        hidden = F.lit(hide) & _is_hidden(F.col("row_id"), F.col("sensor_idx"))
+        visible = present_cells(sensors, "row_id").where(~hidden)
+        gaps, quartiles = side_by_side(
+            sensors.sparkSession,
+            lambda: missing_by_sensor(sensors).toArrow().to_pandas(),
+            lambda: quantiles(visible, ["sensor_idx"], QUARTILES).toArrow().to_pandas(),
+        )
+        kept = np.sort(gaps.sensor_idx[gaps.null_ratio < max_missing_ratio])
+        own = quartiles.set_index("sensor_idx").reindex(kept, fill_value=0.0)
+        return cls(hide, kept, own["median"].to_numpy(), (own.p75 - own.p25).to_numpy())
+
+    def actuals(self, block: pa.RecordBatch) -> np.ndarray:
+        whole = to_matrix(block, least_width=self.sensor_idxs.max(initial=0) + 1)
+        return whole.take(self.sensor_idxs, axis=1)
+
+    def scores(self, block: pa.RecordBatch) -> np.ndarray:
+        """Distances from the median in ranges: NaN if missing or hidden, 0 without a range."""
+        hidden = self.hide & _is_hidden(to_vector(block, "row_id")[:, None], self.sensor_idxs)
+        readings = np.where(hidden, np.nan, self.actuals(block))
         return (readings - self.medians) / np.where(self.ranges > 0, self.ranges, np.inf)
 
-    def inputs(self, readings: np.ndarray, means: np.ndarray | float = 0.0) -> np.ndarray:
-        """Scores as a regression sees them: cut off, less ``means``, and 0 where missing."""
-        limited = np.clip(self.scores(readings), -SCORE_LIMIT, SCORE_LIMIT)
-        return np.where(np.isnan(readings), 0.0, limited - means)
-
 
 def estimate_gaps(
     sensors: DataFrame, hide: bool = False, max_missing_ratio: float = MAX_MISSING_RATIO
@@ -75,22 +80,20 @@ def estimate_gaps(
     Only the sensors that cleaning keeps take part. With ``hide``, some present cells are kept from
     the model to test it on; ``actual`` is their value, and null for a cell that was missing.
     """
-    dense = missing_by_sensor(sensors).where(F.col("null_ratio") < max_missing_ratio)
-    kept = np.sort(to_vector(dense.toArrow(), "sensor_idx"))
-    units = checkpoint(_hide_cells(spread(sensors.select("row_id", "readings")), kept, hide))
-    scale = _RobustScale.fit(units, len(kept))
-    means, slopes = _train(units.select("part", "readings"), scale)
+    units = sensors.select("row_id", "readings")
+    view = _View.fit(units, hide, max_missing_ratio)
+    means, slopes = _train(units, view)
 
     def estimates_of(block: pa.RecordBatch) -> dict:
-        readings = to_matrix(block)
-        rows, columns = np.nonzero(np.isnan(readings))
-        estimates = scale.medians + scale.ranges * (scale.inputs(readings, means) @ slopes)
+        scores = view.scores(block)
+        rows, columns = np.nonzero(np.isnan(scores))
+        estimates = view.medians + view.ranges * (_inputs(scores, means) @ slopes)
         return {
             "row_id": to_vector(block, "row_id")[rows],
-            "sensor_idx": kept[columns],
-            "actual": pa.array(block["actuals"].flatten().to_numpy(), from_pandas=True),
+            "sensor_idx": view.sensor_idxs[columns],
+            "actual": pa.array(view.actuals(block)[rows, columns], from_pandas=True),
             "estimate": estimates[rows, columns],
-            "median": scale.medians[columns],
+            "median": view.medians[columns],
         }
 
     schema = "row_id bigint, sensor_idx int, actual double, estimate double, median double"
@@ -111,29 +114,22 @@ def error_report(estimates: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def _hide_cells(sensors: DataFrame, kept: np.ndarray, hide: bool) -> DataFrame:
-    """The kept ``readings`` with the hidden ones blanked, and the ``actuals`` of all the blanks."""
+def _is_hidden(row_id: Column | np.ndarray, sensor_idx: Column | np.ndarray) -> Column | np.ndarray:
+    return (row_id % HIDE_EVERY + sensor_idx) % HIDE_EVERY == 0
 
-    def blank_out(block: pa.RecordBatch) -> dict:
-        actuals = to_matrix(block, least_width=kept.max(initial=0) + 1)[:, kept]
-        hidden = hide & (to_vector(block, "row_id")[:, None] % HIDE_EVERY == -kept % HIDE_EVERY)
-        blanks = hidden | np.isnan(actuals)
-        return {
-            "row_id": block["row_id"],
-            "actuals": to_lists(actuals[blanks], blanks.sum(axis=1)),
-            "readings": to_bytes(np.where(blanks, np.nan, actuals)),
-        }
 
-    units = map_blocks(sensors, blank_out, "row_id bigint, actuals array<double>, readings binary")
-    return units.withColumn("part", F.pmod(F.xxhash64("row_id"), F.lit(TUNING_PARTS)))
+def _inputs(scores: np.ndarray, means: np.ndarray | float = 0.0) -> np.ndarray:
+    """Scores as a regression sees them: cut off, less ``means``, and 0 where there are none."""
+    return np.where(np.isnan(scores), 0.0, np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT) - means)
 
 
-def _train(units: DataFrame, scale: _RobustScale) -> tuple[np.ndarray, np.ndarray]:
+def _train(units: DataFrame, view: _View) -> tuple[np.ndarray, np.ndarray]:
     """The input means, and a matrix whose column j holds the slopes that predict sensor j."""
-    width = len(scale.medians)
+    width = len(view.sensor_idxs)
+    units = units.withColumn("part", F.pmod(F.xxhash64("row_id"), F.lit(TUNING_PARTS)))
 
     def parts_of(block: pa.RecordBatch) -> Iterator[np.ndarray]:
-        design = np.column_stack([np.ones(len(block)), scale.inputs(to_matrix(block))])
+        design = np.column_stack([np.ones(len(block)), _inputs(view.scores(block))])
         return (design[to_vector(block, "part") == part] for part in range(TUNING_PARTS))
 
     products = cross_products(units, parts_of, [width + 1] * TUNING_PARTS)
@@ -141,11 +137,11 @@ def _train(units: DataFrame, scale: _RobustScale) -> tuple[np.ndarray, np.ndarra
     trials = units.sparkSession.sparkContext.broadcast([_fits(total - own) for own in products])
 
     def held_out_errors(block: pa.RecordBatch) -> np.ndarray:
-        readings, parts = to_matrix(block), to_vector(block, "part")
+        scores, parts = view.scores(block), to_vector(block, "part")
         errors = np.zeros((len(PENALTIES) + 1, width))
         for part, (means, candidates) in enumerate(trials.value):
-            own = readings[parts == part]
-            misses = scale.scores(own) - scale.inputs(own, means) @ candidates
+            own = scores[parts == part]
+            misses = own - _inputs(own, means) @ candidates
             errors += np.abs(misses).sum(axis=1, where=~np.isnan(own))
         return errors
 

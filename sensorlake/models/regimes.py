@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from sensorlake.functions.labels import result_counts, yield_rate
 from sensorlake.functions.literals import array_literal
 from sensorlake.models.components import Components
-from sensorlake.operators.blocks import map_blocks, reduce_blocks, to_matrix, working_copy
-from sensorlake.operators.layout import SensorMatrix
+from sensorlake.operators.blocks import map_blocks, reduce_blocks, to_matrix
+from sensorlake.operators.layout import SensorMatrix, spread
 from sensorlake.operators.scaling import Scaling
-from sensorlake.scratch import checkpoint
+from sensorlake.scratch import cached, checkpoint
 
 N_REGIMES = 4
 N_STARTS = 16
@@ -42,8 +42,17 @@ class _Clustering:
 def regime_clusters(units: DataFrame, count: int = N_REGIMES) -> DataFrame:
     """``unit_id, regime, distance, label``. Regimes are numbered by their lowest unit id."""
     matrix = SensorMatrix.of(units)
-    packed = working_copy(matrix.packed("unit_id", "label"))
-    components = Components.fit(packed, matrix.width, count - 1)
+    with cached(spread(matrix.packed("unit_id", "label"))) as packed:
+        return _cluster(packed, Components.fit(packed, matrix.width, count - 1), count)
+
+
+def regime_yields(members: DataFrame) -> DataFrame:
+    """Each regime's number of units and yield."""
+    return members.groupBy("regime").agg(*result_counts(), yield_rate()).orderBy("regime")
+
+
+def _cluster(packed: DataFrame, components: Components, count: int) -> DataFrame:
+    """Search until few units are misplaced, and no cluster is empty that a unit could found."""
     scaling = components.scaling
     mixes = np.random.default_rng(0).normal(size=(N_STARTS, count, len(components.eigenvalues)))
     mixes -= mixes.mean(axis=1, keepdims=True)
@@ -70,11 +79,6 @@ def regime_clusters(units: DataFrame, count: int = N_REGIMES) -> DataFrame:
     return members.select("unit_id", regime.cast("int").alias("regime"), "distance", "label")
 
 
-def regime_yields(members: DataFrame) -> DataFrame:
-    """Each regime's number of units and yield."""
-    return members.groupBy("regime").agg(*result_counts(), yield_rate()).orderBy("regime")
-
-
 def _settle(packed: DataFrame, scaling: Scaling, centres: np.ndarray) -> _Clustering:
     """Lloyd's iteration for all starts at once, until the best of them nearly stands still.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.monitoring import limits, shifts, tools, yields
+from sensorlake.plans.gold import TOP_SENSORS
 from sensorlake.sources.tables import TableFolder, read_table
 
 
@@ -13,9 +14,11 @@ def yield_rollup_tool_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.rollup_by_tool_and_month(read_table(spark, data_dir, "tested_units"))
 
 
-def daily_yield_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_yield_excursions(
+    spark: SparkSession, data_dir: str, sigmas: float = yields.CONTROL_SIGMAS
+) -> DataFrame:
     """Chart daily yield against its lower control limit."""
-    return yields.daily_control_chart(read_table(spark, data_dir, "tested_units"))
+    return yields.daily_control_chart(read_table(spark, data_dir, "tested_units"), sigmas)
 
 
 def fail_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +26,14 @@ def fail_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return yields.fail_streaks(read_table(spark, data_dir, "tested_units"))
 
 
-def excursion_key_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def excursion_key_sensors(spark: SparkSession, data_dir: str, top: int = TOP_SENSORS) -> DataFrame:
     """Name the sensors that were furthest from normal on each day of a yield excursion."""
-    return shifts.excursion_key_sensors(read_table(spark, data_dir, "tested_units"))
+    return shifts.excursion_key_sensors(read_table(spark, data_dir, "tested_units"), top)
 
 
-def monthly_top_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_top_shift(spark: SparkSession, data_dir: str, top: int = TOP_SENSORS) -> DataFrame:
     """List month by month the sensors that differ most between passes and fails."""
-    return shifts.monthly_top_shift(read_table(spark, data_dir, "tested_units"))
+    return shifts.monthly_top_shift(read_table(spark, data_dir, "tested_units"), top)
 
 
 def sensor_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +41,11 @@ def sensor_monthly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.monthly_drift(read_table(spark, data_dir, "tested_units"))
 
 
-def unit_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_limit_violations(
+    spark: SparkSession, data_dir: str, sigmas: float = limits.LIMIT_SIGMAS
+) -> DataFrame:
     """List each unit's readings beyond three standard deviations."""
-    return limits.limit_violations(read_table(spark, data_dir, "tested_units"))
+    return limits.limit_violations(read_table(spark, data_dir, "tested_units"), sigmas)
 
 
 def fail_rate_by_sensor_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +64,15 @@ def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.change_points(read_table(spark, data_dir, "tested_units"))
 
 
-def tool_fail_commonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_fail_commonality(
+    spark: SparkSession, data_dir: str, sigmas: float = yields.CONTROL_SIGMAS
+) -> DataFrame:
     """Find the tools that fail more units than the rest of the line did on the same days."""
-    return tools.fail_commonality(read_table(spark, data_dir, "tested_units"))
+    return tools.fail_commonality(read_table(spark, data_dir, "tested_units"), sigmas)
 
 
-def tool_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def tool_sensor_offsets(
+    spark: SparkSession, data_dir: str, top: int = tools.SENSORS_PER_TOOL
+) -> DataFrame:
     """Name the sensors in which each tool is worst matched to the other tools."""
-    return tools.sensor_offsets(read_table(spark, data_dir, "tested_units"))
+    return tools.sensor_offsets(read_table(spark, data_dir, "tested_units"), top)

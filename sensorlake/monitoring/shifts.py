@@ -75,9 +75,8 @@ def excursion_key_sensors(units: DataFrame, count: int = TOP_SENSORS) -> DataFra
     normal, same_sensor = F.col("test_day").isNull() & varies(), Window.partitionBy("sensor_idx")
     normal_mean = F.max(F.when(normal, F.col("mean"))).over(same_sensor)
     normal_std = F.max(F.when(normal, sample_std())).over(same_sensor)
-    shifts = moments.select(
-        "test_day", "sensor_idx", F.try_divide(F.col("mean") - normal_mean, normal_std).alias("shift")
-    ).dropna()
+    shift = F.try_divide(F.col("mean") - normal_mean, normal_std).alias("shift")
+    shifts = moments.select("test_day", "sensor_idx", shift).dropna()
     top = top_sensors(shifts, F.abs("shift"), count, "test_day")
     return top.select("test_day", matrix.name(), "shift")
 

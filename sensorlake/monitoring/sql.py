@@ -48,7 +48,8 @@ FAIL_STREAKS = query(
     """
 runs AS (
     SELECT tool_id, unit_id, tested_at, label,
-           count(*) FILTER (label = -1) OVER (PARTITION BY tool_id ORDER BY tested_at, unit_id) AS run
+           count(*) FILTER (label = -1)
+               OVER (PARTITION BY tool_id ORDER BY tested_at, unit_id) AS run
     FROM tested_units WHERE tool_id IS NOT NULL AND tested_at IS NOT NULL AND label IN (-1, 1)
 )""",
     """
@@ -75,7 +76,8 @@ MONTHLY_DRIFT = query(
     "dated AS (FROM unit_cells WHERE tested_at IS NOT NULL AND value IS NOT NULL)",
     """
 overall AS (
-    SELECT sensor, stddev_samp(value) AS std FROM dated GROUP BY sensor HAVING min(value) < max(value)
+    SELECT sensor, stddev_samp(value) AS std
+    FROM dated GROUP BY sensor HAVING min(value) < max(value)
 ),
 monthly AS (
     SELECT sensor, month, date_trunc('month', tested_at) AS first_day, count(*) AS n_present,

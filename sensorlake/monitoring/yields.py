@@ -1,4 +1,4 @@
-"""Yield by tool, by day and before retests, and runs of failures. None of this reads a sensor column."""
+"""Yield by tool, by day and before retests, and runs of failures. No sensor is read."""
 
 from __future__ import annotations
 
@@ -111,8 +111,9 @@ def fail_streaks(units: DataFrame, shortest: int = SHORTEST_STREAK) -> DataFrame
     tested = units.where(has_result()).select("tool_id", "tested_at", "unit_id", "label").dropna()
     placed = number_rows(tested, ["tool_id"], ["tested_at", "unit_id"], "place")
     fails = number_rows(placed.where(is_fail()), ["tool_id"], ["place"], "place_among_fails")
+    passes_before = F.col("place") - F.col("place_among_fails")
     return (
-        fails.groupBy("tool_id", (F.col("place") - F.col("place_among_fails")).alias("passes_before"))
+        fails.groupBy("tool_id", passes_before.alias("passes_before"))
         .agg(
             F.min_by("unit_id", "place").alias("first_unit_id"),
             F.min("tested_at").alias("started_at"),

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 import sensorlake
-from sensorlake.operators.layout import spread
-from sensorlake.scratch import checkpoint
 
 # Task code travels with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sensorlake)
@@ -31,13 +29,8 @@ MERGE_BYTES = 48 << 20
 
 def to_matrix(block: pa.RecordBatch | pa.Table, least_width: int = 0) -> np.ndarray:
     """The ``readings`` of a block as units by sensors, with NaN where missing."""
-    readings = block["readings"]
-    if pa.types.is_list(readings.type):
-        values = pc.list_flatten(readings).to_numpy(zero_copy_only=False)
-        lengths = pc.list_value_length(readings).to_numpy()
-    else:
-        values = np.frombuffer(b"".join(readings.to_numpy(zero_copy_only=False)))
-        lengths = pc.binary_length(readings).to_numpy() // values.itemsize
+    values = pc.list_flatten(block["readings"]).to_numpy(zero_copy_only=False)
+    lengths = pc.list_value_length(block["readings"]).to_numpy()
     shape = (len(lengths), int(lengths.max(initial=least_width)))
     if len(values) == math.prod(shape):
         return values.reshape(shape)
@@ -55,41 +48,28 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), values)
 
 
-def to_bytes(readings: np.ndarray) -> pa.BinaryArray:
-    """Each unit's readings as one value, which ``to_matrix`` can read as it does arrays.
+def map_batches(
+    frame: DataFrame,
+    results_of: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """``mapInArrow`` for results that are no larger than the split that they come from.
 
-    Spark hands bytes to a task in one piece, but an array one element at a time.
+    A task holds them back until it has read its input. On some kernels, the connection to a Python
+    worker can stall for good when it is full in both directions at once.
     """
-    return pa.array([unit.tobytes() for unit in np.ascontiguousarray(readings)], pa.binary())
+    return frame.mapInArrow(lambda batches: iter(list(results_of(batches))), schema)
 
 
 def map_blocks(
-    frame: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str | StructType
+    frame: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """Turn each block of ``frame`` into the columns that ``columns_of`` computes from it."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(columns_of(block)) for block in _blocks(batches))
 
-    return frame.mapInArrow(convert, schema)
-
-
-def working_copy(packed: DataFrame) -> DataFrame:
-    """A checkpoint for work that takes many passes, with each unit's ``readings`` as raw bytes.
-
-    Expressions can't look into the bytes, so ``n_present`` counts the unit's readings for them.
-    """
-    others = packed.drop("readings").schema
-
-    def as_bytes(block: pa.RecordBatch) -> dict:
-        readings = to_matrix(block)
-        return {name: block[name] for name in others.names} | {
-            "n_present": (~np.isnan(readings)).sum(axis=1),
-            "readings": to_bytes(readings),
-        }
-
-    schema = StructType([*others, *StructType.fromDDL("n_present bigint, readings binary")])
-    return checkpoint(map_blocks(spread(packed), as_bytes, schema))
+    return map_batches(frame, convert, schema)
 
 
 def reduce_blocks(
@@ -98,7 +78,7 @@ def reduce_blocks(
     shape: Sequence[int],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
-    """Merge the summaries of all blocks, each an array of ``shape``. Without rows it is all zero."""
+    """Merge the summaries of all blocks, each an array of ``shape``. No rows give zeros."""
 
     def merged(summaries: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first = next(summaries, None)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.concurrency import side_by_side
 from sensorlake.functions.literals import array_literal
 from sensorlake.functions.readings import computed_once, missing_among, reading_at
 from sensorlake.operators.joins import join_lookup
@@ -42,8 +43,10 @@ class SensorMap:
     @classmethod
     def fit(cls, sensors: DataFrame, rules: CleaningRules = CleaningRules()) -> SensorMap:
         """Choose the sensors and their fill values from a bronze matrix."""
-        medians = _medians(sensors, [], rules).withColumn("n_units", F.lit(sensors.count()))
-        return cls.from_frame(_dense_enough(medians, rules))
+        medians, n_units = side_by_side(
+            sensors.sparkSession, lambda: _medians(sensors, [], rules), sensors.count
+        )
+        return cls.from_frame(_dense_enough(medians.withColumn("n_units", F.lit(n_units)), rules))
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> SensorMap:

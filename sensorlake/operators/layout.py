@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from sensorlake.functions.literals import array_literal
 from sensorlake.functions.readings import is_missing, nan_to_null
 
 SENSOR_PREFIX = "sensor_"
-BAND_WIDTH = 112
+# The least width of a band. Up to 100 columns, Spark would compile each band's scan by itself.
+BAND_WIDTH = 104
 
 
 def sensor_columns(wide: DataFrame) -> list[str]:
@@ -104,12 +106,13 @@ class SensorMatrix:
         Each band scans only its own columns, so the table is still read once. Narrow scans fit the
         processor's cache, which makes them about twice as fast per reading as one wide scan.
         """
-
-        def band(start: int) -> DataFrame:
-            stop = min(start + BAND_WIDTH, self.width)
-            return self.only(range(start, stop)).packed(*keep, F.lit([start, stop]).alias("band"))
-
-        return reduce(DataFrame.union, map(band, range(0, max(self.width, 1), BAND_WIDTH)))
+        count = max(self.width // BAND_WIDTH, 1)
+        edges = pairwise(self.width * band // count for band in range(count + 1))
+        scans = (
+            self.only(range(start, stop)).packed(*keep, F.lit([start, stop]).alias("band"))
+            for start, stop in edges
+        )
+        return reduce(DataFrame.union, scans)
 
     def cells(self, *keep: Column | str) -> DataFrame:
         """The present readings, one per row."""

@@ -31,9 +31,10 @@ def pool(moments: DataFrame, *keys: str) -> DataFrame:
     """Combine the moments of all rows that agree in sensor and ``keys``."""
     n, mean = F.col("n"), F.col("mean")
     parts = Window.partitionBy(*keys, "sensor_idx")
-    centre = F.sum(n * mean).over(parts) / F.sum(n).over(parts)
+    weighted = F.sum(n * mean).over(parts) / F.sum(n).over(parts)
+    centre = _within(weighted, F.min(mean).over(parts), F.max(mean).over(parts))
     return (
-        moments.withColumn("centre", _within(centre, F.min(mean).over(parts), F.max(mean).over(parts)))
+        moments.withColumn("centre", centre)
         .groupBy(*keys, "sensor_idx")
         .agg(
             F.sum(n).alias("n"),

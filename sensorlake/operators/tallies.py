@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.operators.blocks import to_lists, to_matrix
+from sensorlake.operators.blocks import map_batches, to_lists, to_matrix
 from sensorlake.operators.layout import first_sensor_idx
 
 _TALLY_SCHEMA = "place int, values array<double>, weights array<bigint>"
@@ -42,11 +42,11 @@ def tally_values(packed: DataFrame, *keys: str, tolerance: float = 0.0) -> DataF
 
     schema = StructType([*group_fields, *StructType.fromDDL(_TALLY_SCHEMA)])
     sensor_idx = F.zeroifnull(F.col("first") + F.col("place")).alias("sensor_idx")
-    return groups.mapInArrow(tally_batches, schema).select(*keys, sensor_idx, "values", "weights")
+    return map_batches(groups, tally_batches, schema).select(*keys, sensor_idx, "values", "weights")
 
 
 def weighted_cells(tallies: DataFrame, *keys: str) -> DataFrame:
-    """The ``keys``, ``sensor_idx``, ``value`` and ``weight``: the number of readings it stands for."""
+    """The ``keys``, ``sensor_idx``, ``value`` and ``weight``: how many readings it stands for."""
     entries = tallies.select("*", F.posexplode("values").alias("entry", "value"))
     weight = F.col("weights")[F.col("entry")].alias("weight")
     return entries.select(*keys, "sensor_idx", "value", weight)

@@ -56,7 +56,8 @@ def merge_readings(bronze: Zone, messages: DataFrame) -> None:
         )
         messages_by_month = dict(addressed.groupBy("load_month").sum("count").collect())
         months, n_messages = list(messages_by_month), sum(messages_by_month.values())
-        placed = join_lookup(messages, addressed.drop("count"), ["row_id"], "left", n_rows=n_messages)
+        places = addressed.select("row_id", "load_month")
+        placed = join_lookup(messages, places, ["row_id"], "left", n_rows=n_messages)
         judged = placed.withColumn("reason", _why_unusable(release.notes[_WIDTH_NOTE]))
         if months:
             offers = _offers(judged.where(F.col("reason").isNull()))

@@ -102,5 +102,5 @@ def quality_measures(sensor_map: SensorMap) -> list[Column]:
 
 def packed(silver_data: DataFrame) -> DataFrame:
     """The silver table with a schema that never changes: its sensor columns become one array."""
-    sensors = F.when(F.col("has_readings"), pack(sensor_columns(silver_data)))
-    return silver_data.select(*unit_key(silver_data), sensors.alias("sensors"), "label", "tested_at")
+    sensors = F.when(F.col("has_readings"), pack(sensor_columns(silver_data))).alias("sensors")
+    return silver_data.select(*unit_key(silver_data), sensors, "label", "tested_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.fingerprints import set_fingerprint
 from sensorlake.functions.readings import nan_to_null
 from sensorlake.functions.times import month_of, parse_test_time
 from sensorlake.functions.tokens import has_tokens, tokens
@@ -111,23 +112,18 @@ def repeated_units(sensors: DataFrame) -> DataFrame:
     """The units whose readings equal those of a unit with a lower ``row_id``.
 
     Hundreds of sensors don't agree by chance, so these were most likely delivered twice. Units are
-    compared by a 128-bit fingerprint, so no readings are shuffled. Those without any don't count.
+    compared by a fingerprint, so no readings are shuffled. Those without any don't count.
     """
-    halves = ("left", "right")
     # Adding zero turns -0.0 into 0.0.
-    hashes = {half: F.xxhash64(F.lit(half), "sensor_idx", F.col("value") + 0.0) for half in halves}
-    fingerprints = checkpoint(
-        present_cells(sensors, "row_id")
-        .groupBy("row_id")
-        .agg(*(F.bit_xor(cell_hash).alias(half) for half, cell_hash in hashes.items()))
-    )
+    fingerprint = set_fingerprint("sensor_idx", F.col("value") + 0.0)
+    fingerprints = checkpoint(present_cells(sensors, "row_id").groupBy("row_id").agg(fingerprint))
     copies = (
-        fingerprints.groupBy(*halves)
+        fingerprints.groupBy("fingerprint")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_alike"))
         .where(F.col("n_alike") > 1)
     )
     return (
-        join_lookup(fingerprints, copies, halves)
+        join_lookup(fingerprints, copies, ["fingerprint"], row_bytes=128)
         .where(F.col("row_id") > F.col("first_row_id"))
         .select("row_id", "first_row_id", "n_alike")
     )

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.fingerprints import set_fingerprint
 from sensorlake.functions.labels import has_result, is_fail, percentage, result_counts, yield_rate
 from sensorlake.functions.literals import array_literal, positions
 from sensorlake.functions.readings import is_missing, missing_among
@@ -74,7 +75,7 @@ class Gaps:
         return array_literal(self.null_ratios, "double")[sensor_idx]
 
     def by_sensor_within(self, groups: DataFrame, key: str) -> DataFrame:
-        """``n_units`` and ``n_missing`` for each sensor and each ``key`` of ``row_id, key`` rows."""
+        """``n_units`` and ``n_missing`` for each sensor and ``key`` of ``row_id, key`` rows."""
         # Every unit is given one more gap, at -1, whose count is the size of its group.
         counts = (
             self.units.join(groups, "row_id")
@@ -173,16 +174,14 @@ def yield_by_filled_count(
 def pattern_groups(gaps: Gaps) -> DataFrame:
     """Group the sensors that are missing in exactly the same units.
 
-    Sets of units are compared by their size and a 128-bit fingerprint, which tasks can build in
-    parts, so no set is ever gathered.
+    Sets of units are compared by their size and fingerprint, so no set is ever gathered.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "row_id")).alias(half) for half in ("left", "right")]
     patterns = (
         gaps.units.select("row_id", F.explode("gaps").alias("sensor_idx"))
         .groupBy("sensor_idx")
-        .agg(F.count("*").alias("n_missing"), *halves)
+        .agg(F.count("*").alias("n_missing"), set_fingerprint("row_id"))
     )
-    same_pattern = Window.partitionBy("n_missing", "left", "right")
+    same_pattern = Window.partitionBy("n_missing", "fingerprint")
     return for_every_sensor(patterns, gaps.width).select(
         "sensor_idx",
         F.min("sensor_idx").over(same_pattern).alias("group_idx"),

@@ -46,14 +46,15 @@ patterns AS (
     FROM cells GROUP BY sensor_idx
 )""",
     """
-SELECT sensor_idx, min(sensor_idx) OVER alike AS group_idx, (count(*) OVER alike)::INT AS group_size,
-       len(lacking) AS n_missing
+SELECT sensor_idx, min(sensor_idx) OVER alike AS group_idx,
+       (count(*) OVER alike)::INT AS group_size, len(lacking) AS n_missing
 FROM patterns WINDOW alike AS (PARTITION BY lacking)""",
 )
 
 MISSINGNESS_VS_FAILURE = query(
     BRONZE_CELLS,
-    "results AS (SELECT row_id, 100 * (label = 1)::INT AS fail FROM raw_labels WHERE abs(label) = 1)",
+    """
+results AS (SELECT row_id, 100 * (label = 1)::INT AS fail FROM raw_labels WHERE abs(label) = 1)""",
     """
 SELECT sensor_idx, count(fail) FILTER (value IS NULL) AS n_missing,
        count(fail) FILTER (value IS NOT NULL) AS n_present,

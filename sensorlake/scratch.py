@@ -1,4 +1,4 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results, kept so that losing an executor loses none of them."""
 
 from __future__ import annotations
 
@@ -47,6 +47,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``frame`` on the executors during the block. What one of them loses is computed anew."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def spill(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they need."""
     spark = frame.sparkSession

@@ -5,55 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.selection import bootstrap, causal, filters, gram_schmidt, redundancy, relief
+from sensorlake.selection.training_sets import SELECTED_SENSORS
 from sensorlake.sources.tables import read_table
 
 
-def rank_signal_to_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_signal_to_noise(
+    spark: SparkSession, data_dir: str, top: int = SELECTED_SENSORS
+) -> DataFrame:
     """Select the sensors that best separate fails from passes, by signal-to-noise ratio."""
-    return filters.rank_sensors(_units(spark, data_dir), filters.signal_to_noise)
+    return filters.rank_sensors(_units(spark, data_dir), filters.signal_to_noise, top)
 
 
-def rank_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_t_test(spark: SparkSession, data_dir: str, top: int = SELECTED_SENSORS) -> DataFrame:
     """Select the sensors with the strongest t statistic between fails and passes."""
-    ranked = filters.rank_sensors(_units(spark, data_dir), filters.t_value)
+    ranked = filters.rank_sensors(_units(spark, data_dir), filters.t_value, top)
     return ranked.withColumnRenamed("score", "t_value")
 
 
-def rank_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_pearson(spark: SparkSession, data_dir: str, top: int = SELECTED_SENSORS) -> DataFrame:
     """Select the sensors that are most correlated with the label."""
-    ranked = filters.rank_sensors(_units(spark, data_dir), filters.correlation)
+    ranked = filters.rank_sensors(_units(spark, data_dir), filters.correlation, top)
     return ranked.withColumnRenamed("score", "correlation")
 
 
-def rank_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_f_test(spark: SparkSession, data_dir: str, top: int = SELECTED_SENSORS) -> DataFrame:
     """Select the sensors that vary most between the classes, compared with within them."""
-    ranked = filters.rank_sensors(_units(spark, data_dir), filters.f_value)
+    ranked = filters.rank_sensors(_units(spark, data_dir), filters.f_value, top)
     return ranked.withColumnRenamed("score", "f_value")
 
 
-def rank_relief(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_relief(spark: SparkSession, data_dir: str, top: int = SELECTED_SENSORS) -> DataFrame:
     """Weigh the sensors by how they set units apart from their nearest neighbours."""
-    return relief.rank_sensors(_units(spark, data_dir))
+    return relief.rank_sensors(_units(spark, data_dir), top)
 
 
-def rank_gram_schmidt(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_gram_schmidt(spark: SparkSession, data_dir: str, top: int = SELECTED_SENSORS) -> DataFrame:
     """Select sensors one by one, each for what it adds to the earlier ones."""
-    return gram_schmidt.rank_sensors(_units(spark, data_dir))
+    return gram_schmidt.rank_sensors(_units(spark, data_dir), top)
 
 
-def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_stability(
+    spark: SparkSession, data_dir: str, top: int = SELECTED_SENSORS
+) -> DataFrame:
     """Count in how many cross-validation folds each sensor is selected."""
-    return filters.selection_stability(_units(spark, data_dir))
+    return filters.selection_stability(_units(spark, data_dir), count=top)
 
 
-def correlated_sensor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlated_sensor_pairs(
+    spark: SparkSession, data_dir: str, threshold: float = redundancy.STRONG_CORRELATION
+) -> DataFrame:
     """List the pairs of sensors that carry nearly the same signal."""
-    return redundancy.correlated_pairs(_units(spark, data_dir))
+    return redundancy.correlated_pairs(_units(spark, data_dir), threshold)
 
 
-def sensor_redundancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_redundancy_clusters(
+    spark: SparkSession, data_dir: str, threshold: float = redundancy.STRONG_CORRELATION
+) -> DataFrame:
     """Group strongly correlated sensors, and name one to stand for each group."""
-    return redundancy.redundancy_clusters(_units(spark, data_dir))
+    return redundancy.redundancy_clusters(_units(spark, data_dir), threshold)
 
 
 def mean_shift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ selected AS (
     FROM classes WHERE varies AND least(nf, np) >= 2
     QUALIFY row_number() OVER (PARTITION BY fold ORDER BY score DESC, number) <= 40
 )""",
-    "SELECT sensor, count(*)::INT AS n_folds, avg(score) AS mean_score FROM selected GROUP BY sensor",
+    """
+SELECT sensor, count(*)::INT AS n_folds, avg(score) AS mean_score FROM selected GROUP BY sensor""",
 )
 
 _STRONG_PAIRS = """

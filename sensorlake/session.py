@@ -23,6 +23,8 @@ TUNING = {
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Code for hundreds of columns is slow to compile, so it is kept for the next scan.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

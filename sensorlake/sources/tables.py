@@ -48,14 +48,14 @@ class TableFolder:
             reader = reader.schema(SCHEMAS[table])
         return reader.parquet(f"{self.path}/{table}.parquet")
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, batch_files: int | None = None) -> DataFrame:
         """The table's files as a stream: those that are there, then each one that is added.
 
-        Unless ``files_per_batch`` is given, all files that are waiting form one batch.
+        Unless ``batch_files`` is given, all files that are waiting form one batch.
         """
         reader = self.spark.readStream.schema(SCHEMAS.get(table) or self.read(table).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if batch_files:
+            reader = reader.option("maxFilesPerTrigger", batch_files)
         # A stream takes a folder or a pattern. The braces make a pattern, which fits a file too.
         return reader.parquet(f"{self.path}/{{{table}.parquet}}")
 

@@ -39,7 +39,7 @@ def _placed_lines(text: DataFrame, delivery_id: Column) -> DataFrame:
 
 @contextmanager
 def loading_files(spark: SparkSession) -> Iterator[None]:
-    """Settings for work on many text files. The numbered copy of their lines ends with the block."""
+    """Settings for reading many files. The numbered copy of their lines ends with the block."""
     settings = {
         # Parsing a file costs far more than opening it, so tasks are balanced by size.
         "spark.sql.files.openCostInBytes": "512k",

@@ -126,7 +126,8 @@ loaded_labels AS (
 )"""
 
 LARGEST_DIFFERENCES = """
-SELECT sensor, abs(avg(value) FILTER (label = -1) - avg(value) FILTER (label = 1)) AS mean_difference
+SELECT sensor,
+       abs(avg(value) FILTER (label = -1) - avg(value) FILTER (label = 1)) AS mean_difference
 FROM sensors LEFT JOIN unit_cells USING (sensor, number)
 GROUP BY sensor, number ORDER BY mean_difference DESC NULLS LAST, number LIMIT 20"""
 

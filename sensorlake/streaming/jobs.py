@@ -3,6 +3,10 @@
 Each job reads its table as a stream of files, takes in what has arrived since its last run on the
 same ``lake_dir``, and returns the table that it keeps current. Without a ``lake_dir`` it starts
 afresh in a new lake under ``spark.checkpoint.dir``.
+
+A backlog is committed in steps of ``batch_files`` files. Two jobs forget old state and so rely on
+the order of arrival. They take a backlog in one step, which is right for files in any order, unless
+they are given ``batch_files`` for files that were written in order.
 """
 
 from __future__ import annotations
@@ -20,66 +24,66 @@ from sensorlake.streaming import ingest, monitors
 from sensorlake.streaming.sinks import catch_up
 
 SENSOR_LIMITS = "sensor_limits"
-# A backlog is committed in steps of this size. The two jobs that rely on the order of arrival take
-# theirs in one step instead, since files that are already there may be in any order.
-FILES_PER_BATCH = 1000
+BATCH_FILES = 1000
 
 
 def stream_silver_join(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Pair arriving units with their labels, cleaned by the sensor map of the first run."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("silver")
     if not zone.has(silver.SENSOR_MAP):
         zone.publish(silver.SENSOR_MAP, SensorMap.fit(tables.read("raw_sensors")).to_frame(spark))
     sensor_map = SensorMap.from_frame(zone.read(silver.SENSOR_MAP))
-    sensors, labels = tables.stream("raw_sensors"), tables.stream("raw_labels")
+    sensors, labels = (tables.stream(name, batch_files) for name in ("raw_sensors", "raw_labels"))
     catch_up(ingest.pair_into_silver(sensors, labels, sensor_map, zone))
     return silver.packed(zone.read(silver.SILVER_DATA))
 
 
 def stream_yield_by_month(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep monthly test counts and yield current from the label feed."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("monthly_yield")
-    catch_up(monitors.track_monthly_yield(tables.stream("label_feed", FILES_PER_BATCH), zone))
+    catch_up(monitors.track_monthly_yield(tables.stream("label_feed", batch_files), zone))
     return zone.read(monitors.TESTS_BY_MONTH)
 
 
 def stream_missing_ratio(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Watch each sensor's missing ratio as units are loaded."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("missing_ratios")
-    catch_up(monitors.track_missing_ratios(tables.stream("raw_sensors", FILES_PER_BATCH), zone))
+    catch_up(monitors.track_missing_ratios(tables.stream("raw_sensors", batch_files), zone))
     return zone.read(monitors.MISSING_RATIOS)
 
 
-def stream_mean_shift(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_mean_shift(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
+) -> DataFrame:
     """Keep each sensor's pass mean, fail mean and their difference current."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("class_means")
-    catch_up(monitors.track_class_means(tables.stream("tested_units", FILES_PER_BATCH), zone))
+    catch_up(monitors.track_class_means(tables.stream("tested_units", batch_files), zone))
     return zone.read(monitors.CLASS_MEANS)
 
 
 def stream_sensor_daily(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Summarize the reading feed per sensor and day, with late readings set aside."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("daily_readings")
-    catch_up(monitors.track_daily_readings(tables.stream("reading_feed"), zone))
+    catch_up(monitors.track_daily_readings(tables.stream("reading_feed", batch_files), zone))
     return zone.read(monitors.DAILY_READINGS).drop("month")
 
 
 def stream_limit_alerts(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Alert on fed readings that break the limits which the first run took from bronze."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("limit_alerts")
     if not zone.has(SENSOR_LIMITS):
         history = present_cells(tables.read("raw_sensors"))
         zone.publish(SENSOR_LIMITS, scales(sensor_moments(history)))
-    feed = tables.stream("reading_feed", FILES_PER_BATCH)
+    feed = tables.stream("reading_feed", batch_files)
     catch_up(monitors.raise_limit_alerts(feed, zone.read(SENSOR_LIMITS), zone))
     return zone.read(monitors.LIMIT_ALERTS)

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorlake.functions.labels import has_result, result_counts, yield_rate
+from sensorlake.functions.labels import has_result, percentage, result_counts
 from sensorlake.functions.readings import is_missing, nan_to_null
 from sensorlake.functions.times import as_event_time, month_of, parse_test_time
 from sensorlake.monitoring.limits import LIMIT_SIGMAS
-from sensorlake.operators.blocks import to_vector
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
 from sensorlake.operators.layout import SensorMatrix, all_cells
 from sensorlake.operators.moments import class_means, for_every_sensor
@@ -37,21 +33,24 @@ FEED_DISORDER = "1 day"
 
 
 def once_per_message(feed: DataFrame, disorder: str | None = None) -> DataFrame:
-    """Drop the copies of a message.
+    """Drop the copies of a message, for a stream whose output mode is ``update``.
 
-    By default every id is remembered, which is right in any order of arrival. For a feed that
-    follows ``received_at`` to within ``disorder``, older ids are forgotten: a copy bears the time
+    ``dropDuplicates`` would send a flood of one message to a single task. Grouping merges copies
+    before the shuffle, and a group passes only in the batch in which it was first seen.
+
+    By default every message is remembered, which is right in any order of arrival. For a feed that
+    follows ``received_at`` to within ``disorder``, older ones are forgotten: a copy bears the time
     of its first arrival, so the watermark stops it.
     """
-    # A stream shuffles every copy to its id's task, so a flood of one message is thinned first.
-    thinned = feed.mapInArrow(_first_copies, feed.schema)
-    if disorder is None:
-        return thinned.dropDuplicates(["message_id"])
+    messages = feed.withColumn("batch_time", F.current_timestamp())
+    if disorder is not None:
+        arrival = as_event_time(F.col("received_at"))
+        messages = messages.withColumn("arrival", arrival).withWatermark("arrival", disorder)
     return (
-        thinned.withColumn("arrival", as_event_time(F.col("received_at")))
-        .withWatermark("arrival", disorder)
-        .dropDuplicates(["message_id", "arrival"])
-        .drop("arrival")
+        messages.groupBy(messages.drop("batch_time").columns)
+        .agg(F.min("batch_time").alias("first_seen"))
+        .where(F.col("first_seen") == F.current_timestamp())
+        .select(feed.columns)
     )
 
 
@@ -61,16 +60,16 @@ def track_monthly_yield(
     """Keep each month's number of tests and yield. Retests count as tests of their own."""
     month = month_of(parse_test_time("ts_text")).alias("month")
     dated = feed.select("message_id", "received_at", "label", month).dropna(subset="month")
-    monthly = (
-        once_per_message(dated, disorder)
-        .groupBy("month")
-        .agg(*result_counts(total="n_tests"), yield_rate())
-    )
 
-    def replace(batch: DataFrame, release: Release) -> None:
-        release.replace(TESTS_BY_MONTH, batch)
+    def update(batch: DataFrame, release: Release) -> None:
+        counts = batch.groupBy("month").agg(*result_counts(total="n_tests"))
+        if TESTS_BY_MONTH in release.tables:
+            both = counts.union(release.read(TESTS_BY_MONTH).select(counts.columns))
+            counts = both.groupBy("month").sum().toDF(*counts.columns)
+        monthly = counts.withColumn("yield_rate_pct", percentage("n_pass", "n_tests"))
+        release.replace(TESTS_BY_MONTH, monthly)
 
-    return into_zone(monthly, zone, replace, "complete")
+    return into_zone(once_per_message(dated, disorder), zone, update, "update")
 
 
 def track_missing_ratios(
@@ -138,7 +137,8 @@ def track_daily_readings(
             summaries = summaries.unionByName(release.read(DAILY_READINGS, months))
         release.replace_partitions(DAILY_READINGS, _pool_summaries(summaries), "month", months)
 
-    return into_zone(once_per_message(feed, disorder).withColumn("reason", reason), zone, update)
+    judged = once_per_message(feed, disorder).withColumn("reason", reason)
+    return into_zone(judged, zone, update, "update")
 
 
 def raise_limit_alerts(
@@ -158,21 +158,14 @@ def raise_limit_alerts(
         feed.join(F.broadcast(limits), "sensor_idx")
         .withColumn("score", score)
         .where(F.abs("score") > sigmas)
+        .select("message_id", "row_id", "sensor_idx", "reading", "score", "received_at")
     )
-    alerts = once_per_message(beyond, disorder).select(
-        "message_id", "row_id", "sensor_idx", "reading", "score"
-    )
+    alerts = once_per_message(beyond, disorder).drop("received_at")
 
     def append(batch: DataFrame, release: Release) -> None:
         release.append(LIMIT_ALERTS, batch)
 
-    return into_zone(alerts, zone, append)
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(to_vector(batch, "message_id"), return_index=True)
-        yield batch.take(firsts)
+    return into_zone(alerts, zone, append, "update")
 
 
 def _as_summaries(messages: DataFrame) -> DataFrame:

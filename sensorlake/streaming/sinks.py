@@ -29,7 +29,10 @@ def into_zone(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= zone.latest().notes.get("batch_id", -1):
+        published = zone.latest().notes.get("batch_id", -1)
+        if batch_id < published:
+            raise RuntimeError(f"The checkpoint of {zone.path} is lost, or older than its tables.")
+        if batch_id == published:
             # The rows must still be computed, or the stream's state would miss the batch.
             batch.write.format("noop").mode("append").save()
             return

@@ -27,14 +27,16 @@ FROM (SELECT DISTINCT * FROM label_feed) WHERE month IS NOT NULL GROUP BY month"
 MISSING_RATIOS = query(
     BRONZE_CELLS,
     """
-SELECT sensor_idx, n_units, n_missing, null_ratio, 5 * n_missing < n_units AS kept FROM per_sensor""",
+SELECT sensor_idx, n_units, n_missing, null_ratio, 5 * n_missing < n_units AS kept
+FROM per_sensor""",
 )
 
 CLASS_MEANS = query(
     UNIT_CELLS,
     SENSOR_COLUMNS,
     """
-SELECT sensor, count(value) FILTER (label = -1) AS n_pass, count(value) FILTER (label = 1) AS n_fail,
+SELECT sensor,
+       count(value) FILTER (label = -1) AS n_pass, count(value) FILTER (label = 1) AS n_fail,
        avg(value) FILTER (label = -1) AS mean_pass, avg(value) FILTER (label = 1) AS mean_fail,
        abs(mean_pass - mean_fail) AS mean_difference
 FROM sensors LEFT JOIN unit_cells USING (sensor) GROUP BY sensor""",

@@ -57,7 +57,8 @@ TIME_TEXTS = [
     None,
 ]
 SENSOR_FILES = {
-    1: ["1.5 2 NaN\r", "", " \t\r", "  .5\t-2e3   +7.\r", "3", "1 2 3 4", "1 ERR 3", "1 2 3", "1 2 3"],
+    1: ["1.5 2 NaN\r", "", " \t\r", "  .5\t-2e3   +7.\r", "3", "1 2 3 4", "1 ERR 3"]
+    + ["1 2 3", "1 2 3"],
     2: ["\r", "4 -1.#QNAN", "12,5 3.5f x", "NAN 1", "Infinity 1", "1e 2", "١ 2", "5 <NA>", "6 1"],
     10: ["0x1F 1 2 3", "7 8 9 10", "1d", ". 1", "1 2", "1\x0b2", "9 8 7 #N/A"],
     -3: ["bad"],

@@ -55,7 +55,8 @@ def test_positions_run_on_across_splits_parts_and_compressed_files(spark, tmp_pa
     large = tmp_path / "files" / "delivery_id=1"
     write_file(large / "part-0.txt", lines(range(100)))
     write_file(large / "part-1.txt", lines(range(100, 3000)))
-    (large / "part-2.txt.gz").write_bytes(gzip.compress("\n".join(lines(range(3000, 3500))).encode()))
+    with gzip.open(large / "part-2.txt.gz", "wt") as compressed:
+        compressed.write("\n".join(lines(range(3000, 3500))))
     folder = write_deliveries(tmp_path / "files", {10: lines(range(700))})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)

@@ -100,5 +100,6 @@ def test_tasks_that_die_and_run_again_count_nothing_twice(spark, lake, awkward_d
         return table.mapInArrow(die_at_the_end_of_the_first_attempt, table.schema)
 
     rebuild_from_bronze(lake, SimpleNamespace(read=read_unreliably))
-    assert_matches_sql(silver.packed(lake.silver.read(silver.SILVER_DATA)), SILVER_TABLE, awkward_dir)
+    units = silver.packed(lake.silver.read(silver.SILVER_DATA))
+    assert_matches_sql(units, SILVER_TABLE, awkward_dir)
     assert_matches_sql(lake.silver.read(silver.QUALITY_REPORT), QUALITY_REPORT, awkward_dir)

@@ -68,7 +68,7 @@ def test_a_retest_rewrites_only_the_months_that_the_unit_moves_between(spark, la
     assert sorted(repeated.inputFiles()) == sorted(updated.inputFiles())
 
 
-def test_frozen_silver_keeps_its_stored_map_and_adds_no_unit_twice(spark, lake, awkward_dir, tmp_path):
+def test_frozen_silver_keeps_its_map_and_adds_no_unit_twice(spark, lake, awkward_dir, tmp_path):
     jobs.silver_append_frozen(spark, awkward_dir, lake.path)
     later = [row for row in small_tables.awkward()["raw_sensors"] if row[3] > datetime(2024, 3, 1)]
     without_baseline = small_tables.write(tmp_path / "later", {"raw_sensors": later})

@@ -105,7 +105,8 @@ def test_bands_hold_the_same_cells_as_whole_units(spark, awkward_dir, monkeypatc
 
 
 def test_pooled_moments_equal_those_of_the_whole(spark, awkward_dir):
-    cells = layout.SensorMatrix.of(read_table(spark, awkward_dir, "tested_units")).cells("tested_at")
+    matrix = layout.SensorMatrix.of(read_table(spark, awkward_dir, "tested_units"))
+    cells = matrix.cells("tested_at")
     pooled = pool(sensor_moments(cells, "tested_at"))
 
     assert_rows(pooled, rows_of(sensor_moments(cells)))

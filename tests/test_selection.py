@@ -1,4 +1,4 @@
-"""The selection methods that look at sensors together, against direct versions and planted truth."""
+"""Selection methods that look at sensors together, against direct versions and planted truth."""
 
 import numpy as np
 import pytest
@@ -26,7 +26,8 @@ def test_gram_schmidt_passes_over_copies_and_stops_when_nothing_is_left(spark, t
     rng = np.random.default_rng(1)
     labels, noise = rng.choice([-1, 1], 50), rng.normal(size=50)
     readings = np.column_stack([labels + noise, -3 * (labels + noise), noise, rng.random(50)])
-    picks = rows_of(jobs.rank_gram_schmidt(spark, small_tables.write_units(tmp_path, readings, labels)))
+    folder = small_tables.write_units(tmp_path, readings, labels)
+    picks = rows_of(jobs.rank_gram_schmidt(spark, folder))
 
     assert [pick[1] for pick in picks] == ["sensor_0", "sensor_2"]
     assert picks[-1][3] == pytest.approx(1)

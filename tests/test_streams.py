@@ -1,9 +1,12 @@
 """Streams lose nothing and count nothing twice, across batches, stops and crashes."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from sensorlake.operators.cleaning import SensorMap
 from sensorlake.plans import bronze, silver
@@ -79,11 +82,37 @@ def test_a_sensor_that_appears_late_was_missing_in_the_units_before(spark, lake,
         unit = small_tables.table("raw_sensors", [(row_id, None, readings, None)])
         pq.write_table(unit, files / f"part-{row_id}.parquet")
     zone = lake.stream("missing")
-    units = TableFolder(spark, str(tmp_path)).stream("raw_sensors", files_per_batch=1)
+    units = TableFolder(spark, str(tmp_path)).stream("raw_sensors", batch_files=1)
     catch_up(monitors.track_missing_ratios(units, zone, max_missing_ratio=0.5))
 
     assert zone.latest().number == 3
-    assert_rows(zone.read(monitors.MISSING_RATIOS), [(0, 3, 1, 1 / 3, True), (1, 3, 2, 2 / 3, False)])
+    ratios = zone.read(monitors.MISSING_RATIOS)
+    assert_rows(ratios, [(0, 3, 1, 1 / 3, True), (1, 3, 2, 2 / 3, False)])
+
+
+@pytest.mark.parametrize("disorder", [None, "1 day"])
+def test_a_message_counts_once_however_often_and_late_it_comes(spark, lake, tmp_path, disorder):
+    def message(day: int) -> tuple:
+        return (day, None, None, -1, "01/03/2024 00:00:00", datetime(2024, 3, day))
+
+    files = tmp_path / "label_feed.parquet"
+    files.mkdir()
+    for part, days in enumerate([[1] * 5000, [1, 10], [1, 10, 20], [1, 20, 30]]):
+        file = files / f"part-{part}.parquet"
+        pq.write_table(small_tables.table("label_feed", [message(day) for day in days]), file)
+        os.utime(file, (part, part))
+    zone, feed = lake.stream("yield"), TableFolder(spark, str(tmp_path)).stream("label_feed", 1)
+    catch_up(monitors.track_monthly_yield(feed, zone, disorder))
+
+    assert zone.latest().number == 4
+    assert_rows(zone.read(monitors.TESTS_BY_MONTH), [("2024-03", 4, 4, 0, 100.0)])
+
+
+def test_a_stream_that_lost_its_checkpoint_stops_instead_of_skipping(spark, lake, awkward_dir):
+    with lake.stream("monthly_yield").release(batch_id=5):
+        pass
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        jobs.stream_yield_by_month(spark, awkward_dir, lake.path)
 
 
 def test_streamed_files_give_the_same_bronze_as_a_batch_load(spark, lake, tmp_path):

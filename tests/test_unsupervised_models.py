@@ -70,7 +70,8 @@ def test_regimes_are_settled_and_numbered_by_their_first_unit(spark, data_dir, t
 
 @pytest.mark.parametrize("values", [[1, 2], [0] * 30 + [1, 100], [0] * 30 + [1, 2, 1000]], ids=len)
 def test_no_regime_stays_empty_while_units_differ(spark, tmp_path, values):
-    folder = small_tables.write_units(tmp_path, np.array(values, float)[:, None], [-1] * len(values))
+    readings = np.array(values, float)[:, None]
+    folder = small_tables.write_units(tmp_path, readings, [-1] * len(values))
     assert_settled_regimes(jobs.unit_regime_clusters(spark, folder), folder)
 
 
