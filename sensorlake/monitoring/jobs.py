@@ -31,6 +31,11 @@ def excursion_key_sensors(spark: SparkSession, data_dir: str, top: int = TOP_SEN
     return shifts.excursion_key_sensors(read_table(spark, data_dir, "tested_units"), top)
 
 
+def pass_fail_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the two means behind the gold ranking for every sensor, and how many values each has."""
+    return shifts.pass_fail_means(read_table(spark, data_dir, "tested_units"))
+
+
 def monthly_top_shift(spark: SparkSession, data_dir: str, top: int = TOP_SENSORS) -> DataFrame:
     """List month by month the sensors that differ most between passes and fails."""
     return shifts.monthly_top_shift(read_table(spark, data_dir, "tested_units"), top)

@@ -12,6 +12,7 @@ from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.layout import SensorMatrix, present_cells
 from sensorlake.operators.moments import (
     class_means,
+    for_every_sensor,
     pool,
     sample_std,
     sensor_moments,
@@ -25,6 +26,18 @@ from sensorlake.scratch import checkpoint
 _SHARE_DECIMALS = 12
 
 
+def pass_fail_means(units: DataFrame) -> DataFrame:
+    """Every sensor's count and mean among passes and among fails, and how far the means differ."""
+    matrix = SensorMatrix.of(units).where(has_result())
+    return name_class_means(class_means(matrix.cells("label")), matrix)
+
+
+def name_class_means(means: DataFrame, matrix: SensorMatrix) -> DataFrame:
+    """The result of ``class_means`` by sensor name, including the sensors without a value."""
+    complete = for_every_sensor(means, matrix.width).fillna(0, ["n_pass", "n_fail"])
+    return complete.select(matrix.name(), "*").drop("sensor_idx")
+
+
 def monthly_top_shift(units: DataFrame, count: int = TOP_SENSORS) -> DataFrame:
     """Each month's largest pass/fail mean differences, and how often each sensor is listed."""
     matrix = _dated(units).where(has_result())

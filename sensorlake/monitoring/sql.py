@@ -1,6 +1,6 @@
 """What the monitoring jobs return, as DuckDB SQL."""
 
-from sensorlake.sql_fragments import ALL_RESULTS, RESULT_COUNTS, UNIT_CELLS, query
+from sensorlake.sql_fragments import ALL_RESULTS, RESULT_COUNTS, SENSOR_COLUMNS, UNIT_CELLS, query
 
 YIELD_ROLLUP = f"""
 SELECT ['tool_month', 'tool', 'month', 'total'][grouping(tool_id, month) + 1] AS grain,
@@ -58,6 +58,17 @@ SELECT tool_id, first(unit_id ORDER BY tested_at, unit_id) AS first_unit_id,
 FROM runs WHERE label = 1 GROUP BY tool_id, run HAVING n_units >= 2""",
 )
 
+PASS_FAIL_MEANS = query(
+    UNIT_CELLS,
+    SENSOR_COLUMNS,
+    """
+SELECT sensor,
+       count(value) FILTER (label = -1) AS n_pass, count(value) FILTER (label = 1) AS n_fail,
+       avg(value) FILTER (label = -1) AS mean_pass, avg(value) FILTER (label = 1) AS mean_fail,
+       abs(mean_pass - mean_fail) AS mean_difference
+FROM sensors LEFT JOIN unit_cells USING (sensor) GROUP BY sensor""",
+)
+
 MONTHLY_TOP_SHIFT = query(
     UNIT_CELLS,
     """

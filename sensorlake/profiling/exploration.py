@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators import parsing
 from sensorlake.plans.bronze import check_files
 from sensorlake.profiling.audits import PREVIEW_ROWS
-from sensorlake.profiling.missing import THRESHOLDS_PCT, missing_by_sensor
+from sensorlake.profiling.missing import missing_by_sensor, profile, sensors_above_threshold
 from sensorlake.reports import log_report
 from sensorlake.sources.text_files import loading_files
 from sensorlake.sources.zones import Zone
@@ -44,37 +42,5 @@ def explore_files(reports: Zone, sensor_path: str, label_path: str) -> DataFrame
     return release.read(FILE_PROFILE)
 
 
-def sensors_above_threshold(
-    missing: DataFrame, thresholds_pct: Sequence[int] = THRESHOLDS_PCT
-) -> DataFrame:
-    """How many rows of ``missing_by_sensor`` lie strictly above each threshold."""
-    counts = [
-        F.struct(
-            F.lit(pct).alias("threshold_pct"),
-            F.count_if(F.col("null_ratio") > pct / 100).alias("n_dropped"),
-        )
-        for pct in thresholds_pct
-    ]
-    return missing.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-
-
-def profile(missing: DataFrame, n_sensor_rows: int, n_label_rows: int) -> DataFrame:
-    """The shape of the data, and how its missing cells are spread over the sensors.
-
-    ``missing`` has one row per sensor, so Spark's own exact percentile is safe here.
-    """
-    return missing.agg(
-        F.lit(n_sensor_rows).cast("bigint").alias("n_sensor_rows"),
-        F.lit(n_label_rows).cast("bigint").alias("n_label_rows"),
-        F.count("*").alias("n_sensors"),
-        F.zeroifnull(F.sum("n_missing")).alias("total_missing"),
-        F.avg("n_missing").alias("missing_mean"),
-        F.stddev_samp("n_missing").alias("missing_std"),
-        F.min("n_missing").alias("missing_min"),
-        *(F.percentile("n_missing", pct / 100).alias(f"missing_p{pct}") for pct in (25, 50, 75)),
-        F.max("n_missing").alias("missing_max"),
-    )
-
-
 def _first(lines: DataFrame) -> DataFrame:
     return lines.orderBy("delivery_id", "row_no").limit(PREVIEW_ROWS)

@@ -14,6 +14,13 @@ from sensorlake.profiling import audits, cleaning_effects, distributions, feeds,
 from sensorlake.sources.tables import TableFolder, read_table
 
 
+def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the shape of the loaded tables, and how their missing cells are spread over sensors."""
+    tables = TableFolder(spark, data_dir)
+    sensors, labels = tables.read("raw_sensors"), tables.read("raw_labels")
+    return missing.profile(missing.missing_by_sensor(sensors), sensors.count(), labels.count())
+
+
 def missing_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each sensor's missing readings."""
     return missing.missing_by_sensor(read_table(spark, data_dir, "raw_sensors"))

@@ -12,6 +12,24 @@ from sensorlake.sql_fragments import (
     query,
 )
 
+
+def profile_of(sensors: str, labels: str) -> str:
+    return query(
+        bronze_cells(sensors),
+        f"""
+SELECT (SELECT count(*) FROM {sensors}) AS n_sensor_rows,
+       (SELECT count(*) FROM {labels}) AS n_label_rows,
+       count(*) AS n_sensors, coalesce(sum(n_missing), 0)::BIGINT AS total_missing,
+       avg(n_missing) AS missing_mean, stddev_samp(n_missing) AS missing_std,
+       min(n_missing) AS missing_min, quantile_cont(n_missing, 0.25) AS missing_p25,
+       quantile_cont(n_missing, 0.5) AS missing_p50, quantile_cont(n_missing, 0.75) AS missing_p75,
+       max(n_missing) AS missing_max
+FROM per_sensor""",
+    )
+
+
+BRONZE_PROFILE = profile_of("raw_sensors", "raw_labels")
+
 MISSING_BY_SENSOR = query(BRONZE_CELLS, "SELECT sensor_idx, n_missing, null_ratio FROM per_sensor")
 
 THRESHOLD_SWEEP = query(

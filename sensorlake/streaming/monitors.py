@@ -12,9 +12,10 @@ from sensorlake.functions.labels import has_result, percentage, result_counts
 from sensorlake.functions.readings import is_missing, nan_to_null
 from sensorlake.functions.times import as_event_time, month_of, parse_test_time
 from sensorlake.monitoring.limits import LIMIT_SIGMAS
+from sensorlake.monitoring.shifts import name_class_means
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
 from sensorlake.operators.layout import SensorMatrix, all_cells
-from sensorlake.operators.moments import class_means, for_every_sensor
+from sensorlake.operators.moments import class_means
 from sensorlake.scratch import checkpoint
 from sensorlake.sources.zones import Release, Zone
 from sensorlake.streaming.sinks import into_zone
@@ -105,8 +106,7 @@ def track_class_means(units: DataFrame, zone: Zone) -> DataStreamWriter:
     matrix = SensorMatrix.of(units).where(has_result())
 
     def replace(batch: DataFrame, release: Release) -> None:
-        means = for_every_sensor(batch, matrix.width).fillna(0, ["n_pass", "n_fail"])
-        release.replace(CLASS_MEANS, means.select(matrix.name(), "*").drop("sensor_idx"))
+        release.replace(CLASS_MEANS, name_class_means(batch, matrix))
 
     return into_zone(class_means(matrix.cells("label")), zone, replace, "complete")
 

@@ -1,12 +1,11 @@
 """What the streaming jobs return once they have caught up, as DuckDB SQL."""
 
+from sensorlake.monitoring.sql import PASS_FAIL_MEANS
 from sensorlake.sql_fragments import (
     BRONZE_CELLS,
     FILLED_ROWS,
     RESULT_COUNTS,
-    SENSOR_COLUMNS,
     TEST_TIME,
-    UNIT_CELLS,
     present,
     query,
 )
@@ -31,16 +30,7 @@ SELECT sensor_idx, n_units, n_missing, null_ratio, 5 * n_missing < n_units AS ke
 FROM per_sensor""",
 )
 
-CLASS_MEANS = query(
-    UNIT_CELLS,
-    SENSOR_COLUMNS,
-    """
-SELECT sensor,
-       count(value) FILTER (label = -1) AS n_pass, count(value) FILTER (label = 1) AS n_fail,
-       avg(value) FILTER (label = -1) AS mean_pass, avg(value) FILTER (label = 1) AS mean_fail,
-       abs(mean_pass - mean_fail) AS mean_difference
-FROM sensors LEFT JOIN unit_cells USING (sensor) GROUP BY sensor""",
-)
+CLASS_MEANS = PASS_FAIL_MEANS
 
 DAILY_READINGS = query(
     f"messages AS (SELECT DISTINCT *, {present('reading')} AS value FROM reading_feed)",
