@@ -68,9 +68,10 @@ def _cluster(packed: DataFrame, components: Components, count: int) -> DataFrame
             .toPandas()
         )
         starts = clustering.means[None].copy()
-        founder = _furthest_unit(packed, scaling, members) if len(clusters) < count else None
+        empty = sorted(set(range(count)) - set(clusters.cluster))
+        founder = _furthest_unit(packed, scaling, members) if empty else None
         if founder is not None:
-            starts[0, np.isnan(clustering.means).any(axis=1).argmax()] = founder
+            starts[0, empty[0]] = founder
         elif clusters.n_misplaced.sum() <= MISPLACED_SHARE * clusters.n_units.sum():
             break
 

@@ -54,10 +54,10 @@ def merge_readings(bronze: Zone, messages: DataFrame) -> None:
             .select("row_id", "load_month")
             .join(messages.groupBy("row_id").count(), "row_id")
         )
-        messages_by_month = dict(addressed.groupBy("load_month").sum("count").collect())
-        months, n_messages = list(messages_by_month), sum(messages_by_month.values())
-        places = addressed.select("row_id", "load_month")
-        placed = join_lookup(messages, places, ["row_id"], "left", n_rows=n_messages)
+        months, n_units, n_messages = addressed.agg(
+            F.collect_set("load_month"), F.count("*"), F.sum("count")
+        ).first()
+        placed = join_lookup(messages, addressed.drop("count"), ["row_id"], "left", n_rows=n_units)
         judged = placed.withColumn("reason", _why_unusable(release.notes[_WIDTH_NOTE]))
         if months:
             offers = _offers(judged.where(F.col("reason").isNull()))

@@ -25,6 +25,8 @@ _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Code for hundreds of columns is slow to compile, so it is kept for the next scan.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

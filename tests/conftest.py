@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # Checksum files and long plan descriptions cost more than the small tables themselves.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with clock changes, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
