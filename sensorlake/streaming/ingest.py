@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sensorlake.concurrency import side_by_side
 from sensorlake.functions.times import as_event_time, parse_test_time
 from sensorlake.operators import parsing
 from sensorlake.operators.cleaning import SensorMap
@@ -37,8 +38,13 @@ def ingest_sensor_files(lines: DataFrame, zone: Zone) -> DataStreamWriter:
 
     def load(batch: DataFrame, release: Release) -> None:
         checked = parsing.check_sensor_files(batch)
-        release.append(RAW_SENSORS, parsing.accepted_sensor_rows(checked))
-        release.append(REJECTED_SENSOR_LINES, parsing.rejected_sensor_lines(checked, *LINE_PLACE))
+        accepted = parsing.accepted_sensor_rows(checked)
+        rejected = parsing.rejected_sensor_lines(checked, *LINE_PLACE)
+        side_by_side(
+            zone.spark,
+            lambda: release.append(RAW_SENSORS, accepted),
+            lambda: release.append(REJECTED_SENSOR_LINES, rejected),
+        )
 
     return into_zone(lines, zone, load)
 
