@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from sensorlake.functions.tokens import parse_readings
 from sensorlake.models import fail_risk
 from sensorlake.monitoring import shifts, yields
-from sensorlake.operators.layout import sensor_columns
+from sensorlake.operators.layout import present_cells, sensor_columns
 from sensorlake.plans import gold
 from sensorlake.profiling import audits
 from sensorlake.selection import filters
@@ -60,6 +62,12 @@ def test_the_largest_differences_need_no_full_sort(units, plan_of):
     assert "TakeOrderedAndProject" in plan_of(gold.top_mean_differences(units))
 
 
+def test_lines_are_parsed_once_on_their_way_to_cells(spark, plant_dir, plan_of):
+    lines = read_table(spark, plant_dir, "sensor_lines")
+    units = lines.select(parse_readings(F.col("line_text"), F.lit(600)).alias("readings"))
+    assert plan_of(present_cells(units)).count("split(") == 1
+
+
 def test_scoring_reads_only_the_sensors_of_the_model(spark, units, plan_of):
     model = local_table(spark, [("sensor_7", 0.0, 1.0, 5.0, 0.3)], fail_risk.MODEL_SCHEMA)
     plan = plan_of(fail_risk.score(units, model))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from sensorlake.selection import jobs, relief
+from sensorlake.selection.training_sets import TrainingSets
 from sensorlake.sources.tables import read_table
 from tests import brute_force, small_tables
 from tests.brute_force import Units
@@ -51,12 +52,34 @@ def test_relief_gives_ties_to_the_lower_unit_id(spark, tmp_path):
     assert_rows(jobs.rank_relief(spark, folder), relief_rows(folder))
 
 
+def test_relief_is_exact_in_folds_that_scale_and_fill_very_differently(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    readings = np.column_stack([rng.standard_cauchy((300, 4)), rng.normal(size=(300, 3))])
+    readings[rng.random(readings.shape) < 0.25] = np.nan
+    readings[::10, 4] += 30
+    readings[:, 6] = np.arange(300) == 17
+    folder = small_tables.write_units(tmp_path, readings, rng.choice([-1, -1, 1], 300))
+    sets = TrainingSets.cross_validated(read_table(spark, folder, "tested_units"))
+
+    units = Units.load(folder)
+    for fold, weights in relief.sensor_weights(sets).items():
+        expected = brute_force.relief(units.rows(units.ids % 10 != fold))
+        assert weights == pytest.approx(list(expected.values()))
+
+
 def test_relief_stays_within_its_tolerance_on_a_large_table(spark, large_plant_dir):
     exact = brute_force.relief(Units.load(large_plant_dir))
     weights = {row[0]: row[1] for row in rows_of(jobs.rank_relief(spark, large_plant_dir))}
     assert weights == pytest.approx(exact, abs=0.005)
 
 
+def test_relief_stops_probing_once_it_is_within_its_tolerance(spark, plant_dir, monkeypatch):
+    monkeypatch.setattr(relief, "PROBES_PER_WAVE", 250)
+    exact = brute_force.relief(Units.load(plant_dir))
+    estimates = relief.rank_sensors(read_table(spark, plant_dir, "tested_units"), tolerance=0.05)
+    assert 1e-6 < max(abs(row.weight - exact[row.sensor]) for row in estimates.collect()) <= 0.05
+
+
 def test_causal_graph_recovers_a_planted_process(spark, tmp_path):
     rng = np.random.default_rng(4)
     heat, flow, idle, *noise = rng.normal(size=(7, 4000))

@@ -1,12 +1,13 @@
 """Zones publish whole or not at all, and intermediate results stay in the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from sensorlake.concurrency import side_by_side
-from sensorlake.scratch import CHECKPOINT_SETTING, spill, temporary_spills
+from sensorlake.scratch import CHECKPOINT_SETTING, scratch_root, spill, temporary_spills
 from sensorlake.session import unless_set
 from sensorlake.sources import filesystem
 from sensorlake.sources.tables import local_table
@@ -110,6 +111,12 @@ def test_only_the_spills_of_a_block_are_removed_with_it(spark):
     assert earlier.exists() and not own.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_passing_settings_yield_to_the_session_and_leave_no_trace(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.debug.maxToStringFields"
     with unless_set(spark, {own: "99", unset: "99"}):
