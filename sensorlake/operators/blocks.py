@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 import sensorlake
+from sensorlake.session import WIDE_SCAN, unless_set
 
 # Task code travels with the task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sensorlake)
 
 BLOCK_ROWS = 2048
-# Summaries are merged in a tree, in which no step takes in more than two of them or this much.
+# Summaries are merged in a tree, in which each step takes in about this much, or two of them.
 MERGE_BYTES = 48 << 20
 
 
@@ -55,8 +56,8 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for results that are no larger than the split that they come from.
 
-    A task holds them back until it has read its input. On some kernels, the connection to a Python
-    worker can stall for good when it is full in both directions at once.
+    A task holds them back until it has read its input. That keeps the connection to the Python
+    worker from being full in both directions at once, which is a suspected cause of hung tasks.
     """
     return frame.mapInArrow(lambda batches: iter(list(results_of(batches))), schema)
 
@@ -92,12 +93,13 @@ def reduce_blocks(
 
     schema, fan_in = "summary binary", max(MERGE_BYTES // (8 * math.prod(shape) + 1), 2)
     partials = frame.mapInArrow(lambda batches: merged(map(summarize, _blocks(batches))), schema)
-    n_partials = partials.rdd.getNumPartitions()
-    while n_partials > fan_in:
-        n_partials = math.ceil(n_partials / fan_in)
-        gathered = partials.repartition(n_partials)
-        partials = gathered.mapInArrow(lambda batches: merged(received(batches)), schema)
-    return reduce(merge, received(partials.toArrow().to_batches()), np.zeros(shape))
+    with unless_set(frame.sparkSession, WIDE_SCAN):
+        n_partials = partials.rdd.getNumPartitions()
+        while n_partials > fan_in:
+            n_partials = math.ceil(n_partials / fan_in)
+            gathered = partials.repartition(n_partials)
+            partials = gathered.mapInArrow(lambda batches: merged(received(batches)), schema)
+        return reduce(merge, received(partials.toArrow().to_batches()), np.zeros(shape))
 
 
 def cross_products(

@@ -47,19 +47,20 @@ def fill_sensitivity(
     sizes = units.agg(*result_counts()).first()
 
     def shift_from_median(side: str) -> Column:
-        measured = F.col(f"n_{side}") * (F.col(f"mean_{side}") - F.col("median"))
+        measured = F.col(f"n_{side}") * F.col(f"mean_{side}")
         return F.try_divide(F.zeroifnull(measured), F.lit(sizes[f"n_{side}"]))
 
-    one_row_per_sensor = F.broadcast(class_means(present_cells(units, "label")))
-    compared = (
-        sensor_map.to_frame(sensors.sparkSession)
-        .join(one_row_per_sensor, "sensor_idx", "left")
-        .select(
-            "sensor",
-            "sensor_idx",
-            "null_ratio",
-            F.abs(shift_from_median("pass") - shift_from_median("fail")).alias("filled_difference"),
-            F.col("mean_difference").alias("measured_difference"),
-        )
+    one_row_per_sensor = sensor_map.to_frame(sensors.sparkSession)
+    shifts = class_means(
+        present_cells(units, "label")
+        .join(F.broadcast(one_row_per_sensor), "sensor_idx")
+        .withColumn("value", F.col("value") - F.col("median"))
+    )
+    compared = one_row_per_sensor.join(shifts, "sensor_idx", "left").select(
+        "sensor",
+        "sensor_idx",
+        "null_ratio",
+        F.abs(shift_from_median("pass") - shift_from_median("fail")).alias("filled_difference"),
+        F.col("mean_difference").alias("measured_difference"),
     )
     return top_sensors(compared, F.col("filled_difference"), count)

@@ -7,10 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# With hundreds of columns, only a short batch stays in the processor's cache.
+WIDE_SCAN = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 # Results never depend on these settings; they only suit the shape of the work.
-TUNING = {
-    # With hundreds of columns, only a short batch stays in the processor's cache.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+TUNING = WIDE_SCAN | {
     # One sketch per sensor fits in memory, so there is no need to sort the readings first.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Message ids and units that wait for their label are held on disk, not on the heap.
