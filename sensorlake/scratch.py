@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,8 +16,9 @@ from sensorlake.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Small row groups let later passes split a spill evenly, however uneven its writers were.
-_ROW_GROUP_BYTES = 4 << 20
+# Small row groups let later passes split a spill evenly, however uneven its writers were. Their size
+# is watched from the first row on, since a single row may hold megabytes.
+_SPILL_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 _own_spills: ContextVar[list[str]] = ContextVar("own_spills")
 
@@ -23,7 +26,8 @@ _own_spills: ContextVar[list[str]] = ContextVar("own_spills")
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine may fall back to a temporary folder.
+    Only a session that runs on a single machine may fall back to a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -31,6 +35,7 @@ def scratch_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         root = tempfile.mkdtemp(prefix="sensorlake-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -57,11 +62,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spill(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they need."""
+    """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they need.
+
+    The files last until the application ends, or an enclosing ``temporary_spills`` does.
+    """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "spill")
     _own_spills.get([]).append(folder)
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    frame.write.options(**_SPILL_OPTIONS).parquet(folder)
+    system, path = filesystem.resolve(spark, folder)
+    system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
