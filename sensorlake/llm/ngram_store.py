@@ -24,13 +24,18 @@ from sensorlake.llm.frames import Batches, map_groups, stored, text_blocks
 # The key of a single word has this bit set, and that of a longer n-gram doesn't.
 WORD_BIT = np.uint64(1)
 
-_BLOCK_BYTES = 2 << 20
+_COUNTED_AT_ONCE_BYTES = 2 << 20
 _KEYS_PER_SHARD = 1 << 20
-_LEAST_SHARDS = 128
-_SHARDS_PER_TASK = 8
+_LEAST_SHARDS = 32
+_SHARDS_PER_TASK = 3
 _KEYS_BEFORE_MERGING = 1 << 21
 _KEYS_PER_PROBE = 1 << 16
-_PART_BYTES = 16 << 20
+_PART_BYTES = 8 << 20
+
+# Keys travel as these three columns. The high bits of ascending keys repeat, and so compress.
+_KEY_FIELDS = np.dtype([("low", "<u4"), ("middle", "<u2"), ("high", "<u2")])
+# A count travels as one byte. This value says that it is listed in a further column.
+_LARGE_COUNT = 255
 
 
 class Counts(NamedTuple):
@@ -63,9 +68,8 @@ class NgramStore:
         n_shards = max(about_n_keys // _KEYS_PER_SHARD, _LEAST_SHARDS)
 
         def count_blocks(batches: Batches) -> Batches:
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                keys, counts = tally(keys_of(block))
-                yield _by_shard(n_shards, keys, counts=counts.astype(np.uint32))
+            for block in text_blocks(batches, _COUNTED_AT_ONCE_BYTES):
+                yield _entries(n_shards, *tally(keys_of(block)))
 
         def build(parts: Batches) -> Batches:
             shard, keys, counts = _merged(parts)
@@ -81,7 +85,8 @@ class NgramStore:
                 }
             )
 
-        counted = texts.mapInArrow(count_blocks, "shard bigint, keys binary, counts binary")
+        packed = (f"{name} binary" for name in (*_KEY_FIELDS.names, "counts", "large_counts"))
+        counted = texts.mapInArrow(count_blocks, ", ".join(["shard bigint", *packed]))
         task = F.floor(F.col("shard") / _SHARDS_PER_TASK).cast("int")
         dealt = counted.repartitionById(math.ceil(n_shards / _SHARDS_PER_TASK), task)
         schema = (
@@ -117,7 +122,9 @@ class NgramStore:
             return Counts(*map(np.concatenate, zip(*found)))
 
         def results(batches: Batches) -> Batches:
-            for block in text_blocks(batches, _BLOCK_BYTES):
+            # A worker that has been counting makes room before it loads the copy.
+            pa.default_memory_pool().release_unused()
+            for block in text_blocks(batches):
                 yield results_of(block, _once_per_key(look_up))
 
         return texts.mapInArrow(results, schema)
@@ -132,7 +139,7 @@ class NgramStore:
         n_shards = self.n_shards
 
         def freeze(batches: Batches) -> Batches:
-            for block in text_blocks(batches, _BLOCK_BYTES):
+            for block in text_blocks(batches):
                 frozen = block.schema.serialize().to_pybytes() + block.serialize().to_pybytes()
                 yield pa.record_batch({"rows": [frozen]})
 
@@ -142,7 +149,8 @@ class NgramStore:
         def ask(batches: Batches) -> Batches:
             for batch in batches:
                 for block, rows in zip(batch["block"], batch["rows"]):
-                    asked = _by_shard(n_shards, tally(keys_of(thaw(rows)))[0])
+                    keys, _ = tally(keys_of(thaw(rows)))
+                    asked = _by_shard(_shard_of(keys, n_shards), keys=keys)
                     yield asked.append_column("block", pa.repeat(block, len(asked)))
 
         def answer(batches: Batches) -> Batches:
@@ -222,24 +230,38 @@ def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).view(np.int64)
 
 
-def _by_shard(n_shards: int, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """Ascending keys, and a value for each, as one packed row per shard."""
-    shards = _shard_of(keys, n_shards)
+def _by_shard(shards: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """Values in the order of their ``shards``, as one packed row per shard."""
     starts, lengths = runs(shards)
-    packed = {name: pack(column, lengths) for name, column in {"keys": keys, **values}.items()}
+    packed = {name: pack(column, lengths) for name, column in values.items()}
     return pa.record_batch({"shard": shards[starts], **packed})
 
 
+def _entries(n_shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys and their counts, which are nearly all small, as compact rows."""
+    fields = {name: keys.view(_KEY_FIELDS)[name] for name in _KEY_FIELDS.names}
+    shards, is_large = _shard_of(keys, n_shards), counts >= _LARGE_COUNT
+    rows = _by_shard(shards, **fields, counts=counts.clip(max=_LARGE_COUNT).astype(np.uint8))
+    n_large = np.add.reduceat(is_large, runs(shards)[0], dtype=np.int64)
+    return rows.append_column("large_counts", pack(counts[is_large], n_large))
+
+
+def _read_entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    counts = unpack(rows["counts"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = unpack(rows["large_counts"], np.int64)[0]
+    keys = np.empty(len(counts), _KEY_FIELDS)
+    for name in _KEY_FIELDS.names:
+        keys[name] = unpack(rows[name], _KEY_FIELDS[name])[0]
+    return keys.view(np.uint64), counts
+
+
 def _merged(parts: Batches) -> tuple[int, np.ndarray, np.ndarray]:
     """A shard, its distinct keys and their counts. Repeats are summed before they pile up."""
     waiting, n_waiting = [], 0
     for part in parts:
-        keys, lengths = unpack(part["keys"], np.uint64)
-        counts, offsets = unpack(part["counts"], np.uint32)[0], offsets_of(lengths)
-        for rows in slabs(lengths, _KEYS_BEFORE_MERGING):
+        for rows in slabs(unpack(part["counts"])[1], _KEYS_BEFORE_MERGING):
             if n_waiting >= _KEYS_BEFORE_MERGING:
                 waiting, n_waiting = [tally(*map(np.concatenate, zip(*waiting)))], 0
-            some = slice(offsets[rows.start], offsets[rows.stop])
-            waiting.append((keys[some], counts[some]))
-            n_waiting += some.stop - some.start
+            waiting.append(_read_entries(part[rows]))
+            n_waiting += len(waiting[-1][0])
     return part["shard"][0].as_py(), *tally(*map(np.concatenate, zip(*waiting)))
