@@ -16,8 +16,8 @@ from sensorlake.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Small row groups let later passes split a spill evenly, however uneven its writers were. Their size
-# is watched from the first row on, since a single row may hold megabytes.
+# Small row groups let later passes split a spill evenly, however uneven its writers were. Their
+# size is watched from the first row on, since a single row may hold megabytes.
 _SPILL_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 _own_spills: ContextVar[list[str]] = ContextVar("own_spills")
