@@ -23,12 +23,16 @@ Batches = Iterator[pa.RecordBatch]
 # Tasks work on this much text at a time, or on one text that is longer.
 BLOCK_BYTES = 1 << 20
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold a batch several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder, and free the shuffle files that it was made from."""
-    with unless_set(frame.sparkSession, _FREE_SHUFFLES):
+    with unless_set(frame.sparkSession, _WHILE_STORING):
         return spill(frame)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from sensorlake.llm.arrays import offsets_of, ranges
 from sensorlake.llm.bloom import COUNT_OF_LEVEL
+from sensorlake.llm.frames import stored
 from sensorlake.llm.ngram_store import WORD_BIT, LookUp, NgramStore
 from sensorlake.llm.words import followed_by, word_hashes
 
@@ -84,8 +85,8 @@ class BloomLanguageModel:
         schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_SCORES)])
         scores = partial(_scores, self.prior_weights, store.n_tokens + 0.5 * (store.n_words + 1))
         if store.n_bytes <= broadcast_limit:
-            return store.map_with_copy(texts, scores, schema)
-        return store.map_with_requests(texts, partial(_all_keys, order), scores, schema)
+            return stored(store.map_with_copy(texts, scores, schema))
+        return stored(store.map_with_requests(texts, partial(_all_keys, order), scores, schema))
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.frames import Batches, groups_of, map_groups
+from sensorlake.llm.frames import Batches, groups_of, map_groups, stored
 from sensorlake.operators.blocks import to_lists
 
 SHARD_BYTES = 64 << 20
@@ -73,7 +73,7 @@ def best_hits(
         n_shards = math.ceil(n_shards / _MERGED_AT_ONCE)
         found = found.groupBy("query_id", (F.col("shard") % n_shards).alias("shard")).agg(least)
         if n_shards == 1:
-            return found.drop("shard")
+            return stored(found.drop("shard"))
 
 
 def hit_lists(is_hit: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
