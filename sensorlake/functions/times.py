@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# dd/MM/yyyy HH:mm:ss with every digit present.
-_DAY_FIRST = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4}) ((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)\z"
-
-
-def parse_test_time(text: Column | str) -> Column:
-    """Read ``dd/MM/yyyy HH:mm:ss``, ignoring outer spaces; null for anything else.
-
-    The format is fixed rather than guessed, since a guess would swap day and month in any file
-    that starts in the first twelve days of a month. Going through ISO text keeps the outcome
-    independent of Spark's time parser policy.
+DAY_FIRST = "dd/MM/yyyy HH:mm:ss"
+MONTH_FIRST = "MM/dd/yyyy HH:mm:ss"
+ISO = "yyyy-MM-dd HH:mm:ss"
+
+# The fields of a format, each with every digit present.
+_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"[01]\d|2[0-3]",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+_FIELD = re.compile("|".join(_FIELDS))
+_FORMAT_PART = re.compile(rf"{_FIELD.pattern}|'[^']+'|[^A-Za-z']")
+
+
+def parse_test_time(text: Column | str, ts_format: str = DAY_FIRST) -> Column:
+    """Read a real time in exactly this format, ignoring outer spaces; null for anything else.
+
+    A format has ``yyyy``, ``MM`` and ``dd``, may have ``HH``, ``mm`` and ``ss``, and quotes other
+    letters, as in ``'T'``. It is declared rather than guessed, since a guess would swap day and
+    month in any file that starts in the first twelve days of a month. Going through ISO text keeps
+    the outcome independent of Spark's time parser policy.
     """
+    parts = _FORMAT_PART.findall(ts_format)
+    fields = [part for part in parts if part in _FIELDS]
+    if "".join(parts) != ts_format or sorted(fields) != sorted({"yyyy", "MM", "dd", *fields}):
+        raise ValueError(f"{ts_format} is not a time format like {DAY_FIRST}.")
+    pieces = (
+        f"({_FIELDS[part]})" if part in _FIELDS else re.escape(part.strip("'")) for part in parts
+    )
+    regex = rf"\A{''.join(pieces)}\z"
+    groups = {field: f"${number}" for number, field in enumerate(fields, start=1)}
     trimmed = F.trim(text)
-    iso = F.regexp_replace(trimmed, _DAY_FIRST, "$3-$2-$1 $4")
-    return F.when(trimmed.rlike(_DAY_FIRST), iso.try_cast("timestamp_ntz"))
+    iso = F.regexp_replace(trimmed, regex, _FIELD.sub(lambda at: groups.get(at[0], "00"), ISO))
+    return F.when(trimmed.rlike(regex), iso.try_cast("timestamp_ntz"))
 
 
-def is_invalid_time(text: Column) -> Column:
+def is_invalid_time(text: Column, ts_format: str = DAY_FIRST) -> Column:
     """True for a text that is there but is no test time."""
-    return text.isNotNull() & parse_test_time(text).isNull()
+    return text.isNotNull() & parse_test_time(text, ts_format).isNull()
 
 
 def month_start(moment: Column | str) -> Column:

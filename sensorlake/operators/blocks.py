@@ -49,28 +49,15 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), values)
 
 
-def map_batches(
-    frame: DataFrame,
-    results_of: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    schema: str | StructType,
-) -> DataFrame:
-    """``mapInArrow`` for results that are no larger than the split that they come from.
-
-    A task holds them back until it has read its input. That keeps the connection to the Python
-    worker from being full in both directions at once, which is a suspected cause of hung tasks.
-    """
-    return frame.mapInArrow(lambda batches: iter(list(results_of(batches))), schema)
-
-
 def map_blocks(
-    frame: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str
+    frame: DataFrame, columns_of: Callable[[pa.RecordBatch], dict], schema: str | StructType
 ) -> DataFrame:
     """Turn each block of ``frame`` into the columns that ``columns_of`` computes from it."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(columns_of(block)) for block in _blocks(batches))
 
-    return map_batches(frame, convert, schema)
+    return frame.mapInArrow(convert, schema)
 
 
 def reduce_blocks(
@@ -78,6 +65,7 @@ def reduce_blocks(
     summarize: Callable[[pa.RecordBatch], np.ndarray],
     shape: Sequence[int],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+    block_rows: int | None = None,
 ) -> np.ndarray:
     """Merge the summaries of all blocks, each an array of ``shape``. No rows give zeros."""
 
@@ -92,7 +80,9 @@ def reduce_blocks(
             yield from (np.frombuffer(sent.as_py()).reshape(shape) for sent in batch["summary"])
 
     schema, fan_in = "summary binary", max(MERGE_BYTES // (8 * math.prod(shape) + 1), 2)
-    partials = frame.mapInArrow(lambda batches: merged(map(summarize, _blocks(batches))), schema)
+    partials = frame.mapInArrow(
+        lambda batches: merged(map(summarize, _blocks(batches, block_rows))), schema
+    )
     with unless_set(frame.sparkSession, WIDE_SCAN):
         n_partials = partials.rdd.getNumPartitions()
         while n_partials > fan_in:
@@ -129,6 +119,7 @@ def cross_products(
     return products
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    rows = rows or BLOCK_ROWS
     for batch in batches:
-        yield from (batch.slice(start, BLOCK_ROWS) for start in range(0, len(batch), BLOCK_ROWS))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))

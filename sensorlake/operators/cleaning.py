@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from sensorlake.concurrency import side_by_side
 from sensorlake.functions.literals import array_literal
 from sensorlake.functions.readings import computed_once, missing_among, reading_at
+from sensorlake.functions.times import DAY_FIRST
 from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.layout import SENSOR_PREFIX, present_cells
-from sensorlake.operators.quantiles import quantiles
+from sensorlake.operators.quantiles import estimated_quantile, quantiles
 from sensorlake.scratch import checkpoint
 from sensorlake.sources.tables import local_table
 
@@ -26,10 +27,14 @@ _BYTES_PER_KEPT_SENSOR = 12
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """``median_tolerance`` is the share of values by which a median's rank may be off."""
+    """``median_tolerance`` is the share of values by which a median's rank may be off.
+
+    ``ts_format`` is the one format in which test times are read.
+    """
 
     max_missing_ratio: float = MAX_MISSING_RATIO
     median_tolerance: float = 0.0
+    ts_format: str = DAY_FIRST
 
 
 @dataclass(frozen=True)
@@ -109,8 +114,11 @@ def clean_per_group(
 
 
 def _medians(sensors: DataFrame, group: list[str], rules: CleaningRules) -> DataFrame:
-    cells = present_cells(sensors, *group)
-    return quantiles(cells, [*group, "sensor_idx"], {"median": 0.5}, rules.median_tolerance)
+    cells, keys = present_cells(sensors, *group), [*group, "sensor_idx"]
+    if rules.median_tolerance == 0:
+        return quantiles(cells, keys, {"median": 0.5})
+    median = estimated_quantile(0.5, rules.median_tolerance)
+    return cells.groupBy(keys).agg(F.count("*").alias("n"), median.alias("median"))
 
 
 def _dense_enough(medians: DataFrame, rules: CleaningRules) -> DataFrame:

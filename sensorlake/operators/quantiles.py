@@ -9,6 +9,7 @@ four significant digits; billions of different values per group take three or fo
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -25,9 +26,7 @@ BUCKETS_PER_BRACKET = 1024
 SMALL_BRACKET = 100_000
 
 
-def quantiles(
-    cells: DataFrame, keys: Sequence[str], shares: Mapping[str, float], tolerance: float = 0.0
-) -> DataFrame:
+def quantiles(cells: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per group: ``n`` and one column per entry of ``shares``, such as ``{"median": 0.5}``.
 
     Quantile q interpolates linearly at position ``q * (n - 1)`` of the sorted values.
@@ -41,22 +40,26 @@ def quantiles(
         low, high = F.col(f"{name}_floor"), F.col(f"{name}_ceil")
         return (low + (place - F.floor(place)) * (high - low)).alias(name)
 
-    return values_at_ranks(cells, keys, ranks, tolerance).select(
+    return values_at_ranks(cells, keys, ranks).select(
         *keys, "n", *(interpolate(name, place) for name, place in places.items())
     )
 
 
+def estimated_quantile(shares: float | Sequence[float], tolerance: float) -> Column:
+    """Aggregate: for each share a ``value`` whose rank is off by under ``tolerance``."""
+    return F.percentile_approx("value", shares, math.ceil(2 / tolerance))
+
+
 def values_at_ranks(
-    cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column], tolerance: float = 0.0
+    cells: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]
 ) -> DataFrame:
     """Per group: its number of values ``n``, and the value at each of the named ranks.
 
     ``cells`` has the ``keys``, a finite ``value`` and, if it stands for several, their number as
-    ``weight``. A rank counts from 0 and is an expression in ``n``. With a ``tolerance`` the search
-    stops sooner, at a value of the group whose rank is at most ``tolerance * n`` too low.
+    ``weight``. A rank counts from 0 and is an expression in ``n``.
     """
     low, size = F.col("low"), F.col("size")
-    settled = (low == F.col("high")) | (size <= F.col("n") * tolerance)
+    settled = low == F.col("high")
     holds_a_rank = reduce(operator.or_, map(_holds, ranks.values()))
 
     found = []

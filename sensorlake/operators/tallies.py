@@ -15,18 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.operators.blocks import map_batches, to_lists, to_matrix
+from sensorlake.operators.blocks import to_lists, to_matrix
 from sensorlake.operators.layout import first_sensor_idx
 
 _TALLY_SCHEMA = "place int, values array<double>, weights array<bigint>"
 
 
-def tally_values(packed: DataFrame, *keys: str, tolerance: float = 0.0) -> DataFrame:
-    """The ``keys``, ``sensor_idx``, and the parallel arrays ``values`` and ``weights``.
-
-    With a ``tolerance``, readings are counted towards a lower value of the same tally where that
-    moves their rank by less than this share. A tally then has at most ``2 / tolerance`` entries.
-    """
+def tally_values(packed: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys``, ``sensor_idx``, and the parallel arrays ``values`` and ``weights``."""
     groups = packed.select(*keys, first_sensor_idx(packed).alias("first"), "readings")
     group_fields = groups.schema.fields[:-1]
     group_columns = groups.columns[:-1]
@@ -37,12 +33,12 @@ def tally_values(packed: DataFrame, *keys: str, tolerance: float = 0.0) -> DataF
             for rows in _rows_by_group(batch, group_columns):
                 places = np.arange(readings.shape[1], dtype=np.int32)
                 group = batch.select(group_columns).take(np.full(len(places), rows[0]))
-                columns = [*group.columns, places, *_tally(readings[rows], tolerance)]
+                columns = [*group.columns, places, *_tally(readings[rows])]
                 yield pa.record_batch(columns, [*group_columns, "place", "values", "weights"])
 
     schema = StructType([*group_fields, *StructType.fromDDL(_TALLY_SCHEMA)])
     sensor_idx = F.zeroifnull(F.col("first") + F.col("place")).alias("sensor_idx")
-    return map_batches(groups, tally_batches, schema).select(*keys, sensor_idx, "values", "weights")
+    return groups.mapInArrow(tally_batches, schema).select(*keys, sensor_idx, "values", "weights")
 
 
 def weighted_cells(tallies: DataFrame, *keys: str) -> DataFrame:
@@ -58,14 +54,10 @@ def _rows_by_group(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[np
     return (rows.values.to_numpy() for rows in groups["row_list"])
 
 
-def _tally(readings: np.ndarray, tolerance: float) -> tuple[pa.ListArray, pa.ListArray]:
+def _tally(readings: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
     ordered = readings.T.copy()
     ordered.sort()
     present = ~np.isnan(ordered)
-    steps = (present.sum(axis=1) * tolerance).astype(int)
-    for sensor in np.flatnonzero(steps > 1):
-        ordered[sensor] = ordered[sensor, :: steps[sensor]].repeat(steps[sensor])[: len(readings)]
-
     is_new = present.copy()
     is_new[:, 1:] &= ordered[:, 1:] != ordered[:, :-1]
     weights = np.diff(np.flatnonzero(is_new[present]), append=present.sum())

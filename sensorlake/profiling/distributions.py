@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from sensorlake.functions.readings import nan_to_null
 from sensorlake.functions.times import month_of, month_start
 from sensorlake.operators.layout import SensorMatrix, all_cells, present_cells
-from sensorlake.operators.quantiles import quantiles, values_at_ranks
-from sensorlake.operators.tallies import tally_values, weighted_cells
-from sensorlake.scratch import checkpoint
+from sensorlake.operators.quantiles import estimated_quantile, quantiles
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
-TAILS_PCT = {"p01": 1, "p50": 50, "p99": 99}
+TAILS = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # An estimated quantile is off by at most this share of the values.
 RANK_TOLERANCE = 0.002
 # A sketch of 2^14 registers counts distinct values with a standard error of 0.8%.
@@ -52,12 +50,11 @@ def distinct_readings(sensors: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that the two count as one value.
     identity = F.when(F.col("value").isNotNull(), F.xxhash64(F.col("value") + 0.0))
     return (
-        tally_values(sensors)
-        .select("sensor_idx", F.inline_outer(F.arrays_zip("values", "weights")))
-        .toDF("sensor_idx", "value", "weight")
+        all_cells(sensors)
+        .withColumn("value", nan_to_null(F.col("value")))
         .groupBy("sensor_idx")
         .agg(
-            F.zeroifnull(F.sum("weight")).alias("n_present"),
+            F.count("value").alias("n_present"),
             F.hll_sketch_estimate(F.hll_sketch_agg(identity, SKETCH_BITS)).alias("n_distinct"),
             F.min("value").eqNullSafe(F.max("value")).alias("is_constant"),
         )
@@ -65,20 +62,17 @@ def distinct_readings(sensors: DataFrame) -> DataFrame:
 
 
 def monthly_quantiles(units: DataFrame, tolerance: float = RANK_TOLERANCE) -> DataFrame:
-    """Each sensor's 1st, 50th and 99th percentile per test month, and for period ``all``.
-
-    The table is scanned once. Half of the tolerance goes into shortening the tallies, and half
-    into ending the search among them early.
-    """
+    """Each sensor's 1st, 50th and 99th percentile per test month and for ``all``, in one scan."""
     matrix = SensorMatrix.of(units).where(F.col("tested_at").isNotNull())
-    bands = matrix.bands(month_start("tested_at").alias("month"))
-    tallies = checkpoint(tally_values(bands, "month", tolerance=tolerance / 2))
-    in_both_periods = tallies.withColumn("month", F.explode(F.array("month", F.lit(None))))
-    ranks = {name: F.ceil(F.col("n") * pct / 100) - 1 for name, pct in TAILS_PCT.items()}
-    cells = weighted_cells(in_both_periods, "month")
-    return values_at_ranks(cells, ["month", "sensor_idx"], ranks, tolerance / 2).select(
-        matrix.name(),
-        F.coalesce(month_of("month"), F.lit("all")).alias("period"),
-        F.col("n").alias("n_present"),
-        *TAILS_PCT,
+    estimates = estimated_quantile(list(TAILS.values()), tolerance)
+    return (
+        matrix.cells(month_start("tested_at").alias("month"))
+        .groupingSets([["sensor_idx", "month"], ["sensor_idx"]], "sensor_idx", "month")
+        .agg(F.count("*").alias("n_present"), estimates.alias("estimates"))
+        .select(
+            matrix.name(),
+            F.coalesce(month_of("month"), F.lit("all")).alias("period"),
+            "n_present",
+            *(F.col("estimates")[place].alias(name) for place, name in enumerate(TAILS)),
+        )
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.labels import FAIL, PASS, has_result, is_fail
@@ -31,9 +33,9 @@ def mean_shift_intervals(
 ) -> DataFrame:
     """``sensor, difference, low_bound, high_bound``, where difference is fail mean less pass mean.
 
-    A large class is dealt at random into strata, and each stratum is redrawn within itself. That
-    narrows the interval by about 0.02%, and a class that fits one stratum not at all. Strata and
-    seeds follow from the unit ids, so the same units give the same bounds however they are stored.
+    A class is dealt into strata. Each replicate's draws are divided among them multinomially and
+    then made within them, which is the same as drawing from the whole class. Strata and seeds
+    follow from the unit ids, so the same units give the same bounds however they are stored.
     """
     labelled = SensorMatrix.of(units).where(has_result())
     means = class_means(labelled.cells("label")).dropna()
@@ -42,9 +44,18 @@ def mean_shift_intervals(
     sizes = {PASS: to_vector(top, "n_pass"), FAIL: to_vector(top, "n_fail")}
     differences = array_literal(to_vector(top, "mean_fail") - to_vector(top, "mean_pass"), "double")
 
-    def redraw(stratum: pa.Table) -> pa.Table:
-        label, seed = stratum["label"][0].as_py(), abs(stratum["seed"][0].as_py())
-        sums = _redrawn_sums(to_matrix(stratum), seed, replicates)
+    def redraw(stratum: pa.Table, spans: pa.Table) -> pa.Table:
+        label, ordered = stratum["label"][0].as_py(), np.sort(to_matrix(stratum), axis=0)
+        # Sensors with the same span share their draws, which no single interval is affected by.
+        alike = defaultdict(list)
+        for span in spans.to_pylist():
+            sensor = span["sensor_idx"]
+            alike[span["start"], span["end"], sizes[label][sensor]].append(sensor)
+        sums = np.zeros((ordered.shape[1], replicates))
+        for (start, end, size), sensors in alike.items():
+            first, last = (_draws_below(at, size, label, replicates) for at in (start, end))
+            seed = [label == FAIL, start, end, size, 1]
+            sums[sensors] = _redrawn_sums(ordered[: end - start, sensors], last - first, seed)
         # Fails are labelled 1 and passes -1, so a sensor's shares add up to its difference.
         shares = label * sums / sizes[label][:, None]
         by_sensor = to_lists(shares.ravel(), np.full(*shares.shape))
@@ -54,12 +65,18 @@ def mean_shift_intervals(
     own_strata = F.when(is_fail(), n_strata[FAIL]).otherwise(n_strata[PASS])
     seed = F.xxhash64("label", F.pmod(F.xxhash64("unit_id"), own_strata)).alias("seed")
     tail = (1 - confidence) / 2
+    strata = matrix.packed("label", seed).where(F.exists("readings", lambda x: ~is_missing(x)))
+    # With a sensor's values lined up by stratum, a span says which places a stratum holds.
+    end = F.sum("count").over(Window.partitionBy("label", "sensor_idx").orderBy("seed"))
+    counts = matrix.cells("label", seed).groupBy("label", "seed", "sensor_idx").count()
+    spans = counts.select("label", "seed", "sensor_idx", end - F.col("count"), end)
+    spans = spans.toDF("label", "seed", "sensor_idx", "start", "end")
+    # Redrawing is dear for its size, so the strata are not left to be merged into few tasks.
+    n_tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        matrix.packed("label", seed)
-        .where(F.exists("readings", lambda value: ~is_missing(value)))
-        # Redrawing is dear for its size, so the strata are not left to be merged into few tasks.
-        .repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seed")
+        strata.repartition(n_tasks, "label", "seed")
         .groupBy("label", "seed")
+        .cogroup(spans.groupBy("label", "seed"))
         .applyInArrow(redraw, "sensor_idx int, shares array<double>")
         .select("sensor_idx", F.posexplode("shares").alias("replicate", "share"))
         .groupBy("sensor_idx", "replicate")
@@ -75,17 +92,29 @@ def mean_shift_intervals(
     )
 
 
-def _redrawn_sums(readings: np.ndarray, seed: int, replicates: int) -> np.ndarray:
-    """Per sensor, the sums of draws with replacement, each of as many values as the sensor has.
+def _draws_below(place: int, size: int, label: int, replicates: int) -> np.ndarray:
+    """Per replicate, how many of ``size`` draws from as many places fall below ``place``.
 
-    Sensors with equally many values share their draws, which no single interval is affected by.
+    The draws of a range are divided between its halves with a seed that belongs to the range. So
+    all strata follow one and the same multinomial, and none has to know the others.
     """
-    ordered, sizes = np.sort(readings, axis=0), (~np.isnan(readings)).sum(axis=0)
-    sums = np.zeros((len(sizes), replicates))
-    for size in np.unique(sizes[sizes > 0]):
-        generator, values = np.random.default_rng([seed, size]), ordered[:size, sizes == size]
-        for part in np.array_split(range(replicates), replicates // _REPLICATES_PER_DRAW + 1):
-            draws = generator.integers(size, size=(len(part), size))
-            times_drawn = np.array([np.bincount(draw, minlength=size) for draw in draws], float)
-            sums[np.ix_(sizes == size, part)] = (times_drawn @ values).T
-    return sums
+    low, high = 0, size
+    below, within = np.zeros(replicates, int), np.full(replicates, size)
+    while low < place < high:
+        middle, generator = (low + high) // 2, np.random.default_rng([label == FAIL, low, high])
+        in_lower = generator.binomial(within, (middle - low) / (high - low))
+        if place < middle:
+            high, within = middle, in_lower
+        else:
+            low, below, within = middle, below + in_lower, within - in_lower
+    return below if place == low else below + within
+
+
+def _redrawn_sums(values: np.ndarray, n_draws: np.ndarray, seed: list[int]) -> np.ndarray:
+    """Sensors by replicates: the sum of ``n_draws`` rows of ``values``, drawn with replacement."""
+    generator, size, sums = np.random.default_rng(seed), len(values), []
+    for part in np.array_split(n_draws, len(n_draws) // _REPLICATES_PER_DRAW + 1):
+        draws = np.split(generator.integers(size, size=part.sum()), part.cumsum()[:-1])
+        times_drawn = np.array([np.bincount(draw, minlength=size) for draw in draws], float)
+        sums.append(times_drawn @ values)
+    return np.vstack(sums).T

@@ -57,12 +57,13 @@ class _Tests:
     correlations: np.ndarray
     n_units: int
     critical_z: float
+    least: float
 
     def z(self, partial: float, n_given: int) -> float:
         return math.atanh(abs(partial)) * math.sqrt(max(self.n_units - n_given - 3, 0))
 
     def dependent(self, partial: float, n_given: int) -> bool:
-        return abs(partial) >= LEAST_CORRELATION and self.z(partial, n_given) > self.critical_z
+        return abs(partial) >= self.least and self.z(partial, n_given) > self.critical_z
 
     def precision(self, nodes: list[int]) -> np.ndarray:
         return np.linalg.inv(self.correlations[np.ix_(nodes, nodes)])
@@ -88,7 +89,11 @@ class _Elimination:
         self.pivots = np.vstack([self.pivots, pivot])
 
 
-def causal_graph(units: DataFrame, false_link_rate: float = FALSE_LINK_RATE) -> DataFrame:
+def causal_graph(
+    units: DataFrame,
+    false_link_rate: float = FALSE_LINK_RATE,
+    least_correlation: float = LEAST_CORRELATION,
+) -> DataFrame:
     """One row per link among the varying sensors and the node ``label``.
 
     ``directed`` says whether the data shows that ``source`` acts on ``target``. The partial
@@ -100,7 +105,7 @@ def causal_graph(units: DataFrame, false_link_rate: float = FALSE_LINK_RATE) ->
     result = names.index(RESULT_NODE) if RESULT_NODE in names else None
     correlations = covariation.correlations() + _NOISE * np.eye(len(names))
     critical_z = NormalDist().inv_cdf(1 - false_link_rate / max(len(names), 1) / 2)
-    tests = _Tests(correlations, covariation.n_units, critical_z)
+    tests = _Tests(correlations, covariation.n_units, critical_z, least_correlation)
 
     links, separated = _skeleton(units.sparkSession, tests)
     arrows = _arrows(list(links), separated, result)

@@ -70,9 +70,11 @@ def mean_shift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.mean_shift_intervals(_units(spark, data_dir))
 
 
-def causal_sensor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def causal_sensor_graph(
+    spark: SparkSession, data_dir: str, threshold: float = causal.LEAST_CORRELATION
+) -> DataFrame:
     """Find which sensors act on each other and on the test result."""
-    return causal.causal_graph(_units(spark, data_dir))
+    return causal.causal_graph(_units(spark, data_dir), least_correlation=threshold)
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,16 +62,6 @@ def test_tallies_keep_every_reading_of_every_group(spark):
     assert {row[:3]: row[3] for row in rows_of(counted)} == expected
 
 
-def test_a_tolerance_shortens_tallies_and_moves_no_rank_further(spark):
-    readings = np.random.default_rng(3).normal(size=(9999, 1))
-    (tally,) = tally_values(packed_frame(spark, readings).coalesce(1), tolerance=0.01).collect()
-    true_ranks = np.searchsorted(np.sort(readings[:, 0]), tally["values"], side="right")
-
-    assert len(tally["values"]) <= 200
-    assert sum(tally.weights) == len(readings)
-    assert np.abs(np.cumsum(tally.weights) - true_ranks).max() < 0.01 * len(readings)
-
-
 def test_rows_of_a_busy_group_are_numbered_without_gaps(spark):
     group = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 50)
     rows = spark.range(6000).select(group.alias("group"), F.xxhash64("id").alias("order"))

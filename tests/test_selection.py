@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from sensorlake.operators import cells
 from sensorlake.selection import jobs, relief
-from sensorlake.selection.training_sets import TrainingSets
+from sensorlake.selection.training_sets import NO_FOLD, TrainingSets, examples
 from sensorlake.sources.tables import read_table
 from tests import brute_force, small_tables
 from tests.brute_force import Units
@@ -34,14 +35,14 @@ def test_gram_schmidt_passes_over_copies_and_stops_when_nothing_is_left(spark, t
     assert picks[-1][3] == pytest.approx(1)
 
 
-def test_relief_is_exact_while_all_units_fit_one_wave(spark, data_dir):
+def test_relief_is_exact_while_all_units_fit_one_cell(spark, data_dir):
     assert_rows(jobs.rank_relief(spark, data_dir), relief_rows(data_dir))
 
 
-def test_relief_without_tolerance_is_exact_over_several_waves(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(relief, "PROBES_PER_WAVE", 60)
-    weights = relief.rank_sensors(read_table(spark, awkward_dir, "tested_units"), tolerance=0)
-    assert_rows(weights, relief_rows(awkward_dir))
+def test_relief_loses_no_neighbour_where_a_cell_is_split(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(cells, "UNITS_PER_CELL", 50)
+    monkeypatch.setattr(cells, "UNITS_PER_CHUNK", 16)
+    assert_rows(jobs.rank_relief(spark, awkward_dir), relief_rows(awkward_dir))
 
 
 def test_relief_gives_ties_to_the_lower_unit_id(spark, tmp_path):
@@ -73,11 +74,25 @@ def test_relief_stays_within_its_tolerance_on_a_large_table(spark, large_plant_d
     assert weights == pytest.approx(exact, abs=0.005)
 
 
-def test_relief_stops_probing_once_it_is_within_its_tolerance(spark, plant_dir, monkeypatch):
-    monkeypatch.setattr(relief, "PROBES_PER_WAVE", 250)
-    exact = brute_force.relief(Units.load(plant_dir))
-    estimates = relief.rank_sensors(read_table(spark, plant_dir, "tested_units"), tolerance=0.05)
-    assert 1e-6 < max(abs(row.weight - exact[row.sensor]) for row in estimates.collect()) <= 0.05
+def test_relief_weighs_every_one_of_thirty_thousand_units(spark, tmp_path):
+    rng, n_units = np.random.default_rng(5), 30_000
+    labels = rng.choice([-1, 1], n_units, p=[0.9, 0.1])
+    readings = rng.normal(size=(n_units, 60)) + np.outer(labels, np.arange(60) < 6) / 2
+    folder = small_tables.write_units(tmp_path, readings, labels)
+    sets = TrainingSets.whole(read_table(spark, folder, "tested_units"))
+    scalings = {NO_FOLD: sets.scaling(NO_FOLD, "range")}
+    n_weighed, *sums = relief.tally_differences(examples(sets.units), scalings)[NO_FOLD]
+
+    points, exact = (readings / np.ptp(readings, axis=0)).astype(np.float32), np.zeros(60)
+    for others in (np.flatnonzero(labels == label) for label in (-1, 1)):
+        candidates = points[others]
+        for rows in np.array_split(np.arange(n_units), 60):
+            nearness = points[rows] @ candidates.T - np.vecdot(candidates, candidates) / 2
+            is_hit = labels[rows] == labels[others[0]]
+            nearness[is_hit, np.searchsorted(others, rows[is_hit])] = -np.inf
+            exact += np.where(is_hit, -1, 1) @ abs(points[rows] - candidates[nearness.argmax(1)])
+    assert n_weighed == n_units
+    assert abs(sums - exact).max() / n_units < 0.005
 
 
 def test_causal_graph_recovers_a_planted_process(spark, tmp_path):
