@@ -29,6 +29,9 @@ MISPLACED_SHARE = 0.009
 
 # A unit this close to its cluster's mean can't found another cluster.
 _SAME_PLACE = 1e-9
+# Squared distances that differ by less than this share of a squared length are measured directly.
+_NEAR_TIE = 1e-12
+_MOST_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def _cluster(packed: DataFrame, components: Components, count: int) -> DataFrame
     mixes -= mixes.mean(axis=1, keepdims=True)
     starts = mixes * np.sqrt(components.eigenvalues) @ components.loadings
 
-    while True:
+    for _ in range(3 * count):
         clustering = _settle(packed, scaling, starts)
         members = checkpoint(_assign(packed, scaling, clustering))
         clusters = (
@@ -74,6 +77,8 @@ def _cluster(packed: DataFrame, components: Components, count: int) -> DataFrame
             starts[0, empty[0]] = founder
         elif clusters.n_misplaced.sum() <= MISPLACED_SHARE * clusters.n_units.sum():
             break
+    else:
+        raise RuntimeError("The search for regimes makes no progress.")
 
     in_order = clusters.sort_values("first_unit_id").cluster
     regime = F.array_position(array_literal(in_order, "bigint"), F.col("cluster")) - 1
@@ -86,13 +91,14 @@ def _settle(packed: DataFrame, scaling: Scaling, centres: np.ndarray) -> _Cluste
     ``centres`` is indexed by start, cluster and sensor.
     """
     sizes, means, _ = _lloyd_pass(packed, scaling, centres, centres)
-    while True:
+    for _ in range(_MOST_PASSES):
         next_sizes, next_means, n_moved = _lloyd_pass(packed, scaling, centres, means)
         # The scatter within clusters is least where the scatter between them is largest.
         best = np.nansum(sizes[..., None] * means**2, axis=(1, 2)).argmax()
         if n_moved[best] <= MISPLACED_SHARE * sizes[best].sum():
             return _Clustering(means[best], next_means[best])
         centres, sizes, means = means, next_sizes, next_means
+    raise RuntimeError(f"The regimes did not settle in {_MOST_PASSES} passes.")
 
 
 def _lloyd_pass(
@@ -120,7 +126,13 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     n_starts, count, width = centres.shape
     flat = centres.reshape(n_starts * count, width)
     remoteness = (flat**2).sum(axis=1, keepdims=True) - 2 * flat @ points.T
-    return np.nan_to_num(remoteness, nan=np.inf).reshape(n_starts, count, -1).argmin(axis=1)
+    remoteness = np.nan_to_num(remoteness, nan=np.inf).reshape(n_starts, count, -1)
+    # The product loses the digits in which two very near centres differ.
+    doubt = remoteness.min(axis=1, keepdims=True) + _NEAR_TIE * np.vecdot(points, points)
+    for start, n_close in enumerate((remoteness <= doubt).sum(axis=1)):
+        steps = points[n_close > 1] - centres[start][:, None]
+        remoteness[start][:, n_close > 1] = np.nan_to_num(np.vecdot(steps, steps), nan=np.inf)
+    return remoteness.argmin(axis=1)
 
 
 def _assign(packed: DataFrame, scaling: Scaling, clustering: _Clustering) -> DataFrame:

@@ -138,14 +138,15 @@ FIRST_PASS_YIELD = query(
     """
 histories AS (
     SELECT min(tested_at) AS first_at, max(tested_at) AS last_at,
-           list(label ORDER BY tested_at, message_id NULLS FIRST) AS labels
+           list(label ORDER BY tested_at, message_id NULLS FIRST) AS labels,
+           list(label ORDER BY tested_at, message_id DESC NULLS LAST)[1] AS first_label
     FROM results WHERE tested_at IS NOT NULL GROUP BY row_id
 )""",
     """
 SELECT strftime(first_at, '%Y-%m') AS month, count(*) AS n_units,
        count(*) FILTER (last_at > first_at) AS n_retested,
-       count(*) FILTER (labels[1] = 1 AND labels[-1] = -1) AS n_recovered,
-       100.0 * count(*) FILTER (labels[1] = -1) / n_units AS first_pass_pct,
+       count(*) FILTER (first_label = 1 AND labels[-1] = -1) AS n_recovered,
+       100.0 * count(*) FILTER (first_label = -1) / n_units AS first_pass_pct,
        100.0 * count(*) FILTER (labels[-1] = -1) / n_units AS final_pass_pct
 FROM histories GROUP BY month""",
 )

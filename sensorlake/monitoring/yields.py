@@ -81,16 +81,18 @@ def first_pass_yield(raw_labels: DataFrame, label_feed: DataFrame) -> DataFrame:
     """Yield by each unit's first result and by its last, per month of the first test.
 
     Retests lift the final yield without the process being any better, so the two belong side by
-    side. A unit is ``recovered`` if it failed first and passed last.
+    side. A unit is ``recovered`` if it failed first and passed last. Of results with the same test
+    time, the latest message corrects the others; it is no retest.
     """
-    result = F.struct("tested_at", "message_id", "label")
+    result, message_id = F.struct("tested_at", "message_id", "label"), F.col("message_id")
+    latest_first = F.struct("tested_at", message_id.isNull(), F.bitwise_not(message_id), "label")
     first, last = F.col("first.label"), F.col("last.label")
     return (
         loaded_results(raw_labels)
         .dropna(subset="tested_at")
         .union(sent_results(label_feed))
         .groupBy("row_id")
-        .agg(F.min(result).alias("first"), F.max(result).alias("last"))
+        .agg(F.min(latest_first).alias("first"), F.max(result).alias("last"))
         .groupBy(month_of("first.tested_at").alias("month"))
         .agg(
             F.count("*").alias("n_units"),

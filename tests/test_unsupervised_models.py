@@ -131,3 +131,10 @@ def test_hidden_values_never_affect_an_estimate(spark, tmp_path):
         for name, variant in (("before", matrix), ("after", altered))
     )
     assert_rows(after.drop("actual"), rows_of(before.drop("actual")))
+
+
+def test_units_that_barely_differ_get_regimes_of_their_own(spark, tmp_path):
+    readings = np.array([0.0] * 30 + [1e9, 1e9 + 2])[:, None]
+    folder = small_tables.write_units(tmp_path, readings, np.full(32, -1))
+    members = sorted(rows_of(jobs.unit_regime_clusters(spark, folder)))
+    assert [regime for _, regime, *_ in members] == [0] * 30 + [1, 2]
