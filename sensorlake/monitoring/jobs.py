@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.monitoring import limits, shifts, tools, yields
+from sensorlake.monitoring import drift, limits, shifts, tools, yields
 from sensorlake.plans.gold import TOP_SENSORS
 from sensorlake.sources.tables import TableFolder, read_table
 
@@ -76,6 +76,11 @@ def tool_fail_commonality(
     return tools.fail_commonality(read_table(spark, data_dir, "tested_units"), sigmas)
 
 
+def tool_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spells in which a tool's smoothed level of a sensor left its control limits."""
+    return drift.drift_alarms(read_table(spark, data_dir, "tested_units"))
+
+
 def tool_sensor_offsets(
     spark: SparkSession, data_dir: str, top: int = tools.SENSORS_PER_TOOL
 ) -> DataFrame:
