@@ -7,19 +7,28 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.functions.times import DAY_FIRST
 from sensorlake.models import jobs as model_jobs
 from sensorlake.monitoring import jobs as monitoring_jobs
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO, CleaningRules
 from sensorlake.operators.parsing import number_lines
 from sensorlake.plans import jobs as plan_jobs
-from sensorlake.plans.bronze import rejected_lines, run_bronze, run_strict_bronze
+from sensorlake.plans.bronze import (
+    RAW_SENSORS,
+    WIDE_SENSORS,
+    rejected_lines,
+    run_bronze,
+    run_strict_bronze,
+    wide_sensors,
+)
 from sensorlake.plans.export import export_tables
 from sensorlake.plans.gold import TOP_SENSORS, run_gold
 from sensorlake.plans.medallion import rebuild_from_bronze, run_medallion
-from sensorlake.plans.silver import SILVER_DATA, run_silver
+from sensorlake.plans.silver import PLACE_IN_DELIVERY, SILVER_DATA, run_silver
 from sensorlake.profiling import jobs as profiling_jobs
 from sensorlake.profiling.audits import alignment_audit
 from sensorlake.profiling.exploration import explore_files
@@ -52,6 +61,8 @@ _OPTIONS = {
     "run_id": ("--run-id", str, "name of the run; give it again to resume after a failure"),
     "max_missing": ("--max-missing", float, "keep the sensors whose missing ratio is below this"),
     "tolerance": ("--median-tolerance", float, "share of values by which a median may be off"),
+    "ts_format": ("--time-format", str, f"format of the test times, by default {DAY_FIRST}"),
+    "in_catalog": ("--catalog", bool, "keep views such as gold.gold_summary current"),
     "top": ("--top", int, "number of sensors to list"),
     "sigmas": ("--sigmas", float, "limit, in standard deviations"),
     "threshold": ("--min-correlation", float, "least absolute correlation that links two sensors"),
@@ -72,18 +83,27 @@ def run(
     strict: bool = False,
     max_missing: float = MAX_MISSING_RATIO,
     tolerance: float = 0.0,
+    ts_format: str = DAY_FIRST,
+    in_catalog: bool = False,
 ) -> None:
     """Run bronze, silver and gold in order."""
-    lake, rules = Lake.at(spark, lake_dir), CleaningRules(max_missing, tolerance)
+    lake = Lake.at(spark, lake_dir, in_catalog)
+    rules = CleaningRules(max_missing, tolerance, ts_format)
     run_medallion(lake, sensors, labels, run_id=run_id, rules=rules, strict=strict)
 
 
 def bronze(
-    spark: SparkSession, lake_dir: str, sensors: str, labels: str, strict: bool = False
+    spark: SparkSession,
+    lake_dir: str,
+    sensors: str,
+    labels: str,
+    strict: bool = False,
+    ts_format: str = DAY_FIRST,
+    in_catalog: bool = False,
 ) -> None:
     """Load delivered files into the bronze zone."""
-    load = run_strict_bronze if strict else run_bronze
-    load(Lake.at(spark, lake_dir).bronze, sensors, labels)
+    load = partial(run_strict_bronze, ts_format=ts_format) if strict else run_bronze
+    load(Lake.at(spark, lake_dir, in_catalog).bronze, sensors, labels)
 
 
 def silver(
@@ -91,15 +111,19 @@ def silver(
     lake_dir: str,
     max_missing: float = MAX_MISSING_RATIO,
     tolerance: float = 0.0,
+    ts_format: str = DAY_FIRST,
+    in_catalog: bool = False,
 ) -> None:
     """Rebuild the silver zone from bronze."""
-    lake = Lake.at(spark, lake_dir)
-    run_silver(lake.bronze.latest(), lake.silver, CleaningRules(max_missing, tolerance))
+    lake = Lake.at(spark, lake_dir, in_catalog)
+    run_silver(lake.bronze.latest(), lake.silver, CleaningRules(max_missing, tolerance, ts_format))
 
 
-def gold(spark: SparkSession, lake_dir: str, top: int = TOP_SENSORS) -> None:
+def gold(
+    spark: SparkSession, lake_dir: str, top: int = TOP_SENSORS, in_catalog: bool = False
+) -> None:
     """Rebuild the gold zone from silver."""
-    lake = Lake.at(spark, lake_dir)
+    lake = Lake.at(spark, lake_dir, in_catalog)
     run_gold(lake.silver.read(SILVER_DATA), lake.gold, top)
 
 
@@ -108,9 +132,18 @@ def rebuild(
     lake_dir: str,
     max_missing: float = MAX_MISSING_RATIO,
     tolerance: float = 0.0,
+    ts_format: str = DAY_FIRST,
+    in_catalog: bool = False,
 ) -> None:
     """Rebuild the silver and gold zones from bronze."""
-    rebuild_from_bronze(Lake.at(spark, lake_dir), rules=CleaningRules(max_missing, tolerance))
+    rules = CleaningRules(max_missing, tolerance, ts_format)
+    rebuild_from_bronze(Lake.at(spark, lake_dir, in_catalog), rules=rules)
+
+
+def widen(spark: SparkSession, lake_dir: str, in_catalog: bool = False) -> None:
+    """Publish the loaded sensor matrix with one column per sensor."""
+    zone = Lake.at(spark, lake_dir, in_catalog).bronze
+    zone.publish(WIDE_SENSORS, wide_sensors(zone.read(RAW_SENSORS), *PLACE_IN_DELIVERY))
 
 
 def explore(
@@ -126,10 +159,12 @@ def explore(
 
 def audit(spark: SparkSession, lake_dir: str, sensors: str, labels: str) -> None:
     """List misaligned deliveries and unloadable lines in the analysis zone."""
-    lines = [number_lines(text_files.read_delivery_files(spark, at)) for at in (sensors, labels)]
     reports = Lake.at(spark, lake_dir).analysis
-    for table, check in (("alignment", alignment_audit), ("rejected_lines", rejected_lines)):
-        log_report(table, reports.publish(table, check(*lines)))
+    with text_files.loading_files(spark):
+        files = (text_files.read_delivery_files(spark, path) for path in (sensors, labels))
+        lines = list(map(number_lines, files))
+        for table, check in (("alignment", alignment_audit), ("rejected_lines", rejected_lines)):
+            log_report(table, reports.publish(table, check(*lines)))
 
 
 def ingest(spark: SparkSession, lake_dir: str, sensors: str) -> None:
@@ -158,15 +193,11 @@ def sql(spark: SparkSession, lake_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def compact(spark: SparkSession, lake_dir: str, zone: str, table: str) -> None:
-    """Merge the many small files of a table that is appended to."""
-    Zone(spark, f"{lake_dir}/{zone}").compact(table)
-
-
-def unused(spark: SparkSession, lake_dir: str, zone: str) -> None:
-    """Print the folders that a zone's tables no longer use."""
-    for folder in Zone(spark, f"{lake_dir}/{zone}").unused_folders():
-        print(folder)
+def views(spark: SparkSession, lake_dir: str) -> None:
+    """Print the SQL with which any Spark client gets the latest tables as views."""
+    lake = Lake.at(spark, lake_dir, in_catalog=True)
+    for zone in (lake.bronze, lake.silver, lake.gold):
+        print(*zone.latest().view_statements(zone.schema_name), sep=";\n", end=";\n")
 
 
 def jobs() -> list[Callable[..., DataFrame]]:
@@ -197,8 +228,8 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     parser.add_argument("--quiet", action="store_true", help="don't log the reports")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stages = (run, bronze, silver, gold, rebuild, ingest)
-    for command in (*stages, explore, audit, show, sql, export, compact, unused):
+    stages = (run, bronze, silver, gold, rebuild, widen, ingest)
+    for command in (*stages, explore, audit, show, sql, views, export):
         _add_options(commands.add_parser(command.__name__, help=_summary(command)), command)
 
     job_parser = commands.add_parser("job", help="Run one job on a folder of tables.")

@@ -42,10 +42,10 @@ def bad_token_offset(line: Column) -> Column:
     return F.regexp_instr(line, F.lit(_BAD_TOKEN))
 
 
-def parse_readings(line: Column, width: Column) -> Column:
+def readings_of(line_tokens: Column, width: Column) -> Column:
     """The values of a valid sensor line, missing ones as null, padded with nulls to ``width``."""
     return F.zip_with(
-        tokens(line),
+        line_tokens,
         F.array_repeat(F.lit(None), width),
         lambda token, _: F.when(~token.isin(MISSING_TOKENS), token),
     ).try_cast("array<double>")

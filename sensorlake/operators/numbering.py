@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.operators.joins import join_lookup
@@ -25,7 +25,8 @@ def number_rows(
         .sortWithinPartitions(*group, *order)
         .withColumn("_block", F.spark_partition_id())
     )
-    return number_blocks(blocks, group, ["_block"], name).drop("_block")
+    # Writing the serials down fixes them, whichever tasks are run again later.
+    return _number(spill(_with_serials(blocks)), group, ["_block"], name, {}).drop("_block")
 
 
 def number_blocks(
@@ -33,21 +34,36 @@ def number_blocks(
     group: Sequence[str],
     block: Sequence[str],
     name: str,
-    first_values: Mapping[str, str] | None = None,
+    first_values: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Number rows that are already in order, without shuffling them.
+    """Number rows that are already in order, without shuffling or copying them.
 
     The rows of a block must lie together and in order within one partition, and the ``block``
-    columns must sort the blocks of a group. ``first_values`` maps further new columns to existing
-    ones; they get the value that the group's first row has.
+    columns must sort the blocks of a group. ``first_values`` names further columns, which get the
+    value that an expression has in the group's first row.
+
+    One pass counts the rows, and the result reads them again. Both must see the same partitions, as
+    scans of the same files with the same settings do. A row that wasn't counted is an error.
     """
-    first_values = first_values or {}
-    # Writing the serials down fixes them, whichever tasks are run again later.
-    stored = spill(frame.withColumn("_serial", F.monotonically_increasing_id()))
-    blocks = stored.groupBy(*group, *block).agg(
+    return _number(_with_serials(frame), group, block, name, first_values or {})
+
+
+def _with_serials(frame: DataFrame) -> DataFrame:
+    return frame.withColumn("_serial", F.monotonically_increasing_id())
+
+
+def _number(
+    rows: DataFrame,
+    group: Sequence[str],
+    block: Sequence[str],
+    name: str,
+    first_values: Mapping[str, Column],
+) -> DataFrame:
+    blocks = rows.groupBy(*group, *block).agg(
         F.count("*").alias("_size"),
         F.min("_serial").alias("_first_serial"),
-        *(F.min_by(source, "_serial").alias(new) for new, source in first_values.items()),
+        # Unlike other aggregates, this one computes its value for a single row.
+        *(F.first(value).alias(new) for new, value in first_values.items()),
     )
     so_far = Window.partitionBy(*group).orderBy(*block)
     # A hash in place of a file path lets the offsets of a million blocks fit one broadcast.
@@ -55,11 +71,16 @@ def number_blocks(
     offsets = blocks.select(
         *group,
         block_id,
-        (F.sum("_size").over(so_far) - F.col("_size") - F.col("_first_serial")).alias("_offset"),
+        "_size",
+        "_first_serial",
+        (F.sum("_size").over(so_far) - F.col("_size")).alias("_offset"),
         *(F.first(new).over(so_far).alias(new) for new in first_values),
     )
+    place = F.col("_serial") - F.col("_first_serial")
+    number = F.when(place.between(0, F.col("_size") - 1), F.col("_offset") + place)
+    changed = F.raise_error(F.lit("The input changed while its rows were being numbered."))
     return (
-        join_lookup(stored.select("*", block_id), offsets, [*group, "_block_id"])
-        .withColumn(name, F.col("_serial") + F.col("_offset"))
-        .drop("_serial", "_block_id", "_offset")
+        join_lookup(rows.select("*", block_id), offsets, [*group, "_block_id"], "left")
+        .withColumn(name, number.otherwise(changed))
+        .drop("_serial", "_block_id", "_size", "_first_serial", "_offset")
     )

@@ -5,7 +5,7 @@ A *checked* line is a non-blank line with a ``reason`` for rejecting it, or null
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions import tokens
@@ -31,22 +31,22 @@ def check_sensor_files(lines: DataFrame) -> DataFrame:
     ``row_no`` counts a delivery's non-blank lines from 0. Rejected lines use up their number, so
     that they never shift later units against their labels.
     """
-    numbered = number_blocks(
-        _scan_tokens(lines), ["delivery_id"], _FILE_SPLIT, "row_no", {"width": "n_tokens"}
-    )
+    width = {"width": F.size(tokens.tokens(F.col("line_text")))}
+    numbered = number_blocks(non_blank(lines), ["delivery_id"], _FILE_SPLIT, "row_no", width)
     return _judge_sensor_lines(numbered)
 
 
 def check_sensor_lines(lines: DataFrame) -> DataFrame:
     """Check sensor lines that are held in a table, in which ``line_no`` gives their order."""
-    scanned = _scan_tokens(lines)
-    widths = scanned.groupBy("delivery_id").agg(F.min_by("n_tokens", "line_no").alias("width"))
-    return _judge_sensor_lines(join_lookup(scanned, widths, ["delivery_id"]))
+    lines, n_tokens = non_blank(lines), F.size(tokens.tokens(F.col("line_text")))
+    widths = lines.groupBy("delivery_id").agg(F.min_by(n_tokens, "line_no").alias("width"))
+    return _judge_sensor_lines(join_lookup(lines, widths, ["delivery_id"]))
 
 
 def check_label_files(lines: DataFrame) -> DataFrame:
     """Number and check the lines that ``read_delivery_files`` found in label files."""
-    return number_blocks(check_label_lines(lines), ["delivery_id"], _FILE_SPLIT, "row_no")
+    numbered = number_blocks(non_blank(lines), ["delivery_id"], _FILE_SPLIT, "row_no")
+    return check_label_lines(numbered)
 
 
 def check_label_lines(lines: DataFrame) -> DataFrame:
@@ -54,54 +54,59 @@ def check_label_lines(lines: DataFrame) -> DataFrame:
     return non_blank(lines).withColumn("reason", F.when(malformed, "bad_label_line"))
 
 
-def accepted_sensor_rows(checked: DataFrame) -> DataFrame:
-    """``delivery_id, row_no, readings``; each row is as wide as the first line of its file."""
-    readings = tokens.parse_readings(F.col("line_text"), F.col("width"))
-    return checked.where(F.col("reason").isNull()).select(
-        "delivery_id", "row_no", readings.alias("readings")
-    )
+def sensor_values() -> dict[str, Column]:
+    """What an accepted sensor line holds. It is as wide as the first line of its file."""
+    return {"readings": tokens.readings_of(F.col("tokens"), F.col("width"))}
 
 
-def accepted_label_rows(checked: DataFrame) -> DataFrame:
-    """``delivery_id, row_no, label, ts_text``; times stay text until the silver stage."""
+def label_values() -> dict[str, Column]:
+    """What an accepted label line holds. Times stay text until the silver stage."""
     line = F.col("line_text")
-    return checked.where(F.col("reason").isNull()).select(
-        "delivery_id",
-        "row_no",
-        tokens.parse_label(line).alias("label"),
-        tokens.parse_time_text(line).alias("ts_text"),
-    )
+    return {"label": tokens.parse_label(line), "ts_text": tokens.parse_time_text(line)}
 
 
-def rejected_sensor_lines(checked: DataFrame, *place: str) -> DataFrame:
-    """The ``place`` columns, reason, first bad token and text of each rejected sensor line."""
+def sensor_faults() -> dict[str, Column]:
+    """The reason, first bad token and text of a rejected sensor line."""
     line = F.col("line_text")
     offset = tokens.bad_token_offset(line)
     position = F.when(offset > 0, F.size(tokens.tokens(F.left(line, offset - 1))))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "delivery_id",
-        *place,
-        "reason",
-        F.get(tokens.tokens(line), position).alias("bad_token"),
-        position.alias("bad_position"),
-        "line_text",
-    )
+    bad_token = {"bad_token": F.get("tokens", position), "bad_position": position}
+    return {"reason": F.col("reason"), **bad_token, "line_text": line}
+
+
+def label_faults() -> dict[str, Column]:
+    """The reason and text of a rejected label line."""
+    return {"reason": F.col("reason"), "line_text": F.col("line_text")}
+
+
+def accepted_sensor_rows(checked: DataFrame) -> DataFrame:
+    return _accepted(checked, sensor_values())
+
+
+def accepted_label_rows(checked: DataFrame) -> DataFrame:
+    return _accepted(checked, label_values())
+
+
+def rejected_sensor_lines(checked: DataFrame, *place: str) -> DataFrame:
+    return _rejected(checked, place, sensor_faults())
 
 
 def rejected_label_lines(checked: DataFrame, *place: str) -> DataFrame:
-    """The ``place`` columns, reason and text of each rejected label line."""
-    return checked.where(F.col("reason").isNotNull()).select(
-        "delivery_id", *place, "reason", "line_text"
-    )
+    return _rejected(checked, place, label_faults())
 
 
-def _scan_tokens(lines: DataFrame) -> DataFrame:
-    line = F.col("line_text")
-    return non_blank(lines).withColumns(
-        {"n_tokens": F.size(tokens.tokens(line)), "readable": tokens.is_sensor_line(line)}
-    )
+def _accepted(checked: DataFrame, values: dict[str, Column]) -> DataFrame:
+    accepted = checked.where(F.col("reason").isNull())
+    return accepted.withColumns(values).select("delivery_id", "row_no", *values)
+
 
+def _rejected(checked: DataFrame, place: tuple[str, ...], faults: dict[str, Column]) -> DataFrame:
+    rejected = checked.where(F.col("reason").isNotNull())
+    return rejected.withColumns(faults).select("delivery_id", *place, *faults)
 
-def _judge_sensor_lines(scanned: DataFrame) -> DataFrame:
-    too_wide, bad_token = F.col("n_tokens") > F.col("width"), ~F.col("readable")
-    return scanned.withColumn("reason", F.when(too_wide, "too_wide").when(bad_token, "bad_token"))
+
+def _judge_sensor_lines(lines: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    too_wide, bad_token = F.size("tokens") > F.col("width"), ~tokens.is_sensor_line(line)
+    reason = F.when(too_wide, "too_wide").when(bad_token, "bad_token")
+    return lines.withColumn("tokens", tokens.tokens(line)).withColumn("reason", reason)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.concurrency import side_by_side
-from sensorlake.functions.times import is_invalid_time
+from sensorlake.functions.times import DAY_FIRST, is_invalid_time
 from sensorlake.functions.tokens import parse_time_text
 from sensorlake.operators import parsing
 from sensorlake.operators.joins import join_lookup
@@ -21,9 +21,7 @@ RAW_LABELS = "raw_labels"
 REJECTED_SENSOR_LINES = "rejected_sensor_lines"
 REJECTED_LABEL_LINES = "rejected_label_lines"
 DELIVERY_VERDICTS = "delivery_verdicts"
-
-# Where a rejected line is to be found.
-LINE_PLACE = ("row_no", "file_path")
+WIDE_SENSORS = "raw_sensors_wide"
 
 
 def run_bronze(
@@ -35,28 +33,32 @@ def run_bronze(
         side_by_side(bronze.spark, *(partial(load, release, path) for load, path in kinds if path))
 
 
-def run_strict_bronze(bronze: Zone, sensor_path: str, label_path: str, **notes: str | int) -> None:
+def run_strict_bronze(
+    bronze: Zone, sensor_path: str, label_path: str, ts_format: str = DAY_FIRST, **notes: str | int
+) -> None:
     """Like ``run_bronze``, but load only the deliveries in which neither file has a fault.
 
     A fault is a rejected line, or a label line whose time is there but invalid. The table
     ``delivery_verdicts`` says which deliveries were loaded.
     """
-    spark = bronze.spark
-    invalid_time = F.when(is_invalid_time(parse_time_text(F.col("line_text"))), "invalid_time")
+    spark, ts_text = bronze.spark, parse_time_text(F.col("line_text"))
+    invalid_time = F.when(is_invalid_time(ts_text, ts_format), "invalid_time")
     with loading_files(spark), bronze.release(**notes) as release:
         delivered = list_deliveries(spark, sensor_path).union(list_deliveries(spark, label_path))
         sensors, labels = check_files(spark, sensor_path, label_path)
         labels = labels.withColumn("reason", F.coalesce("reason", invalid_time))
         release.replace(DELIVERY_VERDICTS, _verdicts(delivered, sensors, labels))
-        loaded = release.read(DELIVERY_VERDICTS).where("loaded").select("delivery_id")
-        faultless = partial(join_lookup, lookup=loaded, keys=["delivery_id"], n_rows=loaded.count())
-        release.replace_all(
-            {
-                RAW_SENSORS: parsing.accepted_sensor_rows(faultless(sensors)),
-                RAW_LABELS: parsing.accepted_label_rows(faultless(labels)),
-                REJECTED_SENSOR_LINES: parsing.rejected_sensor_lines(sensors, *LINE_PLACE),
-                REJECTED_LABEL_LINES: parsing.rejected_label_lines(labels, *LINE_PLACE),
-            }
+        verdicts = release.read(DELIVERY_VERDICTS).select("delivery_id", "loaded")
+        n_deliveries = verdicts.count()
+
+        def loaded_or_faulty(lines: DataFrame) -> DataFrame:
+            judged = join_lookup(lines, verdicts, ["delivery_id"], n_rows=n_deliveries)
+            return judged.where(F.col("loaded") | F.col("reason").isNotNull())
+
+        side_by_side(
+            spark,
+            lambda: store_sensor_lines(release, loaded_or_faulty(sensors)),
+            lambda: store_label_lines(release, loaded_or_faulty(labels)),
         )
     log_report("refused deliveries", release.read(DELIVERY_VERDICTS).where(~F.col("loaded")))
 
@@ -70,6 +72,24 @@ def check_files(spark: SparkSession, sensor_path: str, label_path: str) -> list[
     )
 
 
+def store_sensor_lines(release: Release, checked: DataFrame, append: bool = False) -> None:
+    """Write accepted lines to the sensor table and the others to its quarantine, in one pass."""
+    tables = {RAW_SENSORS: parsing.sensor_values(), REJECTED_SENSOR_LINES: parsing.sensor_faults()}
+    _store_lines(release, checked, tables, append)
+
+
+def store_label_lines(release: Release, checked: DataFrame) -> None:
+    tables = {RAW_LABELS: parsing.label_values(), REJECTED_LABEL_LINES: parsing.label_faults()}
+    _store_lines(release, checked, tables, append=False)
+
+
+def wide_sensors(sensors: DataFrame, *key: str) -> DataFrame:
+    """The ``key`` columns and one column per sensor, named ``0, 1, ...``, with gaps as null."""
+    (width,) = sensors.agg(F.zeroifnull(F.max(F.size("readings")))).first()
+    columns = (f"nanvl(get(readings, {idx}), null) as `{idx}`" for idx in range(width))
+    return sensors.selectExpr(*key, *columns)
+
+
 def strict_load_outcome(bronze: Zone) -> DataFrame:
     """Each delivery's verdict, and how many of its rows the bronze tables hold."""
     stored = bronze.latest()
@@ -113,20 +133,26 @@ def _verdicts(delivered: DataFrame, sensors: DataFrame, labels: DataFrame) -> Da
 
 
 def _load_sensors(release: Release, path: str) -> None:
-    checked = parsing.check_sensor_files(read_delivery_files(release.zone.spark, path))
-    release.replace_all(
-        {
-            RAW_SENSORS: parsing.accepted_sensor_rows(checked),
-            REJECTED_SENSOR_LINES: parsing.rejected_sensor_lines(checked, *LINE_PLACE),
-        }
-    )
+    lines = read_delivery_files(release.zone.spark, path)
+    store_sensor_lines(release, parsing.check_sensor_files(lines))
 
 
 def _load_labels(release: Release, path: str) -> None:
-    checked = parsing.check_label_files(read_delivery_files(release.zone.spark, path))
-    release.replace_all(
-        {
-            RAW_LABELS: parsing.accepted_label_rows(checked),
-            REJECTED_LABEL_LINES: parsing.rejected_label_lines(checked, *LINE_PLACE),
-        }
+    lines = read_delivery_files(release.zone.spark, path)
+    store_label_lines(release, parsing.check_label_files(lines))
+
+
+def _store_lines(
+    release: Release, checked: DataFrame, tables: dict[str, dict[str, Column]], append: bool
+) -> None:
+    """``tables`` has the columns of the accepted lines' table, and then of the rejected lines'."""
+    (accepted, values), (rejected, faults) = tables.items()
+    is_accepted, place = F.col("reason").isNull(), ["delivery_id", "row_no"]
+    faults = {"file_path": F.col("file_path")} | faults
+    lines = checked.select(
+        *place,
+        *(F.when(is_accepted, value).alias(name) for name, value in values.items()),
+        *(F.when(~is_accepted, fault).alias(name) for name, fault in faults.items()),
+        F.when(is_accepted, accepted).otherwise(rejected).alias("table"),
     )
+    release.write_divided(lines, {accepted: [*place, *values], rejected: [*place, *faults]}, append)

@@ -6,32 +6,62 @@ units' current results are stored beside the monthly counts, and both change in
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.concurrency import side_by_side
 from sensorlake.functions.labels import PASS, percentage
+from sensorlake.functions.times import month_of
+from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.plans.label_merge import apply_changes, loaded_results, result_changes
-from sensorlake.scratch import checkpoint
+from sensorlake.scratch import checkpoint, spill, temporary_spills
 from sensorlake.sources.zones import Zone
 
 CURRENT_YIELD = "current_yield_by_month"
 COUNTED_RESULTS = "counted_results"
 
+_BYTES_PER_KEY = 32
+
 
 def start_current_yield(gold: Zone, raw_labels: DataFrame) -> None:
     """Start anew from the loaded labels. Those without a valid time don't count."""
     results = loaded_results(raw_labels).where(F.col("tested_at").isNotNull())
-    with gold.release() as release:
+    with gold.release(applied="{}") as release:
         release.replace(COUNTED_RESULTS, results, partition_by="month")
         counted = release.read(COUNTED_RESULTS).select(F.inline(F.array(_count("", 1))))
         release.replace(CURRENT_YIELD, _add_up(counted), partition_by="month")
 
 
-def update_current_yield(gold: Zone, messages: DataFrame) -> None:
+def follow_feed(gold: Zone, feed: DataFrame) -> None:
+    """Apply the label feed, one month of arrival at a time, but no month that is as it last was.
+
+    Each release notes a checksum of the messages of every month applied so far.
+    """
+    applied = json.loads(gold.latest().notes.get("applied", "{}"))
+    feed = feed.withColumn("received_in", month_of("received_at"))
+    checksum = F.sum(F.xxhash64("message_id").cast("decimal(38,0)")).cast("string")
+    arrived = sorted(feed.groupBy("received_in").agg(checksum, F.count("*")).collect())
+    due = [month for month, total, _ in arrived if applied.get(month) != total]
+    with temporary_spills(gold.spark):
+        by_month = spill(feed.where(F.col("received_in").isin(due)), "received_in")
+        for month, total, n_messages in arrived:
+            if month in due:
+                applied[month] = total
+                batch = by_month.where(F.col("received_in") == month)
+                update_current_yield(gold, batch, n_messages, applied=json.dumps(applied))
+
+
+def update_current_yield(
+    gold: Zone, messages: DataFrame, n_messages: int | None = None, **notes: str
+) -> None:
     """Apply a batch of the label feed to the months that it affects. Safe to repeat."""
-    with gold.release() as release:
-        changes = checkpoint(result_changes(release.read(COUNTED_RESULTS), messages))
+    key_bytes = _BYTES_PER_KEY * (n_messages or messages.count())
+    keys = broadcast_if_small(messages.select("row_id"), key_bytes)
+    with gold.release(**notes) as release:
+        concerned = release.read(COUNTED_RESULTS).join(keys, "row_id", "left_semi")
+        changes = checkpoint(result_changes(concerned, messages))
         corrections = changes.select(F.inline(F.array(_count("", 1), _count("old_", -1)))).where(
             F.col("month").isNotNull()
         )

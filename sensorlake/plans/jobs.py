@@ -11,7 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.times import month_of
+from sensorlake.functions.literals import array_literal
+from sensorlake.functions.readings import missing_among
 from sensorlake.operators import layout
 from sensorlake.operators.cleaning import CleaningRules, SensorMap, clean_per_group, imputed_cells
 from sensorlake.plans import (
@@ -40,6 +41,16 @@ def bronze_rejected_lines(
     return Lake.at(spark, lake_dir).bronze.publish("rejected_lines", rejected).drop("line_text")
 
 
+def bronze_wide_table(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish the bronze matrix with one column per sensor, and list each unit's empty columns."""
+    wide = bronze.wide_sensors(read_table(spark, data_dir, "raw_sensors"), "row_id")
+    stored = Lake.at(spark, lake_dir).bronze.publish(bronze.WIDE_SENSORS, wide)
+    names = stored.columns[1:]
+    empty = missing_among(F.col("readings"), array_literal(list(map(int, names)), "int"))
+    packed = stored.select("row_id", layout.pack(names).alias("readings"))
+    return packed.withColumn("null_columns", empty.cast("array<string>"))
+
+
 def silver_transform(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +66,7 @@ def silver_transform(
 def approx_silver_transform(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Run the silver stage with nearly exact medians, which take fewer scans of a huge matrix."""
+    """Run the silver stage with nearly exact medians, which take a single scan of the matrix."""
     rules = CleaningRules(median_tolerance=MEDIAN_TOLERANCE)
     return silver_transform(spark, data_dir, lake_dir, rules)
 
@@ -169,7 +180,5 @@ def gold_yield_incremental(
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).gold
     if not zone.has(incremental_yield.CURRENT_YIELD):
         incremental_yield.start_current_yield(zone, tables.read("raw_labels"))
-    feed, received_in = tables.read("label_feed"), month_of("received_at")
-    for (month,) in sorted(feed.select(received_in).distinct().collect()):
-        incremental_yield.update_current_yield(zone, feed.where(received_in == month))
+    incremental_yield.follow_feed(zone, tables.read("label_feed"))
     return zone.read(incremental_yield.CURRENT_YIELD)

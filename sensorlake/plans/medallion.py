@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from sensorlake.operators.cleaning import CleaningRules
 from sensorlake.plans.bronze import run_bronze, run_strict_bronze
@@ -27,27 +29,29 @@ def run_medallion(
 ) -> None:
     """Build all three zones from the delivered files.
 
-    Each stage reads only the stored zone before it, and notes the run's id in its release. A stage
-    that fails publishes nothing and ends the run. Calling again with the same ``run_id`` skips the
-    stages that have finished; a new id, or none, starts from the files.
+    Each stage reads only the stored zone before it, and notes in its release the run's id and what
+    it was made from. A stage that fails publishes nothing and ends the run. Calling again with the
+    same ``run_id`` skips a stage if its zone still holds what that run made from the same paths,
+    rules and input release. A new id, or none, starts from the files.
     """
     run_id = run_id or uuid.uuid4().hex
     notes = {"run_id": run_id, "attempt": _begin_attempt(lake, run_id)}
     log.info("Run %(run_id)s, attempt %(attempt)d", notes)
 
-    def finished(zone: Zone) -> bool:
-        return zone.latest().notes.get("run_id") == run_id
+    def stage(zone: Zone, made_from: tuple, build: Callable[..., None]) -> None:
+        own, stored = notes | {"made_from": repr(made_from)}, zone.latest().notes
+        if all(stored.get(key) == own[key] for key in ("run_id", "made_from")):
+            zone.point_views()
+        else:
+            build(**own)
 
-    bronze_done = finished(lake.bronze)
-    silver_done = bronze_done and finished(lake.silver)
-    gold_done = silver_done and finished(lake.gold)
-    if not bronze_done:
-        load = run_strict_bronze if strict else run_bronze
-        load(lake.bronze, sensor_path, label_path, **notes)
-    if not silver_done:
-        run_silver(lake.bronze.latest(), lake.silver, rules, **notes)
-    if not gold_done:
-        run_gold(lake.silver.read(SILVER_DATA), lake.gold, **notes)
+    load = partial(run_strict_bronze, ts_format=rules.ts_format) if strict else run_bronze
+    files = sensor_path, label_path
+    stage(lake.bronze, (*files, strict and rules.ts_format), partial(load, lake.bronze, *files))
+    loaded = lake.bronze.latest()
+    stage(lake.silver, (loaded.number, rules), partial(run_silver, loaded, lake.silver, rules))
+    cleaned = lake.silver.latest()
+    stage(lake.gold, (cleaned.number,), partial(run_gold, cleaned.read(SILVER_DATA), lake.gold))
 
 
 def rebuild_from_bronze(

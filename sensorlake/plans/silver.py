@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorlake.functions.readings import n_missing
-from sensorlake.functions.times import is_invalid_time, parse_test_time
+from sensorlake.functions.times import DAY_FIRST, is_invalid_time, parse_test_time
 from sensorlake.operators.cleaning import CleaningRules, SensorMap
 from sensorlake.operators.layout import pack, sensor_columns, widen
 from sensorlake.plans.bronze import RAW_LABELS, RAW_SENSORS
@@ -37,11 +37,12 @@ def run_silver(
     # The report is counted while the table is written, which saves a scan of the matrix.
     quality = Observation()
     units = (
-        clean_and_pair(sensors, labels, sensor_map)
+        clean_and_pair(sensors, labels, sensor_map, rules.ts_format)
         .observe(quality, *quality_measures(sensor_map))
         .select(*key, "has_readings", "sensors", "label", "tested_at")
     )
-    invalid_times = labels.where(is_invalid_time(F.col("ts_text"))).select(*key, "ts_text")
+    is_invalid = is_invalid_time(F.col("ts_text"), rules.ts_format)
+    invalid_times = labels.where(is_invalid).select(*key, "ts_text")
     with silver.release(**notes) as release:
         release.replace_all(
             {
@@ -60,7 +61,9 @@ def unit_key(bronze_table: DataFrame) -> list[str]:
     return ["row_id"] if "row_id" in bronze_table.columns else PLACE_IN_DELIVERY
 
 
-def clean_and_pair(sensors: DataFrame, labels: DataFrame, sensor_map: SensorMap) -> DataFrame:
+def clean_and_pair(
+    sensors: DataFrame, labels: DataFrame, sensor_map: SensorMap, ts_format: str = DAY_FIRST
+) -> DataFrame:
     """Fill the kept sensors and attach the labels by position.
 
     A unit that only one table has stays, with nulls for the other side. Its readings are not
@@ -69,18 +72,16 @@ def clean_and_pair(sensors: DataFrame, labels: DataFrame, sensor_map: SensorMap)
     key = unit_key(sensors)
     cleaned = sensors.select(
         *key, sensor_map.filled().alias("sensors"), F.size("readings").alias("n_readings")
-    )
+    ).withColumn("n_gaps", n_missing(F.col("sensors")))
     timed = labels.select(
         *key,
         "label",
-        parse_test_time("ts_text").alias("tested_at"),
+        parse_test_time("ts_text", ts_format).alias("tested_at"),
         F.col("ts_text").isNotNull().alias("has_time_text"),
     )
-    # Positions are unique, so the shuffle is even. Hashing the labels spares sorting the matrix.
-    paired = cleaned.join(timed.hint("shuffle_hash"), key, "full")
-    return paired.withColumns(
-        {"has_readings": F.col("n_readings").isNotNull(), "n_gaps": n_missing(F.col("sensors"))}
-    )
+    # Positions are unique, so the shuffle is even.
+    paired = cleaned.join(timed, key, "full")
+    return paired.withColumn("has_readings", F.col("n_readings").isNotNull())
 
 
 def quality_measures(sensor_map: SensorMap) -> list[Column]:

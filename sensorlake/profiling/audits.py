@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.fingerprints import set_fingerprint
-from sensorlake.functions.readings import nan_to_null
+from sensorlake.functions.labels import yield_rate
+from sensorlake.functions.readings import is_missing, nan_to_null
 from sensorlake.functions.times import month_of, parse_test_time
 from sensorlake.functions.tokens import has_tokens, tokens
 from sensorlake.operators.joins import join_lookup
-from sensorlake.operators.layout import present_cells
 from sensorlake.operators.numbering import number_rows
 from sensorlake.operators.parsing import non_blank
 from sensorlake.scratch import checkpoint
@@ -50,6 +51,24 @@ def time_audit(labels: DataFrame) -> DataFrame:
     )
 
 
+def yield_under_formats(labels: DataFrame, ts_formats: Sequence[str]) -> DataFrame:
+    """For each format, the monthly yield if all times are read in it. Other rows are ``unread``."""
+    readings = (
+        F.struct(F.lit(form).alias("ts_format"), parse_test_time("ts_text", form).alias("time"))
+        for form in ts_formats
+    )
+    return (
+        labels.select("label", F.inline_outer(F.array(*readings)))
+        .groupBy("ts_format", F.coalesce(month_of("time"), F.lit("unread")).alias("month"))
+        .agg(
+            F.count("*").alias("n_units"),
+            yield_rate(),
+            F.min("time").alias("date_start"),
+            F.max("time").alias("date_end"),
+        )
+    )
+
+
 def alignment_audit(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     """For each delivery: are both files equally long, and all sensor lines equally wide?"""
     is_sensor, n_tokens = F.col("is_sensor"), F.col("n_tokens")
@@ -104,8 +123,13 @@ def pair_by_position(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFra
             F.max(F.when(~is_sensor, line_no)).alias("label_line_no"),
         )
     )
-    numbered = number_rows(pairs, [], ["delivery_id", "row_no"], "row_id")
-    return numbered.select("row_id", *pairs.columns)
+    longer_file = lines.groupBy("delivery_id").agg(
+        F.greatest(F.count_if(is_sensor), F.count_if(~is_sensor)).alias("n_pairs")
+    )
+    offset = F.sum("n_pairs").over(Window.orderBy("delivery_id")) - F.col("n_pairs")
+    offsets = longer_file.select("delivery_id", offset.alias("offset"))
+    row_id = (F.col("offset") + F.col("row_no")).alias("row_id")
+    return join_lookup(pairs, offsets, ["delivery_id"]).select(row_id, *pairs.columns)
 
 
 def repeated_units(sensors: DataFrame) -> DataFrame:
@@ -114,9 +138,7 @@ def repeated_units(sensors: DataFrame) -> DataFrame:
     Hundreds of sensors don't agree by chance, so these were most likely delivered twice. Units are
     compared by a fingerprint, so no readings are shuffled. Those without any don't count.
     """
-    # Adding zero turns -0.0 into 0.0.
-    fingerprint = set_fingerprint("sensor_idx", F.col("value") + 0.0)
-    fingerprints = checkpoint(present_cells(sensors, "row_id").groupBy("row_id").agg(fingerprint))
+    fingerprints = checkpoint(unit_fingerprints(sensors)).where(F.col("fingerprint").isNotNull())
     copies = (
         fingerprints.groupBy("fingerprint")
         .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("n_alike"))
@@ -129,6 +151,19 @@ def repeated_units(sensors: DataFrame) -> DataFrame:
     )
 
 
+def unit_fingerprints(sensors: DataFrame) -> DataFrame:
+    """``row_id`` and 128 bits that stand for its present readings; null if it has none."""
+
+    def placed(value: Column, place: Column) -> Column:
+        # Hashes skip nulls, so each reading carries its place. Adding zero turns -0.0 into 0.0.
+        return F.when(~is_missing(value), F.struct(place, value + 0.0))
+
+    left, right = (F.xxhash64(F.lit(half), "placed").alias(half) for half in ("left", "right"))
+    fingerprint = F.when(F.exists("placed", F.isnotnull), F.struct(left, right))
+    units = sensors.select("row_id", F.transform("readings", placed).alias("placed"))
+    return units.select("row_id", fingerprint.alias("fingerprint"))
+
+
 def _both_files(sensor_lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     sensors = sensor_lines.withColumn("is_sensor", F.lit(True))
     return sensors.unionByName(label_lines.withColumn("is_sensor", F.lit(False)))

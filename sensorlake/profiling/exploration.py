@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensorlake.operators import parsing
@@ -25,19 +25,27 @@ def explore_files(reports: Zone, sensor_path: str, label_path: str) -> DataFrame
     with loading_files(reports.spark), reports.release() as release:
         checked = check_files(reports.spark, sensor_path, label_path)
         sensor_lines, label_lines = (lines.where(F.col("reason").isNull()) for lines in checked)
-        details = {
-            FIRST_SENSOR_ROWS: parsing.accepted_sensor_rows(_first(sensor_lines)),
-            FIRST_LABEL_ROWS: parsing.accepted_label_rows(_first(label_lines)),
-            MISSING_BY_SENSOR: missing_by_sensor(parsing.accepted_sensor_rows(sensor_lines)),
+        # The lines are counted on the way to their previews.
+        counts, n_lines = (Observation(), Observation()), F.count("*").alias("n")
+        first_sensors, first_labels = (
+            lines.observe(count, n_lines).orderBy("delivery_id", "row_no").limit(PREVIEW_ROWS)
+            for lines, count in zip((sensor_lines, label_lines), counts)
+        )
+        previews = {
+            FIRST_SENSOR_ROWS: parsing.accepted_sensor_rows(first_sensors),
+            FIRST_LABEL_ROWS: parsing.accepted_label_rows(first_labels),
         }
-        release.replace_all(details)
+        release.replace_all(previews)
+        n_units, n_labels = (count.get["n"] for count in counts)
+        sensors = parsing.accepted_sensor_rows(sensor_lines)
+        release.replace(MISSING_BY_SENSOR, missing_by_sensor(sensors, n_units))
         missing = release.read(MISSING_BY_SENSOR)
         summaries = {
             SENSORS_ABOVE_THRESHOLD: sensors_above_threshold(missing),
-            FILE_PROFILE: profile(missing, sensor_lines.count(), label_lines.count()),
+            FILE_PROFILE: profile(missing, n_units, n_labels),
         }
         release.replace_all(summaries)
-    for table in details | summaries:
+    for table in (*previews, MISSING_BY_SENSOR, *summaries):
         log_report(table, release.read(table))
     return release.read(FILE_PROFILE)
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.concurrency import side_by_side
+from sensorlake.functions.times import DAY_FIRST, ISO, MONTH_FIRST
 from sensorlake.operators.cleaning import SensorMap
 from sensorlake.plans.frozen_silver import BASELINE_END, loaded_before
 from sensorlake.profiling import audits, cleaning_effects, distributions, feeds, missing
@@ -80,6 +81,12 @@ def label_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.time_audit(read_table(spark, data_dir, "raw_labels"))
 
 
+def declared_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the monthly yield and the unread rows under day-first, month-first and ISO times."""
+    labels = read_table(spark, data_dir, "raw_labels")
+    return audits.yield_under_formats(labels, (DAY_FIRST, MONTH_FIRST, ISO))
+
+
 def delivery_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each delivery's two files line up."""
     tables = TableFolder(spark, data_dir)

@@ -22,9 +22,9 @@ from sensorlake.scratch import checkpoint
 THRESHOLDS_PCT = (10, 20, 30, 40, 50)
 
 
-def missing_by_sensor(sensors: DataFrame) -> DataFrame:
+def missing_by_sensor(sensors: DataFrame, n_units: int | None = None) -> DataFrame:
     """Each sensor's number of missing readings, and their share of all units."""
-    n_units = sensors.count()
+    n_units = sensors.count() if n_units is None else n_units
     n_missing = n_units - F.count_if(~is_missing(F.col("value")))
     return (
         all_cells(sensors)

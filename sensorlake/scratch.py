@@ -61,7 +61,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spill(frame: DataFrame) -> DataFrame:
+def spill(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later passes read only the columns they need.
 
     The files last until the application ends, or an enclosing ``temporary_spills`` does.
@@ -69,7 +69,7 @@ def spill(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "spill")
     _own_spills.get([]).append(folder)
-    frame.write.options(**_SPILL_OPTIONS).parquet(folder)
+    frame.write.options(**_SPILL_OPTIONS).partitionBy(*partition_by).parquet(folder)
     system, path = filesystem.resolve(spark, folder)
     system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)

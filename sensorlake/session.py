@@ -10,17 +10,24 @@ from pyspark.sql import SparkSession
 # With hundreds of columns, only a short batch stays in the processor's cache.
 WIDE_SCAN = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
-# Results never depend on these settings; they only suit the shape of the work.
-TUNING = WIDE_SCAN | {
-    # One sketch per sensor fits in memory, so there is no need to sort the readings first.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Message ids and units that wait for their label are held on disk, not on the heap.
+# What a stream remembers of its messages is held on disk, not on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Results never depend on these settings; they only suit the shape of the work.
+TUNING = {
+    **WIDE_SCAN,
+    **STATE_ON_DISK,
+    # One sketch per sensor fits in memory, so there is no need to sort the readings first.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Where the labels prove small, Spark may hash them rather than sort the matrix to meet them.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

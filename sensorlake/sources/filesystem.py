@@ -39,7 +39,10 @@ def read_json(spark: SparkSession, file: str) -> dict:
 
 
 def create_json(spark: SparkSession, file: str, content: dict) -> None:
-    """Make a new file that appears whole or not at all. An existing one is never replaced."""
+    """Make a new file that appears whole or not at all, and fail if it is there already.
+
+    This is no lock: on an object store, two writers at the very same moment may both succeed.
+    """
     system, path = resolve(spark, file)
     _, draft = resolve(spark, f"{file.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)

@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.scratch import temporary_spills
 from sensorlake.session import unless_set
 
 _TEXT_SCHEMA = "value string"
@@ -39,16 +38,19 @@ def _placed_lines(text: DataFrame, delivery_id: Column) -> DataFrame:
 
 @contextmanager
 def loading_files(spark: SparkSession) -> Iterator[None]:
-    """Settings for reading many files. The numbered copy of their lines ends with the block."""
+    """Settings for reading many files, under which every scan of them has the same splits."""
+    cores = str(spark.sparkContext.defaultParallelism)
     settings = {
+        # The default follows the executors that are there at the moment.
+        "spark.sql.files.minPartitionNum": cores,
         # Parsing a file costs far more than opening it, so tasks are balanced by size.
         "spark.sql.files.openCostInBytes": "512k",
+        # With files open for accepted and rejected lines at once, tasks needn't sort them apart.
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
         # The default is a task for each folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
-    with unless_set(spark, settings), temporary_spills(spark):
+    with unless_set(spark, settings):
         yield
 
 

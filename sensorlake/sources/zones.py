@@ -7,14 +7,15 @@ halfway publishes nothing, a job may read the table that it replaces, and nothin
     <zone>/<table>/<write id>/part-*.parquet
     <zone>/_releases/0000000001.json
 
-One job at a time may write to a zone.
+One job at a time may write to a zone. A zone may also keep a view of each table in the catalog,
+so that plain SQL reads the latest release by a name that never changes.
 """
 
 from __future__ import annotations
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,8 @@ from sensorlake.concurrency import side_by_side
 from sensorlake.scratch import scratch_folder
 from sensorlake.sources import filesystem
 
+RUN_NOTES = ("run_id", "attempt", "made_from")
+
 _PARTITION = "partition"
 
 
@@ -63,6 +66,33 @@ class Release:
         """Add rows to a table, which is created if need be."""
         self._write(table, frame, None, kept=self._folders_to_extend(table, frame))
 
+    def write_divided(
+        self, frame: DataFrame, columns_of: Mapping[str, Sequence[str]], append: bool = False
+    ) -> None:
+        """Replace or extend several tables in one pass. Column ``table`` says where a row goes."""
+        write_id, spark = self._new_write_id(), self.zone.spark
+        folder = f"{next(iter(columns_of))}/{write_id}"
+        frame.write.partitionBy("table").parquet(f"{self.zone.path}/{folder}")
+        written = filesystem.list_names(spark, f"{self.zone.path}/{folder}")
+        for table, columns in columns_of.items():
+            own, name = frame.select(*columns), f"table={table}"
+            folders = self._folders_to_extend(table, own) if append else {}
+            new = {write_id: f"{folder}/{name}"} if name in written else {}
+            self.tables[table] = {"schema": own.schema.jsonValue(), "folders": folders | new}
+
+    def view_statements(self, schema_name: str) -> Iterator[str]:
+        """Plain Spark SQL that makes ``<schema_name>.<table>`` a view of each table's files."""
+        location = self.zone.path.replace("\\", "\\\\").replace("'", "\\'")
+        yield f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION '{location}/_schema'"
+        for table, entry in self.tables.items():
+            fields = StructType.fromJson(entry["schema"])
+            if entry["folders"]:
+                files = _quoted(f"{self.zone.path}/{{{','.join(entry['folders'].values())}}}")
+                rows = f"{', '.join(map(_quoted, fields.names))} FROM parquet.{files}"
+            else:
+                rows = f"inline(CAST(array() AS array<{fields.simpleString()}>))"
+            yield f"CREATE OR REPLACE VIEW {schema_name}.{table} AS SELECT {rows}"
+
     def replace_partitions(
         self, table: str, frame: DataFrame, partition_by: str, partitions: Collection[str]
     ) -> None:
@@ -83,7 +113,7 @@ class Release:
         self, table: str, frame: DataFrame, partition_by: str | None, kept: dict[str, str]
     ) -> None:
         """Make the table consist of the ``kept`` folders and of new ones that hold ``frame``."""
-        write_id = f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
+        write_id = self._new_write_id()
         folder = f"{table}/{write_id}"
         path = f"{self.zone.path}/{folder}"
         if partition_by is None:
@@ -94,16 +124,19 @@ class Release:
             marked.write.partitionBy(_PARTITION).parquet(path)
             names = filesystem.list_names(self.zone.spark, path)
             new = {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
-        schema = frame.schema.jsonValue()
-        self.tables[table] = {"schema": schema, "partition_by": partition_by, "folders": kept | new}
+        self.tables[table] = {"schema": frame.schema.jsonValue(), "folders": kept | new}
+
+    def _new_write_id(self) -> str:
+        return f"{self.number:010d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
 class Zone:
-    """A folder of tables that are published together."""
+    """A folder of tables that are published together, with views in ``schema_name`` if given."""
 
     spark: SparkSession
     path: str
+    schema_name: str | None = None
 
     def latest(self) -> Release:
         """What is published now. A zone that was never written to has no tables and no notes."""
@@ -120,12 +153,17 @@ class Zone:
 
     @contextmanager
     def release(self, **notes: str | int | None) -> Iterator[Release]:
-        """Gather changes, and publish them with ``notes`` if the block ends without an error."""
+        """Gather changes, and publish them with ``notes`` if the block ends without an error.
+
+        Notes last until they are given anew, save those that say which run made the release.
+        """
         latest = self.latest()
-        draft = Release(self, latest.number + 1, latest.tables, latest.notes | notes)
+        lasting = {key: note for key, note in latest.notes.items() if key not in RUN_NOTES}
+        draft = Release(self, latest.number + 1, latest.tables, lasting | notes)
         yield draft
         content = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
         filesystem.create_json(self.spark, self._release_file(draft.number), content)
+        self.point_views()
 
     def publish(self, table: str, frame: DataFrame) -> DataFrame:
         """Replace a single table and return it as stored."""
@@ -133,28 +171,11 @@ class Zone:
             release.replace(table, frame)
         return release.read(table)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have left in as many folders."""
-        with self.release() as release:
-            release.replace(table, release.read(table), release.tables[table]["partition_by"])
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced tables and failed writes, for whoever reclaims storage.
-
-        Folders of a job that may still be running, and so isn't published yet, are not listed.
-        """
-        latest = self.latest()
-        in_use = {
-            tuple(folder.split("/")[:2])
-            for entry in latest.tables.values()
-            for folder in entry["folders"].values()
-        }
-        return [
-            f"{self.path}/{table}/{write_id}"
-            for table in latest.tables
-            for write_id in filesystem.list_names(self.spark, f"{self.path}/{table}")
-            if (table, write_id) not in in_use and int(write_id.split("-")[0]) <= latest.number
-        ]
+    def point_views(self) -> None:
+        """Let the zone's schema in the catalog, if it has one, show the latest release."""
+        if self.schema_name:
+            for statement in self.latest().view_statements(self.schema_name):
+                self.spark.sql(statement)
 
     def _release_file(self, number: int) -> str:
         return f"{self.path}/_releases/{number:010d}.json"
@@ -182,10 +203,16 @@ class Lake:
     analysis: Zone
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str | None = None) -> Lake:
-        """The lake under ``path``; without one, a new lake in the shared scratch folder."""
+    def at(cls, spark: SparkSession, path: str | None = None, in_catalog: bool = False) -> Lake:
+        """The lake under ``path``; without one, a new lake in the shared scratch folder.
+
+        With ``in_catalog``, publishing also keeps views such as ``gold.gold_summary`` current.
+        """
         path = (path or scratch_folder(spark, "lake")).rstrip("/")
-        zones = (Zone(spark, f"{path}/{name}") for name in ("bronze", "silver", "gold", "analysis"))
+        zones = (
+            Zone(spark, f"{path}/{name}", name if in_catalog else None)
+            for name in ("bronze", "silver", "gold", "analysis")
+        )
         return cls(path, *zones)
 
     def stream(self, name: str) -> Zone:
@@ -198,3 +225,8 @@ class Lake:
             release = zone.latest()
             for table in release.tables:
                 release.read(table).createOrReplaceTempView(table)
+            zone.point_views()
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorlake.concurrency import side_by_side
-from sensorlake.functions.times import as_event_time, parse_test_time
+from sensorlake.functions.times import parse_test_time
 from sensorlake.operators import parsing
 from sensorlake.operators.cleaning import SensorMap
 from sensorlake.operators.layout import widen
-from sensorlake.plans.bronze import LINE_PLACE, RAW_SENSORS, REJECTED_SENSOR_LINES
+from sensorlake.plans.bronze import RAW_SENSORS, REJECTED_SENSOR_LINES, store_sensor_lines
 from sensorlake.plans.silver import SILVER_DATA
+from sensorlake.scratch import spill
 from sensorlake.sources.tables import local_table
+from sensorlake.sources.text_files import loading_files
 from sensorlake.sources.zones import Release, Zone
 from sensorlake.streaming.sinks import into_zone
 
-# How long a unit waits for its label, or a label for its unit.
+# How far apart a unit and its label may be loaded.
 PAIRING_WINDOW = timedelta(hours=168)
-# How far behind the newest row of its own stream a row may arrive.
-LOAD_DISORDER = "1 day"
+
+WAITING_UNITS = "waiting_units"
+WAITING_LABELS = "waiting_labels"
 
 _TOTALS_SCHEMA = (
     "delivery_id bigint, n_accepted bigint, n_rejected bigint, n_missing bigint, last_row_no bigint"
@@ -37,14 +39,8 @@ def ingest_sensor_files(lines: DataFrame, zone: Zone) -> DataStreamWriter:
     """
 
     def load(batch: DataFrame, release: Release) -> None:
-        checked = parsing.check_sensor_files(batch)
-        accepted = parsing.accepted_sensor_rows(checked)
-        rejected = parsing.rejected_sensor_lines(checked, *LINE_PLACE)
-        side_by_side(
-            zone.spark,
-            lambda: release.append(RAW_SENSORS, accepted),
-            lambda: release.append(REJECTED_SENSOR_LINES, rejected),
-        )
+        with loading_files(batch.sparkSession):
+            store_sensor_lines(release, parsing.check_sensor_files(batch), append=True)
 
     return into_zone(lines, zone, load)
 
@@ -78,34 +74,39 @@ def pair_into_silver(
 ) -> DataStreamWriter:
     """Append a cleaned unit to silver once its readings and its label have both been loaded.
 
-    The two must be loaded within ``window`` of each other. Both streams come in the order of
-    ``loaded_at``, so the join forgets a row when its partner can no longer come.
+    The two must be loaded within ``window`` of each other. A row whose partner hasn't come waits in
+    a stored table and leaves it when they meet. So the files may come in any order and in batches
+    of any size, and nothing is remembered of the units that are done.
     """
     units = sensors.select(
-        "row_id",
-        sensor_map.filled().alias("sensors"),
-        as_event_time(F.col("loaded_at")).alias("unit_loaded"),
-    ).withWatermark("unit_loaded", LOAD_DISORDER)
+        "row_id", sensor_map.filled().alias("sensors"), F.col("loaded_at").alias("unit_loaded")
+    )
     results = labels.select(
-        F.col("row_id").alias("label_row_id"),
+        "row_id",
         "label",
         parse_test_time("ts_text").alias("tested_at"),
-        as_event_time(F.col("loaded_at")).alias("label_loaded"),
-    ).withWatermark("label_loaded", LOAD_DISORDER)
-
-    unit_loaded, label_loaded = F.col("unit_loaded"), F.col("label_loaded")
-    in_window = F.abs(F.unix_micros(unit_loaded) - F.unix_micros(label_loaded)) <= F.lit(
-        window // timedelta(microseconds=1)
+        F.col("loaded_at").alias("label_loaded"),
     )
-    # Spark bounds its state by a condition of this form. Such sums follow the clock changes of the
-    # session's zone, so this one is made wider, and the one above decides.
-    reach = F.lit(window + timedelta(hours=2))
-    within_reach = label_loaded.between(unit_loaded - reach, unit_loaded + reach)
-    paired = units.join(
-        results, (F.col("row_id") == F.col("label_row_id")) & within_reach & in_window
-    ).select("row_id", F.lit(True).alias("has_readings"), "sensors", "label", "tested_at")
-
-    def append(batch: DataFrame, release: Release) -> None:
-        release.append(SILVER_DATA, widen(batch, "sensors", len(sensor_map)))
-
-    return into_zone(paired, zone, append)
+    unit_loaded, label_loaded, reach = F.col("unit_loaded"), F.col("label_loaded"), F.lit(window)
+
+    def pair(batch: DataFrame, release: Release) -> None:
+        def with_waiting(table: str, columns: list[str]) -> DataFrame:
+            new = arrived.select(columns).dropna(subset=columns[-1])
+            return new.union(release.read(table)) if table in release.tables else new
+
+        arrived = spill(batch)
+        sides = {WAITING_UNITS: units.columns, WAITING_LABELS: results.columns}
+        all_units, all_results = (with_waiting(*side) for side in sides.items())
+        met = spill(all_units.join(all_results, "row_id", "full"))
+        paired = met.where(label_loaded.between(unit_loaded - reach, unit_loaded + reach)).select(
+            "row_id", F.lit(True).alias("has_readings"), "sensors", "label", "tested_at"
+        )
+        release.append(SILVER_DATA, widen(paired, "sensors", len(sensor_map)))
+        release.replace_all(
+            {
+                WAITING_UNITS: met.where(label_loaded.isNull()).select(units.columns),
+                WAITING_LABELS: met.where(unit_loaded.isNull()).select(results.columns),
+            }
+        )
+
+    return into_zone(units.unionByName(results, allowMissingColumns=True), zone, pair)

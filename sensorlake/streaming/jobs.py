@@ -4,9 +4,7 @@ Each job reads its table as a stream of files, takes in what has arrived since i
 same ``lake_dir``, and returns the table that it keeps current. Without a ``lake_dir`` it starts
 afresh in a new lake under ``spark.checkpoint.dir``.
 
-A backlog is committed in steps of ``batch_files`` files. Two jobs forget old state and so rely on
-the order of arrival. They take a backlog in one step, which is right for files in any order, unless
-they are given ``batch_files`` for files that were written in order.
+A backlog is committed in steps of ``batch_files`` files. No result depends on their order.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ BATCH_FILES = 1000
 
 
 def stream_silver_join(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Pair arriving units with their labels, cleaned by the sensor map of the first run."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("silver")
@@ -68,7 +66,7 @@ def stream_mean_shift(
 
 
 def stream_sensor_daily(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Summarize the reading feed per sensor and day, with late readings set aside."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("daily_readings")

@@ -29,8 +29,6 @@ LIMIT_ALERTS = "limit_alerts"
 
 # A reading that takes longer than this to arrive no longer counts towards its day.
 LATE_AFTER = timedelta(hours=24)
-# How far behind the newest message of an ordered feed a new message may arrive.
-FEED_DISORDER = "1 day"
 
 
 def once_per_message(feed: DataFrame, disorder: str | None = None) -> DataFrame:
@@ -115,12 +113,13 @@ def track_daily_readings(
     feed: DataFrame,
     zone: Zone,
     late_after: timedelta = LATE_AFTER,
-    disorder: str | None = FEED_DISORDER,
+    disorder: str | None = None,
 ) -> DataStreamWriter:
     """Keep a summary per sensor and day of measurement, and set aside what doesn't belong in it.
 
-    Lateness is judged by a message's own two times and not by the watermark, so the outcome is the
-    same however the feed is cut into batches. A batch rewrites only the months that it touches.
+    Lateness is judged by a message's own two times, so the outcome is the same however the feed is
+    ordered and cut into batches. A batch rewrites only the months that it touches. Give a
+    ``disorder`` only for a feed that keeps to it: messages further behind are taken for copies.
     """
     reason = (
         F.when(F.col("sensor_idx").isNull(), "no_sensor")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.scratch import temporary_spills
-from sensorlake.session import unless_set
+from sensorlake.session import STATE_ON_DISK, unless_set
 from sensorlake.sources.zones import Release, Zone
 
 
@@ -47,9 +47,12 @@ def into_zone(
 
 
 def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
+    """Process everything that has arrived since the last run, then stop.
+
+    State is kept in RocksDB, unless the session names another store.
+    """
     # A batch without input would only drop expired state, which the next run does anyway.
     no_empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with unless_set(SparkSession.active(), no_empty_batches):
+    with unless_set(SparkSession.active(), no_empty_batches | STATE_ON_DISK):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()

@@ -2,8 +2,10 @@
 
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.operators import numbering, parsing
 from sensorlake.plans import bronze
 from sensorlake.profiling import exploration
 from sensorlake.sources.text_files import read_delivery_files, read_descriptions
@@ -70,6 +72,20 @@ def test_positions_run_on_across_splits_parts_and_compressed_files(spark, tmp_pa
     )
 
 
+def test_loading_makes_no_copy_of_the_text(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "spill", lambda frame: pytest.fail("The lines were copied."))
+    bronze.run_bronze(lake.bronze, *write_example(tmp_path))
+    assert lake.bronze.read(bronze.RAW_SENSORS).count() == 10
+
+
+def test_a_file_that_changes_between_counting_and_parsing_is_an_error(spark, tmp_path):
+    lines = read_delivery_files(spark, write_file(tmp_path / "sensors.txt", ["1234"]))
+    checked = parsing.check_sensor_files(lines)
+    write_file(tmp_path / "sensors.txt", ["1", "2"])
+    with pytest.raises(Exception, match="input changed"):
+        checked.collect()
+
+
 def test_a_strict_load_refuses_faulty_deliveries_whole(lake, tmp_path):
     good = '-1 "05/04/2024 13:20:00"'
     sensors = {1: ["1 2", "3"], 2: ["1 2", "1 x"], 3: ["1 2"], 5: [""]}

@@ -5,6 +5,7 @@ import random
 import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.functions import tokens
@@ -27,7 +28,7 @@ def test_sensor_lines_are_read_as_plain_python_reads_them(spark):
     lines = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
     lines += [" ".join(tokens.MISSING_TOKENS), "1.5 " * 50_000]
     line = F.col(GIVEN)
-    readings = tokens.parse_readings(line, F.size(tokens.tokens(line)) + 1)
+    readings = tokens.readings_of(tokens.tokens(line), F.size(tokens.tokens(line)) + 1)
     results = evaluate(
         spark,
         lines,
@@ -86,3 +87,19 @@ def test_null_nan_and_absent_readings_are_all_missing(spark):
         (0, [0, 1, 2]),
         (None, [0, 1, 2]),
     ]
+
+
+def test_a_declared_format_is_followed_to_the_letter(spark):
+    texts = ["2024-02-29T23:59:59", "2024-02-29 23:59:59", "2023-02-29T00:00:00", "29.02.2024"]
+    formats = (parse_test_time(GIVEN, form) for form in ("yyyy-MM-dd'T'HH:mm:ss", "dd.MM.yyyy"))
+    times = local_table(spark, zip([*texts, "29x02x2024"]), f"{GIVEN} string").select(*formats)
+    assert list(zip(*rows_of(times))) == [
+        (datetime(2024, 2, 29, 23, 59, 59), None, None, None, None),
+        (None, None, None, datetime(2024, 2, 29), None),
+    ]
+
+
+@pytest.mark.parametrize("ts_format", ["dd/MM/yy", "MM/yyyy", "dd/dd/yyyy", "yyyy-MM-ddTHH"])
+def test_a_format_that_names_no_single_day_is_refused(spark, ts_format):
+    with pytest.raises(ValueError, match="not a time format"):
+        parse_test_time(GIVEN, ts_format)

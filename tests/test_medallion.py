@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
+from sensorlake.functions.times import ISO
 from sensorlake.operators.cleaning import CleaningRules
-from sensorlake.plans import gold, medallion, silver
+from sensorlake.plans import bronze, gold, medallion, silver
 from sensorlake.plans.medallion import rebuild_from_bronze, run_medallion
 from sensorlake.plans.sql import QUALITY_REPORT, SILVER_TABLE
 from sensorlake.sources.tables import read_table
+from sensorlake.sources.zones import Lake
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.deliveries import write_deliveries, write_example, write_file
 
@@ -75,6 +77,32 @@ def test_a_failed_run_is_taken_up_at_the_stage_that_failed(lake, tmp_path, monke
     assert_rows(lake.gold.read(gold.SUMMARY), SUMMARY)
 
 
+def test_a_run_is_not_taken_for_finished_once_its_input_or_rules_changed(lake, tmp_path):
+    files = write_example(tmp_path)
+    run_medallion(lake, *files, run_id="monday")
+    bronze.run_bronze(lake.bronze, write_file(tmp_path / "other.txt", ["8"]))
+    run_medallion(lake, *files, run_id="monday")
+    assert lake.bronze.read(bronze.RAW_SENSORS).count() == 10
+
+    run_medallion(lake, *files, run_id="monday", rules=CleaningRules(max_missing_ratio=0.5))
+    assert lake.bronze.latest().notes["attempt"] == 2
+    assert lake.gold.read(gold.SUMMARY).first().n_sensors == 4
+
+
+def test_plain_sql_sees_the_latest_run_with_its_declared_time_format(spark, tmp_path):
+    lake = Lake.at(spark, f"{tmp_path}/lake", in_catalog=True)
+    run_medallion(lake, *write_example(tmp_path))
+    assert_rows(spark.table("gold.gold_summary"), SUMMARY)
+
+    sensors = write_file(tmp_path / "s.txt", ["8"])
+    labels = write_file(tmp_path / "l.txt", ['-1 "2012-02-01 00:00:00"'])
+    run_medallion(lake, sensors, labels, rules=CleaningRules(ts_format=ISO), strict=True)
+    day = datetime(2012, 2, 1)
+    assert_rows(spark.table("silver.silver_data"), [(0, 0, True, 8.0, -1, day)])
+    assert_rows(spark.table("gold.gold_yield_by_month"), [("2012-02", 100.0)])
+    assert_rows(spark.table("gold.gold_summary"), [(1, 1, 0, 100.0, day, day, 1)])
+
+
 def test_a_second_run_leaves_nothing_of_the_first(lake, tmp_path):
     run_medallion(lake, *write_example(tmp_path))
     rebuild_from_bronze(lake, rules=CleaningRules(max_missing_ratio=0.5))

@@ -74,3 +74,12 @@ def test_frozen_silver_keeps_its_map_and_adds_no_unit_twice(spark, lake, awkward
     without_baseline = small_tables.write(tmp_path / "later", {"raw_sensors": later})
     again = jobs.silver_append_frozen(spark, without_baseline, lake.path)
     assert_matches_sql(again, sql.FROZEN_SILVER, awkward_dir)
+
+
+def test_months_that_were_applied_are_not_applied_again(spark, lake, awkward_dir):
+    jobs.gold_yield_incremental(spark, awkward_dir, lake.path)
+    n_releases = lake.gold.latest().number
+    again = jobs.gold_yield_incremental(spark, awkward_dir, lake.path)
+
+    assert lake.gold.latest().number == n_releases
+    assert_matches_sql(again, sql.CURRENT_YIELD, awkward_dir)

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.functions.tokens import parse_readings
+from sensorlake.functions.tokens import readings_of, tokens
 from sensorlake.models import fail_risk
 from sensorlake.monitoring import shifts, yields
+from sensorlake.operators import cleaning
 from sensorlake.operators.layout import present_cells, sensor_columns
-from sensorlake.plans import gold
-from sensorlake.profiling import audits
+from sensorlake.plans import gold, incremental_yield, silver
+from sensorlake.profiling import audits, distributions
 from sensorlake.selection import filters
 from sensorlake.sources.tables import local_table, read_table
 
@@ -64,7 +65,7 @@ def test_the_largest_differences_need_no_full_sort(units, plan_of):
 
 def test_lines_are_parsed_once_on_their_way_to_cells(spark, plant_dir, plan_of):
     lines = read_table(spark, plant_dir, "sensor_lines")
-    units = lines.select(parse_readings(F.col("line_text"), F.lit(600)).alias("readings"))
+    units = lines.select(readings_of(tokens(F.col("line_text")), F.lit(600)).alias("readings"))
     assert plan_of(present_cells(units)).count("split(") == 1
 
 
@@ -78,3 +79,39 @@ def test_scoring_reads_only_the_sensors_of_the_model(spark, units, plan_of):
 def test_a_preview_asks_the_scan_for_its_own_rows(spark, plant_dir, plan_of):
     tables = (read_table(spark, plant_dir, name) for name in ("raw_sensors", "raw_labels"))
     assert plan_of(audits.first_rows(*tables)).count("PushedFilters: [In(row_id") == 2
+
+
+def test_estimates_take_one_scan_and_no_python(spark, plant_dir, units, plan_of):
+    sensors = read_table(spark, plant_dir, "raw_sensors")
+    for estimate in (
+        cleaning._medians(sensors, [], cleaning.CleaningRules(median_tolerance=0.001)),
+        distributions.distinct_readings(sensors),
+        distributions.monthly_quantiles(units),
+    ):
+        plan = plan_of(estimate)
+        read = [name for name in columns_read(plan) if name != "tested_at"]
+        assert read and len(read) == len(set(read))
+        assert not re.search("Python|Arrow|ExistingRDD", plan)
+
+
+def test_the_quality_report_and_fingerprints_shuffle_no_readings(spark, plant_dir, plan_of):
+    sensors, labels = (read_table(spark, plant_dir, name) for name in ("raw_sensors", "raw_labels"))
+    sensor_map = cleaning.SensorMap([0], [0.0], [1.0])
+    paired = silver.clean_and_pair(sensors, labels, sensor_map)
+    plan = plan_of(paired.agg(*silver.quality_measures(sensor_map)))
+    shuffled = " ".join(re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan))
+    assert "n_gaps#" in shuffled and not re.search(r"\b(readings|sensors)#", shuffled)
+    assert "Exchange" not in plan_of(audits.unit_fingerprints(sensors))
+
+
+def test_each_month_of_a_feed_is_read_from_files_of_its_own(
+    spark, lake, awkward_dir, plan_of, monkeypatch
+):
+    def note_plan(zone, batch, n_messages, **notes) -> None:
+        plans.append(plan_of(batch))
+
+    plans = []
+    monkeypatch.setattr(incremental_yield, "update_current_yield", note_plan)
+    incremental_yield.follow_feed(lake.gold, read_table(spark, awkward_dir, "label_feed"))
+    months = [re.search(r"PartitionFilters: .* = (2024-\d\d)", plan)[1] for plan in plans]
+    assert months == ["2024-01", "2024-02", "2024-05"]

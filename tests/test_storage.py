@@ -81,17 +81,22 @@ def test_appended_rows_must_fit_the_table(spark, zone):
         release.append("totals", spark.range(1))
 
 
-def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, zone):
-    for amount in range(3):
+def test_a_view_follows_appends_and_partitions(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path), "monthly")
+    for amount in range(2):
         with zone.release() as release:
-            release.append("totals", monthly(spark, may=amount))
-    appended = folders_of(zone.read("totals"))
-    assert zone.unused_folders() == []
-    zone.compact("totals")
-
-    assert_rows(zone.read("totals"), [("may", amount) for amount in range(3)])
-    assert len(folders_of(zone.read("totals"))) == 1
-    assert set(map(Path, zone.unused_folders())) == appended
+            release.append("appended", monthly(spark, may=amount))
+            release.replace_partitions("parted", monthly(spark, may=amount, june=5), "month", [])
+
+    assert_rows(spark.table("monthly.appended"), [("may", 0), ("may", 1)])
+    assert_rows(spark.table("monthly.parted"), [("may", 1), ("june", 5)])
+
+
+def test_a_release_inherits_notes_but_not_the_run_that_made_the_last(zone):
+    for notes in ({"run_id": "monday", "width": 3}, {}):
+        with zone.release(**notes):
+            pass
+    assert zone.latest().notes == {"width": 3}
 
 
 def test_a_bookkeeping_file_is_never_replaced(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams lose nothing and count nothing twice, across batches, stops and crashes."""
 
 import os
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -18,21 +19,20 @@ from tests import small_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.deliveries import write_deliveries
 
-# Each job, the SQL for its final result, its streamed table, and whether that comes in time order.
+# Each job, the SQL for its final result, and its streamed table.
 STREAMS = [
-    (jobs.stream_silver_join, sql.PAIRED_UNITS, "raw_labels", True),
-    (jobs.stream_sensor_daily, sql.DAILY_READINGS, "reading_feed", True),
-    (jobs.stream_yield_by_month, sql.TESTS_BY_MONTH, "label_feed", False),
-    (jobs.stream_missing_ratio, sql.MISSING_RATIOS, "raw_sensors", False),
-    (jobs.stream_mean_shift, sql.CLASS_MEANS, "tested_units", False),
-    (jobs.stream_limit_alerts, sql.LIMIT_ALERTS, "reading_feed", False),
+    (jobs.stream_silver_join, sql.PAIRED_UNITS, "raw_labels"),
+    (jobs.stream_sensor_daily, sql.DAILY_READINGS, "reading_feed"),
+    (jobs.stream_yield_by_month, sql.TESTS_BY_MONTH, "label_feed"),
+    (jobs.stream_missing_ratio, sql.MISSING_RATIOS, "raw_sensors"),
+    (jobs.stream_mean_shift, sql.CLASS_MEANS, "tested_units"),
+    (jobs.stream_limit_alerts, sql.LIMIT_ALERTS, "reading_feed"),
 ]
 
 
-def deliver_part(folder: Path, table: str, part: int, n_parts: int, in_order: bool) -> None:
+def deliver_part(folder: Path, table: str, part: int, n_parts: int) -> None:
     rows = small_tables.awkward()[table]
-    if in_order:
-        rows.sort(key=lambda row: row[-1])
+    random.Random(table).shuffle(rows)
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     own = rows[len(rows) * part // n_parts : len(rows) * (part + 1) // n_parts]
@@ -49,12 +49,12 @@ def forget_the_first_commit(lake) -> None:
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream[0].__name__)
 def test_a_stream_goes_on_after_a_crash(spark, lake, tmp_path, awkward_dir, stream):
-    job, stated, streamed, in_order = stream
+    job, stated, streamed = stream
     fixed = {name: rows for name, rows in small_tables.awkward().items() if name != streamed}
     folder = small_tables.write(tmp_path / "tables", fixed)
 
     def run_after_delivery(part: int):
-        deliver_part(Path(folder), streamed, part, 2, in_order)
+        deliver_part(Path(folder), streamed, part, 2)
         return job(spark, folder, lake.path)
 
     run_after_delivery(0)
@@ -67,7 +67,7 @@ def test_units_wait_for_their_labels_across_batches(spark, lake, tmp_path, awkwa
     tables, zone = TableFolder(spark, str(tmp_path)), lake.stream("silver")
     for part in range(3):
         for table in ("raw_sensors", "raw_labels"):
-            deliver_part(tmp_path, table, part, 3, in_order=True)
+            deliver_part(tmp_path, table, part, 3)
         sensors, labels = tables.stream("raw_sensors"), tables.stream("raw_labels")
         catch_up(ingest.pair_into_silver(sensors, labels, sensor_map, zone))
 
@@ -75,6 +75,22 @@ def test_units_wait_for_their_labels_across_batches(spark, lake, tmp_path, awkwa
     assert_matches_sql(paired, sql.PAIRED_UNITS, awkward_dir)
 
 
+def test_a_shuffled_backlog_loses_nothing_in_small_batches(spark, lake, tmp_path, plant_dir):
+    for name in ("raw_sensors", "raw_labels", "reading_feed"):
+        rows = TableFolder(spark, plant_dir).read(name)
+        rows.repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    paired = jobs.stream_silver_join(spark, str(tmp_path), lake.path, batch_files=1)
+    assert_matches_sql(paired, sql.PAIRED_UNITS, plant_dir)
+    daily = jobs.stream_sensor_daily(spark, str(tmp_path), lake.path, batch_files=1)
+    assert_matches_sql(daily, sql.DAILY_READINGS, plant_dir)
+
+    zone = lake.stream("daily_readings")
+    assert zone.latest().notes == lake.stream("silver").latest().notes == {"batch_id": 3}
+    n_counted = sum(row.n_messages for row in daily.collect())
+    assert n_counted + zone.read(monitors.SET_ASIDE_READINGS).count() == rows.distinct().count()
+
+
 def test_a_sensor_that_appears_late_was_missing_in_the_units_before(spark, lake, tmp_path):
     files = tmp_path / "raw_sensors.parquet"
     files.mkdir()
