@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm import sharded_search
 from sensorlake.llm.arrays import owners, runs, tally
 from sensorlake.llm.block_max_wand import Segment, TopHits
 from sensorlake.llm.frames import Batches, stored, text_blocks
+from sensorlake.llm.sharded_search import best_hits, hit_lists, n_shards_for, ranked
 from sensorlake.llm.words import NOT_ALPHANUMERIC, word_hashes
 
 SEGMENT_BYTES = 6 << 20
@@ -86,13 +86,13 @@ class Bm25Index:
         weighted = stored(self._weighted(texts.groupBy("id").agg(F.max("text").alias("text"))))
         (n_terms,) = weighted.agg(F.zeroifnull(F.sum(F.size("weights")))).first()
 
-        n_shards = sharded_search.n_shards_for(self.segments, self.n_bytes)
+        n_shards = n_shards_for(self.segments, self.n_bytes)
         sharded = self.segments.withColumn("shard", F.col("turn") % n_shards)
         search = partial(_search_shard, k, k1, b, self.n_words / self.n_docs if self.n_words else 1)
-        found = sharded_search.best_hits(
+        found = best_hits(
             weighted, 16 * n_terms, sharded, n_shards, search, "cost double, doc_id bigint", k
         )
-        hits = sharded_search.ranked(found, F.col("hits"))
+        hits = ranked(found, F.col("hits"))
         return hits.select("query_id", "rank", "doc_id", (-F.col("cost")).alias("score"))
 
     def _weighted(self, texts: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def _search_shard(
     for batch in shard:
         for row in range(len(batch)):
             best.search(_weighed(batch.slice(row, 1), k1, b, mean_length))
-    return sharded_search.hit_lists(best.scores >= 0, cost=-best.scores, doc_id=best.doc_ids)
+    return hit_lists(best.scores >= 0, cost=-best.scores, doc_id=best.doc_ids)
 
 
 def _weighed(row: pa.RecordBatch, k1: float, b: float, mean_length: float) -> Segment:

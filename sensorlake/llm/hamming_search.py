@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm import sharded_search
 from sensorlake.llm.arrays import offsets_of, ranges
 from sensorlake.llm.frames import Batches, lowest_hashes
+from sensorlake.llm.sharded_search import best_hits, hit_lists, n_shards_for, ranked
 from sensorlake.operators.blocks import to_vector
 from sensorlake.scratch import checkpoint
 
@@ -81,14 +81,14 @@ class HashingIndex:
         usable = _usable(queries, id_column, vector_column).where(F.size("vector") == width)
         asked = checkpoint(usable.groupBy("id").agg(F.max("vector")).toDF("query_id", "vector"))
 
-        n_shards = sharded_search.n_shards_for(self.vectors, 8 * width * self.n_vectors)
+        n_shards = n_shards_for(self.vectors, 8 * width * self.n_vectors)
         sharded = self.vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
         fields = "beyond bigint, score double, vec_id bigint"
-        found = sharded_search.best_hits(
+        found = best_hits(
             asked, 8 * width * asked.count(), sharded, n_shards, search, fields, self.k
         )
         by_distance = F.sort_array(F.transform("hits", lambda hit: hit.dropFields("beyond")))
-        hits = sharded_search.ranked(found, by_distance)
+        hits = ranked(found, by_distance)
         return hits.select("query_id", "rank", "vec_id", "score")
 
 
@@ -208,4 +208,4 @@ def _search_shard(coder: Coder, k: int, queries: pa.RecordBatch, shard: Batches)
             first = np.lexsort(merged)[:k]
             vec_ids[query], scores[query], beyond[query] = (field[first] for field in merged)
     is_hit = beyond <= MOST_BITS
-    return sharded_search.hit_lists(is_hit, beyond=beyond, score=scores, vec_id=vec_ids)
+    return hit_lists(is_hit, beyond=beyond, score=scores, vec_id=vec_ids)

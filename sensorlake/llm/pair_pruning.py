@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from sensorlake.llm import components, minhash
+from sensorlake.llm import minhash
 from sensorlake.llm.arrays import owners, ranges, runs, slabs, unpack
+from sensorlake.llm.components import join_locally
 from sensorlake.llm.frames import Batches
 from sensorlake.operators.blocks import to_vector
 
@@ -66,7 +67,7 @@ class PairTests:
             for left, right, _ in self._verified(tiles):
                 np.add.at(n_near, place[left], copies[right])
                 np.add.at(n_near, place[right], copies[left])
-                parents = components.join_locally(parents, place[left], place[right])
+                parents = join_locally(parents, place[left], place[right])
             digests = pa.record_batch({"node": nodes, "root": nodes[parents], "n_near": n_near})
             yield digests.filter(n_near > 0)
 
