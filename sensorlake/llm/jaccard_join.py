@@ -71,9 +71,12 @@ class JaccardJoin:
             _, nodes = self._members_and_nodes(docs)
             firsts = self._classified(docs, nodes).where(F.col("handle") == F.col("first"))
             kept = checkpoint(firsts.select("handle"))
-        rows = docs.select(self._handle(), F.struct("*").alias("doc"))
-        # A kept row may be there more than once.
-        return rows.join(kept, "handle", "semi").dropDuplicates(["handle"]).select("doc.*")
+        # A kept row may be there more than once. With plain keys, dropping its repeats needs no
+        # shuffle beyond that of the join.
+        keys = {"id_hash": F.xxhash64("handle.id"), "checksum": F.col("handle.checksum")}
+        rows = docs.select(self._handle(), F.struct("*").alias("doc")).withColumns(keys)
+        chosen = rows.join(kept.withColumns(keys), list(keys), "semi")
+        return chosen.dropDuplicates(list(keys)).select("doc.*")
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different shingle sets, and which documents have each set.

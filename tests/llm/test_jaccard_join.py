@@ -10,9 +10,9 @@ import pytest
 from sensorlake.llm import components, jobs, minhash
 from sensorlake.llm.jaccard_join import JaccardJoin
 from sensorlake.llm.pair_pruning import PairTests
-from sensorlake.sources.tables import local_table
+from sensorlake.sources.tables import local_table, read_table
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import Doc, edited, frame, odd_rows, prose, spaced_words
+from tests.llm.corpus import Doc, edited, frame, odd_rows, plan_of, prose, spaced_words
 
 
 def shingles(text):
@@ -75,6 +75,13 @@ def test_deduplicating_keeps_one_whole_row_per_class(odd_docs):
     assert_rows(kept.select(*Doc._fields), expected)
 
 
+def test_picking_the_kept_rows_shuffles_them_once(spark, plant_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = JaccardJoin().deduplicate(read_table(session, plant_dir, "documents"))
+    assert plan_of(kept).index("Join") < plan_of(kept).index("Exchange")
+
+
 def test_no_documents_have_no_classes(no_docs):
     assert_rows(JaccardJoin().classes(no_docs), [])
 
