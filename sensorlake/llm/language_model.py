@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 from sensorlake.llm.arrays import offsets_of, ranges
 from sensorlake.llm.bloom import COUNT_OF_LEVEL
 from sensorlake.llm.frames import stored
-from sensorlake.llm.ngram_store import WORD_BIT, LookUp, NgramStore
+from sensorlake.llm.ngram_keys import WORD_BIT
+from sensorlake.llm.ngram_store import LookUp, NgramStore
 from sensorlake.llm.words import followed_by, word_hashes
 
 BROADCAST_LIMIT_BYTES = 256 << 20

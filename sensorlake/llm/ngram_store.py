@@ -6,7 +6,6 @@ send each shard its keys in one packed row, so a frequent n-gram costs one entry
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,25 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorlake.llm import bloom
-from sensorlake.llm.arrays import find, offsets_of, pack, runs, slabs, tally, unpack
+from sensorlake.llm.arrays import find, offsets_of, pack, slabs, tally, unpack
 from sensorlake.llm.frames import Batches, map_groups, stored, text_blocks
-
-# The key of a single word has this bit set, and that of a longer n-gram doesn't.
-WORD_BIT = np.uint64(1)
+from sensorlake.llm.ngram_keys import (
+    COUNTED_KEY_COLUMNS,
+    KEY_COLUMNS,
+    KeyLayout,
+    is_word,
+    pack_chosen,
+)
 
 _COUNTED_AT_ONCE_BYTES = 2 << 20
-_KEYS_PER_SHARD = 1 << 20
-_LEAST_SHARDS = 32
-_SHARDS_PER_TASK = 3
+_SHARDS_PER_TASK = 4
 _KEYS_BEFORE_MERGING = 1 << 21
 _KEYS_PER_PROBE = 1 << 16
 _PART_BYTES = 8 << 20
 
-# Keys travel as these three columns. The high bits of ascending keys repeat, and so compress.
-_KEY_FIELDS = np.dtype([("low", "<u4"), ("middle", "<u2"), ("high", "<u2")])
-# A count travels as one byte. This value says that it is listed in a further column.
-_LARGE_COUNT = 255
-
 
 class Counts(NamedTuple):
     """What the store knows of some keys: the level of each, and the exact count if it is a word."""
@@ -55,7 +51,7 @@ class NgramStore:
     """``shards`` has one row per shard that holds a key: ``shard, cells, words, counts``."""
 
     shards: DataFrame
-    n_shards: int
+    layout: KeyLayout
     n_bytes: int
     n_tokens: int
     n_words: int
@@ -65,30 +61,29 @@ class NgramStore:
         cls, texts: DataFrame, keys_of: KeysOf, about_n_keys: int, bits_per_pair: float
     ) -> NgramStore:
         """Count all keys of all blocks of ``texts``. ``about_n_keys`` only sets the shard size."""
-        n_shards = max(about_n_keys // _KEYS_PER_SHARD, _LEAST_SHARDS)
+        layout = KeyLayout.for_filter(about_n_keys, bits_per_pair)
 
         def count_blocks(batches: Batches) -> Batches:
             for block in text_blocks(batches, _COUNTED_AT_ONCE_BYTES):
-                yield _entries(n_shards, *tally(keys_of(block)))
+                yield layout.to_counted_rows(*tally(layout.fitted(keys_of(block))))
 
         def build(parts: Batches) -> Batches:
-            shard, keys, counts = _merged(parts)
-            is_word = (keys & WORD_BIT) > 0
+            shard, keys, counts = _merged(layout, parts)
+            words, word_counts = keys[is_word(keys)], counts[is_word(keys)]
             yield pa.record_batch(
                 {
                     "shard": [shard],
                     "cells": [bloom.build_shard(keys, counts, bits_per_pair).tobytes()],
-                    "words": [keys[is_word].tobytes()],
-                    "counts": [counts[is_word].tobytes()],
-                    "n_tokens": [counts[is_word].sum()],
-                    "n_words": [is_word.sum()],
+                    "words": [words.tobytes()],
+                    "counts": [word_counts.tobytes()],
+                    "n_tokens": [word_counts.sum()],
+                    "n_words": [len(words)],
                 }
             )
 
-        packed = (f"{name} binary" for name in (*_KEY_FIELDS.names, "counts", "large_counts"))
-        counted = texts.mapInArrow(count_blocks, ", ".join(["shard bigint", *packed]))
+        counted = texts.mapInArrow(count_blocks, COUNTED_KEY_COLUMNS)
         task = F.floor(F.col("shard") / _SHARDS_PER_TASK).cast("int")
-        dealt = counted.repartitionById(math.ceil(n_shards / _SHARDS_PER_TASK), task)
+        dealt = counted.repartitionById(layout.n_shards // _SHARDS_PER_TASK, task)
         schema = (
             "shard bigint, cells binary, words binary, counts binary,"
             " n_tokens bigint, n_words bigint"
@@ -98,7 +93,7 @@ class NgramStore:
         shards = stored(shards.withColumn("n_bytes", n_bytes))
         sizes = ["n_bytes", "n_tokens", "n_words"]
         totals = shards.agg(*(F.zeroifnull(F.sum(size)) for size in sizes)).first()
-        return cls(shards.drop(*sizes), n_shards, *totals)
+        return cls(shards.drop(*sizes), layout, *totals)
 
     def map_with_copy(
         self, texts: DataFrame, results_of: ResultsOf, schema: StructType
@@ -107,25 +102,25 @@ class NgramStore:
 
         The copy is made a part at a time, so that it is never all in this process's memory.
         """
-        context, n_shards = texts.sparkSession.sparkContext, self.n_shards
+        context, layout = texts.sparkSession.sparkContext, self.layout
         n_parts = self.n_bytes // _PART_BYTES + 1
-        first_shards = [part * n_shards // n_parts for part in range(n_parts + 1)]
+        first_shards = [part * layout.n_shards // n_parts for part in range(n_parts + 1)]
         parts = []
         for first, end in zip(first_shards, first_shards[1:]):
             rows = self.shards.where(F.col("shard").between(first, end - 1)).toArrow()
             parts.append(context.broadcast(tuple(_Part.of(rows.sort_by("shard").to_pylist()))))
 
         def look_up(keys: np.ndarray) -> Counts:
-            ends = np.searchsorted(_shard_of(keys, n_shards), first_shards[1:-1])
+            ends = np.searchsorted(layout.shard_of(keys), first_shards[1:-1])
             asked = zip(parts, np.split(keys, ends))
-            found = (_Part(*part.value).look_up(own, n_shards) for part, own in asked)
+            found = (_Part(*part.value).look_up(own, layout) for part, own in asked)
             return Counts(*map(np.concatenate, zip(*found)))
 
         def results(batches: Batches) -> Batches:
             # A worker that has been counting makes room before it loads the copy.
             pa.default_memory_pool().release_unused()
             for block in text_blocks(batches):
-                yield results_of(block, _once_per_key(look_up))
+                yield results_of(block, _once_per_key(layout, look_up))
 
         return texts.mapInArrow(results, schema)
 
@@ -136,21 +131,16 @@ class NgramStore:
 
         ``results_of`` must look up the keys that ``keys_of`` gives, in a single call.
         """
-        n_shards = self.n_shards
+        layout = self.layout
 
         def freeze(batches: Batches) -> Batches:
             for block in text_blocks(batches):
-                frozen = block.schema.serialize().to_pybytes() + block.serialize().to_pybytes()
-                yield pa.record_batch({"rows": [frozen]})
-
-        def thaw(rows: pa.Scalar) -> pa.RecordBatch:
-            return pa.ipc.open_stream(rows.as_py()).read_next_batch()
+                yield pa.record_batch({"rows": [_frozen(block)]})
 
         def ask(batches: Batches) -> Batches:
             for batch in batches:
                 for block, rows in zip(batch["block"], batch["rows"]):
-                    keys, _ = tally(keys_of(thaw(rows)))
-                    asked = _by_shard(_shard_of(keys, n_shards), keys=keys)
+                    asked = layout.to_rows(tally(layout.fitted(keys_of(_thawed(rows))))[0])
                     yield asked.append_column("block", pa.repeat(block, len(asked)))
 
         def answer(batches: Batches) -> Batches:
@@ -158,19 +148,30 @@ class NgramStore:
             for batch in batches:
                 if not batch["block"][0].is_valid:
                     part, batch = _Part.of(batch[:1].to_pylist()), batch[1:]
-                keys, lengths = unpack(batch["keys"], np.uint64)
-                levels, exact = (pack(found, lengths) for found in part.look_up(keys, n_shards))
-                asked = {"block": batch["block"], "shard": batch["shard"]}
-                yield pa.record_batch(asked | {"levels": levels, "exact": exact})
+                keys, lengths = layout.from_rows(batch)
+                found = part.look_up(keys, layout)
+                yield pa.record_batch(
+                    {
+                        "block": batch["block"],
+                        "shard": batch["shard"],
+                        "levels": pack(found.levels, lengths),
+                        "exact": pack_chosen(found.exact, is_word(keys), lengths),
+                    }
+                )
 
         def finish(batches: Batches) -> Batches:
             answers = pa.concat_batches(list(batches))
-            found = Counts(unpack(answers["levels"])[0], unpack(answers["exact"], np.int64)[0])
-            yield results_of(thaw(answers["rows"][0]), _once_per_key(lambda _: found))
+
+            def look_up(keys: np.ndarray) -> Counts:
+                exact = np.zeros(len(keys), np.int64)
+                exact[is_word(keys)] = unpack(answers["exact"], np.int64)[0]
+                return Counts(unpack(answers["levels"])[0], exact)
+
+            yield results_of(_thawed(answers["rows"][0]), _once_per_key(layout, look_up))
 
         blocks = texts.mapInArrow(freeze, "rows binary")
         blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-        requests = blocks.mapInArrow(ask, "shard bigint, keys binary, block bigint")
+        requests = blocks.mapInArrow(ask, f"{KEY_COLUMNS}, block bigint")
         # A shard's own row has no block and a block's own row no shard, so each sorts first.
         at_shards = requests.unionByName(self.shards, allowMissingColumns=True).repartition("shard")
         answered = "block bigint, shard bigint, levels binary, exact binary"
@@ -202,66 +203,51 @@ class _Part(NamedTuple):
             joined("counts", np.int64, bytes(8)),
         )
 
-    def look_up(self, keys: np.ndarray, n_shards: int) -> Counts:
+    def look_up(self, keys: np.ndarray, layout: KeyLayout) -> Counts:
         found = Counts(np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64))
         first_cell, n_cells = self.first_cells[:-1], np.diff(self.first_cells)
         for start in range(0, len(keys), _KEYS_PER_PROBE):
             some = slice(start, start + _KEYS_PER_PROBE)
-            shard = find(self.shards, _shard_of(keys[some], n_shards))
+            shard = find(self.shards, layout.shard_of(keys[some]))
             found.levels[some] = bloom.read_levels(
                 self.cells, keys[some], first_cell[shard], n_cells[shard]
             )
-        is_word = (keys & WORD_BIT) > 0
-        found.exact[is_word] = self.counts[find(self.words, keys[is_word])]
+        words = np.flatnonzero(is_word(keys))
+        found.exact[words] = self.counts[find(self.words, keys[words])]
         return found
 
 
-def _once_per_key(look_up_ascending: LookUp) -> LookUp:
+def _once_per_key(layout: KeyLayout, look_up_ascending: LookUp) -> LookUp:
     """A lookup of any keys, made of one that is given the distinct keys in ascending order."""
 
     def look_up(keys: np.ndarray) -> Counts:
-        distinct, places = np.unique(keys, return_inverse=True)
+        distinct, places = np.unique(layout.fitted(keys), return_inverse=True)
         return Counts(*(found[places] for found in look_up_ascending(distinct)))
 
     return look_up
 
 
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((keys >> 32) * n_shards >> 32).view(np.int64)
-
-
-def _by_shard(shards: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
-    """Values in the order of their ``shards``, as one packed row per shard."""
-    starts, lengths = runs(shards)
-    packed = {name: pack(column, lengths) for name, column in values.items()}
-    return pa.record_batch({"shard": shards[starts], **packed})
-
-
-def _entries(n_shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Ascending keys and their counts, which are nearly all small, as compact rows."""
-    fields = {name: keys.view(_KEY_FIELDS)[name] for name in _KEY_FIELDS.names}
-    shards, is_large = _shard_of(keys, n_shards), counts >= _LARGE_COUNT
-    rows = _by_shard(shards, **fields, counts=counts.clip(max=_LARGE_COUNT).astype(np.uint8))
-    n_large = np.add.reduceat(is_large, runs(shards)[0], dtype=np.int64)
-    return rows.append_column("large_counts", pack(counts[is_large], n_large))
+def _frozen(block: pa.RecordBatch) -> bytes:
+    """A block as one compressed value, which keeps its rows together and in their order."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+        writer.write_batch(block)
+    return sink.getvalue().to_pybytes()
 
 
-def _read_entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    counts = unpack(rows["counts"])[0].astype(np.int64)
-    counts[counts == _LARGE_COUNT] = unpack(rows["large_counts"], np.int64)[0]
-    keys = np.empty(len(counts), _KEY_FIELDS)
-    for name in _KEY_FIELDS.names:
-        keys[name] = unpack(rows[name], _KEY_FIELDS[name])[0]
-    return keys.view(np.uint64), counts
+def _thawed(rows: pa.Scalar) -> pa.RecordBatch:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(rows.as_py(), options=options).read_next_batch()
 
 
-def _merged(parts: Batches) -> tuple[int, np.ndarray, np.ndarray]:
+def _merged(layout: KeyLayout, parts: Batches) -> tuple[int, np.ndarray, np.ndarray]:
     """A shard, its distinct keys and their counts. Repeats are summed before they pile up."""
     waiting, n_waiting = [], 0
     for part in parts:
         for rows in slabs(unpack(part["counts"])[1], _KEYS_BEFORE_MERGING):
             if n_waiting >= _KEYS_BEFORE_MERGING:
                 waiting, n_waiting = [tally(*map(np.concatenate, zip(*waiting)))], 0
-            waiting.append(_read_entries(part[rows]))
+            waiting.append(layout.from_counted_rows(part[rows]))
             n_waiting += len(waiting[-1][0])
     return part["shard"][0].as_py(), *tally(*map(np.concatenate, zip(*waiting)))
