@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ _SHARDS_PER_TASK = 4
 _KEYS_BEFORE_MERGING = 1 << 21
 _KEYS_PER_PROBE = 1 << 16
 _PART_BYTES = 8 << 20
+# Requests are larger than their text. In this many waves, they need no more disk than counting did.
+_WAVES = 3
 
 
 class Counts(NamedTuple):
@@ -122,14 +125,15 @@ class NgramStore:
             for block in text_blocks(batches):
                 yield results_of(block, _once_per_key(layout, look_up))
 
-        return texts.mapInArrow(results, schema)
+        return stored(texts.mapInArrow(results, schema))
 
     def map_with_requests(
         self, texts: DataFrame, keys_of: KeysOf, results_of: ResultsOf, schema: StructType
     ) -> DataFrame:
         """The same results for a store of any size: keys go to their shards and counts come back.
 
-        ``results_of`` must look up the keys that ``keys_of`` gives, in a single call.
+        ``results_of`` must look up the keys that ``keys_of`` gives, in a single call. The blocks
+        ask in waves, and the shuffle files of one are freed before the next begins.
         """
         layout = self.layout
 
@@ -169,15 +173,19 @@ class NgramStore:
 
             yield results_of(_thawed(answers["rows"][0]), _once_per_key(layout, look_up))
 
+        def results(wave: DataFrame) -> DataFrame:
+            requests = wave.mapInArrow(ask, f"{KEY_COLUMNS}, block bigint")
+            # A shard's own row has no block and a block's own row no shard, so each sorts first.
+            at_shards = requests.unionByName(self.shards, allowMissingColumns=True)
+            columns = "block bigint, shard bigint, levels binary, exact binary"
+            found = map_groups(at_shards.repartition("shard"), "shard", ["block"], answer, columns)
+            at_blocks = found.unionByName(wave, allowMissingColumns=True).repartition("block")
+            return stored(map_groups(at_blocks, "block", ["shard"], finish, schema))
+
         blocks = texts.mapInArrow(freeze, "rows binary")
         blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
-        requests = blocks.mapInArrow(ask, f"{KEY_COLUMNS}, block bigint")
-        # A shard's own row has no block and a block's own row no shard, so each sorts first.
-        at_shards = requests.unionByName(self.shards, allowMissingColumns=True).repartition("shard")
-        answered = "block bigint, shard bigint, levels binary, exact binary"
-        answers = map_groups(at_shards, "shard", ["block"], answer, answered)
-        at_blocks = answers.unionByName(blocks, allowMissingColumns=True).repartition("block")
-        return map_groups(at_blocks, "block", ["shard"], finish, schema)
+        waves = (blocks.where(F.col("block") % _WAVES == wave) for wave in range(_WAVES))
+        return reduce(DataFrame.union, map(results, waves))
 
 
 class _Part(NamedTuple):
