@@ -16,7 +16,12 @@ from sensorlake.llm.arrays import scramble
 _LEVELS = 63
 # A pair sets three bits in each of two 64-bit cells. That is nearly as exact as six bits anywhere,
 # and touches memory a third as often.
-_SALTS = scramble(np.arange(1, 2 * _LEVELS + 1, dtype=np.uint64)).reshape(_LEVELS, 2)
+_FACTORS = scramble(np.arange(1, 2 * _LEVELS + 1, dtype=np.uint64)).reshape(_LEVELS, 2) | 1
+# Looking the three bits up is cheaper than drawing them.
+_N_PATTERNS = 1 << 12
+_PATTERNS = np.bitwise_or.reduce(
+    1 << (scramble(np.arange(3 * _N_PATTERNS, dtype=np.uint64)) & 63).reshape(3, _N_PATTERNS)
+)
 
 # The count that a level stands for: the geometric mean of its least and its greatest.
 COUNT_OF_LEVEL = np.sqrt(2.0 ** np.arange(-1, _LEVELS) * (2.0 ** np.arange(_LEVELS + 1) - 1))
@@ -26,10 +31,11 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_pair: float) -> n
     """The cells of a shard that holds these distinct keys, and is just large enough for them."""
     levels = np.frexp(counts)[1]
     cells = np.zeros(max(math.ceil(levels.sum() * bits_per_pair / 64), 1), np.uint64)
-    for level, salts in enumerate(_SALTS[: levels.max(initial=0)], 1):
-        for salt in salts:
-            np.bitwise_or.at(cells, *_cell_and_bits(keys, salt, np.uint64(len(cells))))
-        keys, levels = keys[levels > level], levels[levels > level]
+    for level, factors in enumerate(_FACTORS[: levels.max(initial=0)], 1):
+        for factor in factors:
+            np.bitwise_or.at(cells, *_cell_and_bits(keys, factor, np.uint64(len(cells))))
+        higher = np.flatnonzero(levels > level)
+        keys, levels = keys[higher], levels[higher]
     return cells
 
 
@@ -39,19 +45,24 @@ def read_levels(
     """The level of each key, whose shard is the ``n_cells`` of ``cells`` from ``first_cell`` on."""
     levels = np.zeros(len(keys), np.uint8)
     climbing, n_cells = np.arange(len(keys)), n_cells.astype(np.uint64)
-    for level, salts in enumerate(_SALTS, 1):
-        for salt in salts:
-            cell, bits = _cell_and_bits(keys[climbing], salt, n_cells[climbing])
-            climbing = climbing[(cells[first_cell[climbing] + cell] & bits) == bits]
-        if len(climbing) == 0:
+    for level, factors in enumerate(_FACTORS, 1):
+        is_held = np.ones(len(keys), bool)
+        for factor in factors:
+            cell, bits = _cell_and_bits(keys, factor, n_cells)
+            is_held &= (cells[first_cell + cell] & bits) == bits
+        held = np.flatnonzero(is_held)
+        if len(held) == 0:
             break
+        climbing, keys = climbing[held], keys[held]
+        first_cell, n_cells = first_cell[held], n_cells[held]
         levels[climbing] = level
     return levels
 
 
 def _cell_and_bits(
-    keys: np.ndarray, salt: np.uint64, n_cells: np.ndarray | np.uint64
+    keys: np.ndarray, factor: np.uint64, n_cells: np.ndarray | np.uint64
 ) -> tuple[np.ndarray, np.ndarray]:
-    drawn = scramble(keys + salt)
-    bits = 1 << (drawn & 63) | 1 << (drawn >> 6 & 63) | 1 << (drawn >> 12 & 63)
-    return ((drawn >> 32) * n_cells >> 32).view(np.int64), bits
+    """Keys are hashes already, so the high half of one product is random enough."""
+    drawn = keys * factor >> 32
+    bits = _PATTERNS[drawn.view(np.int64) & _N_PATTERNS - 1]
+    return (drawn * n_cells >> 32).view(np.int64), bits

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sensorlake.llm import bloom
 from sensorlake.llm.arrays import tally, unpack
 from sensorlake.llm.ngram_keys import WORD_BIT, KeyLayout, is_word
 
@@ -40,3 +41,13 @@ def test_in_a_full_shard_words_stay_apart_and_few_longer_ngrams_meet(about_n_key
     assert len(keys) > 0.9995 * len(hashes)
     rows = layout.to_rows(keys)
     assert [len(unpack(rows[name])[0]) for name in ("heads", "tails")] == [4 * len(keys), 0]
+
+
+@pytest.mark.parametrize("about_n_keys", [0, 10**9, 10**14])
+def test_a_full_shard_of_keys_without_tails_keeps_the_filters_error_rate(about_n_keys):
+    layout, n = KeyLayout.for_filter(about_n_keys, 8), 1 << 20
+    keys = layout.fitted(random_hashes(2 * n) >> layout.shard_bits & ~WORD_BIT)
+    cells = bloom.build_shard(*tally(keys[:n]), 8)
+    levels = bloom.read_levels(cells, keys, np.zeros(2 * n, int), np.full(2 * n, len(cells)))
+    assert levels[:n].min() == 1
+    assert (levels[:n] > 1).mean() < 0.03 and (levels[n:] > 0).mean() < 0.03
