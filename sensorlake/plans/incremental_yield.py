@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sensorlake.concurrency import side_by_side
 from sensorlake.functions.labels import PASS, percentage
 from sensorlake.functions.times import month_of
-from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.plans.label_merge import apply_changes, loaded_results, result_changes
 from sensorlake.scratch import checkpoint, spill, temporary_spills
 from sensorlake.sources.zones import Zone
@@ -22,8 +21,6 @@ from sensorlake.sources.zones import Zone
 CURRENT_YIELD = "current_yield_by_month"
 COUNTED_RESULTS = "counted_results"
 
-_BYTES_PER_KEY = 32
-
 
 def start_current_yield(gold: Zone, raw_labels: DataFrame) -> None:
     """Start anew from the loaded labels. Those without a valid time don't count."""
@@ -44,6 +41,8 @@ def follow_feed(gold: Zone, feed: DataFrame) -> None:
     checksum = F.sum(F.xxhash64("message_id").cast("decimal(38,0)")).cast("string")
     arrived = sorted(feed.groupBy("received_in").agg(checksum, F.count("*")).collect())
     due = [month for month, total, _ in arrived if applied.get(month) != total]
+    if not due:
+        return
     with temporary_spills(gold.spark):
         by_month = spill(feed.where(F.col("received_in").isin(due)), "received_in")
         for month, total, n_messages in arrived:
@@ -57,11 +56,8 @@ def update_current_yield(
     gold: Zone, messages: DataFrame, n_messages: int | None = None, **notes: str
 ) -> None:
     """Apply a batch of the label feed to the months that it affects. Safe to repeat."""
-    key_bytes = _BYTES_PER_KEY * (n_messages or messages.count())
-    keys = broadcast_if_small(messages.select("row_id"), key_bytes)
     with gold.release(**notes) as release:
-        concerned = release.read(COUNTED_RESULTS).join(keys, "row_id", "left_semi")
-        changes = checkpoint(result_changes(concerned, messages))
+        changes = checkpoint(result_changes(release.read(COUNTED_RESULTS), messages, n_messages))
         corrections = changes.select(F.inline(F.array(_count("", 1), _count("old_", -1)))).where(
             F.col("month").isNotNull()
         )

@@ -11,7 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.concurrency import side_by_side
 from sensorlake.functions.times import month_of, parse_test_time
+from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.plans.quarantine import quarantine_messages
 from sensorlake.scratch import checkpoint
 from sensorlake.sources.zones import Release, Zone
@@ -20,6 +22,7 @@ MERGED_LABELS = "merged_labels"
 REJECTED_LABEL_MESSAGES = "rejected_label_messages"
 
 _NO_MONTH = "undated"
+_BYTES_PER_KEY = 32
 
 
 def start_merged_labels(bronze: Zone, raw_labels: DataFrame) -> None:
@@ -33,11 +36,19 @@ def merge_labels(bronze: Zone, messages: DataFrame) -> None:
     reason = F.when(F.col("row_id").isNull(), "no_row_id").when(
         parse_test_time("ts_text").isNull(), "no_valid_time"
     )
-    with bronze.release() as release:
+    judged = messages.withColumn("reason", reason)
+
+    def merge(release: Release) -> None:
         changes = checkpoint(result_changes(release.read(MERGED_LABELS), messages))
         touched = changes.select(F.explode(F.array("month", "old_month"))).dropna().distinct()
         apply_changes(release, MERGED_LABELS, changes, [month for (month,) in touched.collect()])
-        quarantine_messages(release, REJECTED_LABEL_MESSAGES, messages.withColumn("reason", reason))
+
+    with bronze.release() as release:
+        side_by_side(
+            bronze.spark,
+            lambda: merge(release),
+            lambda: quarantine_messages(release, REJECTED_LABEL_MESSAGES, judged),
+        )
 
 
 def loaded_results(raw_labels: DataFrame) -> DataFrame:
@@ -50,12 +61,20 @@ def sent_results(messages: DataFrame) -> DataFrame:
     return _as_results(messages).dropna(subset=["row_id", "tested_at"])
 
 
-def result_changes(results: DataFrame, messages: DataFrame) -> DataFrame:
+def result_changes(
+    results: DataFrame, messages: DataFrame, n_messages: int | None = None
+) -> DataFrame:
     """The results in ``messages`` that win, each with the ``old_label`` and ``old_month`` it ends.
 
     The later test time wins. On equal times a message beats a loaded label, and a higher message
     id a lower one. A message never beats itself, so a repeated batch yields no changes.
+
+    The messages are counted, unless the caller knows ``n_messages``. If their ids fit a broadcast,
+    only the stored results of those units are shuffled.
     """
+    key_bytes = _BYTES_PER_KEY * (n_messages or messages.count())
+    keys = broadcast_if_small(messages.select("row_id").distinct(), key_bytes)
+    concerned = results.join(keys, "row_id", "left_semi")
     newest = (
         sent_results(messages)
         .groupBy("row_id")
@@ -64,7 +83,7 @@ def result_changes(results: DataFrame, messages: DataFrame) -> DataFrame:
     new_time, old_time = F.col("new.tested_at"), F.col("tested_at")
     later_message = F.col("message_id").isNull() | (F.col("new.message_id") > F.col("message_id"))
     return (
-        newest.join(results, "row_id", "left")
+        newest.join(concerned, "row_id", "left")
         .where(old_time.isNull() | (new_time > old_time) | ((new_time == old_time) & later_message))
         .select(
             "row_id", "new.*", F.col("label").alias("old_label"), F.col("month").alias("old_month")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sensorlake.functions.tokens import readings_of, tokens
 from sensorlake.models import fail_risk
 from sensorlake.monitoring import shifts, yields
-from sensorlake.operators import cleaning
+from sensorlake.operators import cleaning, joins
 from sensorlake.operators.layout import present_cells, sensor_columns
-from sensorlake.plans import gold, incremental_yield, silver
+from sensorlake.plans import gold, incremental_yield, label_merge, silver
 from sensorlake.profiling import audits, distributions
 from sensorlake.selection import filters
+from sensorlake.session import unless_set
 from sensorlake.sources.tables import local_table, read_table
 
 
@@ -115,3 +116,17 @@ def test_each_month_of_a_feed_is_read_from_files_of_its_own(
     incremental_yield.follow_feed(lake.gold, read_table(spark, awkward_dir, "label_feed"))
     months = [re.search(r"PartitionFilters: .* = (2024-\d\d)", plan)[1] for plan in plans]
     assert months == ["2024-01", "2024-02", "2024-05"]
+
+
+def test_a_small_batch_of_labels_picks_its_stored_results_before_any_shuffle(
+    spark, awkward_dir, plan_of, monkeypatch
+):
+    results = label_merge.loaded_results(read_table(spark, awkward_dir, "raw_labels"))
+    messages = read_table(spark, awkward_dir, "label_feed")
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        of_small_batch = label_merge.result_changes(results, messages)
+        assert "BroadcastHashJoin LeftSemi" in plan_of(of_small_batch)
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+        of_large_batch = label_merge.result_changes(results, messages)
+        assert "Broadcast" not in plan_of(of_large_batch)
+        assert set(of_small_batch.collect()) == set(of_large_batch.collect()) != set()
