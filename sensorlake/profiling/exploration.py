@@ -48,7 +48,3 @@ def explore_files(reports: Zone, sensor_path: str, label_path: str) -> DataFrame
     for table in (*previews, MISSING_BY_SENSOR, *summaries):
         log_report(table, release.read(table))
     return release.read(FILE_PROFILE)
-
-
-def _first(lines: DataFrame) -> DataFrame:
-    return lines.orderBy("delivery_id", "row_no").limit(PREVIEW_ROWS)
