@@ -104,8 +104,11 @@ def _first_buckets(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's buckets: their extent, and how many of the group's values lie ``below``."""
     group = Window.partitionBy(*keys).orderBy("low")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Spark's fastest table places a key by its low bits, which are 0 in all these numbers. Hashing
+    # spreads them, and merges no two, since it maps 64 bits one to one.
+    bucket = F.xxhash64(_leading_bits(F.col("value")))
     return (
-        cells.groupBy(*keys, _leading_bits(F.col("value")).alias("bucket"))
+        cells.groupBy(*keys, bucket.alias("bucket"))
         .agg(*_bucket_extent(cells))
         .withColumns(
             {
