@@ -133,3 +133,22 @@ def test_cleaning_ignores_partitioning_and_changes_nothing_the_second_time(spark
     assert sensor_map.medians == pytest.approx([np.median(present(x)) for x in readings.T[kept]])
     assert second_map.null_ratios == [0.0] * len(kept)
     assert rows_of(cleaned.select(second_map.filled())) == rows_of(cleaned)
+
+
+def test_the_covariation_of_all_training_sets_takes_one_pass(spark):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rng, n_read = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    folds = rng.integers(3, size=300, dtype=np.int32)
+    readings = rng.normal(size=(300, 4)) + folds[:, None]
+    units = packed_frame(spark, readings, fold=folds).repartition(3)
+    measured = Covariation.measure_without(units.mapInArrow(counted, units.schema), 4, 3, range(3))
+
+    assert n_read.value == len(readings)
+    for held_out, covariation in enumerate(measured):
+        others = readings[folds != held_out]
+        assert covariation.n_units == len(others)
+        assert np.allclose(covariation.products / (len(others) - 1), np.cov(others.T))
