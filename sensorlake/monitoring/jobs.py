@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.functions.times import DAY_FIRST
 from sensorlake.monitoring import drift, limits, shifts, tools, yields
 from sensorlake.plans.gold import TOP_SENSORS
 from sensorlake.sources.tables import TableFolder, read_table
@@ -58,10 +59,10 @@ def fail_rate_by_sensor_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.fail_rate_by_decile(read_table(spark, data_dir, "tested_units"))
 
 
-def first_pass_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_pass_yield(spark: SparkSession, data_dir: str, ts_format: str = DAY_FIRST) -> DataFrame:
     """Compare each month's yield at the first test with its yield after retests."""
     tables = TableFolder(spark, data_dir)
-    return yields.first_pass_yield(tables.read("raw_labels"), tables.read("label_feed"))
+    return yields.first_pass_yield(tables.read("raw_labels"), tables.read("label_feed"), ts_format)
 
 
 def sensor_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.labels import FAIL, PASS, has_result, is_fail, percentage, result_counts
-from sensorlake.functions.times import month_of
+from sensorlake.functions.times import DAY_FIRST, month_of
 from sensorlake.operators.numbering import number_rows
 from sensorlake.plans.label_merge import loaded_results, sent_results
 from sensorlake.scratch import checkpoint
@@ -77,7 +77,9 @@ def daily_control_chart(
     )
 
 
-def first_pass_yield(raw_labels: DataFrame, label_feed: DataFrame) -> DataFrame:
+def first_pass_yield(
+    raw_labels: DataFrame, label_feed: DataFrame, ts_format: str = DAY_FIRST
+) -> DataFrame:
     """Yield by each unit's first result and by its last, per month of the first test.
 
     Retests lift the final yield without the process being any better, so the two belong side by
@@ -88,9 +90,9 @@ def first_pass_yield(raw_labels: DataFrame, label_feed: DataFrame) -> DataFrame:
     latest_first = F.struct("tested_at", message_id.isNull(), F.bitwise_not(message_id), "label")
     first, last = F.col("first.label"), F.col("last.label")
     return (
-        loaded_results(raw_labels)
+        loaded_results(raw_labels, ts_format)
         .dropna(subset="tested_at")
-        .union(sent_results(label_feed))
+        .union(sent_results(label_feed, ts_format))
         .groupBy("row_id")
         .agg(F.min(latest_first).alias("first"), F.max(result).alias("last"))
         .groupBy(month_of("first.tested_at").alias("month"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.concurrency import side_by_side
 from sensorlake.functions.labels import PASS, percentage
-from sensorlake.functions.times import month_of
+from sensorlake.functions.times import DAY_FIRST, month_of
 from sensorlake.plans.label_merge import apply_changes, loaded_results, result_changes
 from sensorlake.scratch import checkpoint, spill, temporary_spills
 from sensorlake.sources.zones import Zone
@@ -22,16 +22,16 @@ CURRENT_YIELD = "current_yield_by_month"
 COUNTED_RESULTS = "counted_results"
 
 
-def start_current_yield(gold: Zone, raw_labels: DataFrame) -> None:
+def start_current_yield(gold: Zone, raw_labels: DataFrame, ts_format: str = DAY_FIRST) -> None:
     """Start anew from the loaded labels. Those without a valid time don't count."""
-    results = loaded_results(raw_labels).where(F.col("tested_at").isNotNull())
+    results = loaded_results(raw_labels, ts_format).where(F.col("tested_at").isNotNull())
     with gold.release(applied="{}") as release:
         release.replace(COUNTED_RESULTS, results, partition_by="month")
         counted = release.read(COUNTED_RESULTS).select(F.inline(F.array(_count("", 1))))
         release.replace(CURRENT_YIELD, _add_up(counted), partition_by="month")
 
 
-def follow_feed(gold: Zone, feed: DataFrame) -> None:
+def follow_feed(gold: Zone, feed: DataFrame, ts_format: str = DAY_FIRST) -> None:
     """Apply the label feed, one month of arrival at a time, but no month that is as it last was.
 
     Each release notes a checksum of the messages of every month applied so far.
@@ -49,15 +49,21 @@ def follow_feed(gold: Zone, feed: DataFrame) -> None:
             if month in due:
                 applied[month] = total
                 batch = by_month.where(F.col("received_in") == month)
-                update_current_yield(gold, batch, n_messages, applied=json.dumps(applied))
+                note = json.dumps(applied)
+                update_current_yield(gold, batch, ts_format, n_messages, applied=note)
 
 
 def update_current_yield(
-    gold: Zone, messages: DataFrame, n_messages: int | None = None, **notes: str
+    gold: Zone,
+    messages: DataFrame,
+    ts_format: str = DAY_FIRST,
+    n_messages: int | None = None,
+    **notes: str,
 ) -> None:
     """Apply a batch of the label feed to the months that it affects. Safe to repeat."""
     with gold.release(**notes) as release:
-        changes = checkpoint(result_changes(release.read(COUNTED_RESULTS), messages, n_messages))
+        results = release.read(COUNTED_RESULTS)
+        changes = checkpoint(result_changes(results, messages, ts_format, n_messages))
         corrections = changes.select(F.inline(F.array(_count("", 1), _count("old_", -1)))).where(
             F.col("month").isNotNull()
         )

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.literals import array_literal
 from sensorlake.functions.readings import missing_among
+from sensorlake.functions.times import DAY_FIRST
 from sensorlake.operators import layout
-from sensorlake.operators.cleaning import CleaningRules, SensorMap, clean_per_group, imputed_cells
+from sensorlake.operators.cleaning import (
+    MAX_MISSING_RATIO,
+    CleaningRules,
+    SensorMap,
+    clean_per_group,
+    imputed_cells,
+)
 from sensorlake.plans import (
     bronze,
     frozen_silver,
@@ -55,20 +62,23 @@ def silver_transform(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
-    rules: CleaningRules = CleaningRules(),
+    max_missing: float = MAX_MISSING_RATIO,
+    tolerance: float = 0.0,
+    ts_format: str = DAY_FIRST,
 ) -> DataFrame:
     """Run the silver stage on the bronze tables, and return the silver table."""
-    zone = Lake.at(spark, lake_dir).silver
+    zone, rules = Lake.at(spark, lake_dir).silver, CleaningRules(max_missing, tolerance, ts_format)
     silver.run_silver(TableFolder(spark, data_dir), zone, rules)
     return silver.packed(zone.read(silver.SILVER_DATA))
 
 
 def approx_silver_transform(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, ts_format: str = DAY_FIRST
 ) -> DataFrame:
     """Run the silver stage with nearly exact medians, which take a single scan of the matrix."""
-    rules = CleaningRules(median_tolerance=MEDIAN_TOLERANCE)
-    return silver_transform(spark, data_dir, lake_dir, rules)
+    return silver_transform(
+        spark, data_dir, lake_dir, tolerance=MEDIAN_TOLERANCE, ts_format=ts_format
+    )
 
 
 def silver_sensor_map(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -78,13 +88,13 @@ def silver_sensor_map(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def silver_quality_report(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, ts_format: str = DAY_FIRST
 ) -> DataFrame:
     """Publish what cleaning does to the bronze tables, without writing the silver table."""
     tables = TableFolder(spark, data_dir)
     sensors = tables.read("raw_sensors")
     sensor_map = SensorMap.fit(sensors)
-    units = silver.clean_and_pair(sensors, tables.read("raw_labels"), sensor_map)
+    units = silver.clean_and_pair(sensors, tables.read("raw_labels"), sensor_map, ts_format)
     quality = units.agg(*silver.quality_measures(sensor_map))
     return Lake.at(spark, lake_dir).silver.publish(silver.QUALITY_REPORT, quality)
 
@@ -155,12 +165,14 @@ def gold_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return Lake.at(spark, lake_dir).gold.publish(gold.SUMMARY, totals)
 
 
-def label_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def label_upsert(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, ts_format: str = DAY_FIRST
+) -> DataFrame:
     """Merge the label feed into the bronze labels, keeping each unit's latest result."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).bronze
     if not zone.has(label_merge.MERGED_LABELS):
-        label_merge.start_merged_labels(zone, tables.read("raw_labels"))
-    label_merge.merge_labels(zone, tables.read("label_feed"))
+        label_merge.start_merged_labels(zone, tables.read("raw_labels"), ts_format)
+    label_merge.merge_labels(zone, tables.read("label_feed"), ts_format)
     return zone.read(label_merge.MERGED_LABELS).drop("month")
 
 
@@ -174,11 +186,11 @@ def reading_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 
 def gold_yield_incremental(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, ts_format: str = DAY_FIRST
 ) -> DataFrame:
     """Bring the stored monthly yield up to date, one month of received results at a time."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).gold
     if not zone.has(incremental_yield.CURRENT_YIELD):
-        incremental_yield.start_current_yield(zone, tables.read("raw_labels"))
-    incremental_yield.follow_feed(zone, tables.read("label_feed"))
+        incremental_yield.start_current_yield(zone, tables.read("raw_labels"), ts_format)
+    incremental_yield.follow_feed(zone, tables.read("label_feed"), ts_format)
     return zone.read(incremental_yield.CURRENT_YIELD)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.concurrency import side_by_side
-from sensorlake.functions.times import month_of, parse_test_time
+from sensorlake.functions.times import DAY_FIRST, month_of, parse_test_time
 from sensorlake.operators.joins import broadcast_if_small
 from sensorlake.plans.quarantine import quarantine_messages
 from sensorlake.scratch import checkpoint
@@ -25,21 +25,21 @@ _NO_MONTH = "undated"
 _BYTES_PER_KEY = 32
 
 
-def start_merged_labels(bronze: Zone, raw_labels: DataFrame) -> None:
+def start_merged_labels(bronze: Zone, raw_labels: DataFrame, ts_format: str = DAY_FIRST) -> None:
     """Start the merged table anew, as a copy of the loaded labels."""
     with bronze.release() as release:
-        release.replace(MERGED_LABELS, loaded_results(raw_labels), partition_by="month")
+        release.replace(MERGED_LABELS, loaded_results(raw_labels, ts_format), partition_by="month")
 
 
-def merge_labels(bronze: Zone, messages: DataFrame) -> None:
+def merge_labels(bronze: Zone, messages: DataFrame, ts_format: str = DAY_FIRST) -> None:
     """Apply a batch of the label feed. Batches may come in any order and more than once."""
     reason = F.when(F.col("row_id").isNull(), "no_row_id").when(
-        parse_test_time("ts_text").isNull(), "no_valid_time"
+        parse_test_time("ts_text", ts_format).isNull(), "no_valid_time"
     )
     judged = messages.withColumn("reason", reason)
 
     def merge(release: Release) -> None:
-        changes = checkpoint(result_changes(release.read(MERGED_LABELS), messages))
+        changes = checkpoint(result_changes(release.read(MERGED_LABELS), messages, ts_format))
         touched = changes.select(F.explode(F.array("month", "old_month"))).dropna().distinct()
         apply_changes(release, MERGED_LABELS, changes, [month for (month,) in touched.collect()])
 
@@ -51,18 +51,21 @@ def merge_labels(bronze: Zone, messages: DataFrame) -> None:
         )
 
 
-def loaded_results(raw_labels: DataFrame) -> DataFrame:
+def loaded_results(raw_labels: DataFrame, ts_format: str = DAY_FIRST) -> DataFrame:
     """Bronze labels as a results table. They came in no message."""
-    return _as_results(raw_labels.withColumn("message_id", F.lit(None).cast("bigint")))
+    return _as_results(raw_labels.withColumn("message_id", F.lit(None).cast("bigint")), ts_format)
 
 
-def sent_results(messages: DataFrame) -> DataFrame:
+def sent_results(messages: DataFrame, ts_format: str = DAY_FIRST) -> DataFrame:
     """The messages of the label feed that name a unit and a valid time, as results."""
-    return _as_results(messages).dropna(subset=["row_id", "tested_at"])
+    return _as_results(messages, ts_format).dropna(subset=["row_id", "tested_at"])
 
 
 def result_changes(
-    results: DataFrame, messages: DataFrame, n_messages: int | None = None
+    results: DataFrame,
+    messages: DataFrame,
+    ts_format: str = DAY_FIRST,
+    n_messages: int | None = None,
 ) -> DataFrame:
     """The results in ``messages`` that win, each with the ``old_label`` and ``old_month`` it ends.
 
@@ -76,7 +79,7 @@ def result_changes(
     keys = broadcast_if_small(messages.select("row_id").distinct(), key_bytes)
     concerned = results.join(keys, "row_id", "left_semi")
     newest = (
-        sent_results(messages)
+        sent_results(messages, ts_format)
         .groupBy("row_id")
         .agg(F.max(F.struct("tested_at", "message_id", "label", "month")).alias("new"))
     )
@@ -101,8 +104,8 @@ def apply_changes(
         release.replace_partitions(table, merged, "month", months)
 
 
-def _as_results(labels: DataFrame) -> DataFrame:
+def _as_results(labels: DataFrame, ts_format: str) -> DataFrame:
     results = labels.select(
-        "row_id", "label", parse_test_time("ts_text").alias("tested_at"), "message_id"
+        "row_id", "label", parse_test_time("ts_text", ts_format).alias("tested_at"), "message_id"
     )
     return results.withColumn("month", F.coalesce(month_of("tested_at"), F.lit(_NO_MONTH)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.labels import percentage
 from sensorlake.functions.readings import is_missing
-from sensorlake.functions.times import as_event_time, parse_test_time
+from sensorlake.functions.times import DAY_FIRST, as_event_time, parse_test_time
 from sensorlake.operators.quantiles import quantiles
 from sensorlake.scratch import checkpoint
 
@@ -16,7 +16,9 @@ DELAY_SHARES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99, "max_hour
 _MICROSECONDS_PER_HOUR = 3.6e9
 
 
-def delay_profile(label_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:
+def delay_profile(
+    label_feed: DataFrame, reading_feed: DataFrame, ts_format: str = DAY_FIRST
+) -> DataFrame:
     """Exact quantiles of the hours from test or measurement to arrival, for each feed.
 
     They show what a limit on lateness would cost. Messages without a valid time are left out.
@@ -27,7 +29,7 @@ def delay_profile(label_feed: DataFrame, reading_feed: DataFrame) -> DataFrame:
         delay = (end - start) / _MICROSECONDS_PER_HOUR
         return feed.select(F.lit(name).alias("feed"), "message_id", delay.alias("value"))
 
-    labels = delays("labels", label_feed, parse_test_time("ts_text"))
+    labels = delays("labels", label_feed, parse_test_time("ts_text", ts_format))
     readings = delays("readings", reading_feed, F.col("measured_at"))
     messages = checkpoint(labels.union(readings).dropna().distinct().drop("message_id"))
     return quantiles(messages, ["feed"], DELAY_SHARES).withColumnRenamed("n", "n_messages")

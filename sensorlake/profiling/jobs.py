@@ -32,10 +32,10 @@ def missing_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.threshold_sweep(_gaps(spark, data_dir))
 
 
-def missing_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_by_month(spark: SparkSession, data_dir: str, ts_format: str = DAY_FIRST) -> DataFrame:
     """Find the months in which a sensor was out."""
     labels = read_table(spark, data_dir, "raw_labels")
-    return missing.missing_by_month(_gaps(spark, data_dir), labels)
+    return missing.missing_by_month(_gaps(spark, data_dir), labels, ts_format=ts_format)
 
 
 def missing_pattern_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +104,10 @@ def repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_units(read_table(spark, data_dir, "raw_sensors"))
 
 
-def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_delay_profile(spark: SparkSession, data_dir: str, ts_format: str = DAY_FIRST) -> DataFrame:
     """Show how long labels and readings take to arrive."""
     tables = TableFolder(spark, data_dir)
-    return feeds.delay_profile(tables.read("label_feed"), tables.read("reading_feed"))
+    return feeds.delay_profile(tables.read("label_feed"), tables.read("reading_feed"), ts_format)
 
 
 def sensor_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:

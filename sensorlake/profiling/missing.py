@@ -13,7 +13,7 @@ from sensorlake.functions.fingerprints import set_fingerprint
 from sensorlake.functions.labels import has_result, is_fail, percentage, result_counts, yield_rate
 from sensorlake.functions.literals import array_literal, positions
 from sensorlake.functions.readings import is_missing, missing_among
-from sensorlake.functions.times import month_of, parse_test_time
+from sensorlake.functions.times import DAY_FIRST, month_of, parse_test_time
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
 from sensorlake.operators.layout import all_cells
 from sensorlake.operators.moments import for_every_sensor
@@ -156,13 +156,17 @@ def threshold_sweep(gaps: Gaps, thresholds_pct: Sequence[int] = THRESHOLDS_PCT)
 
 
 def missing_by_month(
-    gaps: Gaps, labels: DataFrame, max_missing_ratio: float = MAX_MISSING_RATIO
+    gaps: Gaps,
+    labels: DataFrame,
+    max_missing_ratio: float = MAX_MISSING_RATIO,
+    ts_format: str = DAY_FIRST,
 ) -> DataFrame:
     """Missing ratios per test month.
 
     ``hidden_outage`` marks a month in which a sensor that cleaning keeps was too sparse to keep.
     """
-    months = labels.select("row_id", month_of(parse_test_time("ts_text")).alias("month")).dropna()
+    month = month_of(parse_test_time("ts_text", ts_format)).alias("month")
+    months = labels.select("row_id", month).dropna()
     null_ratio = F.col("n_missing") / F.col("n_units")
     kept = gaps.null_ratio_of(F.col("sensor_idx")) < max_missing_ratio
     return gaps.by_sensor_within(months, "month").withColumns(

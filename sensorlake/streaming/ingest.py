@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sensorlake.functions.times import parse_test_time
+from sensorlake.functions.times import DAY_FIRST, parse_test_time
 from sensorlake.operators import parsing
 from sensorlake.operators.cleaning import SensorMap
 from sensorlake.operators.layout import widen
@@ -71,6 +71,7 @@ def pair_into_silver(
     sensor_map: SensorMap,
     zone: Zone,
     window: timedelta = PAIRING_WINDOW,
+    ts_format: str = DAY_FIRST,
 ) -> DataStreamWriter:
     """Append a cleaned unit to silver once its readings and its label have both been loaded.
 
@@ -84,7 +85,7 @@ def pair_into_silver(
     results = labels.select(
         "row_id",
         "label",
-        parse_test_time("ts_text").alias("tested_at"),
+        parse_test_time("ts_text", ts_format).alias("tested_at"),
         F.col("loaded_at").alias("label_loaded"),
     )
     unit_loaded, label_loaded, reach = F.col("unit_loaded"), F.col("label_loaded"), F.lit(window)

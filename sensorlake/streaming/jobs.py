@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.functions.times import DAY_FIRST
 from sensorlake.operators.cleaning import SensorMap
 from sensorlake.operators.layout import present_cells
 from sensorlake.operators.moments import sensor_moments
@@ -26,7 +27,11 @@ BATCH_FILES = 1000
 
 
 def stream_silver_join(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
+    ts_format: str = DAY_FIRST,
 ) -> DataFrame:
     """Pair arriving units with their labels, cleaned by the sensor map of the first run."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("silver")
@@ -34,16 +39,21 @@ def stream_silver_join(
         zone.publish(silver.SENSOR_MAP, SensorMap.fit(tables.read("raw_sensors")).to_frame(spark))
     sensor_map = SensorMap.from_frame(zone.read(silver.SENSOR_MAP))
     sensors, labels = (tables.stream(name, batch_files) for name in ("raw_sensors", "raw_labels"))
-    catch_up(ingest.pair_into_silver(sensors, labels, sensor_map, zone))
+    catch_up(ingest.pair_into_silver(sensors, labels, sensor_map, zone, ts_format=ts_format))
     return silver.packed(zone.read(silver.SILVER_DATA))
 
 
 def stream_yield_by_month(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, batch_files: int = BATCH_FILES
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    batch_files: int = BATCH_FILES,
+    ts_format: str = DAY_FIRST,
 ) -> DataFrame:
     """Keep monthly test counts and yield current from the label feed."""
     tables, zone = TableFolder(spark, data_dir), Lake.at(spark, lake_dir).stream("monthly_yield")
-    catch_up(monitors.track_monthly_yield(tables.stream("label_feed", batch_files), zone))
+    feed = tables.stream("label_feed", batch_files)
+    catch_up(monitors.track_monthly_yield(feed, zone, ts_format=ts_format))
     return zone.read(monitors.TESTS_BY_MONTH)
 
 

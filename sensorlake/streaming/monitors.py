@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorlake.functions.labels import has_result, percentage, result_counts
 from sensorlake.functions.readings import is_missing, nan_to_null
-from sensorlake.functions.times import as_event_time, month_of, parse_test_time
+from sensorlake.functions.times import DAY_FIRST, as_event_time, month_of, parse_test_time
 from sensorlake.monitoring.limits import LIMIT_SIGMAS
 from sensorlake.monitoring.shifts import name_class_means
 from sensorlake.operators.cleaning import MAX_MISSING_RATIO
@@ -54,10 +54,10 @@ def once_per_message(feed: DataFrame, disorder: str | None = None) -> DataFrame:
 
 
 def track_monthly_yield(
-    feed: DataFrame, zone: Zone, disorder: str | None = None
+    feed: DataFrame, zone: Zone, disorder: str | None = None, ts_format: str = DAY_FIRST
 ) -> DataStreamWriter:
     """Keep each month's number of tests and yield. Retests count as tests of their own."""
-    month = month_of(parse_test_time("ts_text")).alias("month")
+    month = month_of(parse_test_time("ts_text", ts_format)).alias("month")
     dated = feed.select("message_id", "received_at", "label", month).dropna(subset="month")
 
     def update(batch: DataFrame, release: Release) -> None:

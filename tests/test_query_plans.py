@@ -10,6 +10,7 @@ from sensorlake.models import fail_risk
 from sensorlake.monitoring import shifts, yields
 from sensorlake.operators import cleaning, joins
 from sensorlake.operators.layout import present_cells, sensor_columns
+from sensorlake.operators.numbering import number_rows
 from sensorlake.plans import gold, incremental_yield, label_merge, silver
 from sensorlake.profiling import audits, distributions
 from sensorlake.selection import filters
@@ -108,7 +109,7 @@ def test_the_quality_report_and_fingerprints_shuffle_no_readings(spark, plant_di
 def test_each_month_of_a_feed_is_read_from_files_of_its_own(
     spark, lake, awkward_dir, plan_of, monkeypatch
 ):
-    def note_plan(zone, batch, n_messages, **notes) -> None:
+    def note_plan(zone, batch, ts_format, n_messages, **notes) -> None:
         plans.append(plan_of(batch))
 
     plans = []
@@ -130,3 +131,16 @@ def test_a_small_batch_of_labels_picks_its_stored_results_before_any_shuffle(
         of_large_batch = label_merge.result_changes(results, messages)
         assert "Broadcast" not in plan_of(of_large_batch)
         assert set(of_small_batch.collect()) == set(of_large_batch.collect()) != set()
+
+
+def test_pairing_sorts_once_and_without_the_text(spark, awkward_dir, plan_of, monkeypatch):
+    def note_columns(rows, *arguments):
+        sorted_columns.append(sorted(rows.columns))
+        return number_rows(rows, *arguments)
+
+    sorted_columns = []
+    monkeypatch.setattr(audits, "number_rows", note_columns)
+    lines = (read_table(spark, awkward_dir, name) for name in ("sensor_lines", "label_lines"))
+    plan = plan_of(audits.pair_by_position(*lines))
+    assert sorted_columns == [["delivery_id", "is_sensor", "line_no"]]
+    assert not re.search("rangepartitioning|line_text", plan)
