@@ -7,10 +7,12 @@ full only if an upper bound of its score reaches the threshold, which rises as t
 2. Otherwise it moves through the blocks in order. A document is a *pivot* if the block maxima of
    the query's lists add up to the threshold there. A short list has few postings per block, so
    each of its postings is a block of its own, which makes the bound tight.
-3. The long lists, which hold most of a query's postings, are scored only in blocks with a pivot.
+3. The long lists, which hold most of a query's postings, are scored only in blocks with a pivot:
+   first in single precision, and exactly for the documents that may still reach the threshold.
 
-All long lists share their block boundaries. That lets the queries move in step, so that one array
-operation makes the same decision for all of them.
+All long lists share their block boundaries. That lets similar queries move in step, so that one
+array operation makes the same decision for all of them. A list counts as long only for a group of
+queries that asks for it often.
 """
 
 from __future__ import annotations
@@ -20,15 +22,22 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sensorlake.llm.arrays import find, offsets_of, owners, ranges, slabs
+from sensorlake.llm.arrays import find, offsets_of, owners, ranges, runs, slabs
 
 BLOCK_DOCS = 64
-LONG_LISTS = 512
+LONG_LISTS = 2048
 # Scores are rounded, so that the order in which they were summed can't break a tie.
 DECIMALS = 7
 
 _QUERIES_IN_STEP = 512
+_BLOCKS_IN_STRIDE = 8
+# A list is long once it adds to this share of all pairs of query and document.
+_LONG_SHARE = 1 / 250
+# Short lists are padded to whole rows of this many postings, which are fetched in one piece.
+_ROW_POSTINGS = 8
 _POSTINGS_AT_ONCE = 1 << 15
+_COMMON_TERMS = 256
+_MOST_KINDS = 16
 _SLACK = 10.0**-DECIMALS
 
 
@@ -46,6 +55,23 @@ class Segment:
     impacts: np.ndarray
 
 
+def alike_order(terms: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The texts by their kind, such as their language, and within a kind from long to short.
+
+    ``terms`` and ``texts`` number those of each posting from 0. A text's kind is the main direction
+    of the common terms that it lies closest to. The order keeps block maxima low; no hit depends
+    on it.
+    """
+    n_holding = np.bincount(terms)
+    common, column = np.argsort(-n_holding)[:_COMMON_TERMS], np.full(len(n_holding), _COMMON_TERMS)
+    column[common] = np.arange(len(common))
+    holds = np.zeros((len(lengths), _COMMON_TERMS + 1), bool)
+    holds[texts, column[terms]] = True
+    holds = holds[:, :-1].astype(np.float32)
+    along = holds @ np.linalg.eigh(holds.T @ holds)[1][:, -_MOST_KINDS:]
+    return np.lexsort((-lengths, np.hstack([along, -along]).argmax(axis=1)))
+
+
 class _Cursors(NamedTuple):
     """One for each term of each query: the query, the term's list, and the term's weight."""
 
@@ -63,84 +89,179 @@ class TopHits:
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, n_terms: np.ndarray, k: int) -> None:
         """Each query has ``n_terms`` of the ``terms``, with positive ``weights``."""
-        self.vocabulary, self.terms = np.unique(terms, return_inverse=True)
-        self.weights, self.n_terms, self.offsets = weights, n_terms, offsets_of(n_terms)
+        self.vocabulary, terms = np.unique(terms, return_inverse=True)
+        order, offsets = alike_order(terms, owners(n_terms), n_terms), offsets_of(n_terms)
+        self.groups = []
+        for first in range(0, len(order), _QUERIES_IN_STEP):
+            rows = order[first : first + _QUERIES_IN_STEP]
+            own = ranges(offsets[rows], n_terms[rows])
+            self.groups.append((rows, owners(n_terms[rows]), terms[own], weights[own]))
         self.scores = np.full((len(n_terms), k), -np.inf)
         self.doc_ids = np.zeros((len(n_terms), k), np.int64)
-        self.blocks_met = self.blocks_scored = 0
+        self.blocks_met = self.blocks_scored = self.docs_scored_exactly = 0
 
     def search(self, segment: Segment) -> None:
-        lists, list_of_term = _Lists(segment), find(segment.terms, self.vocabulary)
-        self.blocks_met += len(self.scores) * len(lists.blocks)
-        for first in range(0, len(self.scores), _QUERIES_IN_STEP):
-            rows = np.arange(first, min(first + _QUERIES_IN_STEP, len(self.scores)))
-            own = slice(self.offsets[first], self.offsets[rows[-1] + 1])
-            query, posting_list = owners(self.n_terms[rows]), list_of_term[self.terms[own]]
-            reach = np.bincount(query, self.weights[own] * lists.maxima[posting_list], len(rows))
-            enters = self._reaches_threshold(rows, reach)
-            cursors = _Cursors((np.cumsum(enters) - 1)[query], posting_list, self.weights[own])
-            self._traverse(lists, rows[enters], cursors.where(enters[query] & (posting_list >= 0)))
+        lists = _Lists(segment, self.vocabulary)
+        self.blocks_met += len(self.scores) * lists.n_blocks
+        for rows, query, posting_list, weight in self.groups:
+            maxima = lists.maxima[posting_list]
+            enters = np.bincount(query, weight * maxima, len(rows)) > self._floors(rows)
+            cursors = _Cursors(query, posting_list, weight)
+            if not enters.all():
+                renumbered = cursors._replace(query=(np.cumsum(enters) - 1)[query])
+                cursors = renumbered.where(enters[query])
+            if enters.any():
+                self._traverse(lists, rows[enters], cursors)
 
     def _traverse(self, lists: _Lists, rows: np.ndarray, cursors: _Cursors) -> None:
         """Move the queries ``rows`` through the blocks. A cursor's query is a place in ``rows``."""
-        is_long = lists.long_column[cursors.posting_list] >= 0
-        long = cursors.where(is_long)
-        long_weights = np.zeros((len(rows), lists.long_impacts.shape[1]))
-        long_weights[long.query, lists.long_column[long.posting_list]] = long.weight
-        from_short = lists.scores(len(rows), cursors.where(~is_long))
-        bounds = lists.block_maxima @ long_weights.T
-        bounds += np.maximum.reduceat(from_short, [block.start for block in lists.blocks], axis=1).T
-
-        for block, bound in zip(lists.blocks, bounds):
-            with_pivot = np.flatnonzero(self._reaches_threshold(rows, bound))
-            self.blocks_scored += len(with_pivot)
-            if len(with_pivot):
-                scores = long_weights[with_pivot] @ lists.long_impacts[block].T
-                scores += from_short[with_pivot, block]
-                self._offer(rows[with_pivot], scores, lists.segment.doc_ids[block])
-
-    def _reaches_threshold(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return (bounds > 0) & (bounds + _SLACK >= self.scores[rows, -1])
+        long_lists, long, short = lists.divide(len(rows), cursors)
+        rough_weights = np.zeros((len(rows), len(long_lists)), np.float32)
+        rough_weights[long.query, long.posting_list] = long.weight
+        # Nothing negative is summed, so a sum in single precision is off by less than this share.
+        error = (len(long_lists) + 4) * 2.0**-23
+        from_short, bounds = lists.short_scores(len(rows), short)
+        bounds += (1 + error) * (rough_weights @ lists.block_maxima[long_lists])
+
+        # The first block goes alone, to give the others a threshold.
+        every_block = np.arange(lists.n_blocks)
+        for blocks in np.split(every_block, every_block[1::_BLOCKS_IN_STRIDE]):
+            has_pivot = bounds[:, blocks] > self._floors(rows)[:, None]
+            asking, blocks = np.flatnonzero(has_pivot.any(axis=1)), blocks[has_pivot.any(axis=0)]
+            if len(asking) == 0:
+                continue
+            self.blocks_scored += len(asking) * len(blocks)
+            docs = (blocks[:, None] * BLOCK_DOCS + np.arange(BLOCK_DOCS)).ravel()
+            impacts = lists.rough_impacts[np.ix_(long_lists, blocks)].reshape(-1, len(docs))
+            rough = from_short[np.ix_(asking, blocks)].reshape(-1, len(docs))
+            rough += rough_weights[asking] @ impacts
+            query, place = self._contenders(rows[asking], rough, error)
+            query, doc = asking[query], docs[place]
+            scores = from_short[(query, *divmod(doc, BLOCK_DOCS))]
+            scores += lists.long_scores(long_lists, long, query, doc)
+            self._offer(rows[query], scores, lists.doc_ids[doc])
+
+    def _floors(self, rows: np.ndarray) -> np.ndarray:
+        """What a score has to exceed, if it is to reach the query's threshold once rounded."""
+        return np.maximum(self.scores[rows, -1] - _SLACK, 0)
+
+    def _contenders(
+        self, rows: np.ndarray, rough: np.ndarray, error: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the ``rough`` scores that may turn out to be among the best."""
+        k, floors = self.scores.shape[1], self._floors(rows) * (1 - error)
+        open_rows = np.flatnonzero(rough.max(axis=1) > floors)
+        rough, floors = rough[open_rows], floors[open_rows]
+        if rough.shape[1] > k:
+            floors = np.maximum(floors, np.partition(rough, -k)[:, -k] * (1 - 2 * error) - _SLACK)
+        row, column = np.divmod(np.flatnonzero(rough > floors[:, None]), rough.shape[1])
+        return open_rows[row], column
 
     def _offer(self, rows: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
-        improves = self._reaches_threshold(rows, scores.max(axis=1))
-        rows, scores = rows[improves], scores[improves]
-        scores = np.where(scores > 0, scores.round(DECIMALS), -np.inf)
-        doc_ids = np.hstack([self.doc_ids[rows], np.broadcast_to(doc_ids, scores.shape)])
-        scores = np.hstack([self.scores[rows], scores])
-        best = np.lexsort((doc_ids, -scores))[:, : self.scores.shape[1]]
-        self.scores[rows] = np.take_along_axis(scores, best, axis=1)
-        self.doc_ids[rows] = np.take_along_axis(doc_ids, best, axis=1)
+        """Merge hits into the best ones. Those of one query stand together."""
+        self.docs_scored_exactly += len(rows)
+        k, (starts, counts) = self.scores.shape[1], runs(rows)
+        rows, places = rows[starts], (owners(counts), ranges(k, counts))
+        all_scores = np.full((len(rows), k + counts.max(initial=0)), -np.inf)
+        all_ids = np.zeros(all_scores.shape, np.int64)
+        all_scores[:, :k], all_scores[places] = self.scores[rows], scores.round(DECIMALS)
+        all_ids[:, :k], all_ids[places] = self.doc_ids[rows], doc_ids
+        best = np.lexsort((all_ids, -all_scores))[:, :k]
+        self.scores[rows] = np.take_along_axis(all_scores, best, axis=1)
+        self.doc_ids[rows] = np.take_along_axis(all_ids, best, axis=1)
 
 
 class _Lists:
-    """A segment with the maximum of each list, and of each block of its longest lists."""
-
-    def __init__(self, segment: Segment) -> None:
-        n_docs = len(segment.doc_ids)
-        self.segment, self.starts = segment, offsets_of(segment.n_postings)[:-1]
-        # The last maximum is that of the terms that the segment lacks, whose place is -1.
-        self.maxima = np.append(np.maximum.reduceat(segment.impacts, self.starts), 0)
-
-        longest = np.argsort(-segment.n_postings, kind="stable")[:LONG_LISTS]
-        self.long_column = np.full(len(segment.terms), -1)
-        self.long_column[longest] = np.arange(len(longest))
-        lengths = segment.n_postings[longest]
-        postings = ranges(self.starts[longest], lengths)
-        self.long_impacts = np.zeros((n_docs, len(longest)))
-        self.long_impacts[segment.docs[postings], owners(lengths)] = segment.impacts[postings]
-        self.blocks = [slice(start, start + BLOCK_DOCS) for start in range(0, n_docs, BLOCK_DOCS)]
-        self.block_maxima = np.array([self.long_impacts[docs].max(axis=0) for docs in self.blocks])
-
-    def scores(self, n_queries: int, cursors: _Cursors) -> np.ndarray:
-        """Queries by documents: the weighted sums of the impacts in the cursors' lists."""
-        segment, n_docs = self.segment, len(self.segment.doc_ids)
-        totals = np.zeros(n_queries * n_docs)
-        starts = self.starts[cursors.posting_list]
-        lengths = segment.n_postings[cursors.posting_list]
-        for some in slabs(lengths, _POSTINGS_AT_ONCE):
-            postings = ranges(starts[some], lengths[some])
-            cells = np.repeat(cursors.query[some] * n_docs, lengths[some]) + segment.docs[postings]
-            gains = np.repeat(cursors.weight[some], lengths[some]) * segment.impacts[postings]
-            np.add.at(totals, cells, gains)
-        return totals.reshape(n_queries, n_docs)
+    """A segment's list for each term of a vocabulary, with the maxima that bound their impacts."""
+
+    def __init__(self, segment: Segment, vocabulary: np.ndarray) -> None:
+        self.doc_ids, self.n_blocks = segment.doc_ids, -(-len(segment.doc_ids) // BLOCK_DOCS)
+        offsets, places = offsets_of(segment.n_postings), find(segment.terms, vocabulary)
+        # The terms that the segment lacks have the place -1, and get an empty list.
+        self.maxima = np.append(np.maximum.reduceat(segment.impacts, offsets[:-1]), 0)[places]
+        starts, lengths = offsets[places], np.append(segment.n_postings, 0)[places]
+
+        self.n_rows = -(-lengths // _ROW_POSTINGS)
+        self.first_rows = offsets_of(self.n_rows)
+        postings = ranges(starts, lengths)
+        padded = ranges(self.first_rows[:-1] * _ROW_POSTINGS, lengths)
+        self.docs = np.zeros((self.first_rows[-1], _ROW_POSTINGS), segment.docs.dtype)
+        self.impacts = np.zeros(self.docs.shape)
+        self.docs.ravel()[padded] = segment.docs[postings]
+        self.impacts.ravel()[padded] = segment.impacts[postings]
+        self._totals = np.empty((_QUERIES_IN_STEP, self.n_blocks, BLOCK_DOCS))
+
+        longest = np.argsort(-lengths)[:LONG_LISTS]
+        self.long_lengths = lengths[longest]
+        self.long_starts = self.first_rows[longest] * _ROW_POSTINGS
+        self.long_place = np.full(len(vocabulary), len(longest))
+        self.long_place[longest] = np.arange(len(longest))
+        postings = ranges(starts[longest], self.long_lengths)
+        cells = owners(self.long_lengths) * (self.n_blocks * BLOCK_DOCS) + segment.docs[postings]
+        rough = segment.impacts[postings].astype(np.float32)
+        self.rough_impacts = np.zeros((len(longest), self.n_blocks, BLOCK_DOCS), np.float32)
+        self.rough_impacts.ravel()[cells] = rough
+        self.place_in_list = np.zeros(self.rough_impacts.size, np.uint16)
+        self.place_in_list[cells] = ranges(0, self.long_lengths)
+        self.block_maxima = np.zeros((len(longest), self.n_blocks), np.float32)
+        np.maximum.at(self.block_maxima.ravel(), cells // BLOCK_DOCS, rough)
+
+    def divide(self, n_queries: int, cursors: _Cursors) -> tuple[np.ndarray, _Cursors, _Cursors]:
+        """The lists that are long for some queries, the cursors on them, and the other cursors.
+
+        The former cursors name their list by its place among the long ones.
+        """
+        places, n_lists = self.long_place[cursors.posting_list], len(self.long_lengths)
+        n_pairs = np.bincount(places, minlength=n_lists + 1) * np.append(self.long_lengths, 0)
+        is_long = n_pairs > _LONG_SHARE * n_queries * len(self.doc_ids)
+        on_long = is_long[places]
+        long = cursors._replace(posting_list=(np.cumsum(is_long) - 1)[places]).where(on_long)
+        return np.flatnonzero(is_long), long, cursors.where(~on_long)
+
+    def short_scores(self, n_queries: int, cursors: _Cursors) -> tuple[np.ndarray, np.ndarray]:
+        """What the cursors' lists add, by query, block and document, and its maximum by block.
+
+        The next call overwrites the sums.
+        """
+        totals, maxima = self._totals[:n_queries], np.empty((n_queries, self.n_blocks))
+        n_rows, n_docs = self.n_rows[cursors.posting_list], self.n_blocks * BLOCK_DOCS
+        rows = ranges(self.first_rows[cursors.posting_list], n_rows)
+        first_cursors = np.searchsorted(cursors.query, np.arange(n_queries + 1))
+        first_rows, lengths = offsets_of(n_rows)[first_cursors], n_rows * _ROW_POSTINGS
+        block_starts = np.arange(0, n_docs, BLOCK_DOCS)
+        # The sums of one query at a time stay in the processor's cache.
+        for query, sums in enumerate(totals.reshape(n_queries, n_docs)):
+            own = slice(first_cursors[query], first_cursors[query + 1])
+            own_rows = rows[first_rows[query] : first_rows[query + 1]]
+            gains = self.impacts.take(own_rows, axis=0).ravel()
+            gains *= cursors.weight[own].repeat(lengths[own])
+            sums.fill(0)
+            np.add.at(sums, self.docs.take(own_rows, axis=0).ravel().astype(np.intp), gains)
+            np.maximum.reduceat(sums, block_starts, out=maxima[query])
+        return totals, maxima
+
+    def long_scores(
+        self, long_lists: np.ndarray, long: _Cursors, queries: np.ndarray, docs: np.ndarray
+    ) -> np.ndarray:
+        """For pairs of query and document, exactly what the long lists add to the score."""
+        asking, row = np.unique(queries, return_inverse=True)
+        asked, column = np.unique(docs, return_inverse=True)
+        starts = np.searchsorted(long.query, asking)
+        counts = np.searchsorted(long.query, asking, "right") - starts
+        # Where many queries want the same documents, as among copies, one product is cheaper.
+        if counts[row].sum() > len(long_lists) * len(asked):
+            own, weights = ranges(starts, counts), np.zeros((len(asking), len(long_lists)))
+            weights[owners(counts), long.posting_list[own]] = long.weight[own]
+            return (weights @ self._exact_impacts(long_lists[:, None], asked))[row, column]
+
+        starts, counts, scores = starts[row], counts[row], np.zeros(len(docs))
+        for some in slabs(counts, _POSTINGS_AT_ONCE):
+            own, pair = ranges(starts[some], counts[some]), owners(counts[some])
+            impacts = self._exact_impacts(long_lists[long.posting_list[own]], docs[some][pair])
+            np.add.at(scores[some], pair, long.weight[own] * impacts)
+        return scores
+
+    def _exact_impacts(self, long_lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        places = self.place_in_list[long_lists * (self.n_blocks * BLOCK_DOCS) + docs]
+        postings = self.long_starts[long_lists] + places
+        return self.impacts.ravel()[postings] * (self.docs.ravel()[postings] == docs)

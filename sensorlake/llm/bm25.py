@@ -16,18 +16,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.arrays import owners, runs, tally
-from sensorlake.llm.block_max_wand import Segment, TopHits
+from sensorlake.llm.block_max_wand import Segment, TopHits, alike_order
 from sensorlake.llm.frames import Batches, stored, text_blocks
 from sensorlake.llm.sharded_search import best_hits, hit_lists, n_shards_for, ranked
 from sensorlake.llm.words import NOT_ALPHANUMERIC, word_hashes
 
-SEGMENT_BYTES = 6 << 20
-SEGMENT_DOCS = 4096
+SEGMENT_BYTES = 16 << 20
+SEGMENT_DOCS = 8192
+# A task holds one segment of its shard at a time. In a long shard, thresholds get high.
+SHARD_BYTES = 256 << 20
 
 _SEGMENTS = (
     "doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>, n_postings array<smallint>,"
@@ -86,7 +87,7 @@ class Bm25Index:
         weighted = stored(self._weighted(texts.groupBy("id").agg(F.max("text").alias("text"))))
         (n_terms,) = weighted.agg(F.zeroifnull(F.sum(F.size("weights")))).first()
 
-        n_shards = n_shards_for(self.segments, self.n_bytes)
+        n_shards = n_shards_for(self.segments, self.n_bytes, SHARD_BYTES)
         sharded = self.segments.withColumn("shard", F.col("turn") % n_shards)
         search = partial(_search_shard, k, k1, b, self.n_words / self.n_docs if self.n_words else 1)
         found = best_hits(
@@ -119,28 +120,38 @@ def _texts(frame: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return texts.toDF("id", "text").where(F.col("id").isNotNull())
 
 
-def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _postings(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Term, text and frequency of each posting in that order, and the length of each text."""
-    words, lengths = word_hashes(texts, NOT_ALPHANUMERIC)
+    hashed = (word_hashes(block["text"], NOT_ALPHANUMERIC) for block in text_blocks([texts]))
+    words, lengths = map(np.concatenate, zip(*hashed))
     numbered = pa.array(words.view(np.int64)).dictionary_encode()
     terms, rank = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
     postings, frequencies = tally(rank[numbered.indices.to_numpy()] << 16 | owners(lengths))
     return terms[postings >> 16], postings & 0xFFFF, frequencies, lengths
 
 
+def _filled_blocks(batches: Batches) -> Batches:
+    """The texts of each segment, which fill it however they were cut into batches."""
+    rest = []
+    for batch in batches:
+        blocks = list(text_blocks([pa.concat_batches([*rest, batch])], SEGMENT_BYTES, SEGMENT_DOCS))
+        yield from blocks[:-1]
+        rest = blocks[-1:]
+    yield from rest
+
+
 def _segments(batches: Batches) -> Batches:
-    for block in text_blocks(batches, SEGMENT_BYTES, SEGMENT_DOCS):
-        # Documents of similar length have similar impacts, which keeps block maxima low.
-        block = block.take(pc.array_sort_indices(pc.binary_length(block["text"]), "descending"))
-        terms, docs, frequencies, lengths = _postings(block["text"])
+    for block in _filled_blocks(batches):
+        terms, docs, frequencies, lengths = _postings(block)
         starts, n_postings = runs(terms)
+        order = alike_order(owners(n_postings), docs, lengths)
         yield pa.record_batch(
             {
-                "doc_ids": [block["id"].to_numpy()],
-                "lengths": [lengths],
+                "doc_ids": [block["id"].to_numpy()[order]],
+                "lengths": [lengths[order]],
                 "terms": [terms[starts]],
                 "n_postings": [n_postings.astype(np.int16)],
-                "docs": [docs.astype("<u2").tobytes()],
+                "docs": [order.argsort().astype("<u2")[docs].tobytes()],
                 "frequencies": [_byte_planes(frequencies)],
             }
         )
@@ -159,7 +170,7 @@ def _from_byte_planes(planes: bytes, n_values: int) -> np.ndarray:
 
 def _query_terms(batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        terms, queries, repeats, _ = _postings(block["text"])
+        terms, queries, repeats, _ = _postings(block)
         query_ids = block["id"].take(queries)
         yield pa.record_batch({"query_id": query_ids, "term": terms, "repeats": repeats})
 

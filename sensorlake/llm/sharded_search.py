@@ -1,13 +1,15 @@
 """Running a set of queries against all shards of an index, and merging the best hits exactly.
 
 Neither side has to fit in memory. The queries are dealt into blocks and the rows into shards, and
-a task gets a *tile*: one block, which it holds, and one shard, which it streams.
+a task gets a *tile*: one block, which it holds, and one shard, which it streams. The blocks take
+turns, and each frees its shuffle files, so the disks hold one shuffled copy of the rows at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,12 @@ SHARD_BYTES = 64 << 20
 QUERY_BLOCK_BYTES = 32 << 20
 
 _MERGED_AT_ONCE = 1024
-_MOST_TASKS = 1 << 20
 
 
-def n_shards_for(rows: DataFrame, n_bytes: int) -> int:
+def n_shards_for(rows: DataFrame, n_bytes: int, shard_bytes: int | None = None) -> int:
     """Enough shards to keep each small, and to give every core the same number of them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * max(math.ceil(n_bytes / SHARD_BYTES / cores), 1)
+    return cores * max(math.ceil(n_bytes / (shard_bytes or SHARD_BYTES) / cores), 1)
 
 
 def best_hits(
@@ -46,10 +47,22 @@ def best_hits(
     gives each query's least hits there: structs of ``hit_fields``, compared field by field.
     """
     n_blocks = query_bytes // QUERY_BLOCK_BYTES + 1
+    own_block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
+    found = [
+        _hits_of_block(queries.where(own_block == block), rows, n_shards, search, hit_fields, k)
+        for block in range(n_blocks)
+    ]
+    return reduce(DataFrame.union, found)
 
-    def each_below(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1).cast("bigint")))
 
+def _hits_of_block(
+    queries: DataFrame,
+    rows: DataFrame,
+    n_shards: int,
+    search: Callable[[pa.RecordBatch, Batches], pa.ListArray],
+    hit_fields: str,
+    k: int,
+) -> DataFrame:
     def search_tile(batches: Batches) -> Batches:
         block = None
         for is_row, side in groups_of(batches, "is_row"):
@@ -58,15 +71,12 @@ def best_hits(
             elif block is not None:
                 yield block.select(["query_id", "shard"]).append_column("hits", search(block, side))
 
-    asking = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
-    asking = asking.withColumn("shard", each_below(n_shards)).withColumn("is_row", F.lit(False))
-    asked = rows.withColumn("block", each_below(n_blocks)).withColumn("is_row", F.lit(True))
-    tiled = asking.unionByName(asked, allowMissingColumns=True)
-    tiled = tiled.withColumn("tile", F.col("block") * n_shards + F.col("shard"))
-    n_tasks = min(n_blocks * n_shards, _MOST_TASKS)
-    dealt = tiled.repartitionById(n_tasks, (F.col("tile") % n_tasks).cast("int"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1).cast("bigint")))
+    asking = queries.withColumn("shard", every_shard).withColumn("is_row", F.lit(False))
+    tiled = asking.unionByName(rows.withColumn("is_row", F.lit(True)), allowMissingColumns=True)
+    dealt = tiled.repartitionById(n_shards, F.col("shard").cast("int"))
     schema = f"query_id bigint, shard bigint, hits array<struct<{hit_fields}>>"
-    found = map_groups(dealt, "tile", ["is_row"], search_tile, schema)
+    found = map_groups(dealt, "shard", ["is_row"], search_tile, schema)
 
     least = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
     while True:

@@ -4,11 +4,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from sensorlake.llm import block_max_wand, bm25, jobs, sharded_search, sql
 from sensorlake.llm.block_max_wand import Segment, TopHits
 from sensorlake.llm.bm25 import Bm25Index
 from tests.compare import assert_rows
+from tests.disk_use import disk_use
 from tests.llm.corpus import Doc, frame, odd_rows, plain_words, prose, sql_rows
 
 
@@ -60,6 +62,35 @@ def test_blocks_and_segments_that_cannot_hold_a_hit_are_not_scored():
     assert (best.blocks_scored, best.blocks_met) == (2, 20)
 
 
+def test_only_contenders_are_scored_exactly_and_beyond_single_precision():
+    docs, impacts = np.arange(640), np.linspace(0.1, 0.9, 640)
+    impacts[[70, 200, 500]] = 1 + 2e-9, 1 + 1e-9, 1 + 3e-9
+    best = TopHits(np.array([7]), np.array([1000.0]), np.array([1]), 2)
+    best.search(Segment(docs, np.array([7]), np.array([640]), docs, impacts))
+    assert best.doc_ids.tolist() == [[500, 70]]
+    assert best.scores.tolist() == [[1000.000003, 1000.000002]]
+    assert best.docs_scored_exactly == 5
+
+
+def test_segments_fill_up_across_batches_and_keep_each_language_together():
+    # Two made-up languages, whose texts take turns.
+    texts = [("kata mino ", "sulo vepi rado ")[n % 2] * (1 + n % 7) for n in range(200)]
+    batches = pa.table({"id": range(200), "text": texts}).to_batches(30)
+    (segment,) = bm25._segments(iter(batches))
+    assert np.count_nonzero(np.diff(segment["doc_ids"].flatten().to_numpy() % 2)) == 1
+
+
+def test_more_blocks_of_queries_make_no_shuffle_larger(spark, monkeypatch):
+    docs = [Doc(n, prose(n, 80)) for n in range(2000)]
+    index, queries = Bm25Index.build(frame(spark, docs)), frame(spark, docs[:12])
+    with disk_use(spark) as of_one_block:
+        expected = index.search(queries).collect()
+    monkeypatch.setattr(sharded_search, "QUERY_BLOCK_BYTES", 3000)
+    with disk_use(spark) as of_several:
+        assert_rows(index.search(queries), map(tuple, expected))
+    assert max(of_several.shuffled) <= 1.1 * max(of_one_block.shuffled)
+
+
 def test_no_documents_no_words_or_no_queries_give_no_hits(spark, no_docs):
     some, blank = frame(spark, [Doc(1, "kata")], 1), frame(spark, [Doc(1, None), Doc(2, "!")], 1)
     for docs, queries in [(no_docs, some), (blank, some), (some, no_docs)]:
