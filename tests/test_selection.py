@@ -3,13 +3,15 @@
 import numpy as np
 import pytest
 
-from sensorlake.operators import cells
+from sensorlake.operators import cells, codebook
+from sensorlake.operators.layout import SensorMatrix
 from sensorlake.selection import jobs, relief
 from sensorlake.selection.training_sets import NO_FOLD, TrainingSets, examples
 from sensorlake.sources.tables import read_table
 from tests import brute_force, small_tables
 from tests.brute_force import Units
 from tests.compare import assert_rows, rows_of
+from tests.disk_use import disk_use
 
 
 def relief_rows(data_dir: str) -> list[tuple]:
@@ -45,6 +47,31 @@ def test_relief_loses_no_neighbour_where_a_cell_is_split(spark, awkward_dir, mon
     assert_rows(jobs.rank_relief(spark, awkward_dir), relief_rows(awkward_dir))
 
 
+def test_relief_never_shuffles_all_copies_of_the_units_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cells, "UNITS_PER_CELL", 260)
+    monkeypatch.setattr(cells, "WAVE_BYTES", 1, raising=False)
+    rng = np.random.default_rng(6)
+    readings = rng.normal(size=(2000, 80))
+    folder = small_tables.write_units(tmp_path, readings, rng.choice([-1, 1], 2000))
+    with disk_use(spark) as use:
+        assert_rows(jobs.rank_relief(spark, folder), relief_rows(folder))
+    assert max(use.shuffled) < 5 * readings.nbytes
+
+
+def test_coded_readings_are_short_and_lose_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(codebook, "UNITS_CONSULTED", 400)
+    rng = np.random.default_rng(7)
+    readings = rng.integers(9, size=(600, 20)) / 7
+    readings[:, 0], readings[:, 1], readings[500:, 2] = rng.normal(size=600), np.nan, 1e300
+    readings[rng.random(readings.shape) < 0.1] = np.nan
+    folder = small_tables.write_units(tmp_path, readings, np.full(600, -1))
+    units = SensorMatrix.of(read_table(spark, folder, "tested_units")).packed("unit_id")
+    book = codebook.Codebook.fit(units)
+    coded = book.encode(units).toArrow().sort_by("unit_id")
+    assert np.array_equal(book.decode(coded), readings, equal_nan=True)
+    assert coded["coded"].nbytes < readings.nbytes / 4
+
+
 def test_relief_gives_ties_to_the_lower_unit_id(spark, tmp_path):
     rng = np.random.default_rng(2)
     readings = rng.integers(3, size=(90, 4)).astype(float)
