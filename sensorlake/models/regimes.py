@@ -7,6 +7,7 @@ share each pass over the units, and none of them depends on how the units are st
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ N_REGIMES = 4
 N_STARTS = 16
 # The search ends once no more than this share of the units lies nearer to another cluster's mean.
 MISPLACED_SHARE = 0.009
+# In each pass, a task reads about this much of the cached units at most.
+PART_BYTES = 128 << 20
 
 # A unit this close to its cluster's mean can't found another cluster.
 _SAME_PLACE = 1e-9
@@ -45,7 +48,7 @@ class _Clustering:
 def regime_clusters(units: DataFrame, count: int = N_REGIMES) -> DataFrame:
     """``unit_id, regime, distance, label``. Regimes are numbered by their lowest unit id."""
     matrix = SensorMatrix.of(units)
-    with cached(spread(matrix.packed("unit_id", "label"))) as packed:
+    with cached(_in_parts(matrix)) as packed:
         return _cluster(packed, Components.fit(packed, matrix.width, count - 1), count)
 
 
@@ -54,6 +57,14 @@ def regime_yields(members: DataFrame) -> DataFrame:
     return members.groupBy("regime").agg(*result_counts(), yield_rate()).orderBy("regime")
 
 
+def _in_parts(matrix: SensorMatrix) -> DataFrame:
+    """The packed units, divided by their size in memory, which is many times that in a file."""
+    packed = matrix.packed("unit_id", "label")
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    per_core = math.ceil(8 * matrix.width * matrix.wide.count() / PART_BYTES / cores)
+    return packed.repartition(per_core * cores, "unit_id") if per_core > 1 else spread(packed)
+
+
 def _cluster(packed: DataFrame, components: Components, count: int) -> DataFrame:
     """Search until few units are misplaced, and no cluster is empty that a unit could found."""
     scaling = components.scaling

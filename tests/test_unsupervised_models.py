@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake.models import jobs, regimes
 from sensorlake.sources.tables import read_table
@@ -138,3 +139,18 @@ def test_units_that_barely_differ_get_regimes_of_their_own(spark, tmp_path):
     folder = small_tables.write_units(tmp_path, readings, np.full(32, -1))
     members = sorted(rows_of(jobs.unit_regime_clusters(spark, folder)))
     assert [regime for _, regime, *_ in members] == [0] * 30 + [1, 2]
+
+
+def test_regimes_are_sought_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    def note_sizes(packed, *arguments):
+        sizes.extend(n for _, n in packed.groupBy(F.spark_partition_id()).count().collect())
+        return cluster(packed, *arguments)
+
+    sizes, cluster, n_units = [], regimes._cluster, 600 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(regimes, "_cluster", note_sizes)
+    monkeypatch.setattr(regimes, "PART_BYTES", 200 * 4 * 8, raising=False)
+    rng = np.random.default_rng(8)
+    readings = 20 * np.eye(4)[rng.integers(4, size=n_units)] + rng.normal(size=(n_units, 4))
+    folder = small_tables.write_units(tmp_path, readings, np.full(n_units, -1))
+    assert_settled_regimes(jobs.unit_regime_clusters(spark, folder), folder)
+    assert sum(sizes) == n_units and max(sizes) < 300
