@@ -13,7 +13,8 @@ from sensorlake.functions.readings import computed_once, missing_among, reading_
 from sensorlake.functions.times import DAY_FIRST
 from sensorlake.operators.joins import join_lookup
 from sensorlake.operators.layout import SENSOR_PREFIX, present_cells
-from sensorlake.operators.quantiles import estimated_quantile, quantiles
+from sensorlake.operators.quantiles import quantiles
+from sensorlake.operators.sketches import estimated_quantiles
 from sensorlake.scratch import checkpoint
 from sensorlake.sources.tables import local_table
 
@@ -114,11 +115,10 @@ def clean_per_group(
 
 
 def _medians(sensors: DataFrame, group: list[str], rules: CleaningRules) -> DataFrame:
-    cells, keys = present_cells(sensors, *group), [*group, "sensor_idx"]
     if rules.median_tolerance == 0:
-        return quantiles(cells, keys, {"median": 0.5})
-    median = estimated_quantile(0.5, rules.median_tolerance)
-    return cells.groupBy(keys).agg(F.count("*").alias("n"), median.alias("median"))
+        return quantiles(present_cells(sensors, *group), [*group, "sensor_idx"], {"median": 0.5})
+    medians = estimated_quantiles(sensors, group, 0.5, rules.median_tolerance)
+    return medians.withColumnRenamed("estimate", "median")
 
 
 def _dense_enough(medians: DataFrame, rules: CleaningRules) -> DataFrame:

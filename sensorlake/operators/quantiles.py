@@ -45,9 +45,11 @@ def quantiles(cells: DataFrame, keys: Sequence[str], shares: Mapping[str, float]
     )
 
 
-def estimated_quantile(shares: float | Sequence[float], tolerance: float) -> Column:
+def estimated_quantile(
+    shares: float | Sequence[float], tolerance: float, value: str = "value"
+) -> Column:
     """Aggregate: for each share a ``value`` whose rank is off by under ``tolerance``."""
-    return F.percentile_approx("value", shares, math.ceil(2 / tolerance))
+    return F.percentile_approx(value, shares, math.ceil(2 / tolerance))
 
 
 def values_at_ranks(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sensorlake.functions.readings import nan_to_null
 from sensorlake.functions.times import month_of, month_start
 from sensorlake.operators.layout import SensorMatrix, all_cells, present_cells
-from sensorlake.operators.quantiles import estimated_quantile, quantiles
+from sensorlake.operators.quantiles import quantiles
+from sensorlake.operators.sketches import STRIP_WIDTH, estimated_quantiles
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 TAILS = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
@@ -64,15 +65,12 @@ def distinct_readings(sensors: DataFrame) -> DataFrame:
 def monthly_quantiles(units: DataFrame, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Each sensor's 1st, 50th and 99th percentile per test month and for ``all``, in one scan."""
     matrix = SensorMatrix.of(units).where(F.col("tested_at").isNotNull())
-    estimates = estimated_quantile(list(TAILS.values()), tolerance)
-    return (
-        matrix.cells(month_start("tested_at").alias("month"))
-        .groupingSets([["sensor_idx", "month"], ["sensor_idx"]], "sensor_idx", "month")
-        .agg(F.count("*").alias("n_present"), estimates.alias("estimates"))
-        .select(
-            matrix.name(),
-            F.coalesce(month_of("month"), F.lit("all")).alias("period"),
-            "n_present",
-            *(F.col("estimates")[place].alias(name) for place, name in enumerate(TAILS)),
-        )
+    # A sketch buffers many readings, so each task gets the sensors of just one strip.
+    bands = matrix.bands(month_start("tested_at").alias("month"), most_sensors=STRIP_WIDTH)
+    periods = bands.withColumn("month", F.explode_outer(F.array("month", F.lit(None))))
+    return estimated_quantiles(periods, ["month"], list(TAILS.values()), tolerance).select(
+        matrix.name(),
+        F.coalesce(month_of("month"), F.lit("all")).alias("period"),
+        F.col("n").alias("n_present"),
+        *(F.col("estimate")[place].alias(name) for place, name in enumerate(TAILS)),
     )
